@@ -33,13 +33,12 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(bare, ","))
 
 
-def raw_fields(line: Column) -> Column:
-    """The fields of a well-quoted line as an array, still wearing their quotes."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_FIELD}),"))
-    return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
+def fields(line: Column) -> Column:
+    """The fields of a well-quoted line as an array: enclosing quotes removed, doubled ones made single."""
+    still_quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"({_FIELD}),"))
+    return F.when(line.contains('"'), F.transform(still_quoted, _unquoted)).otherwise(F.split(line, ","))
 
 
-def unquoted(field: Column) -> Column:
-    """The value of one raw field: enclosing quotes removed, doubled ones made single, null if empty."""
+def _unquoted(field: Column) -> Column:
     inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -18,13 +18,9 @@ def ascii_upper(text: Column | str) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
-def _position_after(text: Column, anchor: str) -> Column:
-    return F.nullif(F.instr(text, anchor), F.lit(0)) + len(anchor)
-
-
 def after(text: Column, anchor: str) -> Column:
     """Everything after the first ``anchor``; null if there is none."""
-    return F.substr(text, _position_after(text, anchor))
+    return _from_anchor_to(text, anchor, F.octet_length(text))
 
 
 def between(text: Column, opening: str, closing: str) -> Column:
@@ -32,7 +28,15 @@ def between(text: Column, opening: str, closing: str) -> Column:
 
     Null if an anchor is absent, or if the closing one starts before the opening one ends.
     """
-    start = _position_after(text, opening)
-    end = F.length(text) - F.length(F.substring_index(text, closing, -1)) - len(closing) + 1
+    tail = F.octet_length(F.substring_index(text, closing, -1)) + len(closing.encode())
+    return _from_anchor_to(text, opening, F.octet_length(text) - tail)
+
+
+def _from_anchor_to(text: Column, anchor: str, end: Column) -> Column:
+    """Offsets are in bytes, as every character offset would cost another walk over the text.
+
+    An absent anchor puts its offset outside the text, which makes the size negative.
+    """
+    start = F.octet_length(F.substring_index(text, anchor, 1)) + len(anchor.encode())
     size_unless_negative = F.nullif(F.greatest(end - start, F.lit(-1)), F.lit(-1))
-    return F.substr(text, start, size_unless_negative)
+    return F.substr(text.cast("binary"), start + 1, size_unless_negative).cast("string")

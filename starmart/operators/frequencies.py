@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import quotient_up
 from starmart.storage.scratch import materialize
 
-# Nine-digit values fall into at most 2**15 bands of at most 2**15 values each.
-_BAND_BITS = 15
+
+def band(value: str) -> Column:
+    """Which run of 2**15 neighbouring integers a value lies in; nine-digit values have under 2**15 bands."""
+    return F.shiftright(value, 15).alias("band")
 
 
 def histogram(rows: DataFrame, *columns: str) -> DataFrame:
@@ -51,7 +53,7 @@ def nearest_rank_percentiles(
     bands, so no window holds more than a band even if all values of a huge group differ.
     """
     counted = materialize(histogram(rows, *keys, value), "histogram").select(
-        F.struct(*keys).alias("group"), value, "weight", F.shiftright(value, _BAND_BITS).alias("band")
+        F.struct(*keys).alias("group"), value, "weight", band(value)
     )
     group = Window.partitionBy("group")
     bands = (

@@ -53,6 +53,15 @@ def as_lookup(rows: DataFrame, purpose: str) -> DataFrame:
     return F.broadcast(stored) if measured <= _broadcast_limit(rows.sparkSession) else stored
 
 
+def splittable(aggregated: DataFrame) -> DataFrame:
+    """Let adaptive execution split a hot key when these per-key rows are joined back on that key.
+
+    Spark would reuse the aggregation's partitioning, and then cannot split it. This is the lazy, unmeasured
+    cousin of :func:`as_lookup`; whether to broadcast is left to Spark's own check of the size at run time.
+    """
+    return aggregated.hint("rebalance")
+
+
 def join_covering_period(
     rows: DataFrame, periods: DataFrame, key: str, moment: str, block_days: int = 16
 ) -> DataFrame:

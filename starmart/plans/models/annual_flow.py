@@ -18,7 +18,7 @@ from starmart.storage.scratch import materialize
 
 # The factor of a night hour that was never counted: twelve such hours add a quarter to the day's twelve.
 _UNSEEN_NIGHT_FACTOR = 0.25
-_SWEEPS = 3
+_SWEEPS = 2
 _DECIMALS = 2
 
 _SERIES = ("region_name", "vehicle_class")
@@ -65,13 +65,15 @@ def _index_at(year: Column) -> Column:
 
 
 def _surveyed_years(counts: DataFrame, areas: DataFrame) -> DataFrame:
-    """The average daily flow, as ``level``, of each point, class and year in which it was counted."""
+    """The average daily flow, as ``level``, of each point, class and year in which it was counted.
+
+    It is the vehicles counted over the share of an average day that was counted. A repeated row adds to
+    both, and so adds no traffic.
+    """
     classes = list(VEHICLE_CLASSES)
     reading = ("count_point_id", "direction_letter", "survey_date", "hour")
-    # Repeats and corrections of one reading are averaged, so that they add no traffic.
-    averaged = usable_counts(counts, *reading, optional=classes).groupBy(*reading)
-    readings = with_calendar(materialize(averaged.agg(*[F.avg(name).alias(name) for name in classes]), "readings"))
-    factors = fit_factors(point_cells(readings.dropna(), classes), classes, _SWEEPS)
+    readings = with_calendar(usable_counts(counts, *reading, optional=classes))
+    factors = fit_factors(point_cells(readings.dropna(subset=classes), classes), classes, _SWEEPS)
 
     def expanded(name: str) -> Column:
         counted_share = F.sum(F.when(F.col(name).isNotNull(), factors[name].product())) / _average_day(factors[name])

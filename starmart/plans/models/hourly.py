@@ -14,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.times import at_hour
-from starmart.plans.models.seasonality import KINDS, fit_factors, point_cells, with_calendar
+from starmart.operators.joins import splittable
+from starmart.operators.projection import evaluated_once
+from starmart.plans.models.seasonality import Factors, fit_factors, point_cells, with_calendar
+from starmart.schemas import SURVEY_HOURS
 from starmart.sources.counts import usable_counts
 from starmart.storage.scratch import materialize
 
@@ -29,33 +32,52 @@ _POINT_LINKS = ((_SITE[:1], 0.5), (_SITE, 6.0), ((*_SITE, "hour"), 2.0))
 
 # No carriageway carries this many vehicles in an hour, so larger values are learnt as this one.
 _PLAUSIBLE_MAXIMUM = 20_000
-_SWEEPS = 3
+
+_DAY_KINDS = ("year", "month", "weekday")
+_SWEEPS = 2
+_LEAST_FACTOR = 0.01
 _DECIMALS = 3
 
 
 def predict_flows(counts: DataFrame, learn_before: date) -> DataFrame:
     """Every flow reading from ``learn_before`` on, beside its prediction from the earlier ones."""
-    readings = _readings(usable_counts(counts, *_READING, "flow", optional=_PLACE), "flow")
-    return _estimates(readings, learn_before).withColumnsRenamed({"actual": "actual_flow", "estimate": "predicted_flow"})
+    days = _site_days(usable_counts(counts, *_READING, "flow", optional=_PLACE), "flow")
+    return _estimates(days, learn_before).withColumnsRenamed({"actual": "actual_flow", "estimate": "predicted_flow"})
 
 
 def impute_cycles(counts: DataFrame, learn_before: date) -> DataFrame:
     """Estimated pedal cycles for readings that lack them, and for all from ``learn_before`` on as a test."""
-    readings = _readings(usable_counts(counts, *_READING, optional=[*_PLACE, "pedal_cycles"]), "pedal_cycles")
+    days = _site_days(usable_counts(counts, *_READING, optional=[*_PLACE, "pedal_cycles"]), "pedal_cycles")
     names = {"actual": "actual_cycles", "estimate": "estimated_cycles"}
-    return _estimates(readings, learn_before).withColumnsRenamed(names)
+    return _estimates(days, learn_before).withColumnsRenamed(names)
+
+
+def _site_days(rows: DataFrame, measure: str) -> DataFrame:
+    """One stored row per site and date: its 24 hourly ``means``, and the ``hours`` that have a row as bits.
+
+    Places are kept as hashes, since an aggregate over text would make Spark sort all rows.
+    """
+    means = F.array(*[F.avg(F.when(F.col("hour") == hour, F.col(measure))) for hour in range(24)])
+    days = rows.groupBy(*_SITE, "survey_date").agg(
+        means.alias("means"),
+        F.bit_or(F.expr("shiftleft(1, hour)")).alias("hours"),
+        *[F.min(F.xxhash64(*keys)).alias(keys[-1]) for keys, _ in _PLACE_LINKS],
+    )
+    return with_calendar(materialize(days, "site-days"))
 
 
-def _readings(rows: DataFrame, measure: str) -> DataFrame:
-    place = [F.min(name).alias(name) for name in _PLACE]
-    return with_calendar(materialize(rows.groupBy(*_READING).agg(F.avg(measure).alias("actual"), *place), "readings"))
+def _readings(days: DataFrame) -> DataFrame:
+    hourly = days.select("*", F.posexplode("means").alias("hour", "actual"))
+    return hourly.where(F.bit_get("hours", "hour") == 1).drop("means", "hours")
 
 
-def _estimates(readings: DataFrame, learn_before: date) -> DataFrame:
+def _estimates(days: DataFrame, learn_before: date) -> DataFrame:
     """The readings not learnt from, each with an ``estimate`` that is null only if none was learnt from."""
     is_lesson = (F.col("survey_date") < learn_before) & F.col("actual").isNotNull()
-    lessons = readings.where(is_lesson).withColumn("actual", F.least("actual", F.lit(_PLAUSIBLE_MAXIMUM)))
-    season = _seasonal_factor(lessons)
+    # A site has one row per date at most, so its days can share a task; its hours then need no shuffle.
+    lessons = _readings(days.repartition(*_SITE)).where(is_lesson)
+    lessons = lessons.withColumn("actual", F.least("actual", F.lit(_PLAUSIBLE_MAXIMUM)))
+    season = _seasonal_factor(days.where(F.col("survey_date") < learn_before))
     sites = materialize(
         lessons.groupBy(*_PLACE, *_SITE, "hour").agg(
             F.sum(F.log1p(F.col("actual") / season)).alias("sum"), F.count("*").alias("evidence")
@@ -69,18 +91,36 @@ def _estimates(readings: DataFrame, learn_before: date) -> DataFrame:
         "point-levels",
     )
 
-    targets = readings.where(~is_lesson).withColumn("level", points.agg(F.avg("sum")).scalar())
+    targets = _readings(days).where(~is_lesson).withColumn("level", points.agg(F.avg("sum")).scalar())
     for source, links in ((points, _PLACE_LINKS), (sites, _POINT_LINKS)):
         for keys, half_say in links:
             link = source.groupBy(*keys).agg(F.sum("sum").alias("sum"), F.sum("evidence").alias("evidence"))
             level = (F.zeroifnull("sum") + half_say * F.col("level")) / (F.zeroifnull("evidence") + half_say)
-            targets = targets.join(link, list(keys), "left").withColumn("level", level).drop("sum", "evidence")
+            matched = targets.join(splittable(link), list(keys), "left")
+            targets = matched.withColumn("level", level).drop("sum", "evidence")
     moment = at_hour(F.col("survey_date"), F.col("hour")).alias("counted_at")
     return targets.select(*_SITE, moment, "actual", F.round(F.expm1("level") * season, _DECIMALS).alias("estimate"))
 
 
-def _seasonal_factor(lessons: DataFrame) -> Column:
-    """A reading's calendar factor, always above 0. A year not learnt from is taken to be like the last one."""
-    factors = fit_factors(point_cells(lessons, ["actual"], ("year", *KINDS)), ["actual"], _SWEEPS)["actual"]
+def _seasonal_factor(days: DataFrame) -> Column:
+    """A reading's calendar factor, always above 0. A year not learnt from is taken to be like the last one.
+
+    Hours are compared with the daytime mean of their own day, and days with those of their own point.
+    """
+    daytime = F.array_compact(F.slice("means", SURVEY_HOURS[0] + 1, len(SURVEY_HOURS)))
+    day_mean = F.try_divide(F.aggregate(daytime, F.lit(0.0), lambda so_far, mean: so_far + mean), F.size(daytime))
+    plausible = days.where(F.array_max("means") <= _PLAUSIBLE_MAXIMUM)
+    levelled = evaluated_once(plausible.select("count_point_id", *_DAY_KINDS, "means", day_mean.alias("day_mean")))
+    levelled = levelled.dropna(subset="day_mean")
+
+    by_day = fit_factors(point_cells(levelled, ["day_mean"], _DAY_KINDS), ["day_mean"], _SWEEPS)["day_mean"]
+    by_hour = (
+        levelled.select("day_mean", F.posexplode("means").alias("hour", "actual"))
+        .dropna(subset="actual")
+        .groupBy("hour")
+        .agg(F.try_divide(F.sum("actual"), F.sum("day_mean")).alias("factor"))
+        .dropna()
+    )
+    factors = Factors({**by_day.levels, "hour": dict(by_hour.collect())})
     years = factors.levels["year"]
-    return F.greatest(factors.product({"year": years[max(years)] if years else 1.0}), F.lit(0.01))
+    return F.greatest(factors.product({"year": years[max(years)] if years else 1.0}), F.lit(_LEAST_FACTOR))

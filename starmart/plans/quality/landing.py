@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import csv_lines
+from starmart.functions.text import null_if_empty
 from starmart.operators.joins import as_lookup
 from starmart.operators.routing import route
 from starmart.schemas import CODE_COLUMN, COUNT_FILE_COLUMNS, MISSPELT_CODE_COLUMN
@@ -64,9 +65,9 @@ def route_lines(lines: DataFrame) -> DataFrame:
         wanted.join(as_lookup(headers, "headers"), "file_name")
         .where(is_record | ~F.col("is_good"))
         .withColumn("reason", reason)
-        .withColumn("fields", F.when(F.col("reason").isNull(), csv_lines.raw_fields(text)))
+        .withColumn("fields", F.when(F.col("reason").isNull(), csv_lines.fields(text)))
     )
-    values = [csv_lines.unquoted(F.get("fields", place)).alias(name) for place, name in enumerate(_COLUMNS)]
+    values = [null_if_empty(F.get("fields", place)).alias(name) for place, name in enumerate(_COLUMNS)]
     return route(
         judged,
         passes=F.col("reason").isNull(),

@@ -9,12 +9,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.times import at_hour
-from starmart.operators.frequencies import histogram, nearest_rank_percentiles, with_median
+from starmart.operators.frequencies import band, histogram, nearest_rank_percentiles, with_median
 from starmart.operators.joins import as_lookup
 from starmart.sources.counts import usable_counts
 
 _DESIGN_PERCENTILES = {"p50": 50, "p85": 85, "p99": 99, "max_flow": 100}
 
+_EXACT = "decimal(38,0)"
+_POWERS = {"rows": "bigint", "flows": "bigint", "squares": _EXACT}
+
 
 def design_percentiles(counts: DataFrame) -> DataFrame:
     """Exact percentiles of flow per road category and hour of day; each is a flow that was counted."""
@@ -47,27 +50,53 @@ def outliers(counts: DataFrame, deviations: int = 10, min_rows: int = 5) -> Data
 def clipped_baselines(counts: DataFrame, deviations: int = 3, max_passes: int = 10) -> DataFrame:
     """Each count point's mean flow after repeatedly discarding flows too many standard deviations out.
 
-    ``rounds`` is the number of passes that discarded something. The passes are windows over the same
-    partitioning, so they share one shuffle and one sort; a pass after the last useful one changes nothing.
+    ``rounds`` is the number of passes that discarded something. A point's distinct flows are packed into
+    one row per band of values, usually a single row. The passes are windows over those rows that share
+    one shuffle, so iterating needs no further job.
     """
     flows = histogram(usable_counts(counts, "count_point_id", "flow"), "count_point_id", "flow")
-    flows = flows.withColumn("discarded_in", F.lit(None).cast("int"))
-    is_kept = F.col("discarded_in").isNull()
-    kept_weight = F.when(is_kept, F.col("weight"))
+    bands = (
+        flows.groupBy("count_point_id", band("flow"))
+        .agg(F.collect_list(F.struct("flow", "weight")).alias("kept"), F.sum("weight").alias("count_rows"))
+        .withColumns({"sums": _power_sums("kept"), "rounds": F.lit(0)})
+    )
     point = Window.partitionBy("count_point_id")
-    flow = F.col("flow").cast("decimal(9,0)")
-    n, first, second = (F.sum(kept_weight * power).over(point) for power in (1, flow, flow * flow))
-    is_extreme = _beyond(deviations, flow, n, first, second)
+    point_sums = {name: F.sum(f"sums.{name}").over(point) for name in _POWERS}
+    fences = {"low": _fence(-deviations), "high": _fence(deviations)}
+    inside = F.filter("kept", lambda cell: cell["flow"].between(F.col("low"), F.col("high")))
+    has_shrunk = F.size("inside") < F.size("kept")
+    outcome = {"kept": F.col("inside"), "sums": F.when(has_shrunk, _power_sums("inside")).otherwise(F.col("sums"))}
     for number in range(1, max_passes + 1):
-        flows = flows.withColumn("discarded_in", F.coalesce("discarded_in", F.when(is_extreme, number)))
-    return flows.groupBy("count_point_id").agg(
-        F.sum("weight").alias("count_rows"),
-        F.sum(kept_weight).alias("kept_rows"),
-        F.zeroifnull(F.max("discarded_in")).alias("rounds"),
-        (F.sum(kept_weight * F.col("flow")) / F.sum(kept_weight)).alias("baseline_flow"),
+        judged = bands.withColumns(point_sums).withColumns(fences).withColumn("inside", inside)
+        bands = judged.withColumns({**outcome, "rounds": F.when(has_shrunk, number).otherwise(F.col("rounds"))})
+    return bands.groupBy("count_point_id").agg(
+        F.sum("count_rows").alias("count_rows"),
+        F.sum("sums.rows").alias("kept_rows"),
+        F.max("rounds").alias("rounds"),
+        (F.sum("sums.flows") / F.sum("sums.rows")).alias("baseline_flow"),
     )
 
 
-def _beyond(deviations: int, value: Column, n: Column, first: Column, second: Column) -> Column:
-    distance = n * value - first
-    return distance * distance > deviations**2 * (n * second - first * first)
+def _power_sums(cells: str) -> Column:
+    """The exact number, sum and sum of squares of an array of weighted flows."""
+
+    def add(sums: Column, cell: Column) -> Column:
+        flows = cell["weight"] * cell["flow"]
+        terms = (cell["weight"], flows, flows.cast(_EXACT) * cell["flow"])
+        return F.struct(*[(sums[name] + term).alias(name) for name, term in zip(_POWERS, terms)])
+
+    zeros = F.struct(*[F.lit(0).cast(kind).alias(name) for name, kind in _POWERS.items()])
+    return F.aggregate(cells, zeros, add)
+
+
+def _fence(deviations: int) -> Column:
+    """The farthest whole flow within so many standard deviations of the mean; below it if negative.
+
+    Doubles find the nearest candidate and integers settle its side, so a flow exactly on the fence stays.
+    """
+    rows, flows, squares = (F.col(name).cast(_EXACT) for name in _POWERS)
+    scatter = rows * squares - flows * flows
+    candidate = F.rint((flows + deviations * F.sqrt(scatter)) / rows).cast("bigint")
+    offset = rows * candidate - flows
+    is_outside = offset * offset > deviations**2 * scatter
+    return candidate - F.when(is_outside, 1 if deviations > 0 else -1).otherwise(0)

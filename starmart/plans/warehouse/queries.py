@@ -15,7 +15,7 @@ from starmart.plans.warehouse import build, count_points, export
 from starmart.plans.warehouse.fact import resolved_fact
 from starmart.plans.warehouse.local_fact import local_fact
 from starmart.plans.warehouse.store import Warehouse
-from starmart.sources.archive import Archive
+from starmart.sources.archive import WAREHOUSE_INPUTS, Archive
 from starmart.storage.scratch import scratch_folder
 from starmart.storage.table import Table, calendar_layout
 
@@ -26,7 +26,7 @@ def _warehouse(archive: Archive, location: str | None) -> Warehouse:
 
 
 def _shared_location(archive: Archive) -> str:
-    return f"{archive.workspace()}/warehouse"
+    return f"{archive.workspace(*WAREHOUSE_INPUTS)}/warehouse"
 
 
 def finished_warehouse(archive: Archive) -> Warehouse:

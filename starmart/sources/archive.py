@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.sources import folder
@@ -22,7 +25,11 @@ SCHEMAS = {
     "local_authorities": schemas.LOCAL_AUTHORITIES,
     "traffic_regions": schemas.TRAFFIC_REGIONS,
 }
-_WAREHOUSE_INPUTS = ("traffic_counts", "weather_lines", "local_authorities", "traffic_regions")
+WAREHOUSE_INPUTS = ("traffic_counts", "weather_lines", "local_authorities", "traffic_regions")
+
+# Spark cuts files into splits of no less than the first size; the second is still worth a task of its own.
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
+_SMALLEST_SHARE_BYTES = 2**18
 
 
 @dataclass(frozen=True)
@@ -38,11 +45,11 @@ class Archive:
 
     def weather_lines(self) -> DataFrame:
         """Raw weather lines, with an id and the day each was delivered."""
-        return self._read("weather_lines")
+        return self._spread("weather_lines")
 
     def landing_lines(self) -> DataFrame:
         """The lines of count files that have not been parsed yet."""
-        return self._read("landing_lines")
+        return self._spread("landing_lines")
 
     def authorities(self) -> DataFrame:
         """The list of local authorities."""
@@ -64,32 +71,49 @@ class Archive:
         """The stored bytes of one table."""
         return Files(self.spark, self.location).size(self._path(name))
 
-    def workspace(self) -> str:
-        """A scratch folder for what this application derives from the archive; it changes with the files."""
+    def workspace(self, *names: str) -> str:
+        """A scratch folder for what this application derives from these tables; it changes with their files."""
         files = Files(self.spark, self.location)
-        state = [(path, files.size(path), files.modified_at(path)) for path in map(self._path, _WAREHOUSE_INPUTS)]
+        state = [(path, files.size(path), files.modified_at(path)) for path in map(self._path, names)]
         return f"{scratch_root(self.spark)}/archive-{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}"
 
     def source_folder(self) -> folder.SourceFolder:
-        """The archived rows as the CSV and text files they came in, restored once per application."""
-        journal = Journal(self.spark, f"{self.workspace()}/_restored")
-        number, restored = journal.latest()
-        if not restored:
-            restored = {"location": scratch_folder(self.spark, "source")}
-            self.restore(restored["location"])
-            journal.record(number + 1, restored)
-        return folder.SourceFolder(self.spark, restored["location"], multiline=True)
-
-    def restore(self, location: str) -> None:
+        """The archived rows as the CSV and text files that they came in, restored once per application."""
+
+        def restored() -> dict[str, Any]:
+            source = self.restore(scratch_folder(self.spark, "source"))
+            return {"location": source.location, "multiline": source.multiline}
+
+        journal = Journal(self.spark, f"{self.workspace(*WAREHOUSE_INPUTS)}/_restored")
+        return folder.SourceFolder(self.spark, **journal.once(restored))
+
+    def restore(self, location: str) -> folder.SourceFolder:
         """Write the source files into a folder that holds none yet, each as a folder of part files."""
         csv_tables = {
-            folder.COUNT_FILES: spread(self.counts()),
+            folder.COUNT_FILES: self._spread("traffic_counts").select(*schemas.COUNT_FILE_COLUMNS),
             folder.AUTHORITY_FILES: self.authorities(),
             folder.REGION_FILES: self.regions(),
         }
         for pattern, rows in csv_tables.items():
             rows.write.options(**folder.MULTILINE_CSV_DIALECT).csv(f"{location}/{pattern.replace('*', '')}")
-        spread(self.weather_lines().select("line_text")).write.text(f"{location}/{folder.WEATHER_FILE}")
+        self.weather_lines().select("line_text").write.text(f"{location}/{folder.WEATHER_FILE}")
+        multiline = _holds_line_break(self.counts(), self.authorities(), self.regions())
+        return folder.SourceFolder(self.spark, location, multiline)
+
+    def part_files(self, name: str, at_least: int) -> str:
+        """A folder with the table's rows in so many Parquet files; a table with fewer is split, once."""
+        path = self._path(name)
+        if len(Files(self.spark, path).names(path)) >= max(at_least, 2):
+            return path
+
+        def split() -> dict[str, Any]:
+            location = scratch_folder(self.spark, name)
+            parts = at_least * self.spark.sparkContext.defaultParallelism
+            rows_per_file = max(1, self._read(name).count() // parts + 1)
+            self._spread(name).write.option("maxRecordsPerFile", rows_per_file).parquet(location)
+            return {"location": location}
+
+        return Journal(self.spark, f"{self.workspace(name)}/_split-{at_least}").once(split)["location"]
 
     def _path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
@@ -97,8 +121,18 @@ class Archive:
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
-
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a scan out to all cores if it has fewer splits, so that as many files are written from it."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    def _spread(self, name: str) -> DataFrame:
+        """For work that is heavy per row: a table too small to give each core a split is dealt out first."""
+        cores = self.spark.sparkContext.defaultParallelism
+        splits = self.size(name) / _SMALLEST_SPLIT_BYTES
+        worthwhile = min(cores, self.size(name) // _SMALLEST_SHARE_BYTES)
+        return self._read(name).repartition(worthwhile) if worthwhile > max(2 * splits, 1) else self._read(name)
+
+
+def _holds_line_break(*tables: DataFrame) -> bool:
+    texts = [
+        rows.select(F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"]).alias("text"))
+        for rows in tables
+    ]
+    text = F.col("text")
+    return reduce(DataFrame.union, texts).where(text.contains("\n") | text.contains("\r")).count() > 0

@@ -21,9 +21,8 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# For files whose quoted values may hold line breaks. Spark cannot split such a file between tasks, so
-# the files written in this dialect are kept short.
-MULTILINE_CSV_DIALECT = CSV_DIALECT | {"multiLine": "true", "lineSep": "\n", "maxRecordsPerFile": "1000000"}
+# For files whose quoted values may hold line breaks. Spark cannot split such a file between tasks.
+MULTILINE_CSV_DIALECT = CSV_DIALECT | {"multiLine": "true", "lineSep": "\n"}
 
 
 @dataclass(frozen=True)

@@ -5,17 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmart.sources.folder import CSV_DIALECT, MULTILINE_CSV_DIALECT
+from starmart.sources.folder import CSV_DIALECT
+
+# Spark would otherwise skip a file that is a week older than the newest, as a late delivery may be.
+_ANY_AGE = "36500d"
 
 
 def read_inbox(
-    spark: SparkSession, inbox: str, schema: StructType, files_per_batch: int = 1000, multiline: bool = False
+    spark: SparkSession,
+    inbox: str,
+    schema: StructType,
+    file_format: str = "csv",
+    pattern: str | None = None,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
-    """The rows of the ``*.csv`` files that appear in ``inbox``; move each in only once it is complete.
+    """The rows of the files that appear in ``inbox``; move each in only once it is complete.
 
-    ``schema`` is ``TRAFFIC_COUNTS`` or ``WEATHER_LINES``. Its last column, ``delivered_on``, is either
-    in the files or given by subfolders named like ``delivered_on=2014-01-10``.
+    ``pattern`` picks files by name, by default those with the format's extension. ``schema`` is
+    ``TRAFFIC_COUNTS`` or ``WEATHER_LINES``. Its last column, ``delivered_on``, is either in the files or
+    given by subfolders named like ``delivered_on=2014-01-10``.
     """
-    dialect = MULTILINE_CSV_DIALECT if multiline else CSV_DIALECT
-    reader = spark.readStream.schema(schema).options(**dialect)
-    return reader.options(pathGlobFilter="*.csv", maxFilesPerTrigger=files_per_batch).csv(inbox)
+    return (
+        spark.readStream.format(file_format)
+        .schema(schema)
+        .options(**(CSV_DIALECT if file_format == "csv" else {}))
+        .options(pathGlobFilter=pattern or f"*.{file_format}", maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        .load(inbox)
+    )

@@ -1,6 +1,6 @@
 """The streaming jobs, run on an archive folder.
 
-Each replays the archive as arriving CSV files, with a stop and a restart on the way, and returns what
+Each replays the archive as arriving files, with a stop and a restart on the way, and returns what
 it has stored in the end. ``location`` is where the new table goes; without it, a new scratch folder.
 """
 
@@ -17,6 +17,8 @@ from starmart.storage.table import BY_MONTH, BY_YEAR, Table, calendar_layout
 from starmart.streaming import counts, weather
 from starmart.streaming.replay import replay
 
+_COUNTS, _LINES = "traffic_counts", "weather_lines"
+
 
 def _new_table(spark: SparkSession, location: str | None, layout: Sequence[str] = ()) -> Table:
     table = Table(spark, location or scratch_folder(spark, "streamed"), layout)
@@ -28,14 +30,14 @@ def _new_table(spark: SparkSession, location: str | None, layout: Sequence[str]
 def stream_load_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load arriving count files into a typed table and a quarantine, and report on each delivery."""
     archive, table = Archive(spark, data_dir), routed_table(spark, _new_table(spark, location).location)
-    replay(lambda rows: counts.load_counts(rows, archive.areas(), table), archive.counts(), waves=3)
+    replay(archive, lambda rows: counts.load_counts(rows, archive.areas(), table), _COUNTS)
     return counts.delivery_summary(table.read())
 
 
 def stream_truck_totals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep truck totals per month, region and road category up to date."""
     archive, table = Archive(spark, data_dir), _new_table(spark, location)
-    replay(lambda rows: counts.keep_truck_totals(rows, archive.areas(), table), archive.counts())
+    replay(archive, lambda rows: counts.keep_truck_totals(rows, archive.areas(), table), _COUNTS)
     return table.read()
 
 
@@ -43,7 +45,7 @@ def stream_distinct_counts(spark: SparkSession, data_dir: str, location: str | N
     """Drop count records that are sent more than once."""
     archive = Archive(spark, data_dir)
     table = _new_table(spark, location, calendar_layout(archive.size("traffic_counts")))
-    replay(lambda rows: counts.keep_distinct_records(rows, table), archive.counts())
+    replay(archive, lambda rows: counts.keep_distinct_records(rows, table), _COUNTS)
     return table.read().drop(*BY_MONTH)
 
 
@@ -51,27 +53,26 @@ def stream_daily_totals_with_late(spark: SparkSession, data_dir: str, location:
     """Keep daily totals that close after sixty days; later rows go to the table ``<location>/late``."""
     totals = _new_table(spark, location, BY_YEAR)
     late = _new_table(spark, f"{totals.location}/late")
-    replay(lambda rows: counts.keep_daily_totals(rows, totals, late), Archive(spark, data_dir).counts())
+    replay(Archive(spark, data_dir), lambda rows: counts.keep_daily_totals(rows, totals, late), _COUNTS)
     return totals.read().drop(*BY_MONTH)
 
 
 def stream_current_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep each authority's latest weather condition current."""
     table = _new_table(spark, location)
-    replay(lambda lines: weather.keep_current_weather(lines, table), Archive(spark, data_dir).weather_lines())
+    replay(Archive(spark, data_dir), lambda lines: weather.keep_current_weather(lines, table), _LINES)
     return weather.current_weather(table)
 
 
 def stream_counts_with_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Combine the streams of counts and of weather lines by authority and hour."""
     archive, table = Archive(spark, data_dir), _new_table(spark, location, BY_YEAR)
-    feeds = (archive.counts(), archive.weather_lines())
-    replay(lambda rows, lines: weather.keep_hours_with_weather(rows, lines, table), *feeds)
+    replay(archive, lambda rows, lines: weather.keep_hours_with_weather(rows, lines, table), _COUNTS, _LINES)
     return weather.hours_with_weather(table)
 
 
 def stream_bad_weather_episodes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Group reports of rain, snow and fog into episodes of bad weather per authority."""
     table = _new_table(spark, location, weather.EPISODE_LAYOUT)
-    replay(lambda lines: weather.keep_bad_weather_episodes(lines, table), Archive(spark, data_dir).weather_lines())
+    replay(Archive(spark, data_dir), lambda lines: weather.keep_bad_weather_episodes(lines, table), _LINES)
     return table.read().drop(*weather.EPISODE_LAYOUT)

@@ -2,45 +2,33 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.sources.archive import spread
-from starmart.sources.folder import MULTILINE_CSV_DIALECT
+from starmart.sources.archive import SCHEMAS, Archive
 from starmart.storage.files import Files
-from starmart.storage.scratch import scratch_folder
 from starmart.streaming.feeds import read_inbox
 from starmart.streaming.sinks import catch_up
 
+# A batch of old rows touches most partitions of the output, so a replay uses few and large batches.
+_BATCHES = 2
+_MAX_FILES_BEFORE_STOP = 1000
 
-class _Feed:
-    """Rows written out as CSV files that wait to be moved into an inbox."""
 
-    def __init__(self, rows: DataFrame):
-        spark = rows.sparkSession
-        folder = scratch_folder(spark, "replay")
-        self._waiting, self._inbox = f"{folder}/waiting", f"{folder}/inbox"
-        self._files = Files(spark, folder)
-        spread(rows).write.options(**MULTILINE_CSV_DIALECT).csv(self._waiting)
-        self._files.make_folder(self._inbox)
-        self.stream = read_inbox(spark, self._inbox, rows.schema, multiline=True)
+def replay(archive: Archive, job: Callable[..., DataStreamWriter], *tables: str) -> None:
+    """Stream the files of these archive tables through ``job``, which takes one stream for each.
 
-    def deliver(self, share: float) -> None:
-        names = self._files.names(self._waiting)
-        for name in names[: math.ceil(len(names) * share)]:
-            self._files.move(f"{self._waiting}/{name}", f"{self._inbox}/{name}")
-
-
-def replay(job: Callable[..., DataStreamWriter], *tables: DataFrame, waves: int = 2) -> None:
-    """Deliver the tables in waves to ``job``, which takes one stream for each.
-
-    The job is stopped after every wave and restarted from its checkpoint for the next.
+    A first run is shown only some of the files and stops. A second resumes from its checkpoint, sees
+    all files, and has to tell the new ones from those that are done.
     """
-    feeds = [_Feed(rows) for rows in tables]
-    for waves_left in range(waves, 0, -1):
-        for feed in feeds:
-            feed.deliver(share=1 / waves_left)
-        catch_up(job(*[feed.stream for feed in feeds]))
+    spark = archive.spark
+    before_stop, after_stop = [], []
+    for table in tables:
+        folder = archive.part_files(table, at_least=_BATCHES)
+        names = Files(spark, folder).names(folder)
+        early = names[: min(len(names) // _BATCHES, _MAX_FILES_BEFORE_STOP)]
+        for streams, pattern in ((before_stop, "{" + ",".join(early) + "}"), (after_stop, "*")):
+            streams.append(read_inbox(spark, folder, SCHEMAS[table], "parquet", pattern, files_per_batch=2**30))
+    catch_up(job(*before_stop))
+    catch_up(job(*after_stop))
