@@ -37,6 +37,12 @@ def all_queries() -> dict[str, Query]:
     return found
 
 
+def parameters_of(query: Query) -> dict[str, object]:
+    """A query's further parameters, with their defaults."""
+    parameters = inspect.signature(query).parameters.values()
+    return {parameter.name: parameter.default for parameter in parameters if parameter.default is not parameter.empty}
+
+
 def has_sql(name: str) -> bool:
     """Whether the query's result is fixed exactly, by a SQL statement."""
     return _sql_text(name) is not None

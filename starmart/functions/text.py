@@ -18,25 +18,19 @@ def ascii_upper(text: Column | str) -> Column:
     return F.translate(text, string.ascii_lowercase, string.ascii_uppercase)
 
 
-def after(text: Column, anchor: str) -> Column:
-    """Everything after the first ``anchor``; null if there is none."""
-    return _from_anchor_to(text, anchor, F.octet_length(text))
+def offset_after_first(text: Column, anchor: str) -> Column:
+    """The byte offset at which the first ``anchor`` ends; beyond the text if there is none.
 
-
-def between(text: Column, opening: str, closing: str) -> Column:
-    """The text between the first ``opening`` and the last ``closing``, found in linear time.
-
-    Null if an anchor is absent, or if the closing one starts before the opening one ends.
+    Offsets are in bytes, as every offset in characters would cost another walk over the text.
     """
-    tail = F.octet_length(F.substring_index(text, closing, -1)) + len(closing.encode())
-    return _from_anchor_to(text, opening, F.octet_length(text) - tail)
+    return F.octet_length(F.substring_index(text, anchor, 1)) + len(anchor.encode())
 
 
-def _from_anchor_to(text: Column, anchor: str, end: Column) -> Column:
-    """Offsets are in bytes, as every character offset would cost another walk over the text.
+def offset_of_last(text: Column, anchor: str) -> Column:
+    """The byte offset at which the last ``anchor`` starts; negative if there is none."""
+    return F.octet_length(text) - F.octet_length(F.substring_index(text, anchor, -1)) - len(anchor.encode())
 
-    An absent anchor puts its offset outside the text, which makes the size negative.
-    """
-    start = F.octet_length(F.substring_index(text, anchor, 1)) + len(anchor.encode())
-    size_unless_negative = F.nullif(F.greatest(end - start, F.lit(-1)), F.lit(-1))
-    return F.substr(text.cast("binary"), start + 1, size_unless_negative).cast("string")
+
+def between_offsets(text: Column, start: Column, end: Column) -> Column:
+    """The text from one byte offset up to another; null if ``end`` lies before ``start``."""
+    return F.when(start <= end, F.substr(text.cast("binary"), start + 1, end - start).cast("string"))

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import quotient_up
 from starmart.storage.scratch import materialize
 
-
-def band(value: str) -> Column:
-    """Which run of 2**15 neighbouring integers a value lies in; nine-digit values have under 2**15 bands."""
-    return F.shiftright(value, 15).alias("band")
+# Percentiles are ranked within bands of 2**15 neighbouring values; nine digits make under 2**15 such bands.
+_BAND_BITS = 15
 
 
 def histogram(rows: DataFrame, *columns: str) -> DataFrame:
@@ -53,7 +51,7 @@ def nearest_rank_percentiles(
     bands, so no window holds more than a band even if all values of a huge group differ.
     """
     counted = materialize(histogram(rows, *keys, value), "histogram").select(
-        F.struct(*keys).alias("group"), value, "weight", band(value)
+        F.struct(*keys).alias("group"), value, "weight", F.shiftright(value, _BAND_BITS).alias("band")
     )
     group = Window.partitionBy("group")
     bands = (

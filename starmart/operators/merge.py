@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import as_lookup
 from starmart.storage.scratch import cached
 from starmart.storage.table import Receipt, Table
 
@@ -45,11 +46,19 @@ def not_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.alias("new").join(known.alias("known"), same, "left_anti")
 
 
-def append_unseen(table: Table, rows: DataFrame) -> None:
-    """Append each distinct row that the table does not hold yet. Safe to repeat."""
+def append_unseen(table: Table, rows: DataFrame, look_under: Sequence[str]) -> None:
+    """Append each distinct row that the table does not hold yet. Safe to repeat; ``rows`` is read twice.
+
+    Only stored rows that agree with a new one in the columns ``look_under`` are shuffled. One aggregation
+    then finds both the copies among the new rows and those of stored ones.
+    """
     if not table.exists():
         table.overwrite(rows.distinct())
         return
-    with cached(rows.distinct()) as candidates:
-        stored = table.read(table.partitions_of(candidates))
-        table.append(not_in(candidates, stored, candidates.columns))
+    heading = F.xxhash64(*look_under)
+    headings = as_lookup(rows.select(*table.partition_by, heading.alias("_heading")).distinct(), "headings")
+    stored = table.read(table.partitions_of(headings)).withColumn("_heading", heading)
+    rivals = stored.join(headings, "_heading", "left_semi").select(*rows.columns, F.lit(True).alias("_is_stored"))
+    both = rows.withColumn("_is_stored", F.lit(False)).unionByName(rivals)
+    records = both.groupBy(*rows.columns).agg(F.bool_or("_is_stored").alias("_is_stored"))
+    table.append(records.where(~F.col("_is_stored")).drop("_is_stored"))

@@ -1,58 +1,65 @@
 """Numbering rows and runs in a total order, without sorting everything in one task.
 
-The order is cut into slices of similar size by range partitioning. Each slice is numbered on its own
-and then shifted by what lies in the slices before it, which takes one summary row per slice.
+The order is cut into parts. Each part is numbered on its own and then shifted by what lies in the parts
+before it, which takes one summary row per part.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.operators.merge import fold_by
 from starmart.storage.scratch import materialize
 
 
-def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows with their ``_slice`` and a ``_serial`` that counts up by one within it.
-
-    Range bounds come from a sample and could differ between two evaluations, so the cut is stored.
-    """
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a bigint column that numbers the rows from 1 without gaps; ``order`` must leave no ties."""
     in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    # Range bounds come from a sample and could differ between two evaluations, so the cut is stored.
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return materialize(in_order.withColumns(marks), "slices")
-
+    sliced = materialize(in_order.withColumns(marks), "slices")
 
-def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Add a bigint column that numbers the rows from 1 without gaps; ``order`` must leave no ties."""
-    sliced = _sliced(rows, order)
+    # The window and the broadcast see one row per partition, whatever the size of the data.
     sizes = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
     last_number = F.sum("size").over(Window.orderBy("_slice"))
-    # One row per partition, whatever the size of the data.
     shifts = F.broadcast(sizes.select("_slice", (last_number - F.col("last")).alias("_shift")))
     number = F.col("_serial") + F.col("_shift")
     return sliced.join(shifts, "_slice").select(*rows.columns, number.alias(name))
 
 
-def number_runs(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add a bigint column that numbers each key's runs of equal, non-null ``value`` from 1.
+def fold_runs(
+    rows: DataFrame,
+    key: str,
+    block: Column,
+    order: Sequence[str],
+    value: str,
+    rules: Mapping[str, Callable[[str], Column]],
+) -> DataFrame:
+    """One row per run of equal, non-null ``value``, with a ``run_no`` that counts each key's runs from 1.
 
-    A run may span any number of slices. ``order`` must leave no ties between different values.
+    The other columns are combined by their ``rules``. ``block`` cuts a key's rows into parts that are sorted
+    apart, and must not fall as ``order`` rises; a run may span any number of blocks. ``order`` must leave no
+    ties between different values.
     """
-    sliced = _sliced(rows, [key, *order])
-    in_slice = Window.partitionBy("_slice", key).orderBy("_serial")
-    starts_run = ~F.lag(value).over(in_slice).eqNullSafe(F.col(value))
-    local = sliced.withColumn("_run", F.sum(starts_run.cast("int")).over(in_slice))
-
-    summaries = local.groupBy("_slice", key).agg(
-        F.max("_run").alias("runs"),
-        F.min_by(value, "_serial").alias("opening"),
-        F.max_by(value, "_serial").alias("closing"),
+    in_block = Window.partitionBy(key, "_block").orderBy(*order)
+    numbered = (
+        rows.withColumn("_block", block)
+        .withColumn("_starts", ~F.lag(value).over(in_block).eqNullSafe(F.col(value)))
+        .withColumn("_piece", F.count_if("_starts").over(in_block))
+    )
+    pieces = materialize(fold_by([key, "_block", "_piece", value], rules)(numbered), "run-pieces")
+
+    blocks = pieces.groupBy(key, "_block").agg(
+        F.count("*").alias("pieces"),
+        F.min_by(value, "_piece").alias("opening"),
+        F.max_by(value, "_piece").alias("closing"),
     )
-    across_slices = Window.partitionBy(key).orderBy("_slice")
-    continues = F.lag("closing").over(across_slices).eqNullSafe(F.col("opening")).cast("int")
-    last_number = F.sum(F.col("runs") - continues).over(across_slices)
-    shifts = summaries.select("_slice", key, (last_number - F.col("runs")).alias("_shift"))
-    number = F.col("_run") + F.col("_shift")
-    return local.join(shifts, ["_slice", key]).select(*rows.columns, number.alias(name))
+    across_blocks = Window.partitionBy(key).orderBy("_block")
+    continues = F.lag("closing").over(across_blocks).eqNullSafe(F.col("opening")).cast("int")
+    last_number = F.sum(F.col("pieces") - continues).over(across_blocks)
+    shifts = blocks.select(key, "_block", (last_number - F.col("pieces")).alias("_shift"))
+    runs = pieces.join(shifts, [key, "_block"]).withColumn("run_no", F.col("_piece") + F.col("_shift"))
+    return fold_by([key, "run_no", value], rules)(runs)

@@ -33,11 +33,21 @@ def vehicles_by_region_direction(spark: SparkSession, data_dir: str) -> DataFram
     return standard.VEHICLES_BY_DIRECTION.table(_warehouse(spark, data_dir))
 
 
+def preview_vehicles_by_region_weather(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
+    """The first rows of the weather analysis in calendar order, for a quick look after a build."""
+    return standard.VEHICLES_BY_WEATHER.preview(_warehouse(spark, data_dir), rows)
+
+
 def preview_trucks_by_region_road(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
     """The first rows of the truck analysis in calendar order, for a quick look after a build."""
     return standard.TRUCKS_BY_ROAD.preview(_warehouse(spark, data_dir), rows)
 
 
+def preview_vehicles_by_region_direction(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:
+    """The first rows of the direction analysis by hour, for a quick look after a build."""
+    return standard.VEHICLES_BY_DIRECTION.preview(_warehouse(spark, data_dir), rows)
+
+
 def vehicles_by_weather_month_view(spark: SparkSession, data_dir: str, month: str = "2006-4") -> DataFrame:
     """Publish one month of vehicles by region and weather as the view ``analysis1_vehicles_number``."""
     return standard.VEHICLES_BY_WEATHER.publish(_warehouse(spark, data_dir), month)
@@ -75,7 +85,8 @@ def vehicles_by_local_weather(spark: SparkSession, data_dir: str, location: str
     """Store vehicles per month and region with a column per local condition found, and return the cells."""
     archive = Archive(spark, data_dir)
     areas = archive.areas()
-    wide = unmultiplied.weather_cross_tab(local_fact(archive.counts(), archive.reports(), areas), areas)
+    fact = local_fact(archive.counts(), archive.reports(), areas, measures=["all_motor_vehicles", "pedal_cycles"])
+    wide = unmultiplied.weather_cross_tab(fact, areas)
     return wide.store(location or scratch_folder(spark, "cross-tab")).cells("vehicles")
 
 

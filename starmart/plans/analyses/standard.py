@@ -45,10 +45,13 @@ class Analysis:
         where = {} if period is None else {self.period: period}
         return self._wide(warehouse, [self.period, "region_name"], where)
 
+    def in_order(self, table: DataFrame) -> DataFrame:
+        """The wide table by time and region. Month labels are not padded, so they do not sort as text."""
+        return table.orderBy(F.split(F.col(self.period).cast("string"), "-").cast("array<int>"), "region_name")
+
     def preview(self, warehouse: Warehouse, rows: int = 100) -> DataFrame:
         """The first rows of the wide table, by time and region."""
-        in_time_order = F.split(F.col(self.period).cast("string"), "-").cast("array<int>")
-        return self.table(warehouse).orderBy(in_time_order, "region_name").limit(rows)
+        return self.in_order(self.table(warehouse)).limit(rows)
 
     def publish(self, warehouse: Warehouse, period: str) -> DataFrame:
         """Create or replace the session view of one period, and return what SQL reads from it."""

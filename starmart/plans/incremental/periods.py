@@ -1,49 +1,65 @@
-"""Stored validity periods, restated when new or late reports move their neighbours' bounds."""
+"""Stored validity periods, restated when new or late reports move their neighbours' bounds.
+
+A report that lies between two others of its day keeps its empty period whatever arrives. Only a day's
+first and last report, its *edges*, can move, and the calendar bounds their number. They are kept in
+partitions of their own, so a merge rewrites those and merely appends to the bulk of the table.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.times import year_and_month
 from starmart.operators.periods import with_periods
 from starmart.plans.weather.periods import report_day
 from starmart.storage.scratch import materialize
-from starmart.storage.table import Table
+from starmart.storage.table import BY_YEAR, Table
 
 _OLD_NAMES = {"from_date": "old_from_date", "to_date": "old_to_date"}
 
 
+def period_table(spark: SparkSession, location: str, calendar: Sequence[str] = BY_YEAR) -> Table:
+    """The table that :func:`restate_periods` keeps."""
+    return Table(spark, location, ("is_edge", *calendar))
+
+
 def restate_periods(table: Table, reports: DataFrame) -> DataFrame:
-    """Merge sound reports into the stored periods, and return each period that is new or has moved.
+    """Merge sound reports into a :func:`period_table`, and return each period that is new or has moved.
 
-    A stored report that lies between two others of its day keeps its empty period whatever arrives.
-    So only the days' first and last reports are weighed against the new ones, and only partitions
-    with a change are rewritten. Reports that are already stored change nothing.
+    Reports that are already stored change nothing.
     """
     arrived = materialize(reports.withColumns(year_and_month("reported_at")), "reports")
     if not table.exists():
-        table.overwrite(with_periods(arrived, "authority_code", report_day()))
+        table.overwrite(_with_periods(arrived))
         no_period = dict.fromkeys(_OLD_NAMES.values(), F.lit(None).cast("timestamp_ntz"))
         return _change_report(table.read().withColumns(no_period))
 
-    new = arrived.join(table.read(table.partitions_of(arrived)), "line_id", "left_anti")
+    stored = table.read()
+    new = arrived.join(stored, "line_id", "left_anti")
     movable = (
-        table.read()
-        .where("is_edge")
+        stored.where(F.col("is_edge") == 1)
         .join(arrived.select("authority_code").distinct(), "authority_code", "left_semi")
         .drop("is_edge")
         .withColumnsRenamed(_OLD_NAMES)
     )
     contenders = materialize(movable.unionByName(new, allowMissingColumns=True), "contenders")
     is_as_before = F.array(*_OLD_NAMES.keys()) == F.array(*_OLD_NAMES.values())
-    changed = materialize(with_periods(contenders, "authority_code", report_day()).where(~is_as_before), "changes")
-    if touched := table.partitions_of(changed):
-        unchanged = table.read(touched).join(changed, "line_id", "left_anti")
-        table.replace(touched, unchanged.unionByName(changed.drop(*_OLD_NAMES.values())))
+    changed = materialize(_with_periods(contenders).where(~is_as_before), "changes")
+    if not changed.isEmpty():
+        moved = changed.where(F.col("old_from_date").isNotNull())
+        vacated = table.partitions_of(moved.withColumn("is_edge", F.lit(1)))
+        unmoved = table.read(vacated).join(moved, "line_id", "left_anti")
+        table.replace(vacated, unmoved.unionByName(changed.drop(*_OLD_NAMES.values())))
     return _change_report(changed)
 
 
+def _with_periods(reports: DataFrame) -> DataFrame:
+    return with_periods(reports, "authority_code", report_day()).withColumn("is_edge", F.col("is_edge").cast("int"))
+
+
 def _change_report(changed: DataFrame) -> DataFrame:
     change = F.when(F.col("old_from_date").isNull(), "inserted").otherwise("updated").alias("change")
     return changed.select("line_id", change, "authority_code", "condition", *_OLD_NAMES, *_OLD_NAMES.values())

@@ -66,7 +66,7 @@ def restate_weather_periods(
     """Merge the later weather lines into stored periods, and report each period that is new or has moved."""
     archive = Archive(spark, data_dir)
     layout = calendar_layout(archive.size("weather_lines"))
-    table = Table(spark, location or scratch_folder(spark, "periods"), layout)
+    table = periods.period_table(spark, location or scratch_folder(spark, "periods"), layout)
     earlier, later = map(sound_reports, _deliveries(archive.weather_lines(), cut_over))
     periods.restate_periods(table, earlier)
     return periods.restate_periods(table, later)

@@ -44,8 +44,8 @@ def cluster_profiles(counts: DataFrame, clusters: int = 4, seed: int = 0) -> Dat
     picked = profiles.select(*_SHARES).distinct().orderBy(F.xxhash64(*_SHARES), *_SHARES).limit(_START_PROFILES)
     sample = np.array(picked.collect() or [[0.0] * len(_SHARES)])
     borders, means = _refine(profiles, _starting_centres(sample, min(clusters, len(sample)), seed))
-    distance = F.sqrt(F.get(_distances(means), F.col("cluster")))
-    return profiles.withColumn("cluster", _nearest(borders)).select("count_point_id", "cluster", distance.alias("distance"))
+    distance = F.sqrt(F.get(_distances(means), F.col("cluster"))).alias("distance")
+    return profiles.withColumn("cluster", _nearest(borders)).select("count_point_id", "cluster", distance)
 
 
 def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -56,12 +56,12 @@ def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.nd
     before = None
     for steps_left in range(_MAX_STEPS, 0, -1):
         has_moved = F.lit(True) if before is None else F.col("cluster") != _nearest(before)
-        groups = (
-            profiles.withColumn("cluster", _nearest(centres))
-            .groupBy("cluster")
-            .agg(F.count("*").alias("size"), F.count_if(has_moved).alias("moved"), F.array(*map(F.avg, _SHARES)).alias("mean"))
-            .collect()
-        )
+        members = profiles.withColumn("cluster", _nearest(centres)).groupBy("cluster")
+        groups = members.agg(
+            F.count("*").alias("size"),
+            F.count_if(has_moved).alias("moved"),
+            F.array(*map(F.avg, _SHARES)).alias("mean"),
+        ).collect()
         means = centres.copy()
         for group in groups:
             means[group.cluster] = np.round(group.mean, _DECIMALS)

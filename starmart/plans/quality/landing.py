@@ -6,6 +6,7 @@ Both work on lines (``file_name``, ``line_no``, ``line_text``); a file's lowest
 from __future__ import annotations
 
 import re
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,9 +14,10 @@ from pyspark.sql import functions as F
 from starmart.functions import csv_lines
 from starmart.functions.text import null_if_empty
 from starmart.operators.joins import as_lookup
-from starmart.operators.routing import route
+from starmart.operators.routing import accepted, route, routed_table
 from starmart.schemas import CODE_COLUMN, COUNT_FILE_COLUMNS, MISSPELT_CODE_COLUMN
-from starmart.sources.folder import COUNT_FILES
+from starmart.sources.folder import COUNT_FILES, SourceFolder
+from starmart.sources.landing import read_landing_folder
 
 _COLUMNS = [CODE_COLUMN if name == MISSPELT_CODE_COLUMN else name for name in COUNT_FILE_COLUMNS]
 _SPELLINGS = [sorted({written, proper}) for written, proper in zip(COUNT_FILE_COLUMNS, _COLUMNS)]
@@ -74,3 +76,16 @@ def route_lines(lines: DataFrame) -> DataFrame:
         accept=["file_name", *values],
         quarantine=["file_name", "line_no", "reason", "line_text"],
     )
+
+
+@dataclass(frozen=True, kw_only=True)
+class GatedFolder(SourceFolder):
+    """A source folder whose count files pass :func:`route_lines` first; both outputs go to ``checked_location``."""
+
+    checked_location: str
+
+    def counts(self) -> DataFrame:
+        """The records of the sound count files."""
+        table = routed_table(self.spark, self.checked_location)
+        table.overwrite(route_lines(read_landing_folder(self.spark, f"{self.location}/{COUNT_FILES}")))
+        return accepted(table.read())

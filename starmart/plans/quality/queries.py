@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.routing import accepted, quarantined, routed_table
-from starmart.plans.quality import audits, landing, profiling, validation
+from starmart.plans.quality import audits, deliveries, landing, profiling, validation
 from starmart.plans.warehouse.queries import finished_warehouse
 from starmart.sources.archive import Archive
 from starmart.storage.scratch import scratch_folder
@@ -60,6 +60,16 @@ def survey_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.incomplete_surveys(Archive(spark, data_dir).counts())
 
 
+def late_deliveries_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late each counted month's rows arrived, to tell which stored months need a reload."""
+    return deliveries.delays_by_month(Archive(spark, data_dir).counts())
+
+
+def corrections_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each delivery's readings are new, repeated or corrected, and by how many vehicles."""
+    return deliveries.corrections(Archive(spark, data_dir).counts())
+
+
 def dropped_counts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per authority code, how many count rows the fact load drops and which dimension they miss."""
     archive = Archive(spark, data_dir)

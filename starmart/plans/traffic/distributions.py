@@ -8,15 +8,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import quotient
 from starmart.functions.times import at_hour
-from starmart.operators.frequencies import band, histogram, nearest_rank_percentiles, with_median
+from starmart.operators.frequencies import histogram, nearest_rank_percentiles, with_median
 from starmart.operators.joins import as_lookup
 from starmart.sources.counts import usable_counts
 
 _DESIGN_PERCENTILES = {"p50": 50, "p85": 85, "p99": 99, "max_flow": 100}
 
-_EXACT = "decimal(38,0)"
-_POWERS = {"rows": "bigint", "flows": "bigint", "squares": _EXACT}
+_SQUARE_SPLIT = 2**30
+
+# Far more than the relative error that a few operations on doubles can add up to.
+_DOUBLE_DOUBT = 1e-12
 
 
 def design_percentiles(counts: DataFrame) -> DataFrame:
@@ -50,53 +53,45 @@ def outliers(counts: DataFrame, deviations: int = 10, min_rows: int = 5) -> Data
 def clipped_baselines(counts: DataFrame, deviations: int = 3, max_passes: int = 10) -> DataFrame:
     """Each count point's mean flow after repeatedly discarding flows too many standard deviations out.
 
-    ``rounds`` is the number of passes that discarded something. A point's distinct flows are packed into
-    one row per band of values, usually a single row. The passes are windows over those rows that share
-    one shuffle, so iterating needs no further job.
+    ``rounds`` is the number of passes that discarded something. The passes are windows over a point's
+    distinct flows that share one shuffle and one sort, so iterating needs no further job.
     """
+    flow, kept = F.col("flow"), F.when(F.col("discarded_in") == 0, F.col("weight"))
+    # A square is summed in two parts, as a few squares of nine-digit flows would overflow a bigint.
+    terms = {
+        "rows": kept,
+        "flows": kept * flow,
+        "squares_high": kept * quotient(flow * flow, _SQUARE_SPLIT),
+        "squares_low": kept * (flow * flow % _SQUARE_SPLIT),
+    }
+    point_sums = {name: F.sum(term).over(Window.partitionBy("count_point_id")) for name, term in terms.items()}
+    is_discarded = (F.col("discarded_in") == 0) & _is_beyond(deviations)
+
     flows = histogram(usable_counts(counts, "count_point_id", "flow"), "count_point_id", "flow")
-    bands = (
-        flows.groupBy("count_point_id", band("flow"))
-        .agg(F.collect_list(F.struct("flow", "weight")).alias("kept"), F.sum("weight").alias("count_rows"))
-        .withColumns({"sums": _power_sums("kept"), "rounds": F.lit(0)})
-    )
-    point = Window.partitionBy("count_point_id")
-    point_sums = {name: F.sum(f"sums.{name}").over(point) for name in _POWERS}
-    fences = {"low": _fence(-deviations), "high": _fence(deviations)}
-    inside = F.filter("kept", lambda cell: cell["flow"].between(F.col("low"), F.col("high")))
-    has_shrunk = F.size("inside") < F.size("kept")
-    outcome = {"kept": F.col("inside"), "sums": F.when(has_shrunk, _power_sums("inside")).otherwise(F.col("sums"))}
+    cells = flows.withColumn("discarded_in", F.lit(0))
     for number in range(1, max_passes + 1):
-        judged = bands.withColumns(point_sums).withColumns(fences).withColumn("inside", inside)
-        bands = judged.withColumns({**outcome, "rounds": F.when(has_shrunk, number).otherwise(F.col("rounds"))})
-    return bands.groupBy("count_point_id").agg(
-        F.sum("count_rows").alias("count_rows"),
-        F.sum("sums.rows").alias("kept_rows"),
-        F.max("rounds").alias("rounds"),
-        (F.sum("sums.flows") / F.sum("sums.rows")).alias("baseline_flow"),
+        fate = F.when(is_discarded, number).otherwise(F.col("discarded_in"))
+        cells = cells.withColumns(point_sums).select(*flows.columns, fate.alias("discarded_in"))
+    return cells.groupBy("count_point_id").agg(
+        F.sum("weight").alias("count_rows"),
+        F.sum(kept).alias("kept_rows"),
+        F.max("discarded_in").alias("rounds"),
+        (F.sum(kept * flow) / F.sum(kept)).alias("baseline_flow"),
     )
 
 
-def _power_sums(cells: str) -> Column:
-    """The exact number, sum and sum of squares of an array of weighted flows."""
-
-    def add(sums: Column, cell: Column) -> Column:
-        flows = cell["weight"] * cell["flow"]
-        terms = (cell["weight"], flows, flows.cast(_EXACT) * cell["flow"])
-        return F.struct(*[(sums[name] + term).alias(name) for name, term in zip(_POWERS, terms)])
-
-    zeros = F.struct(*[F.lit(0).cast(kind).alias(name) for name, kind in _POWERS.items()])
-    return F.aggregate(cells, zeros, add)
+def _is_beyond(deviations: int) -> Column:
+    """Whether ``flow`` lies more than so many standard deviations from the mean that the sums describe.
 
+    Doubles settle the clear cases. Close ones are worked out exactly, so a flow right on the fence stays.
+    """
 
-def _fence(deviations: int) -> Column:
-    """The farthest whole flow within so many standard deviations of the mean; below it if negative.
+    def excess_and_scale(kind: str) -> tuple[Column, Column]:
+        rows, flows, high, low = (F.col(name).cast(kind) for name in ("rows", "flows", "squares_high", "squares_low"))
+        offset = rows * F.col("flow") - flows
+        scale = rows * (high * _SQUARE_SPLIT + low)
+        return offset * offset - deviations**2 * (scale - flows * flows), deviations**2 * scale
 
-    Doubles find the nearest candidate and integers settle its side, so a flow exactly on the fence stays.
-    """
-    rows, flows, squares = (F.col(name).cast(_EXACT) for name in _POWERS)
-    scatter = rows * squares - flows * flows
-    candidate = F.rint((flows + deviations * F.sqrt(scatter)) / rows).cast("bigint")
-    offset = rows * candidate - flows
-    is_outside = offset * offset > deviations**2 * scatter
-    return candidate - F.when(is_outside, 1 if deviations > 0 else -1).otherwise(0)
+    rough, scale = excess_and_scale("double")
+    exact, _ = excess_and_scale("decimal(38,0)")
+    return F.when(F.abs(rough) > _DOUBLE_DOUBT * scale, rough > 0).otherwise(exact > 0)

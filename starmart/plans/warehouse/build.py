@@ -1,4 +1,4 @@
-"""Loading the warehouse from a source folder: one table, all of them, or those a stopped build left."""
+"""Loading the warehouse from raw rows: one table, all of them, or those a stopped build left."""
 
 from __future__ import annotations
 
@@ -14,12 +14,16 @@ from starmart.functions.numbers import total
 from starmart.plans.warehouse import dimensions
 from starmart.plans.warehouse.fact import NATURAL_KEYS, fact_rows, keyed_counts, summed
 from starmart.plans.warehouse.store import TABLES, Warehouse
+from starmart.sources.archive import Archive
 from starmart.sources.areas import area_hierarchy
 from starmart.sources.folder import SourceFolder
 from starmart.storage.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+Source = SourceFolder | Archive
+"""Both offer the same raw rows: one from CSV and text files, the other from Parquet tables."""
+
 StopSignal = Callable[[str], bool]
 """Asked with a table's name when its files are written but not yet published; true abandons the build."""
 
@@ -29,7 +33,7 @@ class BuildStopped(RuntimeError):
 
 
 class _Loader:
-    def __init__(self, source: SourceFolder, warehouse: Warehouse, share_count_scan: bool):
+    def __init__(self, source: Source, warehouse: Warehouse, share_count_scan: bool):
         self._source = source
         self._warehouse = warehouse
         self._share_count_scan = share_count_scan
@@ -66,12 +70,13 @@ class _Loader:
         self._warehouse.table(name).overwrite(self._rows(name), before_publishing=stop_if_asked)
 
 
-def load(source: SourceFolder, warehouse: Warehouse, name: str) -> None:
-    """Overwrite one table. The dimensions that it depends on are read from the warehouse."""
+def load(source: Source, warehouse: Warehouse, name: str) -> DataFrame:
+    """Overwrite one table and return it as stored. The dimensions that it needs are read from the warehouse."""
     _Loader(source, warehouse, share_count_scan=False).load(name)
+    return warehouse.read(name)
 
 
-def resume(source: SourceFolder, warehouse: Warehouse, should_stop: StopSignal | None = None) -> list[str]:
+def resume(source: Source, warehouse: Warehouse, should_stop: StopSignal | None = None) -> list[str]:
     """Load the first unfinished table and all after it, and name them. A failing load ends the run."""
     finished = list(takewhile(lambda name: warehouse.table(name).exists(), TABLES))
     remaining = list(TABLES[len(finished) :])
@@ -81,7 +86,7 @@ def resume(source: SourceFolder, warehouse: Warehouse, should_stop: StopSignal |
     return remaining
 
 
-def build(source: SourceFolder, warehouse: Warehouse, should_stop: StopSignal | None = None) -> None:
+def build(source: Source, warehouse: Warehouse, should_stop: StopSignal | None = None) -> None:
     """Clear the warehouse and load all its tables in order."""
     warehouse.clear()
     resume(source, warehouse, should_stop)

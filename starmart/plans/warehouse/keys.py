@@ -13,17 +13,16 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import quotient
 from starmart.functions.times import day_number, leading_iso_date
 
-_ONE_DIGIT = [f"{hour}" for hour in range(10)]
-_TWO_DIGITS = r"\A[0-9]{2}\z"
+_HOUR_DIGITS = r"\A[0-9]{1,2}\z"
 _LEAST_TEN_DIGIT_ID = 10**9
 _SLOT_LENGTH = len("yyyyMMddHH")
 
 
 def timestamp_id(date_text: Column, hour_text: Column) -> Column:
     """Null unless the date is readable and the hour is one or two digits; 24 to 99 are kept."""
-    shift = F.when(hour_text.isin(_ONE_DIGIT), 10).when(hour_text.rlike(_TWO_DIGITS), 100)
-    hour = F.when(shift.isNotNull(), hour_text.try_cast("int"))
-    return day_number(leading_iso_date(date_text)).cast("bigint") * shift + hour
+    is_readable = leading_iso_date(date_text).isNotNull() & hour_text.rlike(_HOUR_DIGITS)
+    digits = F.concat(F.replace(F.substring(date_text, 1, 10), F.lit("-")), hour_text)
+    return F.when(is_readable, digits.try_cast("bigint"))
 
 
 def time_fields(time_id: Column) -> dict[str, Column]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +19,27 @@ HOURLY_KEY = ("authority_code", "road_category", "road_type", "direction_of_trav
 HOURLY_SUMS = ("count_rows", *SUM_COLUMNS.values())
 
 
-def hourly_terms(counts: DataFrame, areas: DataFrame) -> DataFrame:
+def hourly_terms(counts: DataFrame, areas: DataFrame, measures: Sequence[str] = MEASURES) -> DataFrame:
     """What each count row with a region, moment, category and direction adds to its hour's totals."""
     required = [name for name in HOURLY_KEY if name != "road_type"]
-    usable = usable_counts(counts, *required, optional=["road_type", *MEASURES])
+    usable = usable_counts(counts, *required, optional=["road_type", *measures])
     return with_region(usable, areas, how="left_semi").select(
         *HOURLY_KEY,
         F.lit(1).cast("bigint").alias("count_rows"),
-        *[F.col(measure).alias(name) for measure, name in SUM_COLUMNS.items()],
+        *[F.col(measure).alias(SUM_COLUMNS[measure]) for measure in measures],
     )
 
 
-def local_fact(counts: DataFrame, reports: DataFrame, areas: DataFrame) -> DataFrame:
-    """Hourly totals with the ``condition`` in force in their authority, null if there was none."""
-    totals = fold_by(HOURLY_KEY, dict.fromkeys(HOURLY_SUMS, F.sum))(hourly_terms(counts, areas))
+def local_fact(
+    counts: DataFrame, reports: DataFrame, areas: DataFrame, measures: Sequence[str] = MEASURES
+) -> DataFrame:
+    """Hourly totals with the ``condition`` in force in their authority, null if there was none.
+
+    Only ``measures`` are read; they must include the two that ``sum_all_vehicles`` adds up.
+    """
+    terms = hourly_terms(counts, areas, measures)
+    sums = [name for name in terms.columns if name not in HOURLY_KEY]
+    totals = fold_by(HOURLY_KEY, dict.fromkeys(sums, F.sum))(terms)
     periods = periods_in_force(reports).drop("line_id")
     matched = join_covering_period(totals, periods, "authority_code", "counted_at")
-    return with_all_vehicles(matched.select(*HOURLY_KEY, "condition", *HOURLY_SUMS))
+    return with_all_vehicles(matched.select(*HOURLY_KEY, "condition", *sums))

@@ -19,6 +19,8 @@ from starmart.sources.archive import WAREHOUSE_INPUTS, Archive
 from starmart.storage.scratch import scratch_folder
 from starmart.storage.table import Table, calendar_layout
 
+_CODE_LISTS = ("local_authorities", "traffic_regions")
+
 
 def _warehouse(archive: Archive, location: str | None) -> Warehouse:
     layout = calendar_layout(archive.size("traffic_counts"))
@@ -30,19 +32,16 @@ def _shared_location(archive: Archive) -> str:
 
 
 def finished_warehouse(archive: Archive) -> Warehouse:
-    """The archive's warehouse. The first call in an application builds it; later ones find it stored."""
+    """The archive's stored warehouse; if this application has not built it yet, it is built now."""
     warehouse = _warehouse(archive, _shared_location(archive))
-    build.resume(archive.source_folder(), warehouse)
+    if not warehouse.table("fact").exists():
+        build.resume(archive, warehouse)
     return warehouse
 
 
-def _loaded(spark: SparkSession, data_dir: str, location: str | None, *names: str) -> DataFrame:
+def _count_dimension(spark: SparkSession, data_dir: str, location: str | None, name: str) -> DataFrame:
     archive = Archive(spark, data_dir)
-    warehouse = _warehouse(archive, location)
-    *needed, wanted = names
-    for name in [name for name in needed if not warehouse.table(name).exists()] + [wanted]:
-        build.load(archive.source_folder(), warehouse, name)
-    return warehouse.read(wanted)
+    return build.load(archive.source_folder("traffic_counts"), _warehouse(archive, location), name)
 
 
 def _stored(rows: DataFrame, location: str | None, layout: tuple[str, ...] = ()) -> DataFrame:
@@ -72,27 +71,32 @@ def resume_warehouse_build(
 
 def load_dim_regions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the region dimension: each local authority with its region."""
-    return _loaded(spark, data_dir, location, "dim_regions")
+    archive = Archive(spark, data_dir)
+    return build.load(archive.source_folder(*_CODE_LISTS), _warehouse(archive, location), "dim_regions")
 
 
 def load_dim_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the weather dimension: each line of a known authority, with an id and a validity period."""
-    return _loaded(spark, data_dir, location, "dim_regions", "dim_weather")
+    archive = Archive(spark, data_dir)
+    warehouse = _warehouse(archive, location)
+    if not warehouse.table("dim_regions").exists():
+        build.load(archive.source_folder(*_CODE_LISTS), warehouse, "dim_regions")
+    return build.load(archive.source_folder("weather_lines"), warehouse, "dim_weather")
 
 
 def load_dim_road(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the road dimension: each combination of category and type, with an id."""
-    return _loaded(spark, data_dir, location, "dim_road")
+    return _count_dimension(spark, data_dir, location, "dim_road")
 
 
 def load_dim_directions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the direction dimension: each direction as spelt, numbered without gaps."""
-    return _loaded(spark, data_dir, location, "dim_directions")
+    return _count_dimension(spark, data_dir, location, "dim_directions")
 
 
 def load_dim_time(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the time dimension: each counted date and hour, with its id and calendar fields."""
-    return _loaded(spark, data_dir, location, "dim_time")
+    return _count_dimension(spark, data_dir, location, "dim_time")
 
 
 def load_fact(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -76,5 +76,14 @@ class Warehouse:
         for name in TABLES:
             self.read(name).createOrReplaceTempView(name)
 
+    def copy_to(self, location: str, table_format: str = "parquet") -> None:
+        """Write each table to the new folder ``<location>/<table>``, for other tools.
+
+        Any format that the session can write will do, such as ``orc``, or ``delta`` with its connector.
+        """
+        for name in TABLES:
+            table = self.table(name)
+            table.read().write.format(table_format).partitionBy(*table.partition_by).save(f"{location}/{name}")
+
     def _generation(self) -> str:
         return f"{_GENERATION}{self._generations.latest()[0]}"

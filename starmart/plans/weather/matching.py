@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import total
 from starmart.functions.times import hour_start, minutes_between, plus_minutes
 from starmart.operators.frequencies import histogram
 from starmart.operators.joins import as_lookup, join_covering_period, join_latest_event
@@ -24,6 +25,18 @@ def match_by_period(counts: DataFrame, reports: DataFrame) -> DataFrame:
     return matched.select(*identity, "authority_code", "counted_at", "line_id", "condition")
 
 
+def coverage(counts: DataFrame, reports: DataFrame) -> DataFrame:
+    """Per authority and year, the share of count rows that a period of its own weather covers."""
+    hours = histogram(usable_counts(counts, "authority_code", "counted_at"), "authority_code", "counted_at")
+    covered = F.when(F.col("line_id").isNotNull(), F.col("weight"))
+    return (
+        join_covering_period(hours, periods_in_force(reports).drop("condition"), "authority_code", "counted_at")
+        .groupBy("authority_code", F.year("counted_at").alias("year"))
+        .agg(F.sum("weight").alias("count_rows"), total(covered).alias("covered_rows"))
+        .withColumn("covered_share", F.col("covered_rows") / F.col("count_rows"))
+    )
+
+
 def latest_before_count(counts: DataFrame, reports: DataFrame, max_age_hours: int = 24) -> DataFrame:
     """Every counted authority hour with the latest report at or before it, unless that is too old."""
     hours = usable_counts(counts, "authority_code", "counted_at").distinct()

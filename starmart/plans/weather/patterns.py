@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.text import null_if_empty
+from starmart.functions.times import day_block
 from starmart.operators.frequencies import histogram, most_frequent
-from starmart.operators.ordering import number_runs
+from starmart.operators.ordering import fold_runs
 from starmart.plans.weather.periods import report_day
 
+_SPELL_BLOCK_DAYS = 32
+
 
 def dominant_conditions(weather: DataFrame) -> DataFrame:
     """One row per ``weather_id``, with the condition that most of its rows name; ties go to the first."""
@@ -35,13 +38,18 @@ def daily_conditions(reports: DataFrame) -> DataFrame:
 
 def spells(reports: DataFrame) -> DataFrame:
     """Each authority's unbroken runs of reports with the same condition; a silence ends no spell."""
-    distinct = histogram(reports, "authority_code", "reported_at", "condition")
-    numbered = number_runs(distinct, "authority_code", ["reported_at", "condition"], "condition", "spell_no")
-    return numbered.groupBy("authority_code", "spell_no", "condition").agg(
-        F.min("reported_at").alias("first_at"),
-        F.max("reported_at").alias("last_at"),
-        F.sum("weight").alias("reports"),
+    moment = F.col("reported_at")
+    minutes = histogram(reports, "authority_code", "reported_at", "condition").withColumns(
+        {"first_at": moment, "last_at": moment, "reports": F.col("weight")}
     )
+    return fold_runs(
+        minutes,
+        key="authority_code",
+        block=day_block(moment, _SPELL_BLOCK_DAYS),
+        order=["reported_at", "condition"],
+        value="condition",
+        rules={"first_at": F.min, "last_at": F.max, "reports": F.sum},
+    ).withColumnRenamed("run_no", "spell_no")
 
 
 def transitions(reports: DataFrame) -> DataFrame:

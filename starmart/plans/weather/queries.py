@@ -53,6 +53,12 @@ def match_weather_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.match_by_period(archive.counts(), archive.reports())
 
 
+def weather_coverage_by_authority(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each authority's counts per year that have local weather, and so enter weather analyses."""
+    archive = Archive(spark, data_dir)
+    return matching.coverage(archive.counts(), archive.reports())
+
+
 def latest_weather_before_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each counted authority hour with the latest report of the 24 hours up to it."""
     archive = Archive(spark, data_dir)

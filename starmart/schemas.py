@@ -33,6 +33,9 @@ DIRECTIONS = {"N": "north", "S": "south", "E": "east", "W": "west", "C": "combin
 # The hours of a standard counting day.
 SURVEY_HOURS = range(7, 19)
 
+# A count that is delivered more than so many days after its date is late.
+OPEN_DAYS = 60
+
 
 def _texts(*names: str) -> list[StructField]:
     return [StructField(name, StringType()) for name in names]

@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
-from functools import reduce
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.sources import folder
@@ -16,7 +13,7 @@ from starmart.sources.areas import area_hierarchy
 from starmart.sources.weather import sound_reports
 from starmart.storage.files import Files
 from starmart.storage.journal import Journal
-from starmart.storage.scratch import scratch_folder, scratch_root
+from starmart.storage.scratch import scratch_root
 
 SCHEMAS = {
     "traffic_counts": schemas.TRAFFIC_COUNTS,
@@ -25,7 +22,15 @@ SCHEMAS = {
     "local_authorities": schemas.LOCAL_AUTHORITIES,
     "traffic_regions": schemas.TRAFFIC_REGIONS,
 }
-WAREHOUSE_INPUTS = ("traffic_counts", "weather_lines", "local_authorities", "traffic_regions")
+
+# The tables that a warehouse is built from: the files that their rows came in, and the columns of those.
+_SOURCE_FILES = {
+    "traffic_counts": (folder.COUNT_FILES, schemas.COUNT_FILE_COLUMNS),
+    "weather_lines": (folder.WEATHER_FILE, ["line_text"]),
+    "local_authorities": (folder.AUTHORITY_FILES, schemas.LOCAL_AUTHORITIES.names),
+    "traffic_regions": (folder.REGION_FILES, schemas.TRAFFIC_REGIONS.names),
+}
+WAREHOUSE_INPUTS = tuple(_SOURCE_FILES)
 
 # Spark cuts files into splits of no less than the first size; the second is still worth a task of its own.
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -77,43 +82,37 @@ class Archive:
         state = [(path, files.size(path), files.modified_at(path)) for path in map(self._path, names)]
         return f"{scratch_root(self.spark)}/archive-{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}"
 
-    def source_folder(self) -> folder.SourceFolder:
-        """The archived rows as the CSV and text files that they came in, restored once per application."""
-
-        def restored() -> dict[str, Any]:
-            source = self.restore(scratch_folder(self.spark, "source"))
-            return {"location": source.location, "multiline": source.multiline}
-
-        journal = Journal(self.spark, f"{self.workspace(*WAREHOUSE_INPUTS)}/_restored")
-        return folder.SourceFolder(self.spark, **journal.once(restored))
-
-    def restore(self, location: str) -> folder.SourceFolder:
-        """Write the source files into a folder that holds none yet, each as a folder of part files."""
-        csv_tables = {
-            folder.COUNT_FILES: self._spread("traffic_counts").select(*schemas.COUNT_FILE_COLUMNS),
-            folder.AUTHORITY_FILES: self.authorities(),
-            folder.REGION_FILES: self.regions(),
-        }
-        for pattern, rows in csv_tables.items():
-            rows.write.options(**folder.MULTILINE_CSV_DIALECT).csv(f"{location}/{pattern.replace('*', '')}")
-        self.weather_lines().select("line_text").write.text(f"{location}/{folder.WEATHER_FILE}")
-        multiline = _holds_line_break(self.counts(), self.authorities(), self.regions())
-        return folder.SourceFolder(self.spark, location, multiline)
+    def source_folder(self, *names: str) -> folder.SourceFolder:
+        """These tables, or else all that a warehouse needs, as the CSV and text files that their rows came in.
+
+        Each is restored, unchanged, the first time that this application asks for it.
+        """
+        location = f"{self.workspace(*WAREHOUSE_INPUTS)}/source"
+        for name in names or WAREHOUSE_INPUTS:
+            pattern, columns = _SOURCE_FILES[name]
+            path = f"{location}/{pattern.replace('*', '')}"
+            if not self._is_complete(path):
+                writer = self._spread(name).select(*columns).write.mode("overwrite")
+                if pattern == folder.WEATHER_FILE:
+                    writer.text(path)
+                else:
+                    writer.options(**folder.MULTILINE_CSV_DIALECT).csv(path)
+        return folder.SourceFolder(self.spark, location, multiline=True)
 
     def part_files(self, name: str, at_least: int) -> str:
         """A folder with the table's rows in so many Parquet files; a table with fewer is split, once."""
         path = self._path(name)
         if len(Files(self.spark, path).names(path)) >= max(at_least, 2):
             return path
+        location = f"{self.workspace(name)}/parts-{at_least}"
+        if not self._is_complete(location):
+            parts = max(at_least, 2 * self.spark.sparkContext.defaultParallelism)
+            rows_per_file = self._read(name).count() // parts + 1
+            self._spread(name).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(location)
+        return location
 
-        def split() -> dict[str, Any]:
-            location = scratch_folder(self.spark, name)
-            parts = at_least * self.spark.sparkContext.defaultParallelism
-            rows_per_file = max(1, self._read(name).count() // parts + 1)
-            self._spread(name).write.option("maxRecordsPerFile", rows_per_file).parquet(location)
-            return {"location": location}
-
-        return Journal(self.spark, f"{self.workspace(name)}/_split-{at_least}").once(split)["location"]
+    def _is_complete(self, output: str) -> bool:
+        return Files(self.spark, output).exists(f"{output}/_SUCCESS")
 
     def _path(self, name: str) -> str:
         return f"{self.location}/{name}.parquet"
@@ -123,16 +122,6 @@ class Archive:
 
     def _spread(self, name: str) -> DataFrame:
         """For work that is heavy per row: a table too small to give each core a split is dealt out first."""
-        cores = self.spark.sparkContext.defaultParallelism
-        splits = self.size(name) / _SMALLEST_SPLIT_BYTES
-        worthwhile = min(cores, self.size(name) // _SMALLEST_SHARE_BYTES)
-        return self._read(name).repartition(worthwhile) if worthwhile > max(2 * splits, 1) else self._read(name)
-
-
-def _holds_line_break(*tables: DataFrame) -> bool:
-    texts = [
-        rows.select(F.concat_ws("", *[name for name, kind in rows.dtypes if kind == "string"]).alias("text"))
-        for rows in tables
-    ]
-    text = F.col("text")
-    return reduce(DataFrame.union, texts).where(text.contains("\n") | text.contains("\r")).count() > 0
+        rows, size = self._read(name), self.size(name)
+        shares = min(self.spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
+        return rows.repartition(shares) if shares > max(2 * size / _SMALLEST_SPLIT_BYTES, 1) else rows

@@ -8,15 +8,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.text import after, between
+from starmart.functions.text import between_offsets, offset_after_first, offset_of_last
 from starmart.functions.times import day_first_date, midnight, minute_of_day, plus_minutes
 from starmart.operators.projection import evaluated_once
 
-# The words of a line that enclose each piece, and the one that the condition follows.
-_ENCLOSING_WORDS = {"authority_code": ("of ", " on"), "date_text": (" on ", " at"), "time_text": ("at ", " the")}
-_CONDITION_WORD = "reported: "
+# Each piece lies between the first occurrence of one word and the last of another, or the end of the line.
+_ENCLOSING_WORDS = {
+    "authority_code": ("of ", " on"),
+    "date_text": (" on ", " at"),
+    "time_text": ("at ", " the"),
+    "condition": ("reported: ", None),
+}
 
-PIECES = (*_ENCLOSING_WORDS, "condition")
+PIECES = tuple(_ENCLOSING_WORDS)
 REPORT_COLUMNS = ("line_id", "authority_code", "reported_at", "condition")
 
 
@@ -26,10 +30,18 @@ def with_pieces(lines: DataFrame) -> DataFrame:
     Whatever is missing or unreadable is null; no line is dropped.
     """
     text = F.col("line_text")
-    pieces = {name: between(text, *words) for name, words in _ENCLOSING_WORDS.items()}
+    # Offsets are columns of their own, so that each word is searched for once.
+    offsets, pieces = {}, {}
+    for name, (opening, closing) in _ENCLOSING_WORDS.items():
+        start, end = f"_{name}_start", f"_{name}_end"
+        offsets[start] = offset_after_first(text, opening)
+        offsets[end] = offset_of_last(text, closing) if closing else F.octet_length(text)
+        pieces[name] = between_offsets(text, F.col(start), F.col(end))
     moment = plus_minutes(midnight(F.col("report_date")), minute_of_day(F.col("time_text")))
     return (
-        lines.withColumns({**pieces, "condition": after(text, _CONDITION_WORD)})
+        lines.withColumns(offsets)
+        .withColumns(pieces)
+        .drop(*offsets)
         .withColumn("report_date", day_first_date(F.col("date_text")))
         .withColumn("reported_at", moment)
     )

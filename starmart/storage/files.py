@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -9,8 +11,8 @@ class Files:
     """Hadoop's ``FileSystem`` for the scheme of ``location``, configured as the session's readers are."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
@@ -31,9 +33,12 @@ class Files:
         """When the file or folder last changed, in milliseconds since the epoch."""
         return self._system.getFileStatus(self._path(path)).getModificationTime()
 
-    def make_folder(self, folder: str) -> None:
-        """Create the folder and its parents, if they are absent."""
+    def make_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Create a folder with a new, random name in ``parent``. It goes when the application ends."""
+        folder = f"{parent}/{prefix}{uuid.uuid4().hex}"
         self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+        return folder
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -34,12 +33,6 @@ class Journal:
         self._files.write_text(draft, json.dumps(content, indent=1))
         self._files.move(draft, self._entry(number))
 
-    def once(self, work: Callable[[], dict[str, Any]]) -> dict[str, Any]:
-        """The current entry; if there is none, do ``work`` and record what it returns."""
-        if not self.latest()[0]:
-            self.record(1, work())
-        return self.latest()[1]
-
     def _stems(self) -> list[str]:
         return [name.removesuffix(".json") for name in self._files.names(self._folder)]
 

@@ -9,9 +9,14 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.storage.files import Files
+
+# The scratch folder of each application and shared folder.
+_roots: dict[tuple[str, str], str] = {}
+
 
 def scratch_root(spark: SparkSession) -> str:
-    """This application's folder below ``spark.checkpoint.dir``.
+    """This application's own folder below ``spark.checkpoint.dir``; it lasts as long as the application.
 
     Only a local session without that setting gets a temporary folder: on a cluster the executors
     would each see a different one.
@@ -23,7 +28,10 @@ def scratch_root(spark: SparkSession) -> str:
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/starmart-{context.applicationId}"
+    owner = (context.applicationId, shared)
+    if owner not in _roots:
+        _roots[owner] = Files(spark, shared).make_temporary_folder(shared.rstrip("/"), "starmart-")
+    return _roots[owner]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

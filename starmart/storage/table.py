@@ -33,6 +33,9 @@ BY_MONTH = ("year", "month")
 # Below this size, ten years of monthly folders would each hold less than one well-sized file.
 _MONTHLY_LAYOUT_BYTES = 16 * 2**30
 
+# Enough that two partitions seldom share one. Adaptive execution then merges small buckets and splits large ones.
+_WRITE_BUCKETS = 997
+
 
 def calendar_layout(expected_bytes: int) -> tuple[str, ...]:
     """Folders per month for a large table, so that merges rewrite little; per year for a small one."""
@@ -104,7 +107,7 @@ class Table:
         """The current rows, of all partitions or of the given ones."""
         _, state = self._journal.latest()
         if not state:
-            raise MissingTable(self.location)
+            raise MissingTable(f"no table has been written at {self.location}")
         schema = StructType.fromJson(state["schema"])
         folders = state["folders"] if partitions is None else self._split(state["folders"], partitions)[0]
         reader = self.spark.read.format(self._format).options(basePath=self._data, **self._options)
@@ -115,9 +118,7 @@ class Table:
         """The partitions that the rows belong in; layouts keep their number small."""
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
-    def overwrite(
-        self, rows: DataFrame, receipt: Receipt | None = None, before_publishing: Veto | None = None
-    ) -> None:
+    def overwrite(self, rows: DataFrame, receipt: Receipt | None = None, before_publishing: Veto | None = None) -> None:
         """Make ``rows`` the whole table."""
         self._change(rows, None, receipt, before_publishing)
 
@@ -125,12 +126,15 @@ class Table:
         """Add ``rows`` without touching stored files."""
         self._change(rows, (), receipt)
 
-    def replace(
-        self, partitions: Collection[Partition], rows: DataFrame, receipt: Receipt | None = None
-    ) -> None:
-        """Put ``rows`` in the place of these partitions; one that gets no row ends up empty."""
+    def replace(self, partitions: Collection[Partition], rows: DataFrame, receipt: Receipt | None = None) -> None:
+        """Empty these partitions and add ``rows``, which may also belong in others, in one step."""
         self._change(rows, partitions, receipt)
 
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave as few large ones. Receipts stay valid."""
+        rows = self.read()
+        self.overwrite(rows if self._rebalance else rows.hint("rebalance", *self.partition_by))
+
     def _change(
         self,
         rows: DataFrame,
@@ -141,16 +145,15 @@ class Table:
         if self.has_applied(receipt):
             return
         version, state = self._journal.latest()
-        kept, receipts = [], {}
+        kept = []
         if state and replaced is not None:
             kept = self._split(state["folders"], replaced)[1] if replaced else state["folders"]
-            receipts = state["receipts"]
             self._require_columns(rows, StructType.fromJson(state["schema"]))
         new_state = {
             "schema": rows.schema.jsonValue(),
             "partition_by": self.partition_by,
             "folders": [*kept, self._write(rows)],
-            "receipts": receipts | ({receipt.sender: receipt.number} if receipt else {}),
+            "receipts": state.get("receipts", {}) | ({receipt.sender: receipt.number} if receipt else {}),
         }
         if before_publishing:
             before_publishing()
@@ -163,7 +166,7 @@ class Table:
     def _write(self, rows: DataFrame) -> str:
         folder = f"write=w{uuid.uuid4().hex}"
         if self._rebalance:
-            rows = rows.hint("rebalance", *self.partition_by)
+            rows = rows.hint("rebalance", _WRITE_BUCKETS, *self.partition_by)
         writer = rows.write.format(self._format).options(**self._options).partitionBy(*self.partition_by)
         writer.save(f"{self._data}/{folder}")
         return folder

@@ -13,7 +13,7 @@ from starmart.operators.merge import append_unseen, fold_by, merge
 from starmart.operators.projection import evaluated_once
 from starmart.operators.routing import accepted, quarantined, route
 from starmart.plans.quality.validation import TYPED_COLUMNS, typed_beside_raw
-from starmart.schemas import COUNT_TEXT_COLUMNS
+from starmart.schemas import COUNT_TEXT_COLUMNS, OPEN_DAYS
 from starmart.sources.areas import with_region
 from starmart.sources.counts import field, respelt, usable_counts
 from starmart.storage.scratch import cached
@@ -38,8 +38,9 @@ def load_counts(counts: DataFrame, areas: DataFrame, table: Table) -> DataStream
     return checkpointed(routed.writeStream.foreachBatch(append_batch), table.location)
 
 
-def delivery_summary(loaded: DataFrame) -> DataFrame:
+def delivery_summary(table: Table) -> DataFrame:
     """Per delivery, the rows in each output of :func:`load_counts` and the accepted motor vehicles."""
+    loaded = table.read()
     passed = accepted(loaded).select("delivered_on", "all_motor_vehicles", F.lit(True).alias("is_accepted"))
     failed = quarantined(loaded).select("delivered_on", F.lit(False).alias("is_accepted"))
     return (
@@ -71,22 +72,31 @@ def keep_truck_totals(counts: DataFrame, areas: DataFrame, table: Table) -> Data
 def keep_distinct_records(counts: DataFrame, table: Table) -> DataStreamWriter:
     """Append each record once, however much later and in whichever delivery a copy arrives.
 
-    Copies share their date, so a batch is compared only with the stored partitions of its own dates.
+    Copies share their point and date, so a batch is compared only with the stored rows of its own survey days.
     Records with an unreadable date are kept under year and month 0.
     """
     records = counts.select("count_point_id", *[null_if_empty(name).alias(name) for name in COUNT_TEXT_COLUMNS])
     layout = year_and_month(leading_iso_date(F.col("count_date")))
     placed = records.withColumns({name: F.zeroifnull(value) for name, value in layout.items()})
-    writer = placed.writeStream.foreachBatch(lambda batch, _: append_unseen(table, batch))
-    return checkpointed(writer, table.location)
 
+    def append_batch(batch: DataFrame, _batch_id: int) -> None:
+        append_unseen(table, batch, look_under=["count_point_id", "count_date"])
 
-def keep_daily_totals(counts: DataFrame, totals: Table, late: Table, open_days: int = 60) -> DataStreamWriter:
+    return checkpointed(placed.writeStream.foreachBatch(append_batch), table.location)
+
+
+def late_rows_table(totals: Table) -> Table:
+    """The side output of :func:`keep_daily_totals`."""
+    return Table(totals.spark, f"{totals.location}/late")
+
+
+def keep_daily_totals(counts: DataFrame, totals: Table, open_days: int = OPEN_DAYS) -> DataStreamWriter:
     """Keep daily totals per authority that close after ``open_days``.
 
-    Rows delivered after that are totalled apart and appended, unchanged, to ``late``. Lateness is read
-    from the row itself, so it does not depend on when the job happens to run.
+    Rows delivered after that are totalled apart and appended, unchanged, to :func:`late_rows_table`.
+    Lateness is read from the row itself, so it does not depend on when the job happens to run.
     """
+    late = late_rows_table(totals)
     fields = [*_DAY, "flow"]
     is_late = F.datediff("delivered_on", field("survey_date")) > open_days
     with_raw = respelt(counts.withColumn("late_row", F.when(is_late, F.struct(*counts.columns))))

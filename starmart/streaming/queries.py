@@ -6,73 +6,57 @@ it has stored in the end. ``location`` is where the new table goes; without it,
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.routing import routed_table
 from starmart.sources.archive import Archive
 from starmart.storage.scratch import scratch_folder
-from starmart.storage.table import BY_MONTH, BY_YEAR, Table, calendar_layout
-from starmart.streaming import counts, weather
+from starmart.storage.table import calendar_layout
+from starmart.streaming import jobs
 from starmart.streaming.replay import replay
 
-_COUNTS, _LINES = "traffic_counts", "weather_lines"
 
-
-def _new_table(spark: SparkSession, location: str | None, layout: Sequence[str] = ()) -> Table:
-    table = Table(spark, location or scratch_folder(spark, "streamed"), layout)
+def _replayed(job: jobs.Job, archive: Archive, location: str | None, batches: int = 2) -> DataFrame:
+    calendar = calendar_layout(sum(map(archive.size, job.feeds)))
+    table = job.table(archive.spark, location or scratch_folder(archive.spark, "streamed"), calendar)
     if table.exists():
         raise FileExistsError(f"a replay would add the archive to {table.location} a second time")
-    return table
+    areas = archive.areas() if job.needs_areas else None
+    replay(archive, partial(job.writer, table, areas), *job.feeds, batches=batches)
+    return job.result(table)
 
 
 def stream_load_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load arriving count files into a typed table and a quarantine, and report on each delivery."""
-    archive, table = Archive(spark, data_dir), routed_table(spark, _new_table(spark, location).location)
-    replay(archive, lambda rows: counts.load_counts(rows, archive.areas(), table), _COUNTS)
-    return counts.delivery_summary(table.read())
+    return _replayed(jobs.LOAD_COUNTS, Archive(spark, data_dir), location, batches=3)
 
 
 def stream_truck_totals(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep truck totals per month, region and road category up to date."""
-    archive, table = Archive(spark, data_dir), _new_table(spark, location)
-    replay(archive, lambda rows: counts.keep_truck_totals(rows, archive.areas(), table), _COUNTS)
-    return table.read()
+    return _replayed(jobs.TRUCK_TOTALS, Archive(spark, data_dir), location)
 
 
 def stream_distinct_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Drop count records that are sent more than once."""
-    archive = Archive(spark, data_dir)
-    table = _new_table(spark, location, calendar_layout(archive.size("traffic_counts")))
-    replay(archive, lambda rows: counts.keep_distinct_records(rows, table), _COUNTS)
-    return table.read().drop(*BY_MONTH)
+    return _replayed(jobs.DISTINCT_COUNTS, Archive(spark, data_dir), location)
 
 
 def stream_daily_totals_with_late(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep daily totals that close after sixty days; later rows go to the table ``<location>/late``."""
-    totals = _new_table(spark, location, BY_YEAR)
-    late = _new_table(spark, f"{totals.location}/late")
-    replay(Archive(spark, data_dir), lambda rows: counts.keep_daily_totals(rows, totals, late), _COUNTS)
-    return totals.read().drop(*BY_MONTH)
+    return _replayed(jobs.DAILY_TOTALS, Archive(spark, data_dir), location)
 
 
 def stream_current_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Keep each authority's latest weather condition current."""
-    table = _new_table(spark, location)
-    replay(Archive(spark, data_dir), lambda lines: weather.keep_current_weather(lines, table), _LINES)
-    return weather.current_weather(table)
+    return _replayed(jobs.CURRENT_WEATHER, Archive(spark, data_dir), location)
 
 
 def stream_counts_with_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Combine the streams of counts and of weather lines by authority and hour."""
-    archive, table = Archive(spark, data_dir), _new_table(spark, location, BY_YEAR)
-    replay(archive, lambda rows, lines: weather.keep_hours_with_weather(rows, lines, table), _COUNTS, _LINES)
-    return weather.hours_with_weather(table)
+    return _replayed(jobs.COUNTS_WITH_WEATHER, Archive(spark, data_dir), location)
 
 
 def stream_bad_weather_episodes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Group reports of rain, snow and fog into episodes of bad weather per authority."""
-    table = _new_table(spark, location, weather.EPISODE_LAYOUT)
-    replay(Archive(spark, data_dir), lambda lines: weather.keep_bad_weather_episodes(lines, table), _LINES)
-    return table.read().drop(*weather.EPISODE_LAYOUT)
+    return _replayed(jobs.BAD_WEATHER_EPISODES, Archive(spark, data_dir), location)

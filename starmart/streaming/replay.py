@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,24 +13,28 @@ from starmart.storage.files import Files
 from starmart.streaming.feeds import read_inbox
 from starmart.streaming.sinks import catch_up
 
-# A batch of old rows touches most partitions of the output, so a replay uses few and large batches.
-_BATCHES = 2
+_LEAST_FILES = 8
 _MAX_FILES_BEFORE_STOP = 1000
 
 
-def replay(archive: Archive, job: Callable[..., DataStreamWriter], *tables: str) -> None:
+def replay(archive: Archive, job: Callable[..., DataStreamWriter], *tables: str, batches: int = 2) -> None:
     """Stream the files of these archive tables through ``job``, which takes one stream for each.
 
-    A first run is shown only some of the files and stops. A second resumes from its checkpoint, sees
-    all files, and has to tell the new ones from those that are done.
+    A first run is shown one batch of files and stops. A second resumes from its checkpoint, sees all files,
+    and has to tell the new ones from those that are done. A batch of old rows touches most partitions of a
+    merged table, so few and large ``batches`` are the cheapest.
     """
+    if batches < 2:
+        raise ValueError("a replay needs a batch before its stop and one after it")
     spark = archive.spark
     before_stop, after_stop = [], []
     for table in tables:
-        folder = archive.part_files(table, at_least=_BATCHES)
+        folder = archive.part_files(table, at_least=max(batches, _LEAST_FILES))
         names = Files(spark, folder).names(folder)
-        early = names[: min(len(names) // _BATCHES, _MAX_FILES_BEFORE_STOP)]
-        for streams, pattern in ((before_stop, "{" + ",".join(early) + "}"), (after_stop, "*")):
-            streams.append(read_inbox(spark, folder, SCHEMAS[table], "parquet", pattern, files_per_batch=2**30))
+        early = names[: min(math.ceil(len(names) / batches), _MAX_FILES_BEFORE_STOP)]
+        files_per_batch = max(1, math.ceil((len(names) - len(early)) / (batches - 1)))
+        inbox = partial(read_inbox, spark, folder, SCHEMAS[table], "parquet")
+        before_stop.append(inbox("{" + ",".join(early) + "}", len(early)))
+        after_stop.append(inbox("*", files_per_batch))
     catch_up(job(*before_stop))
     catch_up(job(*after_stop))
