@@ -40,7 +40,7 @@ def sql_rows(data_dir: str, statement: str, *uses: str) -> list[tuple]:
 
 def rows_of(result: DataFrame) -> list[tuple]:
     """All rows of a result as tuples."""
-    return [tuple(row) for row in result.collect()]
+    return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
 def _sort_key(row: Sequence) -> tuple:
@@ -68,6 +68,7 @@ def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
     """The result has the columns, types and rows of the library's SQL of that name."""
     connection = connect(data_dir)
     connection.execute(f"CREATE TABLE expected AS {sql_for(name)}")
-    columns = [(column, SPARK_TYPES.get(kind)) for column, kind, *_ in connection.execute("DESCRIBE expected").fetchall()]
+    described = connection.execute("DESCRIBE expected").fetchall()
+    columns = [(column, SPARK_TYPES.get(kind)) for column, kind, *_ in described]
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
     assert_same_rows(result, connection.execute("SELECT * FROM expected").fetchall())
