@@ -12,10 +12,22 @@ _SIGNED_DECIMAL = r"\A *+-?[0-9]{1,9}+(?:\.[0-9]++)? *+\z"
 _SIGNED_INTEGER = r"\A *+[+-]?[0-9]++ *+\z"
 _BILLION = 10**9
 
+# The least number that takes one, two, … nine digits to write.
+_LEAST_BY_LENGTH = f"array(0, {', '.join(str(10**zeros) for zeros in range(1, 9))})"
+
+
+def _is_plain(text: Column) -> Column:
+    """Whether the text is the shortest spelling of a number below a billion, as nearly all counts are.
+
+    Then its value leaves no room for a sign or a space. This takes a fraction of the time of a pattern.
+    """
+    starts_with_digit = (text >= "0") & (text < ":")
+    return starts_with_digit & (text.try_cast("bigint") >= F.get(F.expr(_LEAST_BY_LENGTH), F.octet_length(text) - 1))
+
 
 def vehicle_count(text: Column) -> Column:
     """One to nine digits as a bigint, outer spaces ignored; null for any other text."""
-    return F.when(text.rlike(_VEHICLE_COUNT), text.try_cast("bigint"))
+    return F.when(_is_plain(text) | text.rlike(_VEHICLE_COUNT), text.try_cast("bigint"))
 
 
 def int32(text: Column) -> Column:
@@ -29,7 +41,7 @@ def whole_part(text: Column) -> Column:
     Decimals are summed as two bigints, this and :func:`billionths`. Unlike doubles that is exact in
     any row order, and it runs twice as fast as a sum of wide decimals.
     """
-    return F.when(text.rlike(_SIGNED_DECIMAL), F.substring_index(text, ".", 1).try_cast("bigint"))
+    return F.when(_is_plain(text) | text.rlike(_SIGNED_DECIMAL), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
 def billionths(text: Column) -> Column:

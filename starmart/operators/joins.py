@@ -40,17 +40,21 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
     return F.broadcast(stored) if stored_bytes * _COMPRESSION_ALLOWANCE <= _broadcast_limit(spark) else stored
 
 
+def broadcast_if_fits(rows: DataFrame) -> DataFrame:
+    """Measure stored or cached rows of numbers, times and text, and mark them for broadcast if they fit."""
+    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
+    row_bytes = sum(texts, F.lit(_WORD_BYTES * (len(rows.columns) + 1)))
+    (measured,) = rows.agg(total(row_bytes)).first()
+    return F.broadcast(rows) if measured <= _broadcast_limit(rows.sparkSession) else rows
+
+
 def as_lookup(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the smaller side of a join, measure it, and mark it for broadcast if it fits.
 
     If it does not fit, the join shuffles both sides straight from their files. Only in that shape can
     adaptive execution split a hot key; it cannot when a side comes out of an aggregation on that key.
     """
-    stored = materialize(rows, purpose)
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in stored.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_WORD_BYTES * (len(stored.columns) + 1)))
-    (measured,) = stored.agg(total(row_bytes)).first()
-    return F.broadcast(stored) if measured <= _broadcast_limit(rows.sparkSession) else stored
+    return broadcast_if_fits(materialize(rows, purpose))
 
 
 def splittable(aggregated: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import as_lookup
+from starmart.operators.joins import broadcast_if_fits
 from starmart.storage.scratch import cached
 from starmart.storage.table import Receipt, Table
 
@@ -56,9 +56,11 @@ def append_unseen(table: Table, rows: DataFrame, look_under: Sequence[str]) -> N
         table.overwrite(rows.distinct())
         return
     heading = F.xxhash64(*look_under)
-    headings = as_lookup(rows.select(*table.partition_by, heading.alias("_heading")).distinct(), "headings")
-    stored = table.read(table.partitions_of(headings)).withColumn("_heading", heading)
-    rivals = stored.join(headings, "_heading", "left_semi").select(*rows.columns, F.lit(True).alias("_is_stored"))
-    both = rows.withColumn("_is_stored", F.lit(False)).unionByName(rivals)
-    records = both.groupBy(*rows.columns).agg(F.bool_or("_is_stored").alias("_is_stored"))
-    table.append(records.where(~F.col("_is_stored")).drop("_is_stored"))
+    with cached(rows.select(*table.partition_by, heading.alias("_heading")).distinct()) as headings:
+        stored = table.read(table.partitions_of(headings)).withColumn("_heading", heading)
+        rivals = stored.join(broadcast_if_fits(headings.select("_heading")), "_heading", "left_semi")
+        both = rows.withColumn("_is_stored", F.lit(False)).unionByName(
+            rivals.select(*rows.columns, F.lit(True).alias("_is_stored"))
+        )
+        records = both.groupBy(*rows.columns).agg(F.bool_or("_is_stored").alias("_is_stored"))
+        table.append(records.where(~F.col("_is_stored")).drop("_is_stored"))

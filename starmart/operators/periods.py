@@ -52,15 +52,29 @@ def edge_periods(reports: DataFrame, series: str, block: Column) -> DataFrame:
 
 
 def with_periods(reports: DataFrame, series: str, block: Column) -> DataFrame:
-    """All reports with ``from_date``, ``to_date`` and ``is_edge``; ``reports`` is read twice.
+    """All reports with ``from_date`` and ``to_date``; ``reports`` is read twice.
 
-    The edges are joined back by the unique ``line_id``, so that join has no hot key.
+    Only edges that reach beyond their own midnight are looked up, so that they mostly fit a broadcast.
     """
-    edges = edge_periods(reports, series, block).select("line_id", "from_date", "to_date")
-    own_midnight = midnight(F.col("reported_at"))
-    return reports.join(as_lookup(edges, "edges"), "line_id", "left").select(
+    reaches_out = (F.col("from_date") != _own_midnight()) | (F.col("to_date") != _own_midnight())
+    return _joined_back(reports, edge_periods(reports, series, block).where(reaches_out)).drop("is_edge")
+
+
+def with_periods_and_edges(reports: DataFrame, series: str, block: Column) -> DataFrame:
+    """Like :func:`with_periods`, and ``is_edge`` tells which reports a later one could still move."""
+    return _joined_back(reports, edge_periods(reports, series, block))
+
+
+def _own_midnight() -> Column:
+    return midnight(F.col("reported_at"))
+
+
+def _joined_back(reports: DataFrame, edges: DataFrame) -> DataFrame:
+    """``line_id`` is unique, so this join has no hot key."""
+    bounds = as_lookup(edges.select("line_id", "from_date", "to_date"), "edges")
+    return reports.join(bounds, "line_id", "left").select(
         *reports.columns,
-        F.coalesce("from_date", own_midnight).alias("from_date"),
-        F.coalesce("to_date", own_midnight).alias("to_date"),
+        F.coalesce("from_date", _own_midnight()).alias("from_date"),
+        F.coalesce("to_date", _own_midnight()).alias("to_date"),
         F.col("from_date").isNotNull().alias("is_edge"),
     )

@@ -20,7 +20,7 @@ _QUARANTINED = "quarantined"
 
 def routed_table(spark: SparkSession, location: str) -> Table:
     """The table that holds both outputs; rows are written where they are read, without a shuffle."""
-    return Table(spark, location, [OUTCOME], rebalance=False)
+    return Table(spark, location, [OUTCOME])
 
 
 def route(

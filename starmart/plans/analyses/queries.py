@@ -63,6 +63,13 @@ def vehicles_by_direction_hour_view(spark: SparkSession, data_dir: str, hour: st
     return standard.VEHICLES_BY_DIRECTION.publish(_warehouse(spark, data_dir), hour)
 
 
+def analysis_by_found_series(spark: SparkSession, data_dir: str, analysis: str = "direction") -> DataFrame:
+    """The ``weather``, ``road`` or ``direction`` analysis with a column for every series found in the data."""
+    if analysis not in standard.ANALYSES:
+        raise ValueError(f"unknown analysis {analysis!r}; choose from {', '.join(standard.ANALYSES)}")
+    return standard.ANALYSES[analysis].as_found(_warehouse(spark, data_dir)).whole()
+
+
 def chart_totals_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chart data for the three standard analyses: every series summed per region."""
     return standard.chart_totals(_warehouse(spark, data_dir))

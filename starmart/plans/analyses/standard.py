@@ -9,9 +9,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.pivot import sum_into_columns
+from starmart.operators.pivot import CrossTab, cross_tab, sum_into_columns
 from starmart.plans.analyses import star
-from starmart.plans.warehouse.store import Warehouse
+from starmart.plans.warehouse.store import Star
 
 # The usual values of each series attribute, which get a column of their own.
 _CONDITIONS = (
@@ -40,31 +40,38 @@ class Analysis:
     other_column: str
     view_name: str
 
-    def table(self, warehouse: Warehouse, period: str | None = None) -> DataFrame:
+    def table(self, warehouse: Star, period: str | None = None) -> DataFrame:
         """The wide table, for all periods or for one. Text that names no period gives no rows."""
-        where = {} if period is None else {self.period: period}
-        return self._wide(warehouse, [self.period, "region_name"], where)
+        return self._wide(warehouse, [self.period, "region_name"], period)
+
+    def as_found(self, warehouse: Star, period: str | None = None) -> CrossTab:
+        """The wide table with a column for each series that occurs, for sources with other wording."""
+        keys = [self.period, "region_name"]
+        return cross_tab(self._totals(warehouse, keys, period), keys, self.series, "total")
 
     def in_order(self, table: DataFrame) -> DataFrame:
         """The wide table by time and region. Month labels are not padded, so they do not sort as text."""
         return table.orderBy(F.split(F.col(self.period).cast("string"), "-").cast("array<int>"), "region_name")
 
-    def preview(self, warehouse: Warehouse, rows: int = 100) -> DataFrame:
+    def preview(self, warehouse: Star, rows: int = 100) -> DataFrame:
         """The first rows of the wide table, by time and region."""
         return self.in_order(self.table(warehouse)).limit(rows)
 
-    def publish(self, warehouse: Warehouse, period: str) -> DataFrame:
+    def publish(self, warehouse: Star, period: str) -> DataFrame:
         """Create or replace the session view of one period, and return what SQL reads from it."""
         self.table(warehouse, period).createOrReplaceTempView(self.view_name)
         return warehouse.spark.sql("SELECT * FROM IDENTIFIER(:view)", {"view": self.view_name})
 
-    def chart(self, warehouse: Warehouse, period: str | None = None) -> DataFrame:
+    def chart(self, warehouse: Star, period: str | None = None) -> DataFrame:
         """The ``total`` of every ``series`` per region, over all periods or for one."""
+        return self._wide(warehouse, ["region_name"], period).unpivot("region_name", None, "series", "total")
+
+    def _totals(self, warehouse: Star, keys: list[str], period: str | None) -> DataFrame:
         where = {} if period is None else {self.period: period}
-        return self._wide(warehouse, ["region_name"], where).unpivot("region_name", None, "series", "total")
+        return star.totals(warehouse, self.measure, [*keys, self.series], where)
 
-    def _wide(self, warehouse: Warehouse, keys: list[str], where: star.Filters) -> DataFrame:
-        totals = star.totals(warehouse, self.measure, [*keys, self.series], where)
+    def _wide(self, warehouse: Star, keys: list[str], period: str | None) -> DataFrame:
+        totals = self._totals(warehouse, keys, period)
         return sum_into_columns(totals, keys, F.col(self.series), F.col("total"), self.columns, self.other_column)
 
 
@@ -99,7 +106,7 @@ VEHICLES_BY_DIRECTION = Analysis(
 ANALYSES = {"weather": VEHICLES_BY_WEATHER, "road": TRUCKS_BY_ROAD, "direction": VEHICLES_BY_DIRECTION}
 
 
-def chart_totals(warehouse: Warehouse) -> DataFrame:
+def chart_totals(warehouse: Star) -> DataFrame:
     """The charts of all three analyses in one table."""
     charts = [
         analysis.chart(warehouse).select(F.lit(name).alias("analysis"), "*") for name, analysis in ANALYSES.items()

@@ -13,7 +13,7 @@ from starmart.functions.times import month_label
 from starmart.operators.frequencies import histogram
 from starmart.operators.pivot import CrossTab, cross_tab
 from starmart.plans.warehouse.fact import FACT_MEASURES
-from starmart.plans.warehouse.store import DIMENSION_IDS, Warehouse
+from starmart.plans.warehouse.store import DIMENSION_IDS, Star
 from starmart.schemas import CODE_COLUMN
 
 NO_VALUE = "No value"
@@ -32,7 +32,7 @@ _MONTH_LABEL = re.compile(r"([0-9]{4})-([0-9]{1,2})")
 Filters = Mapping[str, object]
 
 
-def totals(warehouse: Warehouse, measure: str, by: Sequence[str], where: Filters | None = None) -> DataFrame:
+def totals(warehouse: Star, measure: str, by: Sequence[str], where: Filters | None = None) -> DataFrame:
     """The ``total`` of a fact measure per combination of the attributes ``by``.
 
     ``where`` gives attributes the value that they must have; ``None`` selects null, and a value that
@@ -64,7 +64,7 @@ def totals(warehouse: Warehouse, measure: str, by: Sequence[str], where: Filters
     )
 
 
-def analyse(warehouse: Warehouse, measure: str, rows: str, columns: str, where: Filters | None = None) -> CrossTab:
+def analyse(warehouse: Star, measure: str, rows: str, columns: str, where: Filters | None = None) -> CrossTab:
     """A measure with one attribute down the rows and another across the columns."""
     if rows == columns:
         raise ValueError(f"rows and columns must be different attributes, not both {rows!r}")
@@ -77,7 +77,7 @@ def _require_known(kind: str, names: Sequence[str], known: Sequence[str]) -> Non
             raise ValueError(f"unknown {kind} {name!r}; choose from {', '.join(known)}")
 
 
-def _dimension(warehouse: Warehouse, name: str) -> DataFrame:
+def _dimension(warehouse: Star, name: str) -> DataFrame:
     stored = warehouse.lookup(name)
     if name == "dim_time":
         return stored.withColumn("particular_month", month_label(F.col("year"), F.col("month")))

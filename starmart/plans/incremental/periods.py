@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.times import year_and_month
-from starmart.operators.periods import with_periods
+from starmart.operators.periods import with_periods_and_edges
 from starmart.plans.weather.periods import report_day
 from starmart.storage.scratch import materialize
 from starmart.storage.table import BY_YEAR, Table
@@ -57,7 +57,8 @@ def restate_periods(table: Table, reports: DataFrame) -> DataFrame:
 
 
 def _with_periods(reports: DataFrame) -> DataFrame:
-    return with_periods(reports, "authority_code", report_day()).withColumn("is_edge", F.col("is_edge").cast("int"))
+    periods = with_periods_and_edges(reports, "authority_code", report_day())
+    return periods.withColumn("is_edge", F.col("is_edge").cast("int"))
 
 
 def _change_report(changed: DataFrame) -> DataFrame:

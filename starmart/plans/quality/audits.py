@@ -13,7 +13,7 @@ from starmart.operators.frequencies import histogram
 from starmart.plans.warehouse import keys
 from starmart.plans.warehouse.dimensions import with_authority_id
 from starmart.plans.warehouse.fact import keyed_counts, summed, weather_by_closing_hour
-from starmart.plans.warehouse.store import DIMENSION_IDS, Warehouse
+from starmart.plans.warehouse.store import DIMENSION_IDS, Star, Warehouse
 from starmart.sources.areas import with_region
 
 
@@ -79,7 +79,7 @@ def _expected_pairings(counts: DataFrame, warehouse: Warehouse) -> DataFrame:
     )
 
 
-def key_checks(warehouse: Warehouse) -> DataFrame:
+def key_checks(warehouse: Star) -> DataFrame:
     """Per dimension: its null, repeated and unused ids, and the fact rows whose id it does not hold.
 
     The fact table is scanned once, and ids of both sides meet in one aggregation instead of five joins.

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import threading
 from collections.abc import Callable
-from functools import cached_property, reduce
+from functools import reduce
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
@@ -12,12 +13,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.plans.warehouse import dimensions
-from starmart.plans.warehouse.fact import NATURAL_KEYS, fact_rows, keyed_counts, summed
+from starmart.plans.warehouse.fact import CountSums, count_sums, fact_rows, keyed_counts
 from starmart.plans.warehouse.store import TABLES, Warehouse
+from starmart.session import side_by_side
 from starmart.sources.archive import Archive
 from starmart.sources.areas import area_hierarchy
 from starmart.sources.folder import SourceFolder
-from starmart.storage.scratch import materialize
+from starmart.storage.table import Draft
 
 log = logging.getLogger(__name__)
 
@@ -27,22 +29,27 @@ Source = SourceFolder | Archive
 StopSignal = Callable[[str], bool]
 """Asked with a table's name when its files are written but not yet published; true abandons the build."""
 
+# The tables of a step need only those of earlier steps.
+_STEPS = (("dim_regions",), ("dim_weather", "dim_road", "dim_directions", "dim_time"), ("fact",))
+
 
 class BuildStopped(RuntimeError):
     """The build was told to stop; :func:`resume` finishes it."""
 
 
 class _Loader:
+    """Works out the rows of each table. With ``share_count_scan``, the count files are read once for all."""
+
     def __init__(self, source: Source, warehouse: Warehouse, share_count_scan: bool):
         self._source = source
         self._warehouse = warehouse
         self._share_count_scan = share_count_scan
+        self._count_sums: CountSums | None = None
+        self._lock = threading.Lock()
 
-    @cached_property
-    def _counts(self) -> DataFrame:
-        """Four tables come from the count files. A build parses them once and keeps their sums."""
-        keyed = keyed_counts(self._source.counts())
-        return materialize(summed(keyed, *NATURAL_KEYS), "count-sums") if self._share_count_scan else keyed
+    def draft(self, name: str) -> Draft:
+        log.info("loading %s into %s", name, self._warehouse.location)
+        return self._warehouse.table(name).draft(self._rows(name))
 
     def _rows(self, name: str) -> DataFrame:
         match name:
@@ -53,37 +60,49 @@ class _Loader:
                 regions = self._warehouse.read("dim_regions")
                 return dimensions.weather_dimension(self._source.weather_lines(), regions)
             case "dim_road":
-                return dimensions.road_dimension(self._counts)
+                return dimensions.road_dimension(self._roads())
             case "dim_directions":
-                return dimensions.direction_dimension(self._counts)
+                return dimensions.direction_dimension(self._roads())
             case "dim_time":
-                return dimensions.time_dimension(self._counts)
+                return dimensions.time_dimension(self._hours())
             case _:
-                return fact_rows(self._counts, self._warehouse)
+                return fact_rows(self._sums().hourly, self._warehouse)
 
-    def load(self, name: str, should_stop: StopSignal | None = None) -> None:
-        def stop_if_asked() -> None:
-            if should_stop and should_stop(name):
-                raise BuildStopped(f"stopped while loading {name}")
+    def _roads(self) -> DataFrame:
+        return self._sums().roads if self._share_count_scan else keyed_counts(self._source.counts())
 
-        log.info("loading %s into %s", name, self._warehouse.location)
-        self._warehouse.table(name).overwrite(self._rows(name), before_publishing=stop_if_asked)
+    def _hours(self) -> DataFrame:
+        return self._sums().hourly if self._share_count_scan else keyed_counts(self._source.counts())
+
+    def _sums(self) -> CountSums:
+        with self._lock:
+            if self._count_sums is None:
+                self._count_sums = count_sums(self._source.counts(), self._warehouse.read("dim_regions"))
+            return self._count_sums
 
 
 def load(source: Source, warehouse: Warehouse, name: str) -> DataFrame:
     """Overwrite one table and return it as stored. The dimensions that it needs are read from the warehouse."""
-    _Loader(source, warehouse, share_count_scan=False).load(name)
+    _Loader(source, warehouse, share_count_scan=False).draft(name).publish()
     return warehouse.read(name)
 
 
 def resume(source: Source, warehouse: Warehouse, should_stop: StopSignal | None = None) -> list[str]:
-    """Load the first unfinished table and all after it, and name them. A failing load ends the run."""
+    """Load the first unfinished table and all after it, and name them.
+
+    Independent tables are computed side by side but published in load order. The first load that fails
+    ends the run, and no table after it appears.
+    """
     finished = list(takewhile(lambda name: warehouse.table(name).exists(), TABLES))
-    remaining = list(TABLES[len(finished) :])
-    loader = _Loader(source, warehouse, share_count_scan=len(remaining) > 1)
-    for name in remaining:
-        loader.load(name, should_stop)
-    return remaining
+    loader = _Loader(source, warehouse, share_count_scan=True)
+    for step in _STEPS:
+        due = [name for name in step if name not in finished]
+        for name, outcome in zip(due, side_by_side(warehouse.spark, loader.draft, due)):
+            draft = outcome.result()
+            if should_stop and should_stop(name):
+                raise BuildStopped(f"stopped while loading {name}")
+            draft.publish()
+    return list(TABLES[len(finished) :])
 
 
 def build(source: Source, warehouse: Warehouse, should_stop: StopSignal | None = None) -> None:

@@ -27,10 +27,10 @@ def region_dimension(areas: DataFrame) -> DataFrame:
     )
 
 
-def with_authority_id(rows: DataFrame, regions: DataFrame, *also: str) -> DataFrame:
-    """Add ``region_auth_id`` from the region dimension; rows with an unknown ``authority_code`` drop out."""
+def with_authority_id(rows: DataFrame, regions: DataFrame, *also: str, how: str = "inner") -> DataFrame:
+    """Add ``region_auth_id`` from the region dimension; by default rows with an unknown code drop out."""
     lookup = regions.select(F.col(CODE_COLUMN).alias("authority_code"), "region_auth_id", *also)
-    return rows.join(broadcast_if_small(lookup), "authority_code")
+    return rows.join(broadcast_if_small(lookup), "authority_code", how)
 
 
 def _numbered(rows: DataFrame, columns: list[str], id_column: str) -> DataFrame:

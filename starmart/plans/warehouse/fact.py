@@ -10,25 +10,38 @@ hour and id, and a sum is then multiplied by that number.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import billionths, truncated, whole_part
+from starmart.operators.joins import as_lookup
 from starmart.plans.warehouse import keys
 from starmart.plans.warehouse.dimensions import with_authority_id
 from starmart.plans.warehouse.store import Warehouse
 from starmart.schemas import MEASURES, SUM_COLUMNS
 from starmart.sources.counts import field, respelt
+from starmart.storage.scratch import materialize
 
 _TEXT_KEYS = ("authority_code", "road_category", "road_type", "direction_of_travel")
-NATURAL_KEYS = (*_TEXT_KEYS, "timestamp_id")
 FACT_MEASURES = (*SUM_COLUMNS.values(), "sum_all_vehicles")
 
 _ADDITIVE = ("count_rows", *MEASURES, *(f"{measure}_billionths" for measure in MEASURES))
 
 
+class CountSums(NamedTuple):
+    """All that the star needs of the count rows."""
+
+    hourly: DataFrame
+    """Sums per authority, road category, direction and hour; rows of unknown authorities lack ``has_region``."""
+
+    roads: DataFrame
+    """The combinations of road category, road type and direction."""
+
+
 def keyed_counts(counts: DataFrame) -> DataFrame:
-    """Every count row as its :data:`NATURAL_KEYS` and additive columns.
+    """Every count row as the natural keys of its dimensions, and additive columns.
 
     Measures are read loosely here: they may be negative and have a fraction.
     """
@@ -43,7 +56,25 @@ def keyed_counts(counts: DataFrame) -> DataFrame:
 
 def summed(keyed: DataFrame, *by: str) -> DataFrame:
     """Keyed counts added up per group; the result can stand in for the rows that it sums."""
-    return keyed.groupBy(*by).agg(*[F.sum(name).alias(name) for name in _ADDITIVE])
+    return keyed.groupBy(*by).agg(*_sums())
+
+
+def _sums() -> list[Column]:
+    return [F.sum(name).alias(name) for name in _ADDITIVE]
+
+
+def count_sums(counts: DataFrame, regions: DataFrame) -> CountSums:
+    """Parse and shuffle the count rows once for the four tables that come from them."""
+    known = regions.withColumn("has_region", F.lit(True))
+    road = ["road_category", "direction_of_travel"]
+    hour = [*road, "has_region", "region_auth_id", "timestamp_id"]
+    sums = (
+        with_authority_id(keyed_counts(counts), known, "has_region", how="left")
+        .groupingSets([hour, [*road, "road_type"]], *hour, "road_type")
+        .agg((F.grouping("road_type") == 1).alias("is_hourly"), *_sums())
+    )
+    stored = materialize(sums, "count-sums")
+    return CountSums(hourly=stored.where("is_hourly").drop("road_type"), roads=stored.where("NOT is_hourly"))
 
 
 def with_all_vehicles(sums: DataFrame) -> DataFrame:
@@ -58,16 +89,17 @@ def weather_by_closing_hour(weather: DataFrame) -> DataFrame:
     return by_hour.agg(F.count("*").alias("weather_rows"))
 
 
-def fact_rows(keyed: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The fact table, from keyed counts and the stored dimensions; ``year`` and ``month`` serve its layout."""
-    located = with_authority_id(keyed, warehouse.read("dim_regions"))
+def fact_rows(hourly_sums: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The fact table, from hourly sums and the stored dimensions; ``year`` and ``month`` serve its layout."""
+    hours = warehouse.lookup("dim_time").withColumn("clock_hour", keys.clock_hour_of_id(F.col("timestamp_id")))
+    # Most periods end at a midnight, when hardly anyone counts.
+    weather = weather_by_closing_hour(warehouse.read("dim_weather")).join(hours, "clock_hour", "left_semi")
     matched = (
-        summed(located, "region_auth_id", "road_category", "direction_of_travel", "timestamp_id")
-        .join(warehouse.lookup("dim_time"), "timestamp_id")
+        hourly_sums.where("has_region")
+        .join(hours, "timestamp_id")
         .join(warehouse.lookup("dim_directions"), "direction_of_travel")
         .join(warehouse.lookup("dim_road"), "road_category")
-        .withColumn("clock_hour", keys.clock_hour_of_id(F.col("timestamp_id")))
-        .join(weather_by_closing_hour(warehouse.read("dim_weather")), "clock_hour", "left")
+        .join(as_lookup(weather, "closing-hours"), "clock_hour", "left")
     )
     pairings = F.coalesce("weather_rows", F.lit(1))
     sums = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +26,40 @@ DIMENSION_IDS = {
 _GENERATION = "generation-"
 
 
-class Warehouse:
-    """The six tables of the star, at ``<location>/generation-<n>/<table>``.
+class Star(ABC):
+    """The six tables as analyses and audits read them, wherever they are kept."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+
+    @abstractmethod
+    def read(self, name: str) -> DataFrame:
+        """The stored rows of one of :data:`TABLES`."""
+
+    def lookup(self, name: str) -> DataFrame:
+        """A stored dimension to join with, marked for broadcast if its files are small."""
+        return broadcast_if_small(self.read(name))
+
+    def publish_views(self) -> None:
+        """Make each table available to ``spark.sql`` under its own name."""
+        for name in TABLES:
+            self.read(name).createOrReplaceTempView(name)
+
+
+class PlainTables(Star):
+    """Tables at ``<location>/<table>``, written by :meth:`Warehouse.copy_to` or by another loader."""
+
+    def __init__(self, spark: SparkSession, location: str, table_format: str = "parquet"):
+        super().__init__(spark, location)
+        self._format = table_format
+
+    def read(self, name: str) -> DataFrame:
+        return self.spark.read.format(self._format).load(f"{self.location}/{name}")
+
+
+class Warehouse(Star):
+    """The tables that this library loads, at ``<location>/generation-<n>/<table>``.
 
     Clearing starts the next generation in one atomic step, so a build that stops at any point never
     leaves old and new tables side by side.
@@ -39,8 +72,7 @@ class Warehouse:
         file_format: str = "parquet",
         fact_layout: Sequence[str] = BY_YEAR,
     ):
-        self.spark = spark
-        self.location = location.rstrip("/")
+        super().__init__(spark, location)
         self._format = file_format
         self._fact_layout = fact_layout
         self._generations = Journal(spark, f"{self.location}/_generations")
@@ -53,13 +85,8 @@ class Warehouse:
         return Table(self.spark, f"{self.location}/{self._generation()}/{name}", layout, self._format)
 
     def read(self, name: str) -> DataFrame:
-        """The stored rows of a table."""
         return self.table(name).read()
 
-    def lookup(self, name: str) -> DataFrame:
-        """A stored dimension to join with, marked for broadcast if its files are small."""
-        return broadcast_if_small(self.read(name))
-
     def clear(self) -> None:
         """Empty the warehouse: none of its tables exists until it is loaded again."""
         self._generations.record(self._generations.latest()[0] + 1, {})
@@ -71,11 +98,6 @@ class Warehouse:
         replaced = [folder for name in TABLES for folder in self.table(name).unused_folders()]
         return [f"{self.location}/{name}" for name in cleared] + replaced
 
-    def publish_views(self) -> None:
-        """Make each table available to ``spark.sql`` under its own name."""
-        for name in TABLES:
-            self.read(name).createOrReplaceTempView(name)
-
     def copy_to(self, location: str, table_format: str = "parquet") -> None:
         """Write each table to the new folder ``<location>/<table>``, for other tools.
 

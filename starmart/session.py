@@ -1,11 +1,17 @@
-"""The Spark session that the command line runs in."""
+"""Opening a Spark session, and keeping it busy with independent jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from typing import TypeVar
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Item = TypeVar("Item")
+Result = TypeVar("Result")
+
 # Results depend on none of these settings, so every job also runs in a session made elsewhere.
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,3 +31,12 @@ def open_session(
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def side_by_side(spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]) -> list[Future[Result]]:
+    """Do ``work`` for all items at once and wait for it, so that one job's small stages leave no cores idle.
+
+    Each outcome holds a result or raises that item's error. The jobs stay in the caller's job group.
+    """
+    with ThreadPoolExecutor() as threads:
+        return [threads.submit(inheritable_thread_target(spark)(work), item) for item in items]

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart import schemas
+from starmart.session import side_by_side
 from starmart.sources import folder
 from starmart.sources.areas import area_hierarchy
 from starmart.sources.weather import sound_reports
@@ -36,6 +38,9 @@ WAREHOUSE_INPUTS = tuple(_SOURCE_FILES)
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _SMALLEST_SHARE_BYTES = 2**18
 
+# Values may hold line breaks, so a restored CSV file is read whole. This keeps it to the size of a split.
+_ROWS_PER_CSV_FILE = 1_500_000
+
 
 @dataclass(frozen=True)
 class Archive:
@@ -88,15 +93,8 @@ class Archive:
         Each is restored, unchanged, the first time that this application asks for it.
         """
         location = f"{self.workspace(*WAREHOUSE_INPUTS)}/source"
-        for name in names or WAREHOUSE_INPUTS:
-            pattern, columns = _SOURCE_FILES[name]
-            path = f"{location}/{pattern.replace('*', '')}"
-            if not self._is_complete(path):
-                writer = self._spread(name).select(*columns).write.mode("overwrite")
-                if pattern == folder.WEATHER_FILE:
-                    writer.text(path)
-                else:
-                    writer.options(**folder.MULTILINE_CSV_DIALECT).csv(path)
+        for outcome in side_by_side(self.spark, partial(self._restore, location), names or WAREHOUSE_INPUTS):
+            outcome.result()
         return folder.SourceFolder(self.spark, location, multiline=True)
 
     def part_files(self, name: str, at_least: int) -> str:
@@ -111,6 +109,17 @@ class Archive:
             self._spread(name).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(location)
         return location
 
+    def _restore(self, location: str, name: str) -> None:
+        pattern, columns = _SOURCE_FILES[name]
+        path = f"{location}/{pattern.replace('*', '')}"
+        if self._is_complete(path):
+            return
+        writer = self._spread(name).select(*columns).write.mode("overwrite")
+        if pattern == folder.WEATHER_FILE:
+            writer.text(path)
+        else:
+            writer.options(**folder.MULTILINE_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
+
     def _is_complete(self, output: str) -> bool:
         return Files(self.spark, output).exists(f"{output}/_SUCCESS")
 

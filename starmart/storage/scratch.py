@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -13,25 +14,28 @@ from starmart.storage.files import Files
 
 # The scratch folder of each application and shared folder.
 _roots: dict[tuple[str, str], str] = {}
+_roots_lock = threading.Lock()
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """This application's own folder below ``spark.checkpoint.dir``; it lasts as long as the application.
+    """This application's own folder below ``spark.checkpoint.dir``; it lasts as long as the application."""
+    with _roots_lock:
+        shared = _shared_folder(spark)
+        owner = (spark.sparkContext.applicationId, shared)
+        if owner not in _roots:
+            _roots[owner] = Files(spark, shared).make_temporary_folder(shared.rstrip("/"), "starmart-")
+        return _roots[owner]
 
-    Only a local session without that setting gets a temporary folder: on a cluster the executors
-    would each see a different one.
-    """
+
+def _shared_folder(spark: SparkSession) -> str:
+    """Only a local session may go without the setting: executors would each see another temporary folder."""
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-        shared = context.getCheckpointDir()
-    owner = (context.applicationId, shared)
-    if owner not in _roots:
-        _roots[owner] = Files(spark, shared).make_temporary_folder(shared.rstrip("/"), "starmart-")
-    return _roots[owner]
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if context.master.partition("[")[0] != "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
+    return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

@@ -13,8 +13,8 @@ An interrupted write is never seen and a running query keeps its files. Nothing
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
-from typing import NamedTuple
+from collections.abc import Collection, Mapping, Sequence
+from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,22 +24,19 @@ from starmart.storage.journal import Journal
 
 Partition = tuple[int, ...]
 
-Veto = Callable[[], None]
-"""Called when a write's files are complete; if it raises, the table stays as it was."""
-
 BY_YEAR = ("year",)
 BY_MONTH = ("year", "month")
 
-# Below this size, ten years of monthly folders would each hold less than one well-sized file.
-_MONTHLY_LAYOUT_BYTES = 16 * 2**30
+# From these sizes on, each folder of a table that spans ten years holds at least one well-sized file.
+_LEAST_BYTES = {BY_MONTH: 16 * 2**30, BY_YEAR: 2**30}
 
 # Enough that two partitions seldom share one. Adaptive execution then merges small buckets and splits large ones.
 _WRITE_BUCKETS = 997
 
 
 def calendar_layout(expected_bytes: int) -> tuple[str, ...]:
-    """Folders per month for a large table, so that merges rewrite little; per year for a small one."""
-    return BY_MONTH if expected_bytes >= _MONTHLY_LAYOUT_BYTES else BY_YEAR
+    """The finest calendar folders that a table of this size fills: queries skip them and merges leave them be."""
+    return next((layout for layout, least in _LEAST_BYTES.items() if expected_bytes >= least), ())
 
 
 class Receipt(NamedTuple):
@@ -49,6 +46,18 @@ class Receipt(NamedTuple):
     number: int = 0
 
 
+class Draft(NamedTuple):
+    """A change whose files are complete, but which readers do not see yet."""
+
+    journal: Journal
+    version: int
+    state: dict[str, Any]
+
+    def publish(self) -> None:
+        """Make the change; ``FileExistsError`` if the table has changed since it was drafted."""
+        self.journal.record(self.version, self.state)
+
+
 class MissingTable(LookupError):
     """The table has not been written yet, or its only write did not finish."""
 
@@ -56,9 +65,9 @@ class MissingTable(LookupError):
 class Table:
     """A table at ``location``. Once it exists, it keeps the ``partition_by`` it was created with.
 
-    With ``rebalance``, rows are shuffled before a partitioned write, which gathers a small partition
-    into one file and spreads a large one over many tasks. Very few partitions do not need it.
-    A change whose receipt the table already holds is skipped.
+    One partition column is taken to have few values, and each task writes to all of their folders. With
+    more columns, rows are shuffled first, which gathers a small partition into one file and spreads a
+    large one over many tasks. A change whose receipt the table already holds is skipped.
     """
 
     def __init__(
@@ -68,7 +77,6 @@ class Table:
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
         options: Mapping[str, str] | None = None,
-        rebalance: bool = True,
     ):
         self.spark = spark
         self.location = location.rstrip("/")
@@ -78,7 +86,7 @@ class Table:
         self._files = Files(spark, location)
         self._journal = Journal(spark, f"{self.location}/_journal")
         self.partition_by = tuple(self._journal.latest()[1].get("partition_by", partition_by))
-        self._rebalance = rebalance and bool(self.partition_by)
+        self._rebalance = len(self.partition_by) > 1
 
     def exists(self) -> bool:
         """Whether a write has finished."""
@@ -116,11 +124,17 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions that the rows belong in; layouts keep their number small."""
+        if not self.partition_by:
+            return [()]
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
-    def overwrite(self, rows: DataFrame, receipt: Receipt | None = None, before_publishing: Veto | None = None) -> None:
+    def overwrite(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._change(rows, None, receipt, before_publishing)
+        self._change(rows, None, receipt)
+
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write the files of an :meth:`overwrite`, and leave it to the caller whether and when to publish them."""
+        return self._draft(rows, None, None)
 
     def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
         """Add ``rows`` without touching stored files."""
@@ -135,15 +149,11 @@ class Table:
         rows = self.read()
         self.overwrite(rows if self._rebalance else rows.hint("rebalance", *self.partition_by))
 
-    def _change(
-        self,
-        rows: DataFrame,
-        replaced: Collection[Partition] | None,
-        receipt: Receipt | None,
-        before_publishing: Veto | None = None,
-    ) -> None:
-        if self.has_applied(receipt):
-            return
+    def _change(self, rows: DataFrame, replaced: Collection[Partition] | None, receipt: Receipt | None) -> None:
+        if not self.has_applied(receipt):
+            self._draft(rows, replaced, receipt).publish()
+
+    def _draft(self, rows: DataFrame, replaced: Collection[Partition] | None, receipt: Receipt | None) -> Draft:
         version, state = self._journal.latest()
         kept = []
         if state and replaced is not None:
@@ -155,9 +165,7 @@ class Table:
             "folders": [*kept, self._write(rows)],
             "receipts": state.get("receipts", {}) | ({receipt.sender: receipt.number} if receipt else {}),
         }
-        if before_publishing:
-            before_publishing()
-        self._journal.record(version + 1, new_state)
+        return Draft(self._journal, version + 1, new_state)
 
     def _require_columns(self, rows: DataFrame, stored: StructType) -> None:
         if dict(rows.dtypes) != {field.name: field.dataType.simpleString() for field in stored}:

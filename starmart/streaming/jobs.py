@@ -31,8 +31,7 @@ class Job:
 
     def table(self, spark: SparkSession, location: str, calendar: Sequence[str] = BY_YEAR) -> Table:
         """The job's table; ``calendar`` is how finely one that is laid out by time is cut."""
-        layout = calendar if self.layout == BY_YEAR else self.layout
-        return Table(spark, location, layout, rebalance=OUTCOME not in layout)
+        return Table(spark, location, calendar if self.layout == BY_YEAR else self.layout)
 
     def writer(self, table: Table, areas: DataFrame | None, *streams: DataFrame) -> DataStreamWriter:
         """The job over these streams, to be started with any trigger."""
