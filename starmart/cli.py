@@ -14,18 +14,20 @@ from pyspark.sql import functions as F
 from starmart import catalog
 from starmart.plans.analyses import star
 from starmart.plans.analyses.standard import ANALYSES
+from starmart.plans.incremental import jobs as incremental
+from starmart.plans.incremental.totals import reload_month
 from starmart.plans.quality.audits import key_checks
 from starmart.plans.quality.landing import GatedFolder, check_files
 from starmart.plans.warehouse import build
 from starmart.plans.warehouse.fact import FACT_MEASURES
-from starmart.plans.warehouse.store import TABLES, Warehouse
+from starmart.plans.warehouse.store import TABLES, PlainTables, Star, Warehouse
 from starmart.session import open_session
-from starmart.sources.archive import SCHEMAS
+from starmart.sources.archive import SCHEMAS, Archive
 from starmart.sources.areas import area_hierarchy
 from starmart.sources.folder import SourceFolder
 from starmart.sources.landing import read_landing_folder
 from starmart.storage.scratch import materialize
-from starmart.storage.table import BY_MONTH, BY_YEAR, MissingTable
+from starmart.storage.table import BY_MONTH, BY_YEAR, MissingTable, Table
 from starmart.streaming import jobs
 from starmart.streaming.feeds import read_inbox
 from starmart.streaming.sinks import catch_up
@@ -43,6 +45,10 @@ def _source(spark: SparkSession, args: argparse.Namespace) -> SourceFolder:
     return SourceFolder(spark, args.source, args.multiline)
 
 
+def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
+    return PlainTables(spark, args.warehouse, args.plain) if args.plain else Warehouse(spark, args.warehouse)
+
+
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the warehouse from source files, or finish a build that stopped."""
     warehouse = Warehouse(spark, args.warehouse, fact_layout=args.calendar)
@@ -64,7 +70,7 @@ def _check_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _check_keys(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check the keys of the warehouse; fails if a fact row refers to a missing dimension row."""
-    report = materialize(key_checks(Warehouse(spark, args.warehouse)), "key-checks")
+    report = materialize(key_checks(_star(spark, args)), "key-checks")
     _deliver(report, args)
     if not report.where(F.col("orphan_facts") > 0).isEmpty():
         raise CheckFailed("fact rows refer to missing dimension rows; load the fact table again")
@@ -72,21 +78,23 @@ def _check_keys(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _analysis(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run one of the three standard analyses."""
-    analysis, warehouse = ANALYSES[args.name], Warehouse(spark, args.warehouse)
+    analysis, warehouse = ANALYSES[args.name], _star(spark, args)
     if args.chart:
         return analysis.chart(warehouse, args.period).orderBy("region_name", "series")
+    if args.as_found:
+        return analysis.in_order(analysis.as_found(warehouse, args.period).whole())
     return analysis.in_order(analysis.table(warehouse, args.period))
 
 
 def _pivot(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Total any measure with one attribute as rows and another as columns."""
-    table = star.analyse(Warehouse(spark, args.warehouse), args.measure, args.rows, args.columns, dict(args.where))
+    table = star.analyse(_star(spark, args), args.measure, args.rows, args.columns, dict(args.where))
     return table.whole().orderBy(args.rows)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a SQL statement over the six tables of the warehouse."""
-    Warehouse(spark, args.warehouse).publish_views()
+    _star(spark, args).publish_views()
     return spark.sql(args.statement)
 
 
@@ -96,11 +104,29 @@ def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of the warehouse that no table refers to any more."""
-    for folder in Warehouse(spark, args.warehouse).unused_folders():
+    """List the folders of a warehouse or of a single table that nothing refers to any more."""
+    table = Table(spark, args.location)
+    for folder in (table if table.exists() else Warehouse(spark, args.location)).unused_folders():
         print(folder)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Rewrite the many small files of a streamed or merged table as few large ones."""
+    Table(spark, args.location).compact()
+
+
+def _apply(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply one day's delivery from the archive to a stored table."""
+    return incremental.JOBS[args.job](Archive(spark, args.archive), args.day, args.location, args.calendar)
+
+
+def _reload_month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load one month of daily totals again from all deliveries in the archive."""
+    table = Table(spark, args.location, BY_MONTH)
+    reload_month(table, Archive(spark, args.archive).counts(), args.year, args.month)
+    return table.read([(args.year, args.month)])
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring a table up to date with the files that have arrived, or keep it so."""
     job = jobs.JOBS[args.job]
@@ -175,21 +201,30 @@ def _parser() -> argparse.ArgumentParser:
 
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="where the warehouse is kept")
+    tables = argparse.ArgumentParser(add_help=False, parents=[result, warehouse])
+    tables.add_argument("--plain", metavar="FORMAT", help="read plain table folders, such as parquet or delta ones")
+    archive = argparse.ArgumentParser(add_help=False, parents=[result])
+    archive.add_argument("archive", help="the folder with the five Parquet tables")
+    location = argparse.ArgumentParser(add_help=False)
+    location.add_argument("location", help="where the table is kept")
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
 
     add("build", _build, source, warehouse).add_argument("--resume", action="store_true", help="keep finished tables")
     add("load", _load, source, warehouse).add_argument("table", choices=TABLES)
     add("check-files", _check_files, result).add_argument("landing", help="the folder of landed files")
-    add("check-keys", _check_keys, result, warehouse)
-    add("sql", _sql, result, warehouse).add_argument("statement")
-    add("unused", _unused, warehouse)
+    add("check-keys", _check_keys, tables)
+    add("sql", _sql, tables).add_argument("statement")
+    add("unused", _unused, location)
+    add("compact", _compact, location)
 
-    command = add("analysis", _analysis, result, warehouse)
+    command = add("analysis", _analysis, tables)
     command.add_argument("name", choices=ANALYSES)
     command.add_argument("--period", help="a month such as 2006-4, or an hour for the direction analysis")
-    command.add_argument("--chart", action="store_true", help="total each series per region")
+    shape = command.add_mutually_exclusive_group()
+    shape.add_argument("--chart", action="store_true", help="total each series per region")
+    shape.add_argument("--as-found", action="store_true", help="give every series in the data its own column")
 
-    command = add("pivot", _pivot, result, warehouse)
+    command = add("pivot", _pivot, tables)
     command.add_argument("--measure", choices=FACT_MEASURES, default="sum_all_vehicles")
     command.add_argument("--rows", choices=star.ATTRIBUTES, required=True)
     command.add_argument("--columns", choices=star.ATTRIBUTES, required=True)
@@ -199,6 +234,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("target", help="a folder that holds none of the tables yet")
     command.add_argument("--format", default="parquet", help="such as parquet, orc or delta")
 
+    command = add("apply", _apply, archive, location, layout)
+    command.add_argument("job", choices=incremental.JOBS)
+    command.add_argument("day", type=date.fromisoformat, help="the day of the delivery, such as 2014-01-10")
+
+    command = add("reload-month", _reload_month, archive, location)
+    command.add_argument("year", type=int)
+    command.add_argument("month", type=int, choices=range(1, 13))
+
     command = add("stream", _stream, result, layout)
     command.add_argument("job", choices=jobs.JOBS)
     command.add_argument("location", help="where the job keeps its table and its progress")

@@ -1,12 +1,13 @@
 """The warehouse loads, run on an archive folder.
 
 The loads read the archive's rows as CSV and text source files. Each takes the ``location`` to write
-to; without one it writes to a new scratch folder.
+to; without one it writes to a scratch folder.
 """
 
 from __future__ import annotations
 
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +17,7 @@ from starmart.plans.warehouse.fact import resolved_fact
 from starmart.plans.warehouse.local_fact import local_fact
 from starmart.plans.warehouse.store import Warehouse
 from starmart.sources.archive import WAREHOUSE_INPUTS, Archive
-from starmart.storage.scratch import scratch_folder
+from starmart.storage.scratch import exclusive, scratch_folder
 from starmart.storage.table import Table, calendar_layout
 
 _CODE_LISTS = ("local_authorities", "traffic_regions")
@@ -27,15 +28,19 @@ def _warehouse(archive: Archive, location: str | None) -> Warehouse:
     return Warehouse(archive.spark, location or scratch_folder(archive.spark, "warehouse"), fact_layout=layout)
 
 
-def _shared_location(archive: Archive) -> str:
-    return f"{archive.workspace(*WAREHOUSE_INPUTS)}/warehouse"
+@contextmanager
+def _shared_warehouse(archive: Archive, location: str | None = None) -> Iterator[Warehouse]:
+    """Sole use of the warehouse at ``location``, or else of the one that this application's analyses read."""
+    location = location or f"{archive.workspace(*WAREHOUSE_INPUTS)}/warehouse"
+    with exclusive(location):
+        yield _warehouse(archive, location)
 
 
 def finished_warehouse(archive: Archive) -> Warehouse:
     """The archive's stored warehouse; if this application has not built it yet, it is built now."""
-    warehouse = _warehouse(archive, _shared_location(archive))
-    if not warehouse.table("fact").exists():
-        build.resume(archive, warehouse)
+    with _shared_warehouse(archive) as warehouse:
+        if not warehouse.table("fact").exists():
+            build.resume(archive, warehouse)
     return warehouse
 
 
@@ -53,8 +58,8 @@ def _stored(rows: DataFrame, location: str | None, layout: tuple[str, ...] = ())
 def build_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Rebuild the five dimensions and the fact table, and report the size of each as stored."""
     archive = Archive(spark, data_dir)
-    warehouse = _warehouse(archive, location or _shared_location(archive))
-    build.build(archive.source_folder(), warehouse)
+    with _shared_warehouse(archive, location) as warehouse:
+        build.build(archive.source_folder(), warehouse)
     return build.table_summary(warehouse)
 
 
@@ -102,9 +107,10 @@ def load_dim_time(spark: SparkSession, data_dir: str, location: str | None = Non
 def load_fact(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the fact table, after any missing dimension, and return it with roads and directions spelt out."""
     archive = Archive(spark, data_dir)
-    source, warehouse = archive.source_folder(), _warehouse(archive, location or _shared_location(archive))
-    if "fact" not in build.resume(source, warehouse):
-        build.load(source, warehouse, "fact")
+    source = archive.source_folder()
+    with _shared_warehouse(archive, location) as warehouse:
+        if "fact" not in build.resume(source, warehouse):
+            build.load(source, warehouse, "fact")
     return resolved_fact(warehouse)
 
 

@@ -62,7 +62,7 @@ class Warehouse(Star):
     """The tables that this library loads, at ``<location>/generation-<n>/<table>``.
 
     Clearing starts the next generation in one atomic step, so a build that stops at any point never
-    leaves old and new tables side by side.
+    leaves old and new tables side by side, and a reader that was opened before keeps the old ones.
     """
 
     def __init__(
@@ -76,6 +76,7 @@ class Warehouse(Star):
         self._format = file_format
         self._fact_layout = fact_layout
         self._generations = Journal(spark, f"{self.location}/_generations")
+        self._generation_no = self._generations.latest()[0]
 
     def table(self, name: str) -> Table:
         """One of :data:`TABLES` in the current generation, whether it has been loaded or not."""
@@ -89,12 +90,14 @@ class Warehouse(Star):
 
     def clear(self) -> None:
         """Empty the warehouse: none of its tables exists until it is loaded again."""
-        self._generations.record(self._generations.latest()[0] + 1, {})
+        next_no = self._generations.latest()[0] + 1
+        self._generations.record(next_no, {})
+        self._generation_no = next_no
 
     def unused_folders(self) -> list[str]:
         """Folders that no table refers to any more, for a retention job. Ask while no load is running."""
-        names = Files(self.spark, self.location).names(self.location)
-        cleared = [name for name in names if name.startswith(_GENERATION) and name != self._generation()]
+        earlier = {f"{_GENERATION}{number}" for number in range(self._generation_no)}
+        cleared = [name for name in Files(self.spark, self.location).names(self.location) if name in earlier]
         replaced = [folder for name in TABLES for folder in self.table(name).unused_folders()]
         return [f"{self.location}/{name}" for name in cleared] + replaced
 
@@ -108,4 +111,4 @@ class Warehouse(Star):
             table.read().write.format(table_format).partitionBy(*table.partition_by).save(f"{location}/{name}")
 
     def _generation(self) -> str:
-        return f"{_GENERATION}{self._generations.latest()[0]}"
+        return f"{_GENERATION}{self._generation_no}"

@@ -14,8 +14,7 @@ from starmart.sources import folder
 from starmart.sources.areas import area_hierarchy
 from starmart.sources.weather import sound_reports
 from starmart.storage.files import Files
-from starmart.storage.journal import Journal
-from starmart.storage.scratch import scratch_root
+from starmart.storage.scratch import exclusive, scratch_root
 
 SCHEMAS = {
     "traffic_counts": schemas.TRAFFIC_COUNTS,
@@ -103,22 +102,24 @@ class Archive:
         if len(Files(self.spark, path).names(path)) >= max(at_least, 2):
             return path
         location = f"{self.workspace(name)}/parts-{at_least}"
-        if not self._is_complete(location):
-            parts = max(at_least, 2 * self.spark.sparkContext.defaultParallelism)
-            rows_per_file = self._read(name).count() // parts + 1
-            self._spread(name).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(location)
+        with exclusive(location):
+            if not self._is_complete(location):
+                parts = max(at_least, 2 * self.spark.sparkContext.defaultParallelism)
+                rows_per_file = self._read(name).count() // parts + 1
+                self._spread(name).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(location)
         return location
 
     def _restore(self, location: str, name: str) -> None:
         pattern, columns = _SOURCE_FILES[name]
         path = f"{location}/{pattern.replace('*', '')}"
-        if self._is_complete(path):
-            return
-        writer = self._spread(name).select(*columns).write.mode("overwrite")
-        if pattern == folder.WEATHER_FILE:
-            writer.text(path)
-        else:
-            writer.options(**folder.MULTILINE_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
+        with exclusive(path):
+            if self._is_complete(path):
+                return
+            writer = self._spread(name).select(*columns).write.mode("overwrite")
+            if pattern == folder.WEATHER_FILE:
+                writer.text(path)
+            else:
+                writer.options(**folder.MULTILINE_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
 
     def _is_complete(self, output: str) -> bool:
         return Files(self.spark, output).exists(f"{output}/_SUCCESS")

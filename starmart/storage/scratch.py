@@ -14,12 +14,17 @@ from starmart.storage.files import Files
 
 # The scratch folder of each application and shared folder.
 _roots: dict[tuple[str, str], str] = {}
-_roots_lock = threading.Lock()
+_locks: dict[str, threading.Lock] = {}
+
+
+def exclusive(name: str) -> threading.Lock:
+    """The lock under which one thread at a time prepares something that the whole application shares."""
+    return _locks.setdefault(name, threading.Lock())
 
 
 def scratch_root(spark: SparkSession) -> str:
     """This application's own folder below ``spark.checkpoint.dir``; it lasts as long as the application."""
-    with _roots_lock:
+    with exclusive("scratch root"):
         shared = _shared_folder(spark)
         owner = (spark.sparkContext.applicationId, shared)
         if owner not in _roots:

@@ -64,11 +64,11 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> None:
-    """The result has the columns, types and rows of the library's SQL of that name."""
+def assert_matches_sql(result: DataFrame, name: str, data_dir: str, rows: list[tuple] | None = None) -> None:
+    """The result, whose ``rows`` may be at hand already, has the columns and rows of the SQL of that name."""
     connection = connect(data_dir)
     connection.execute(f"CREATE TABLE expected AS {sql_for(name)}")
     described = connection.execute("DESCRIBE expected").fetchall()
     columns = [(column, SPARK_TYPES.get(kind)) for column, kind, *_ in described]
     assert result.dtypes == columns, f"got {result.dtypes}, expected {columns}"
-    assert_same_rows(result, connection.execute("SELECT * FROM expected").fetchall())
+    assert_same_rows(result if rows is None else rows, connection.execute("SELECT * FROM expected").fetchall())

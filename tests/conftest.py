@@ -50,6 +50,17 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def plan_of(capsys):
+    """Gives the physical plan of a DataFrame as text."""
+
+    def explained(result):
+        result.explain("formatted")
+        return capsys.readouterr().out
+
+    return explained
+
+
 @pytest.fixture(scope="session")
 def supplied_dir():
     """An archive of about 64,000 count rows over ten years."""

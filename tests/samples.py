@@ -10,12 +10,14 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starmart import schemas
 from starmart.sources.archive import SCHEMAS
 from starmart.sources.areas import area_hierarchy
+from starmart.sources.weather import sound_reports
 
 REGIONS = [("1", "Brenmarch", "R1"), ("2", ' Lŵyn, "Upper" ', "R2"), ("3", "Unsettled", "R3")]
 AUTHORITIES = [
@@ -91,6 +93,17 @@ def count_frame(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, rows, schemas.TRAFFIC_COUNTS)
 
 
+def report_frame(spark: SparkSession, reports: Iterable[tuple], first_id: int = 1) -> DataFrame:
+    """Sound reports, each given as its code, moment and condition."""
+    texts = [sentence(*report) for report in reports]
+    return sound_reports(frame(spark, lines(texts, first_id), schemas.WEATHER_LINES))
+
+
+def failing(rows: DataFrame) -> DataFrame:
+    """The same columns, from a job whose tasks fail."""
+    return rows.repartition(1).where(F.assert_true(F.rand() + F.spark_partition_id() > 2, "executor lost").isNull())
+
+
 def areas(spark: SparkSession) -> DataFrame:
     """The hierarchy of :data:`AUTHORITIES` and :data:`REGIONS`."""
     authorities = frame(spark, AUTHORITIES, schemas.LOCAL_AUTHORITIES)
@@ -125,12 +138,13 @@ def write_csv(path: Path, header: Sequence[str], rows: Iterable[Sequence]) -> No
         csv.writer(file).writerows([header, *(row[: len(header)] for row in rows)])
 
 
-def write_source_folder(folder: Path, count_files: Sequence[Sequence[tuple]], weather: Sequence[str]) -> str:
-    """Source files, written without Spark."""
+def write_source_folder(folder: Path, count_files: Sequence[Sequence[tuple]], weather: Sequence[str] | None) -> str:
+    """Source files, written without Spark; ``None`` leaves the weather file out."""
     for number, rows in enumerate(count_files):
         write_csv(folder / f"mainData{number}.csv", schemas.COUNT_FILE_COLUMNS, rows)
     write_csv(folder / "authoritiesNorth.csv", schemas.LOCAL_AUTHORITIES.names, AUTHORITIES[3:])
     write_csv(folder / "authoritiesSouth.csv", schemas.LOCAL_AUTHORITIES.names, AUTHORITIES[:3])
     write_csv(folder / "regions.csv", schemas.TRAFFIC_REGIONS.names, REGIONS)
-    (folder / "weather.txt").write_text("".join(f"{text}\n" for text in weather), encoding="utf-8")
+    if weather is not None:
+        (folder / "weather.txt").write_text("".join(f"{text}\n" for text in weather), encoding="utf-8")
     return str(folder)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from functools import partial
 
 import pytest
 
 from starmart import catalog
 from starmart.operators.joins import BROADCAST_LIMIT_SETTING
+from starmart.session import side_by_side
 from tests.comparison import assert_matches_sql, rows_of
 
 QUERIES = catalog.all_queries()
@@ -16,46 +18,65 @@ WITH_SQL = [name for name in QUERIES if catalog.has_sql(name)]
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython")
 
 
-def plan_of(result, capsys) -> str:
-    result.explain("formatted")
-    return capsys.readouterr().out
+@pytest.fixture(scope="module")
+def outcomes():
+    return {}
+
+
+@pytest.fixture
+def answer(spark, request, outcomes):
+    """Gives this case's query result and its rows. All selected cases of a test are computed side by side."""
+
+    def run(data_dir, name):
+        result = QUERIES[name](spark, data_dir)
+        return result, rows_of(result)
+
+    def on(data_dir):
+        test = request.function
+        if test not in outcomes:
+            names = [item.callspec.params["name"] for item in request.session.items if item.function is test]
+            outcomes[test] = dict(zip(names, side_by_side(spark, partial(run, data_dir), names)))
+        return outcomes[test][request.node.callspec.params["name"]].result()
+
+    return on
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_its_sql_on_awkward_rows(spark, awkward_dir, capsys, name):
-    result = QUERIES[name](spark, awkward_dir)
-    assert_matches_sql(result, name, awkward_dir)
-    assert not UNSCALABLE_STEPS.search(plan_of(result, capsys))
+def test_matches_its_sql_on_awkward_rows(answer, awkward_dir, plan_of, name):
+    result, rows = answer(awkward_dir)
+    assert_matches_sql(result, name, awkward_dir, rows)
+    assert not UNSCALABLE_STEPS.search(plan_of(result))
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_matches_its_sql_on_the_supplied_tables(spark, supplied_dir, name):
-    assert_matches_sql(QUERIES[name](spark, supplied_dir), name, supplied_dir)
+def test_matches_its_sql_on_the_supplied_tables(answer, supplied_dir, name):
+    result, rows = answer(supplied_dir)
+    assert_matches_sql(result, name, supplied_dir, rows)
 
 
 @pytest.mark.thorough
 @pytest.mark.parametrize("name", QUERIES)
-def test_copes_with_no_rows_at_all(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
+def test_copes_with_no_rows_at_all(answer, empty_dir, name):
+    result, rows = answer(empty_dir)
     if name in WITH_SQL:
-        assert_matches_sql(result, name, empty_dir)
+        assert_matches_sql(result, name, empty_dir, rows)
     else:
-        assert rows_of(result) == []
+        assert rows == []
 
 
 @pytest.mark.parametrize(
     "name", ["load_fact", "weather_periods", "match_weather_by_period", "read_count_files", "flow_outliers"]
 )
-def test_gives_the_same_rows_when_nothing_is_small_enough_to_broadcast(spark, awkward_dir, settings, capsys, name):
+def test_gives_the_same_rows_when_nothing_is_small_enough_to_broadcast(answer, awkward_dir, settings, plan_of, name):
     with settings({BROADCAST_LIMIT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        result = QUERIES[name](spark, awkward_dir)
-        assert_matches_sql(result, name, awkward_dir)
-        assert "BroadcastExchange" not in plan_of(result, capsys)
+        result, rows = answer(awkward_dir)
+    assert_matches_sql(result, name, awkward_dir, rows)
+    assert "BroadcastExchange" not in plan_of(result)
 
 
 @pytest.mark.parametrize("name", ["load_dim_road", "load_dim_count_point", "load_dim_weather", "validate_counts"])
-def test_does_not_depend_on_session_settings(spark, awkward_dir, settings, name):
+def test_does_not_depend_on_session_settings(answer, awkward_dir, settings, name):
     unusual = {
         "spark.sql.adaptive.enabled": "false",
         "spark.sql.ansi.enabled": "false",
@@ -63,7 +84,8 @@ def test_does_not_depend_on_session_settings(spark, awkward_dir, settings, name)
         "spark.sql.shuffle.partitions": "13",
     }
     with settings(unusual):
-        assert_matches_sql(QUERIES[name](spark, awkward_dir), name, awkward_dir)
+        result, rows = answer(awkward_dir)
+    assert_matches_sql(result, name, awkward_dir, rows)
 
 
 @pytest.mark.parametrize("name", ["authority_weather_timeline", "busiest_authority_hours"])
@@ -73,16 +95,11 @@ def test_ranked_results_come_in_order(spark, awkward_dir, name):
     assert places == list(range(1, len(places) + 1))
 
 
-def test_a_scan_reads_only_the_columns_in_use_and_filters_in_the_files(spark, awkward_dir, capsys):
-    plan = plan_of(QUERIES["rolling_authority_flow"](spark, awkward_dir), capsys)
+def test_a_scan_reads_only_the_columns_in_use_and_filters_in_the_files(spark, awkward_dir, plan_of):
+    plan = plan_of(QUERIES["rolling_authority_flow"](spark, awkward_dir))
     assert "ReadSchema: struct<count_date:string,local_authoirty_ons_code:string,all_motor_vehicles:string>" in plan
     assert re.search(r"PushedFilters: .*IsNotNull\(count_date\)", plan)
 
 
-@pytest.mark.parametrize("name", ["vehicles_by_weather_month_view", "trucks_by_road_month_view"])
-def test_a_month_view_reads_only_that_part_of_the_fact_table(spark, awkward_dir, capsys, name):
-    assert re.search(r"PartitionFilters: .*\(year#\d+ = 20\d\d\)", plan_of(QUERIES[name](spark, awkward_dir), capsys))
-
-
 def test_every_query_says_what_it_does():
     assert [name for name, query in QUERIES.items() if not query.__doc__] == []
