@@ -1,12 +1,17 @@
 """Types of count points by the shape of their daytime traffic, found with k-means.
 
-MLlib's k-means draws its start from the partitions, so its answer changes with how rows are split.
-Here the start comes from profiles picked by their hash, and the centres are then refined over all points.
+Asked for few clusters, k-means often spends one on a handful of keying slips. So MLlib first finds many
+small clusters; these are merged into the few that are wanted, which are then refined over all points.
 """
 
 from __future__ import annotations
 
+import math
+from itertools import combinations
+
 import numpy as np
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,10 +22,14 @@ from starmart.storage.scratch import materialize
 
 _SHARES = [f"share_{hour}" for hour in SURVEY_HOURS]
 
-_START_PROFILES = 2000
-_START_ATTEMPTS = 12
+_SMALL_CLUSTERS_EACH = 6
+_SMALL_CLUSTER_STEPS = 4
+_PROFILES_PER_TASK = 100_000
+
 _MAX_STEPS = 100
 _SETTLED_SHARE = 0.002
+
+# Centres are cut to this many places, so that the order of additions cannot tip an answer.
 _DECIMALS = 12
 
 
@@ -41,9 +50,7 @@ def daily_profiles(counts: DataFrame) -> DataFrame:
 def cluster_profiles(counts: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
     """Each point's ``cluster`` and its ``distance`` to the mean profile of that cluster."""
     profiles = materialize(daily_profiles(counts), "profiles")
-    picked = profiles.select(*_SHARES).distinct().orderBy(F.xxhash64(*_SHARES), *_SHARES).limit(_START_PROFILES)
-    sample = np.array(picked.collect() or [[0.0] * len(_SHARES)])
-    borders, means = _refine(profiles, _starting_centres(sample, min(clusters, len(sample)), seed))
+    borders, means = _refine(profiles, _starting_centres(profiles, clusters, seed))
     distance = F.sqrt(F.get(_distances(means), F.col("cluster"))).alias("distance")
     return profiles.withColumn("cluster", _nearest(borders)).select("count_point_id", "cluster", distance)
 
@@ -88,25 +95,29 @@ def _nearest(centres: np.ndarray) -> Column:
     return F.array_min(F.array(*options))["number"]
 
 
-def _starting_centres(sample: np.ndarray, clusters: int, seed: int) -> np.ndarray:
-    """The tightest of several k-means++ solutions for a bounded sample of distinct profiles."""
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((sample[:, None] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> np.ndarray:
-        centres = random.choice(sample, size=1)
-        while len(centres) < clusters:
-            gaps = distances(centres).min(axis=1)
-            centres = np.vstack([centres, random.choice(sample, p=gaps / gaps.sum())])
-        for _ in range(_MAX_STEPS):
-            members = distances(centres).argmin(axis=1)
-            if len(set(members)) < clusters:
-                break
-            centres, previous = np.array([sample[members == k].mean(axis=0) for k in range(clusters)]), centres
-            if np.array_equal(centres, previous):
-                break
-        return centres
-
-    return min((attempt() for _ in range(_START_ATTEMPTS)), key=lambda centres: distances(centres).min(axis=1).sum())
+def _starting_centres(profiles: DataFrame, clusters: int, seed: int) -> np.ndarray:
+    tasks = math.ceil(profiles.count() / _PROFILES_PER_TASK)
+    if not tasks:
+        return np.zeros((1, len(_SHARES)))
+    # MLlib draws its start per partition. Dealt out by id, the profiles give the same start on every run.
+    dealt = profiles.repartition(tasks, "count_point_id").sortWithinPartitions("count_point_id")
+    features = VectorAssembler(inputCols=_SHARES, outputCol="features").transform(dealt)
+    # The default solver fails when fewer profiles differ than clusters are asked for.
+    small = KMeans(k=clusters * _SMALL_CLUSTERS_EACH, initSteps=3, maxIter=_SMALL_CLUSTER_STEPS, solver="row")
+    model = small.setSeed(seed).fit(features)
+    found = zip(model.summary.clusterSizes, np.round(model.clusterCenters(), _DECIMALS))
+    return _merged([(size, centre) for size, centre in found if size], clusters)
+
+
+def _merged(groups: list[tuple[int, np.ndarray]], clusters: int) -> np.ndarray:
+    """Ward's method on sizes and centres: always unite the two whose union adds the least squared distance."""
+
+    def added_distance(pair: tuple[int, int]) -> float:
+        (size, centre), (other_size, other_centre) = (groups[place] for place in pair)
+        return size * other_size / (size + other_size) * ((centre - other_centre) ** 2).sum()
+
+    while len(groups) > clusters:
+        kept, absorbed = min(combinations(range(len(groups)), 2), key=added_distance)
+        sizes, centres = zip(groups[kept], groups.pop(absorbed))
+        groups[kept] = sum(sizes), np.average(centres, axis=0, weights=sizes)
+    return np.array([centre for _, centre in groups])

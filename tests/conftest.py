@@ -19,9 +19,9 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Clocks change at midnight in this zone, so any moment that passes through it by mistake shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
-        "spark.driver.memory": "4g",
+        "spark.driver.memory": "6g",
         # Tests run thousands of tiny plans once each, which the JVM's optimizing compiler only slows down.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = open_session("starmart-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
