@@ -71,7 +71,10 @@ def most_counted_roads(counts: DataFrame, share: float = 0.005, tolerance: float
         .groupBy("tasks")
         .agg(F.count("*").alias("rows"), F.expr(f"approx_top_k_accumulate(road_name, {tracked})").alias("names"))
     )
-    merged = sketches.agg(F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(names, {tracked})").alias("names"))
+    # Spark cannot combine no sketches. With a grouping key, a partition without rows does not try to.
+    merged = sketches.groupBy(F.lit(True)).agg(
+        F.sum("rows").alias("rows"), F.expr(f"approx_top_k_combine(names, {tracked})").alias("names")
+    )
     return (
         merged.select("rows", F.inline(F.expr(f"approx_top_k_estimate(names, {most_above_cut})")))
         .where(F.col("count") >= (share - error) * F.col("rows"))

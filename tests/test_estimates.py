@@ -79,12 +79,13 @@ def test_the_most_counted_roads_are_found(spark, data_dir):
     assert_frequent_names(estimates, dict(sql_rows(data_dir, statement)))
 
 
-def test_frequent_roads_stand_out_among_more_names_than_a_sketch_tracks(spark):
+def test_frequent_roads_stand_out_among_more_names_than_a_sketch_tracks(spark, settings):
     place = F.col("id") % 1000
     name = F.when(place < 333, "hot").when(place < 338, "just in").when(place < 341, "out")
     counts = many_counts(spark, 200_000, road_name=name.otherwise(F.col("id").cast("string")))
     exact = dict(rows_of(counts.groupBy("road_name").count()))
-    assert_frequent_names(dict(rows_of(sketches.most_counted_roads(counts))), exact)
+    with settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_frequent_names(dict(rows_of(sketches.most_counted_roads(counts))), exact)
 
 
 def test_every_stratum_gives_a_twentieth_of_its_survey_days(spark, data_dir):
