@@ -79,5 +79,5 @@ def doubles(values: Sequence[float]) -> Column:
 
 def squared_distance(columns: Sequence[str], point: Sequence[float]) -> Column:
     """The squared Euclidean distance from the named columns to a fixed point."""
-    gaps = [f"(`{name}` - ({float(value)!r}D))" for name, value in zip(columns, point, strict=True)]
-    return F.expr(" + ".join(f"{gap} * {gap}" for gap in gaps))
+    squares = [f"pow(`{name}` - ({float(value)!r}D), 2)" for name, value in zip(columns, point, strict=True)]
+    return F.expr(" + ".join(squares))

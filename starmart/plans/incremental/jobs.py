@@ -22,9 +22,9 @@ def _delivered(rows: DataFrame, day: date) -> DataFrame:
 
 
 def _hourly_totals(archive: Archive, day: date, location: str, calendar: Sequence[str]) -> DataFrame:
-    table, load_no = Table(archive.spark, location, calendar), int(f"{day:%Y%m%d}")
-    totals.add_to_hourly_totals(table, _delivered(archive.counts(), day), archive.areas(), load_no)
-    return totals.hourly_totals(table, load_no)
+    table = Table(archive.spark, location, calendar)
+    totals.add_to_hourly_totals(table, _delivered(archive.counts(), day), archive.areas(), str(day))
+    return totals.hourly_totals(table)
 
 
 def _readings(archive: Archive, day: date, location: str, calendar: Sequence[str]) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.times import year_and_month
+from starmart.operators.joins import broadcast_if_fits
 from starmart.operators.periods import with_periods_and_edges
 from starmart.plans.weather.periods import report_day
 from starmart.storage.scratch import materialize
@@ -38,7 +39,9 @@ def restate_periods(table: Table, reports: DataFrame) -> DataFrame:
         return _change_report(table.read().withColumns(no_period))
 
     stored = table.read()
-    new = arrived.join(stored, "line_id", "left_anti")
+    # An anti join cannot broadcast its left side, so on its own it would shuffle every stored id.
+    repeated = stored.join(broadcast_if_fits(arrived.select("line_id")), "line_id", "left_semi")
+    new = arrived.join(repeated, "line_id", "left_anti")
     movable = (
         stored.where(F.col("is_edge") == 1)
         .join(arrived.select("authority_code").distinct(), "authority_code", "left_semi")

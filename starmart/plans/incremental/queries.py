@@ -33,9 +33,9 @@ def merge_fact_increment(
     layout = calendar_layout(archive.size("traffic_counts"))
     table = Table(spark, location or scratch_folder(spark, "hourly-totals"), layout)
     earlier, later = _deliveries(archive.counts(), cut_over)
-    totals.add_to_hourly_totals(table, earlier, archive.areas(), load_no=1)
-    totals.add_to_hourly_totals(table, later, archive.areas(), load_no=2)
-    return totals.hourly_totals(table, latest_load_no=2)
+    totals.add_to_hourly_totals(table, earlier, archive.areas(), f"before {cut_over}")
+    totals.add_to_hourly_totals(table, later, archive.areas(), f"from {cut_over}")
+    return totals.hourly_totals(table)
 
 
 def upsert_corrected_counts(

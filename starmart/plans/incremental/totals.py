@@ -16,14 +16,16 @@ _ADD_UP = fold_by(
 )
 
 
-def add_to_hourly_totals(table: Table, counts: DataFrame, areas: DataFrame, load_no: int) -> None:
-    """Add one load of count rows to the hourly totals. A ``load_no`` that is already in is skipped."""
-    stamps = {"first_load": F.lit(load_no), "last_load": F.lit(load_no), **year_and_month("counted_at")}
-    merge(table, hourly_terms(counts, areas).withColumns(stamps), _ADD_UP, Receipt(f"load-{load_no}"))
+def add_to_hourly_totals(table: Table, counts: DataFrame, areas: DataFrame, delivery: str) -> None:
+    """Add count rows to the hourly totals, unless a ``delivery`` of that name is already in."""
+    load_no = F.lit(table.version() + 1)
+    stamps = {"first_load": load_no, "last_load": load_no, **year_and_month("counted_at")}
+    merge(table, hourly_terms(counts, areas).withColumns(stamps), _ADD_UP, Receipt(delivery))
 
 
-def hourly_totals(table: Table, latest_load_no: int) -> DataFrame:
-    """The stored totals, each with the ``change`` that the latest load made to it."""
+def hourly_totals(table: Table) -> DataFrame:
+    """The stored totals, each with the ``change`` that the latest write made to it."""
+    latest_load_no = table.version()
     change = (
         F.when(F.col("last_load") < latest_load_no, "unchanged")
         .when(F.col("first_load") == latest_load_no, "inserted")

@@ -8,6 +8,7 @@ well-known point speaks for itself and an unseen one is given the level of roads
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import at_hour
 from starmart.operators.joins import splittable
+from starmart.operators.merge import fold_by
 from starmart.operators.projection import evaluated_once
 from starmart.plans.models.seasonality import Factors, fit_factors, point_cells, with_calendar
 from starmart.schemas import SURVEY_HOURS
@@ -25,10 +27,10 @@ _SITE = ("count_point_id", "direction_of_travel")
 _READING = (*_SITE, "survey_date", "hour")
 _PLACE = ("road_category", "authority_code")
 
-# The chain, widest first: the keys of each link, and the evidence at which it gets half the say.
+# The links of the chain, widest first, with the evidence at which each gets half the say.
 # Evidence is counted in points for the places, and in readings for a point's own history.
 _PLACE_LINKS = ((_PLACE[:1], 1.0), (_PLACE, 4.0))
-_POINT_LINKS = ((_SITE[:1], 0.5), (_SITE, 6.0), ((*_SITE, "hour"), 2.0))
+_POINT_HALF_SAY, _SITE_HALF_SAY, _HOUR_HALF_SAY = 0.5, 6.0, 2.0
 
 # No carriageway carries this many vehicles in an hour, so larger values are learnt as this one.
 _PLAUSIBLE_MAXIMUM = 20_000
@@ -73,33 +75,58 @@ def _readings(days: DataFrame) -> DataFrame:
 
 def _estimates(days: DataFrame, learn_before: date) -> DataFrame:
     """The readings not learnt from, each with an ``estimate`` that is null only if none was learnt from."""
-    is_lesson = (F.col("survey_date") < learn_before) & F.col("actual").isNotNull()
-    # A site has one row per date at most, so its days can share a task; its hours then need no shuffle.
-    lessons = _readings(days.repartition(*_SITE)).where(is_lesson)
-    lessons = lessons.withColumn("actual", F.least("actual", F.lit(_PLAUSIBLE_MAXIMUM)))
-    season = _seasonal_factor(days.where(F.col("survey_date") < learn_before))
-    sites = materialize(
-        lessons.groupBy(*_PLACE, *_SITE, "hour").agg(
-            F.sum(F.log1p(F.col("actual") / season)).alias("sum"), F.count("*").alias("evidence")
-        ),
-        "site-levels",
-    )
-    points = materialize(
-        sites.groupBy(*_PLACE, "count_point_id").agg(
-            (F.sum("sum") / F.sum("evidence")).alias("sum"), F.lit(1).alias("evidence")
-        ),
-        "point-levels",
+    is_past = F.col("survey_date") < learn_before
+    season = _seasonal_factor(days.where(is_past))
+    has_gap = F.bit_count("hours") > F.size(F.array_compact("means"))
+    # Levels are joined to whole days, which are a twelfth as many as their readings.
+    levelled = _with_site_level(days.where(~is_past | has_gap), _site_hours(days.where(is_past), season))
+    level = _moved_toward(F.try_element_at("by_hour", "hour"), _HOUR_HALF_SAY)
+    return (
+        _readings(levelled)
+        .where(~is_past | F.col("actual").isNull())
+        .select(
+            *_SITE,
+            at_hour(F.col("survey_date"), F.col("hour")).alias("counted_at"),
+            "actual",
+            F.round(F.expm1(level) * season, _DECIMALS).alias("estimate"),
+        )
     )
 
-    targets = _readings(days).where(~is_lesson).withColumn("level", points.agg(F.avg("sum")).scalar())
-    for source, links in ((points, _PLACE_LINKS), (sites, _POINT_LINKS)):
-        for keys, half_say in links:
-            link = source.groupBy(*keys).agg(F.sum("sum").alias("sum"), F.sum("evidence").alias("evidence"))
-            level = (F.zeroifnull("sum") + half_say * F.col("level")) / (F.zeroifnull("evidence") + half_say)
-            matched = targets.join(splittable(link), list(keys), "left")
-            targets = matched.withColumn("level", level).drop("sum", "evidence")
-    moment = at_hour(F.col("survey_date"), F.col("hour")).alias("counted_at")
-    return targets.select(*_SITE, moment, "actual", F.round(F.expm1("level") * season, _DECIMALS).alias("estimate"))
+
+def _site_hours(days: DataFrame, season: Column) -> DataFrame:
+    """Per place, site and hour, the ``sum`` of its readings' log levels and their number as ``evidence``."""
+    # A site has one row per date at most, so its days can share a task; its hours then need no shuffle.
+    lessons = _readings(days.repartition(*_SITE)).dropna(subset="actual")
+    log_level = F.log1p(F.least("actual", F.lit(_PLAUSIBLE_MAXIMUM)) / season)
+    sums = lessons.groupBy(*_PLACE, *_SITE, "hour").agg(F.sum(log_level).alias("sum"), F.count("*").alias("evidence"))
+    return materialize(sums, "site-levels")
+
+
+def _with_site_level(days: DataFrame, site_hours: DataFrame) -> DataFrame:
+    """Add the ``level`` that the chain reaches at each day's site, and the site's own record ``by_hour``."""
+    point_level = (F.sum("sum") / F.sum("evidence")).alias("sum")
+    points = site_hours.groupBy(*_PLACE, "count_point_id").agg(point_level, F.lit(1).alias("evidence"))
+    points = materialize(points, "point-levels")
+
+    days = days.withColumn("level", points.agg(F.avg("sum")).scalar())
+    for keys, half_say in _PLACE_LINKS:
+        days = _follow_link(days, points, keys, half_say)
+    days = _follow_link(days, site_hours, ["count_point_id"], _POINT_HALF_SAY)
+    hours = fold_by([*_SITE, "hour"], {"sum": F.sum, "evidence": F.sum})(site_hours)
+    by_hour = F.map_from_entries(F.collect_list(F.struct("hour", F.struct("sum", "evidence"))))
+    return _follow_link(days, hours, _SITE, _SITE_HALF_SAY, by_hour.alias("by_hour"))
+
+
+def _follow_link(days: DataFrame, known: DataFrame, keys: Sequence[str], half_say: float, *also: Column) -> DataFrame:
+    record = F.struct(F.sum("sum").alias("sum"), F.sum("evidence").alias("evidence"))
+    link = known.groupBy(*keys).agg(record.alias("record"), *also)
+    matched = days.join(splittable(link), list(keys), "left")
+    return matched.withColumn("level", _moved_toward(F.col("record"), half_say)).drop("record")
+
+
+def _moved_toward(record: Column, half_say: float) -> Column:
+    """``level``, moved toward the mean of a record; it stays where there is none."""
+    return (F.zeroifnull(record["sum"]) + half_say * F.col("level")) / (F.zeroifnull(record["evidence"]) + half_say)
 
 
 def _seasonal_factor(days: DataFrame) -> Column:

@@ -27,7 +27,7 @@ from starmart.storage.scratch import materialize
 _TEXT_KEYS = ("authority_code", "road_category", "road_type", "direction_of_travel")
 FACT_MEASURES = (*SUM_COLUMNS.values(), "sum_all_vehicles")
 
-_ADDITIVE = ("count_rows", *MEASURES, *(f"{measure}_billionths" for measure in MEASURES))
+_ADDITIVE = (*MEASURES, *(f"{measure}_billionths" for measure in MEASURES))
 
 
 class CountSums(NamedTuple):
@@ -48,15 +48,14 @@ def keyed_counts(counts: DataFrame) -> DataFrame:
     return respelt(counts).select(
         *map(field, _TEXT_KEYS),
         keys.timestamp_id(F.col("count_date"), F.col("hour")).alias("timestamp_id"),
-        F.lit(1).cast("bigint").alias("count_rows"),
         *[whole_part(F.col(measure)).alias(measure) for measure in MEASURES],
         *[billionths(F.col(measure)).alias(f"{measure}_billionths") for measure in MEASURES],
     )
 
 
 def summed(keyed: DataFrame, *by: str) -> DataFrame:
-    """Keyed counts added up per group; the result can stand in for the rows that it sums."""
-    return keyed.groupBy(*by).agg(*_sums())
+    """Keyed counts added up per group, with the ``count_rows`` behind each."""
+    return keyed.groupBy(*by).agg(F.count("*").alias("count_rows"), *_sums())
 
 
 def _sums() -> list[Column]:

@@ -134,4 +134,5 @@ class Archive:
         """For work that is heavy per row: a table too small to give each core a split is dealt out first."""
         rows, size = self._read(name), self.size(name)
         shares = min(self.spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
-        return rows.repartition(shares) if shares > max(2 * size / _SMALLEST_SPLIT_BYTES, 1) else rows
+        # Dealing by hash spares the sort that dealing in turn needs to be repeatable.
+        return rows.repartition(shares, *rows.columns) if shares > max(2 * size / _SMALLEST_SPLIT_BYTES, 1) else rows

@@ -29,12 +29,19 @@ def deliveries(archive):
 
 def test_an_interrupted_or_repeated_merge_adds_nothing_twice(spark, archive, deliveries, tmp_path):
     table, (earlier, later) = Table(spark, str(tmp_path), BY_MONTH), deliveries
-    totals.add_to_hourly_totals(table, earlier, archive.areas(), load_no=1)
+    totals.add_to_hourly_totals(table, earlier, archive.areas(), "earlier")
     with pytest.raises(Exception, match="executor lost"):
-        totals.add_to_hourly_totals(table, failing(later), archive.areas(), load_no=2)
+        totals.add_to_hourly_totals(table, failing(later), archive.areas(), "later")
     for _ in range(2):
-        totals.add_to_hourly_totals(table, later, archive.areas(), load_no=2)
-    assert_matches_sql(totals.hourly_totals(table, latest_load_no=2), "merge_fact_increment", archive.location)
+        totals.add_to_hourly_totals(table, later, archive.areas(), "later")
+    assert_matches_sql(totals.hourly_totals(table), "merge_fact_increment", archive.location)
+
+
+def test_a_delivery_without_usable_rows_leaves_all_totals_unchanged(spark, archive, tmp_path):
+    table = Table(spark, str(tmp_path), BY_YEAR)
+    for name, row in {"sound": count(), "unusable": count(hour="8h")}.items():
+        totals.add_to_hourly_totals(table, count_frame(spark, [row]), archive.areas(), name)
+    assert_same_rows(totals.hourly_totals(table).select("count_rows", "change"), [(1, "unchanged")])
 
 
 def test_readings_do_not_depend_on_the_order_of_deliveries(spark, archive, deliveries, tmp_path):
