@@ -28,8 +28,7 @@ from starmart.sources.folder import SourceFolder
 from starmart.sources.landing import read_landing_folder
 from starmart.storage.scratch import materialize
 from starmart.storage.table import BY_MONTH, BY_YEAR, MissingTable, Table
-from starmart.streaming import jobs
-from starmart.streaming.feeds import read_inbox
+from starmart.streaming import feeds, jobs
 from starmart.streaming.sinks import catch_up
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
@@ -127,6 +126,12 @@ def _reload_month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.read([(args.year, args.month)])
 
 
+def _feed(spark: SparkSession, name: str, inbox: str, is_parquet: bool) -> DataFrame:
+    if is_parquet:
+        return feeds.read_inbox(spark, inbox, SCHEMAS[name], "parquet")
+    return feeds.count_files(spark, inbox) if name == jobs.COUNTS else feeds.weather_files(spark, inbox)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Bring a table up to date with the files that have arrived, or keep it so."""
     job = jobs.JOBS[args.job]
@@ -140,7 +145,7 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         code_lists = SourceFolder(spark, args.source)
         areas = area_hierarchy(code_lists.authorities(), code_lists.regions())
     table = job.table(spark, args.location, args.calendar)
-    streams = [read_inbox(spark, inboxes[feed], SCHEMAS[feed], args.inbox_format) for feed in job.feeds]
+    streams = [_feed(spark, feed, inboxes[feed], args.parquet) for feed in job.feeds]
     writer = job.writer(table, areas, *streams)
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
@@ -247,7 +252,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("location", help="where the job keeps its table and its progress")
     command.add_argument("--counts", metavar="INBOX", help="the folder in which count files arrive")
     command.add_argument("--weather", metavar="INBOX", help="the folder in which weather lines arrive")
-    command.add_argument("--inbox-format", choices=("csv", "parquet"), default="csv")
+    command.add_argument("--parquet", action="store_true", help="read Parquet files instead of CSV and text")
     command.add_argument("--source", metavar="FOLDER", help="the folder with the authority and region lists")
     command.add_argument("--every", metavar="INTERVAL", help="keep running, with a batch every so often: '5 minutes'")
 

@@ -43,6 +43,11 @@ def minute_of_day(text: Column) -> Column:
     return F.when(text.rlike(_CLOCK), hours * 60 + minutes)
 
 
+def utc_date(instant: Column) -> Column:
+    """The day in UTC of a zoned timestamp, such as a file's time of writing."""
+    return F.date_from_unix_date(quotient(F.unix_seconds(instant), MINUTES_PER_DAY * 60).cast("int"))
+
+
 def midnight(when: Column) -> Column:
     """The moment at which the day of a date or moment starts."""
     return when.cast("date").cast("timestamp_ntz")

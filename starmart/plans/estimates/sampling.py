@@ -11,7 +11,7 @@ from starmart.storage.scratch import materialize
 
 _UNIT = ("count_point_id", "survey_date", "road_category")
 _STRATUM = ("road_category", "year")
-_BAND_BITS = 10
+_BAND_BITS = 14
 
 
 def sample_days(counts: DataFrame, one_in: int = 20, seed: int = 0) -> DataFrame:

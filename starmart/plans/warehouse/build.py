@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-import threading
 from collections.abc import Callable
 from functools import reduce
 from itertools import takewhile
@@ -13,12 +12,13 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.plans.warehouse import dimensions
-from starmart.plans.warehouse.fact import CountSums, count_sums, fact_rows, keyed_counts
+from starmart.plans.warehouse.fact import count_sums, fact_rows, keyed_counts
 from starmart.plans.warehouse.store import TABLES, Warehouse
 from starmart.session import side_by_side
 from starmart.sources.archive import Archive
 from starmart.sources.areas import area_hierarchy
 from starmart.sources.folder import SourceFolder
+from starmart.storage.scratch import exclusive
 from starmart.storage.table import Draft
 
 log = logging.getLogger(__name__)
@@ -37,15 +37,12 @@ class BuildStopped(RuntimeError):
     """The build was told to stop; :func:`resume` finishes it."""
 
 
-class _Loader:
-    """Works out the rows of each table. With ``share_count_scan``, the count files are read once for all."""
+class _SingleLoad:
+    """Works out one table's rows from the source and the stored dimensions."""
 
-    def __init__(self, source: Source, warehouse: Warehouse, share_count_scan: bool):
+    def __init__(self, source: Source, warehouse: Warehouse):
         self._source = source
         self._warehouse = warehouse
-        self._share_count_scan = share_count_scan
-        self._count_sums: CountSums | None = None
-        self._lock = threading.Lock()
 
     def draft(self, name: str) -> Draft:
         log.info("loading %s into %s", name, self._warehouse.location)
@@ -60,41 +57,49 @@ class _Loader:
                 regions = self._warehouse.read("dim_regions")
                 return dimensions.weather_dimension(self._source.weather_lines(), regions)
             case "dim_road":
-                return dimensions.road_dimension(self._roads())
+                return dimensions.road_dimension(self._keys(hourly=False))
             case "dim_directions":
-                return dimensions.direction_dimension(self._roads())
+                return dimensions.direction_dimension(self._keys(hourly=False))
             case "dim_time":
-                return dimensions.time_dimension(self._hours())
+                return dimensions.time_dimension(self._keys(hourly=True))
             case _:
-                return fact_rows(self._sums().hourly, self._warehouse)
+                return fact_rows(self._sums(), self._warehouse)
 
-    def _roads(self) -> DataFrame:
-        return self._sums().roads if self._share_count_scan else keyed_counts(self._source.counts())
+    def _keys(self, hourly: bool) -> DataFrame:
+        return keyed_counts(self._source.counts())
 
-    def _hours(self) -> DataFrame:
-        return self._sums().hourly if self._share_count_scan else keyed_counts(self._source.counts())
+    def _sums(self) -> DataFrame:
+        return count_sums(self._source.counts(), self._warehouse.read("dim_regions"))
 
-    def _sums(self) -> CountSums:
-        with self._lock:
-            if self._count_sums is None:
-                self._count_sums = count_sums(self._source.counts(), self._warehouse.read("dim_regions"))
-            return self._count_sums
+
+class _BuildLoad(_SingleLoad):
+    """Four tables come from the count files. A build parses them once, and a restart not at all."""
+
+    def _keys(self, hourly: bool) -> DataFrame:
+        return self._sums().where(F.col("is_hourly") == hourly)
+
+    def _sums(self) -> DataFrame:
+        staged = self._warehouse.staging_table()
+        with exclusive(staged.location):
+            if not staged.exists():
+                staged.overwrite(super()._sums())
+        return staged.read()
 
 
 def load(source: Source, warehouse: Warehouse, name: str) -> DataFrame:
     """Overwrite one table and return it as stored. The dimensions that it needs are read from the warehouse."""
-    _Loader(source, warehouse, share_count_scan=False).draft(name).publish()
+    _SingleLoad(source, warehouse).draft(name).publish()
     return warehouse.read(name)
 
 
 def resume(source: Source, warehouse: Warehouse, should_stop: StopSignal | None = None) -> list[str]:
-    """Load the first unfinished table and all after it, and name them.
+    """Load the first unfinished table and all after it, and name them. The source must not have changed.
 
     Independent tables are computed side by side but published in load order. The first load that fails
     ends the run, and no table after it appears.
     """
     finished = list(takewhile(lambda name: warehouse.table(name).exists(), TABLES))
-    loader = _Loader(source, warehouse, share_count_scan=True)
+    loader = _BuildLoad(source, warehouse)
     for step in _STEPS:
         due = [name for name in step if name not in finished]
         for name, outcome in zip(due, side_by_side(warehouse.spark, loader.draft, due)):

@@ -10,8 +10,6 @@ hour and id, and a sum is then multiplied by that number.
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +20,6 @@ from starmart.plans.warehouse.dimensions import with_authority_id
 from starmart.plans.warehouse.store import Warehouse
 from starmart.schemas import MEASURES, SUM_COLUMNS
 from starmart.sources.counts import field, respelt
-from starmart.storage.scratch import materialize
 
 _TEXT_KEYS = ("authority_code", "road_category", "road_type", "direction_of_travel")
 FACT_MEASURES = (*SUM_COLUMNS.values(), "sum_all_vehicles")
@@ -30,16 +27,6 @@ FACT_MEASURES = (*SUM_COLUMNS.values(), "sum_all_vehicles")
 _ADDITIVE = (*MEASURES, *(f"{measure}_billionths" for measure in MEASURES))
 
 
-class CountSums(NamedTuple):
-    """All that the star needs of the count rows."""
-
-    hourly: DataFrame
-    """Sums per authority, road category, direction and hour; rows of unknown authorities lack ``has_region``."""
-
-    roads: DataFrame
-    """The combinations of road category, road type and direction."""
-
-
 def keyed_counts(counts: DataFrame) -> DataFrame:
     """Every count row as the natural keys of its dimensions, and additive columns.
 
@@ -62,18 +49,20 @@ def _sums() -> list[Column]:
     return [F.sum(name).alias(name) for name in _ADDITIVE]
 
 
-def count_sums(counts: DataFrame, regions: DataFrame) -> CountSums:
-    """Parse and shuffle the count rows once for the four tables that come from them."""
+def count_sums(counts: DataFrame, regions: DataFrame) -> DataFrame:
+    """All that the star needs of the count rows, from one scan and one shuffle.
+
+    Rows with ``is_hourly`` hold the sums per authority, road category, direction and hour; those of unknown
+    authorities lack ``has_region``. The other rows list the combinations of category, type and direction.
+    """
     known = regions.withColumn("has_region", F.lit(True))
     road = ["road_category", "direction_of_travel"]
     hour = [*road, "has_region", "region_auth_id", "timestamp_id"]
-    sums = (
+    return (
         with_authority_id(keyed_counts(counts), known, "has_region", how="left")
         .groupingSets([hour, [*road, "road_type"]], *hour, "road_type")
         .agg((F.grouping("road_type") == 1).alias("is_hourly"), *_sums())
     )
-    stored = materialize(sums, "count-sums")
-    return CountSums(hourly=stored.where("is_hourly").drop("road_type"), roads=stored.where("NOT is_hourly"))
 
 
 def with_all_vehicles(sums: DataFrame) -> DataFrame:
@@ -88,25 +77,25 @@ def weather_by_closing_hour(weather: DataFrame) -> DataFrame:
     return by_hour.agg(F.count("*").alias("weather_rows"))
 
 
-def fact_rows(hourly_sums: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The fact table, from hourly sums and the stored dimensions; ``year`` and ``month`` serve its layout."""
+def fact_rows(sums: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The fact table, from :func:`count_sums` and the stored dimensions; ``year`` and ``month`` serve its layout."""
     hours = warehouse.lookup("dim_time").withColumn("clock_hour", keys.clock_hour_of_id(F.col("timestamp_id")))
     # Most periods end at a midnight, when hardly anyone counts.
     weather = weather_by_closing_hour(warehouse.read("dim_weather")).join(hours, "clock_hour", "left_semi")
     matched = (
-        hourly_sums.where("has_region")
+        sums.where("is_hourly AND has_region")
         .join(hours, "timestamp_id")
         .join(warehouse.lookup("dim_directions"), "direction_of_travel")
         .join(warehouse.lookup("dim_road"), "road_category")
         .join(as_lookup(weather, "closing-hours"), "clock_hour", "left")
     )
     pairings = F.coalesce("weather_rows", F.lit(1))
-    sums = [
+    measures = [
         truncated(F.col(measure), F.col(f"{measure}_billionths"), pairings).alias(name)
         for measure, name in SUM_COLUMNS.items()
     ]
     ids = ("region_auth_id", "road_id", "weather_id", "direction_id", "timestamp_id")
-    return with_all_vehicles(matched.select(*ids, "year", "month", *sums))
+    return with_all_vehicles(matched.select(*ids, "year", "month", *measures))
 
 
 def resolved_fact(warehouse: Warehouse) -> DataFrame:

@@ -85,6 +85,10 @@ class Warehouse(Star):
         layout = self._fact_layout if name == "fact" else ()
         return Table(self.spark, f"{self.location}/{self._generation()}/{name}", layout, self._format)
 
+    def staging_table(self) -> Table:
+        """Where a build keeps its summed counts until the fact table is loaded."""
+        return Table(self.spark, f"{self.location}/{self._generation()}/staging")
+
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
@@ -99,7 +103,9 @@ class Warehouse(Star):
         earlier = {f"{_GENERATION}{number}" for number in range(self._generation_no)}
         cleared = [name for name in Files(self.spark, self.location).names(self.location) if name in earlier]
         replaced = [folder for name in TABLES for folder in self.table(name).unused_folders()]
-        return [f"{self.location}/{name}" for name in cleared] + replaced
+        staging = self.staging_table()
+        spent = [staging.location] if staging.exists() and self.table("fact").exists() else []
+        return [f"{self.location}/{name}" for name in cleared] + replaced + spent
 
     def copy_to(self, location: str, table_format: str = "parquet") -> None:
         """Write each table to the new folder ``<location>/<table>``, for other tools.

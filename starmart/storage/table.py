@@ -17,6 +17,7 @@ from collections.abc import Collection, Mapping, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starmart.storage.files import Files
@@ -117,9 +118,12 @@ class Table:
         if not state:
             raise MissingTable(f"no table has been written at {self.location}")
         schema = StructType.fromJson(state["schema"])
-        folders = state["folders"] if partitions is None else self._split(state["folders"], partitions)[0]
         reader = self.spark.read.format(self._format).options(basePath=self._data, **self._options)
-        rows = reader.schema(schema).load([f"{self._data}/{folder}" for folder in folders])
+        rows = reader.schema(schema).load([f"{self._data}/{folder}" for folder in state["folders"]])
+        if partitions is not None:
+            wanted = ["/".join(map(str, values)) for values in partitions]
+            partition = F.concat_ws("/", *[F.col(name).cast("string") for name in self.partition_by])
+            rows = rows.where(partition.isin(wanted))
         return rows.select(*schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
@@ -157,7 +161,7 @@ class Table:
         version, state = self._journal.latest()
         kept = []
         if state and replaced is not None:
-            kept = self._split(state["folders"], replaced)[1] if replaced else state["folders"]
+            kept = self._without(state["folders"], replaced) if replaced else state["folders"]
             self._require_columns(rows, StructType.fromJson(state["schema"]))
         new_state = {
             "schema": rows.schema.jsonValue(),
@@ -188,10 +192,7 @@ class Table:
             leaves += self._leaves([f"{folder}/{name}" for name in inside]) if inside else [folder]
         return leaves
 
-    def _split(self, folders: Sequence[str], partitions: Collection[Partition]) -> tuple[list[str], list[str]]:
-        """The leaves of ``folders`` that belong to these partitions, and the others."""
+    def _without(self, folders: Sequence[str], partitions: Collection[Partition]) -> list[str]:
+        """The leaves of ``folders`` that belong to other partitions than these."""
         paths = {"/".join(map("{}={}".format, self.partition_by, values)) for values in partitions}
-        inside, outside = [], []
-        for leaf in self._leaves(folders):
-            (inside if leaf.partition("/")[2] in paths else outside).append(leaf)
-        return inside, outside
+        return [leaf for leaf in self._leaves(folders) if leaf.partition("/")[2] not in paths]

@@ -1,10 +1,13 @@
-"""Inbox folders, read as streams."""
+"""Inbox folders, read as streams. Move a file into an inbox only once it is complete."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmart.functions.times import utc_date
+from starmart.schemas import TRAFFIC_COUNTS, WEATHER_LINES
 from starmart.sources.folder import CSV_DIALECT
 
 # Spark would otherwise skip a file that is a week older than the newest, as a late delivery may be.
@@ -15,16 +18,11 @@ def read_inbox(
     spark: SparkSession,
     inbox: str,
     schema: StructType,
-    file_format: str = "csv",
+    file_format: str,
     pattern: str | None = None,
     files_per_batch: int = 1000,
 ) -> DataFrame:
-    """The rows of the files that appear in ``inbox``; move each in only once it is complete.
-
-    ``pattern`` picks files by name, by default those with the format's extension. ``schema`` is
-    ``TRAFFIC_COUNTS`` or ``WEATHER_LINES``. Its last column, ``delivered_on``, is either in the files or
-    given by subfolders named like ``delivered_on=2014-01-10``.
-    """
+    """The rows of the files that appear in ``inbox``, by default of those with the format's extension."""
     return (
         spark.readStream.format(file_format)
         .schema(schema)
@@ -32,3 +30,20 @@ def read_inbox(
         .options(pathGlobFilter=pattern or f"*.{file_format}", maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
         .load(inbox)
     )
+
+
+def count_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The rows of arriving CSV count files.
+
+    ``delivered_on`` is a last column of the files, or is given by subfolders named like
+    ``delivered_on=2014-01-10``. Without either it is the day on which the file was written.
+    """
+    written_on = utc_date(F.col("_metadata.file_modification_time"))
+    rows = read_inbox(spark, inbox, TRAFFIC_COUNTS, "csv")
+    return rows.withColumn("delivered_on", F.coalesce("delivered_on", written_on))
+
+
+def weather_files(spark: SparkSession, inbox: str) -> DataFrame:
+    """The lines of arriving ``.txt`` files. They carry no id, so a hash of the text settles ties."""
+    lines = read_inbox(spark, inbox, StructType([WEATHER_LINES["line_text"]]), "text", "*.txt")
+    return lines.withColumn("line_id", F.xxhash64("line_text"))

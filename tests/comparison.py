@@ -7,6 +7,7 @@ from collections.abc import Iterable, Sequence
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.catalog import sql_for
 from starmart.sources.archive import SCHEMAS
@@ -43,6 +44,11 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns)))
 
 
+def files_of(stored: DataFrame) -> set[str]:
+    """The files that the rows are read from."""
+    return {name for (name,) in rows_of(stored.select(F.input_file_name()))}
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [(value is not None, 0.0 if isinstance(value, float) else value) for value in row]
     return exact, [value for value in row if isinstance(value, float)]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from datetime import date
+import os
+from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,8 +58,8 @@ def test_a_plain_copy_passes_the_key_checks(run, warehouse, tmp_path):
 def test_a_reloaded_table_leaves_its_old_folder_to_a_retention_job(run, source, warehouse, capsys):
     assert len(run("load", source, warehouse, "dim_road")) == 1
     assert main(["unused", str(warehouse)]) == 0
-    (folder,) = capsys.readouterr().out.split()
-    assert "/dim_road/" in folder
+    replaced, staged = capsys.readouterr().out.split()
+    assert "/dim_road/" in replaced and staged.endswith("/staging")
 
 
 def test_deliveries_are_applied_one_day_at_a_time(run, tmp_path):
@@ -69,10 +70,18 @@ def test_deliveries_are_applied_one_day_at_a_time(run, tmp_path):
     assert [day["motor_vehicles"] for day in run("reload-month", archive, tmp_path / "daily", 2006, 4)] == [107]
 
 
-def test_a_stream_takes_the_delivery_day_from_the_folder_name(run, source, tmp_path):
-    write_csv(tmp_path / "inbox" / "delivered_on=2014-01-10" / "mainData.csv", schemas.COUNT_FILE_COLUMNS, [count()])
+@pytest.mark.parametrize("folder, day", [("delivered_on=2014-01-10", date(2014, 1, 10)), (".", date(2007, 3, 1))])
+def test_a_stream_takes_the_delivery_day_from_the_folder_or_the_file(run, source, tmp_path, folder, day):
+    file = tmp_path / "inbox" / folder / "mainData.csv"
+    write_csv(file, schemas.COUNT_FILE_COLUMNS, [count()])
+    os.utime(file, (0, datetime(2007, 3, 1, 1, tzinfo=UTC).timestamp()))
     (month,) = run("stream", "truck_totals", tmp_path / "trucks", "--counts", tmp_path / "inbox", "--source", source)
-    assert (month["trucks"], month["last_delivered_on"]) == (5, date(2014, 1, 10))
+    assert (month["trucks"], month["last_delivered_on"]) == (5, day)
+
+
+def test_weather_streams_in_as_plain_text(run, source, tmp_path):
+    (current,) = run("stream", "current_weather", tmp_path, "--weather", source)
+    assert (current["authority_code"], current["condition"]) == ("A1", "Hail")
 
 
 def test_named_queries_are_listed_and_take_parameters(run, tmp_path, capsys):

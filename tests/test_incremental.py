@@ -12,7 +12,7 @@ from starmart.plans.incremental.queries import CUT_OVER
 from starmart.plans.weather.periods import PERIOD_COLUMNS
 from starmart.sources.archive import Archive
 from starmart.storage.table import BY_MONTH, BY_YEAR, Table
-from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.comparison import assert_matches_sql, assert_same_rows, files_of
 from tests.samples import count, count_frame, failing, report_frame
 
 
@@ -86,8 +86,8 @@ def test_a_late_report_moves_its_two_neighbours_only(spark, tmp_path):
 def test_reloading_a_month_leaves_the_files_of_other_months(spark, tmp_path):
     table, april, may = Table(spark, str(tmp_path), BY_MONTH), count(), count(day="2006-05-01")
     table.overwrite(totals.daily_totals(count_frame(spark, [april, may])))
-    files_of_may = table.read([(2006, 5)]).inputFiles()
+    files_of_may = files_of(table.read([(2006, 5)]))
     for _ in range(2):
         totals.reload_month(table, count_frame(spark, [april, may] * 3), 2006, 4)
     assert_same_rows(table.read().select("month", "motor_vehicles"), [(4, 300), (5, 100)])
-    assert table.read([(2006, 5)]).inputFiles() == files_of_may
+    assert files_of(table.read([(2006, 5)])) == files_of_may

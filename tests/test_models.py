@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from starmart.plans.models import annual_flow, forecast, hourly, profiles, queries, road_type
 from starmart.plans.models.queries import HELD_OUT_FROM
 from starmart.schemas import SURVEY_HOURS
+from starmart.session import side_by_side
 from starmart.sources.archive import Archive
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 from tests.samples import areas, count, count_frame
@@ -79,6 +80,21 @@ def test_a_repeated_row_only_nudges_the_fitted_factors_and_adds_no_traffic(spark
     assert annual_cars(spark, count(cars_and_taxis=100))[0][2] == pytest.approx(3000, abs=1)
 
 
+def test_grown_flows_come_close_to_surveys_that_were_held_out(spark, supplied_dir):
+    archive = Archive(spark, supplied_dir)
+    is_held_out = F.col("count_date").startswith("2012") & (F.hash("count_point_id") > 0)
+
+    def cars_of_2012(basis):
+        counts = archive.counts().where(~is_held_out) if basis == "grown" else archive.counts()
+        flows = annual_flow.annual_flows(counts, archive.areas()).where(F.col("basis") == basis)
+        cars = flows.where("year = 2012 AND vehicle_class = 'cars_and_taxis'")
+        return dict(rows_of(cars.select("count_point_id", "daily_flow")))
+
+    surveyed, grown = (outcome.result() for outcome in side_by_side(spark, cars_of_2012, ["surveyed", "grown"]))
+    errors = [abs(grown[point] / surveyed[point] - 1) for point in surveyed.keys() & grown.keys() if surveyed[point]]
+    assert len(errors) >= 30 and np.median(errors) <= 0.15
+
+
 def test_annual_flows_cover_every_year_once_on_awkward_rows(spark, awkward_dir):
     flows = queries.annual_average_daily_flow(spark, awkward_dir)
     rows = rows_of(flows.select("count_point_id", "vehicle_class", "year", "daily_flow"))

@@ -18,7 +18,7 @@ from starmart.operators.ordering import fold_runs, number_rows
 from starmart.operators.pivot import cross_tab
 from starmart.plans.weather.periods import report_periods
 from starmart.storage.table import BY_YEAR, Receipt, Table
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, files_of, rows_of
 from tests.samples import frame, report_frame
 
 START = datetime(2011, 9, 1)
@@ -155,11 +155,11 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches_and_only_once(spar
     table = Table(spark, str(tmp_path), BY_YEAR)
     add_up, schema = fold_by(["key", "year"], {"value": F.sum}), "key string, year int, value bigint"
     merge(table, frame(spark, [("a", 2010, 1), (None, 2011, 2)], schema), add_up)
-    untouched = table.read([(2010,)]).inputFiles()
+    untouched = files_of(table.read([(2010,)]))
     for _ in range(2):
         merge(table, frame(spark, [(None, 2011, 3), ("b", 2012, 4)], schema), add_up, Receipt("feed"))
     assert_same_rows(table.read(), [("a", 2010, 1), (None, 2011, 5), ("b", 2012, 4)])
-    assert table.read([(2010,)]).inputFiles() == untouched
+    assert files_of(table.read([(2010,)])) == untouched
 
 
 def test_only_unseen_rows_are_appended(spark, tmp_path):

@@ -44,6 +44,12 @@ def test_replacing_a_partition_leaves_other_files_and_open_readers_alone(table,
     assert [folder.split("/")[-2:] for folder in table.unused_folders()] == [["year=2010", "month=2"]]
 
 
+def test_reading_some_partitions_prunes_the_folders_of_the_others(table, plan_of):
+    chosen = table.read([(2010, 1), (2011, 1), (2011, 2)])
+    assert_same_rows(chosen, [STORED[0], STORED[2]])
+    assert "PartitionFilters: [concat_ws" in plan_of(chosen)
+
+
 def test_a_failed_write_changes_nothing(table, rows):
     with pytest.raises(Exception, match="executor lost"):
         table.overwrite(failing(rows(("d", 2012, 1))), Receipt("feed"))

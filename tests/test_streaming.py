@@ -37,7 +37,7 @@ class Site:
         self._deliver(jobs.LINES, lines([sentence("A1", *report) for report in reports], first_id=100 * self._files))
 
     def run(self):
-        streams = [read_inbox(self._spark, str(self._folder / feed), SCHEMAS[feed]) for feed in self._job.feeds]
+        streams = [read_inbox(self._spark, str(self._folder / feed), SCHEMAS[feed], "csv") for feed in self._job.feeds]
         catch_up(self._job.writer(self.table(), areas(self._spark), *streams))
         return self._job.result(self.table())
 

@@ -107,7 +107,7 @@ def test_a_build_that_stops_anywhere_resumes_to_the_same_warehouse(spark, source
         reopened = Warehouse(spark, stopped.location)
         assert (*kept, *build.resume(source, reopened)) == TABLES
         assert {name: reopened.table(name).folders() for name in kept} == kept
-        assert len(reopened.unused_folders()) >= 1
+        assert any(f"/generation-1/{stop}/" in folder for folder in reopened.unused_folders())
         for name in TABLES:
             assert_same_rows(reopened.read(name), expected[name])
 
@@ -115,12 +115,14 @@ def test_a_build_that_stops_anywhere_resumes_to_the_same_warehouse(spark, source
         outcome.result()
 
 
-def test_no_table_appears_after_a_load_that_fails(spark, tmp_path):
+def test_no_table_appears_after_a_failed_load_and_the_restart_needs_no_count_files(spark, warehouse, tmp_path):
     folder = write_source_folder(tmp_path / "source", COUNT_FILES, weather=None)
     broken = Warehouse(spark, str(tmp_path / "warehouse"))
     with pytest.raises(AnalysisException, match="weather.txt"):
         build.build(SourceFolder(spark, folder), broken)
     assert loaded_tables(broken) == ["dim_regions"]
+    build.resume(SourceFolder(spark, write_source_folder(tmp_path / "mended", [], WEATHER)), broken)
+    assert_same_rows(broken.read("fact"), warehouse.read("fact"))
 
 
 def test_clearing_hides_the_old_tables_from_all_but_open_readers(spark, source, tmp_path):
