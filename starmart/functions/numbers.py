@@ -77,6 +77,11 @@ def doubles(values: Sequence[float]) -> Column:
     return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
 
 
+def bigints(values: Sequence[int]) -> Column:
+    """A constant array of bigints, made as :func:`doubles` makes its own."""
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})")
+
+
 def squared_distance(columns: Sequence[str], point: Sequence[float]) -> Column:
     """The squared Euclidean distance from the named columns to a fixed point."""
     squares = [f"pow(`{name}` - ({float(value)!r}D), 2)" for name, value in zip(columns, point, strict=True)]

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions.numbers import bigints
 from starmart.operators.merge import fold_by
 from starmart.storage.scratch import materialize
 
@@ -22,12 +23,14 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     marks = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     sliced = materialize(in_order.withColumns(marks), "slices")
 
-    # The window and the broadcast see one row per partition, whatever the size of the data.
-    sizes = sliced.groupBy("_slice").agg(F.count("*").alias("size"), F.max("_serial").alias("last"))
-    last_number = F.sum("size").over(Window.orderBy("_slice"))
-    shifts = F.broadcast(sizes.select("_slice", (last_number - F.col("last")).alias("_shift")))
-    number = F.col("_serial") + F.col("_shift")
-    return sliced.join(shifts, "_slice").select(*rows.columns, number.alias(name))
+    # One row per partition comes back, whatever the size of the data.
+    slices = sorted(sliced.groupBy("_slice").agg(F.count("*"), F.min("_serial")).collect())
+    shifts, next_number = {}, 1
+    for slice_no, size, first_serial in slices:
+        shifts[slice_no] = next_number - first_serial
+        next_number += size
+    by_slice = bigints([shifts.get(slice_no, 0) for slice_no in range(max(shifts, default=0) + 1)])
+    return sliced.select(*rows.columns, (F.col("_serial") + F.get(by_slice, "_slice")).alias(name))
 
 
 def fold_runs(

@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
@@ -91,19 +91,35 @@ def cross_tab(
 
 
 def _legend(labels: DataFrame, keys: Sequence[str], label: str, sheet_width: int) -> DataFrame:
-    """A lower-case name for each label. Names that would clash, such as for ``E`` and ``e``, get a number."""
-    words = F.regexp_replace(F.lower(F.col(label).cast("string")), "[^a-z0-9]+", "_")
+    """A lower-case name for each label.
+
+    Names that would clash also say how the label is written, as ``e__upper`` and ``e__lower`` do. If that is
+    not enough, they end with the number of their column.
+    """
+    text = F.col(label).cast("string")
+    words = F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_")
     slug = F.coalesce(null_if_empty(F.btrim(F.left(words, F.lit(_NAME_LENGTH)), F.lit("_"))), F.lit("none"))
-    named = labels.withColumn("slug", slug)
-    uses = named.groupBy("slug").agg(F.count("*").alias("uses"))
-    is_free = (F.col("uses") == 1) & ~F.col("slug").isin([key.lower() for key in keys])
+    named = number_rows(labels, [label], "column_no").withColumns({"slug": slug, "style": _style(text)})
+    uses = (
+        named.groupBy("slug", "style")
+        .agg(F.count("*").alias("style_uses"))
+        .withColumn("slug_uses", F.sum("style_uses").over(Window.partitionBy("slug")))
+    )
+    name = (
+        F.when((F.col("slug_uses") == 1) & ~F.col("slug").isin([key.lower() for key in keys]), F.col("slug"))
+        .when(F.col("style_uses") == 1, F.concat_ws("__", "slug", "style"))
+        .otherwise(F.concat_ws("__", "slug", "style", "column_no"))
+    )
+    sheet = F.ceil(F.col("column_no") / sheet_width).alias("sheet")
+    return named.join(uses, ["slug", "style"]).select(label, "column_no", sheet, name.alias("column_name"))
+
+
+def _style(text: Column) -> Column:
     return (
-        number_rows(named, [label], "column_no")
-        .join(uses, "slug")
-        .select(
-            label,
-            "column_no",
-            F.ceil(F.col("column_no") / sheet_width).alias("sheet"),
-            F.when(is_free, F.col("slug")).otherwise(F.concat_ws("__", "slug", "column_no")).alias("column_name"),
-        )
+        F.when(text.isNull(), "null")
+        .when(text == "", "empty")
+        .when(text != F.trim(text), "padded")
+        .when(text == F.lower(text), "lower")
+        .when(text == F.upper(text), "upper")
+        .otherwise("mixed")
     )

@@ -15,7 +15,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import squared_distance
+from starmart.functions.numbers import doubles, squared_distance
 from starmart.schemas import SURVEY_HOURS
 from starmart.sources.counts import usable_counts
 from starmart.storage.scratch import materialize
@@ -27,7 +27,9 @@ _SMALL_CLUSTER_STEPS = 4
 _PROFILES_PER_TASK = 100_000
 
 _MAX_STEPS = 100
-_SETTLED_SHARE = 0.002
+
+# Centres have settled when none moves by more than this share of the gap between the closest two.
+_SETTLED_MOVE = 0.001
 
 # Centres are cut to this many places, so that the order of additions cannot tip an answer.
 _DECIMALS = 12
@@ -51,38 +53,38 @@ def cluster_profiles(counts: DataFrame, clusters: int = 4, seed: int = 0) -> Dat
     """Each point's ``cluster`` and its ``distance`` to the mean profile of that cluster."""
     profiles = materialize(daily_profiles(counts), "profiles")
     borders, means = _refine(profiles, _starting_centres(profiles, clusters, seed))
-    distance = F.sqrt(F.get(_distances(means), F.col("cluster"))).alias("distance")
-    return profiles.withColumn("cluster", _nearest(borders)).select("count_point_id", "cluster", distance)
+    squares = [(F.col(name) - F.col("centre")[place]) ** 2 for place, name in enumerate(_SHARES)]
+    return (
+        profiles.withColumn("cluster", _nearest(borders))
+        .withColumn("centre", F.get(F.array(*map(doubles, means)), "cluster"))
+        .select("count_point_id", "cluster", F.sqrt(sum(squares)).alias("distance"))
+    )
 
 
 def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Move centres to their members' mean until hardly a point changes sides.
+    """Move centres to their members' mean until they hardly move any more.
 
     Returns the centres that assign the final clusters, and the means of those clusters.
     """
-    before = None
     for steps_left in range(_MAX_STEPS, 0, -1):
-        has_moved = F.lit(True) if before is None else F.col("cluster") != _nearest(before)
         members = profiles.withColumn("cluster", _nearest(centres)).groupBy("cluster")
-        groups = members.agg(
-            F.count("*").alias("size"),
-            F.count_if(has_moved).alias("moved"),
-            F.array(*map(F.avg, _SHARES)).alias("mean"),
-        ).collect()
-        means = centres.copy()
-        for group in groups:
-            means[group.cluster] = np.round(group.mean, _DECIMALS)
-        empty = sorted(set(range(len(centres))) - {group.cluster for group in groups})
-        is_settled = sum(group.moved for group in groups) <= _SETTLED_SHARE * sum(group.size for group in groups)
-        if not groups or (is_settled and not empty) or steps_left == 1:
+        found = dict(members.agg(F.array(*map(F.avg, _SHARES))).collect())
+        means = np.round([found.get(cluster, centre) for cluster, centre in enumerate(centres)], _DECIMALS)
+        empty = [cluster for cluster in range(len(centres)) if cluster not in found]
+        if not found or (not empty and _is_settled(centres, means)) or steps_left == 1:
             break
         if empty:
             worst_served = profiles.orderBy(F.array_min(_distances(means)).desc(), "count_point_id")
             means[empty[0]] = worst_served.select(*_SHARES).first()
-        before, centres = centres, means
+        centres = means
     return centres, means
 
 
+def _is_settled(centres: np.ndarray, means: np.ndarray) -> bool:
+    least_gap = min((math.dist(*pair) for pair in combinations(means, 2)), default=math.inf)
+    return max(map(math.dist, centres, means)) <= _SETTLED_MOVE * least_gap
+
+
 def _distances(centres: np.ndarray) -> Column:
     return F.array(*[squared_distance(_SHARES, centre) for centre in centres.tolist()])
 

@@ -141,13 +141,23 @@ def test_a_hot_key_is_split_over_tasks_when_the_lookup_is_too_large_to_broadcast
 
 
 def test_a_cross_tab_keeps_labels_apart_that_make_the_same_name(spark, tmp_path):
-    labels = [None, "", "E", "E ", "Fog", "a.b`c", "e", "key"]
-    totals = [("x", label, value) for value, label in enumerate(labels, 1)] + [(None, "e", 9)]
+    names = {
+        None: "none__null",
+        "": "none__empty",
+        " E": "e__padded__3",
+        "E": "e__upper",
+        "E ": "e__padded__5",
+        "Fog": "fog",
+        "a.b`c": "a_b_c",
+        "e": "e__lower",
+        "key": "key__lower",
+    }
+    totals = [("x", label, value) for value, label in enumerate(names, 1)] + [(None, "e", 10)]
     rows = frame(spark, totals, "key string, label string, value bigint")
     table = cross_tab(rows, ["key"], "label", "value", sheet_width=5).store(str(tmp_path))
     wide = table.whole()
-    assert wide.columns == ["key", "none__1", "none__2", "e__3", "e__4", "fog", "a_b_c", "e__7", "key__8"]
-    assert_same_rows(wide, [("x", *range(1, 9)), (None, 0, 0, 0, 0, 0, 0, 9, 0)])
+    assert wide.columns == ["key", *names.values()]
+    assert_same_rows(wide, [("x", *range(1, 10)), (None, 0, 0, 0, 0, 0, 0, 0, 10, 0)])
     assert_same_rows(table.cells("value").where("value > 0"), totals)
 
 
