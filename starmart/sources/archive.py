@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart import schemas
 from starmart.session import side_by_side
@@ -134,5 +135,7 @@ class Archive:
         """For work that is heavy per row: a table too small to give each core a split is dealt out first."""
         rows, size = self._read(name), self.size(name)
         shares = min(self.spark.sparkContext.defaultParallelism, size // _SMALLEST_SHARE_BYTES)
-        # Dealing by hash spares the sort that dealing in turn needs to be repeatable.
-        return rows.repartition(shares, *rows.columns) if shares > max(2 * size / _SMALLEST_SPLIT_BYTES, 1) else rows
+        if shares <= max(2 * size / _SMALLEST_SPLIT_BYTES, 1):
+            return rows
+        # Dealing by position spreads copies too, and spares the sort that dealing in turn needs to be repeatable.
+        return rows.withColumn("_row", F.col("_metadata.row_index")).repartition(shares, "_row").drop("_row")

@@ -7,9 +7,11 @@ from datetime import UTC, date, datetime
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from starmart import catalog, schemas
 from starmart.cli import main
+from starmart.plans.warehouse.store import TABLES, Warehouse
 from tests.samples import count, sentence, write_archive, write_csv, write_source_folder
 
 
@@ -55,6 +57,14 @@ def test_a_plain_copy_passes_the_key_checks(run, warehouse, tmp_path):
     assert [row["orphan_facts"] for row in run("check-keys", tmp_path, "--plain", "parquet")] == [0] * 5
 
 
+def test_the_key_checks_fail_when_a_dimension_has_lost_its_rows(spark, warehouse, tmp_path):
+    for name in TABLES:
+        Warehouse(spark, str(warehouse)).read(name).where(F.lit(name != "dim_road")).write.parquet(str(tmp_path / name))
+    with pytest.raises(SystemExit) as ending:
+        main(["check-keys", str(tmp_path), "--plain", "parquet"])
+    assert ending.value.code == 1
+
+
 def test_a_reloaded_table_leaves_its_old_folder_to_a_retention_job(run, source, warehouse, capsys):
     assert len(run("load", source, warehouse, "dim_road")) == 1
     assert main(["unused", str(warehouse)]) == 0
@@ -70,6 +80,15 @@ def test_deliveries_are_applied_one_day_at_a_time(run, tmp_path):
     assert [day["motor_vehicles"] for day in run("reload-month", archive, tmp_path / "daily", 2006, 4)] == [107]
 
 
+@pytest.mark.parametrize("job", ["readings", "roads", "weather_periods"])
+def test_only_the_delivery_of_the_chosen_day_is_applied(run, tmp_path, job):
+    counts = [count(delivered_on=date(2006, 5, 1)), count(hour=8, road_category="TM")]
+    text = sentence("A1", "2006-04-10 07:00", "Fog")
+    archive = write_archive(tmp_path / "archive", counts, [(1, text, date(2006, 5, 1)), (2, text, date(2006, 5, 2))])
+    assert len(run("apply", archive, tmp_path / "table", job, "2006-05-01")) == 1
+    assert main(["compact", str(tmp_path / "table")]) == 0
+
+
 @pytest.mark.parametrize("folder, day", [("delivered_on=2014-01-10", date(2014, 1, 10)), (".", date(2007, 3, 1))])
 def test_a_stream_takes_the_delivery_day_from_the_folder_or_the_file(run, source, tmp_path, folder, day):
     file = tmp_path / "inbox" / folder / "mainData.csv"
