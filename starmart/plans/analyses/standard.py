@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from starmart.operators.pivot import CrossTab, cross_tab, sum_into_columns
 from starmart.plans.analyses import star
 from starmart.plans.warehouse.store import Star
+from starmart.storage.scratch import exclusive
 
 # The usual values of each series attribute, which get a column of their own.
 _CONDITIONS = (
@@ -59,8 +60,11 @@ class Analysis:
 
     def publish(self, warehouse: Star, period: str) -> DataFrame:
         """Create or replace the session view of one period, and return what SQL reads from it."""
-        self.table(warehouse, period).createOrReplaceTempView(self.view_name)
-        return warehouse.spark.sql("SELECT * FROM IDENTIFIER(:view)", {"view": self.view_name})
+        table = self.table(warehouse, period)
+        # Another thread could otherwise replace the view between these two steps.
+        with exclusive(self.view_name):
+            table.createOrReplaceTempView(self.view_name)
+            return warehouse.spark.sql("SELECT * FROM IDENTIFIER(:view)", {"view": self.view_name})
 
     def chart(self, warehouse: Star, period: str | None = None) -> DataFrame:
         """The ``total`` of every ``series`` per region, over all periods or for one."""

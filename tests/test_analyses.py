@@ -7,6 +7,7 @@ import pytest
 from starmart.plans.analyses import queries, standard, star
 from starmart.plans.warehouse.queries import finished_warehouse
 from starmart.plans.weather.queries import authority_weather_timeline
+from starmart.session import side_by_side
 from starmart.sources.archive import Archive
 from tests.comparison import assert_same_rows, rows_of, sql_rows
 
@@ -33,6 +34,12 @@ def test_publishing_again_replaces_the_view_and_a_padded_hour_is_the_same_hour(s
     assert_same_rows(spark.sql(f"SELECT * FROM {analysis.view_name}"), expected)
 
 
+def test_threads_that_publish_at_once_each_get_their_own_period(spark, warehouse):
+    hours = range(7, 15)
+    views = side_by_side(spark, lambda hour: standard.VEHICLES_BY_DIRECTION.publish(warehouse, str(hour)), hours)
+    assert [view.result().first().hour for view in views] == list(hours)
+
+
 def test_every_direction_found_gets_a_column_of_its_own(spark, awkward_dir):
     cells = sql_rows(
         awkward_dir,
