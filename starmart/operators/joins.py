@@ -41,9 +41,13 @@ def broadcast_if_small(stored: DataFrame) -> DataFrame:
 
 
 def broadcast_if_fits(rows: DataFrame) -> DataFrame:
-    """Measure stored or cached rows of numbers, times and text, and mark them for broadcast if they fit."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in rows.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(_WORD_BYTES * (len(rows.columns) + 1)))
+    """Measure stored or cached rows, and mark them for broadcast if they fit.
+
+    The columns may hold numbers, times, text, bytes and arrays of numbers.
+    """
+    lengths = [F.octet_length(name) for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lengths += [F.array_size(name) * _WORD_BYTES for name, kind in rows.dtypes if kind.startswith("array")]
+    row_bytes = sum(map(F.zeroifnull, lengths), F.lit(_WORD_BYTES * (len(rows.columns) + 1)))
     (measured,) = rows.agg(total(row_bytes)).first()
     return F.broadcast(rows) if measured <= _broadcast_limit(rows.sparkSession) else rows
 

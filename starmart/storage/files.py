@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +16,10 @@ class Files:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and from the root, so that it means the same on every machine."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._system.exists(self._path(path))
@@ -40,6 +46,16 @@ class Files:
         self._system.deleteOnExit(self._path(folder))
         return folder
 
+    @contextmanager
+    def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """A folder with a new, random name in ``parent``, which goes at the end of the block."""
+        folder = self.make_temporary_folder(parent, prefix)
+        try:
+            yield folder
+        finally:
+            self._system.delete(self._path(folder), True)
+            self._system.cancelDeleteOnExit(self._path(folder))
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._system.open(self._path(path))
@@ -49,10 +65,14 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Create a small text file; fails if the path is taken."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file; fails if the path is taken."""
         stream = self._system.create(self._path(path), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

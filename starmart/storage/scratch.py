@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,8 +40,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return named
     if context.master.partition("[")[0] != "local":
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
-    return context.getCheckpointDir()
+    return f"file:{os.path.realpath(tempfile.gettempdir())}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -53,10 +53,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     Later scans still prune columns, and the optimizer sees the true size instead of an estimate.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, purpose)
+    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Gives a function like :func:`materialize` whose files last only until the end of the block."""
+    root = scratch_root(spark)
+    with Files(spark, root).temporary_folder(root, "interim-") as folder:
+        yield lambda rows, purpose: _written(rows, f"{folder}/{purpose}-{uuid.uuid4().hex}")
 
 
 @contextmanager
