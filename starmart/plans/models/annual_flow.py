@@ -16,29 +16,32 @@ from starmart.sources.areas import with_region
 from starmart.sources.counts import usable_counts
 from starmart.storage.scratch import materialize
 
-# The factor of a night hour that was never counted: twelve such hours add a quarter to the day's twelve.
-_UNSEEN_NIGHT_FACTOR = 0.25
+NIGHT_FACTOR = 0.25
+"""The assumed traffic of a night hour that was counted nowhere, as a share of a mean daytime hour's."""
+
 _SWEEPS = 2
 _DECIMALS = 2
 
 _SERIES = ("region_name", "vehicle_class")
 
 
-def annual_flows(counts: DataFrame, areas: DataFrame) -> DataFrame:
+def annual_flows(counts: DataFrame, areas: DataFrame, night_factor: float = NIGHT_FACTOR) -> DataFrame:
     """Each count point's two-way ``daily_flow`` per vehicle class, for all years that the counts span.
 
-    In a surveyed year (``basis`` is ``surveyed``) the counted hours are expanded by the class's own
-    month, weekday and hour factors. Other years (``grown``) start from ``survey_year``, the point's last
-    survey before them or else its first, and follow the like-for-like growth of the class in its region.
+    Each direction is followed on its own. In a year in which it was counted, its hours are expanded by the class's
+    month, weekday and hour factors. Other years start from its last survey before them, or else its first, and
+    follow the growth that the class shows in the region at the same points and directions. ``survey_year`` is the
+    nearest survey behind a figure, and ``basis`` is ``surveyed`` if that is the year itself and else ``grown``.
     Points without a region are treated as one region.
     """
-    surveyed = materialize(_surveyed_years(counts, areas), "surveyed-years")
+    surveyed = materialize(_surveyed_years(counts, areas, night_factor), "surveyed-years")
     first, last = (F.lit(year).cast("int") for year in surveyed.agg(F.min("year"), F.max("year")).first())
     ratios = F.collect_list(F.when(F.col("growth_ratio") > 0, F.struct("year", "growth_ratio")))
-    growth = chained_growth(surveyed, *_SERIES).groupBy(F.struct(*_SERIES).alias("series")).agg(ratios.alias("ratios"))
+    sites = surveyed.withColumn("count_point_id", F.struct("count_point_id", "direction_letter"))
+    growth = chained_growth(sites, *_SERIES).groupBy(F.struct(*_SERIES).alias("series")).agg(ratios.alias("ratios"))
     indexes = growth.select("series", F.transform(F.sequence(first, last), _index_at).alias("index"))
 
-    by_year = Window.partitionBy("count_point_id", "vehicle_class").orderBy("year")
+    by_year = Window.partitionBy("count_point_id", "direction_letter", "vehicle_class").orderBy("year")
     serves_from = F.when(F.row_number().over(by_year) == 1, first).otherwise(F.col("year"))
     serves_to = F.coalesce(F.lead("year").over(by_year) - 1, last)
     spread_out = (
@@ -48,58 +51,68 @@ def annual_flows(counts: DataFrame, areas: DataFrame) -> DataFrame:
         .withColumn("year", F.explode("served_years"))
     )
     then, now = (F.get("index", F.col(name) - first) for name in ("survey_year", "year"))
-    return spread_out.select(
+    grown = spread_out.withColumn("level", F.col("level") * F.coalesce(F.try_divide(now, then), F.lit(1.0)))
+    return _both_ways(grown).select(
         "count_point_id",
         "region_name",
         "year",
         "vehicle_class",
-        F.round(F.col("level") * F.coalesce(F.try_divide(now, then), F.lit(1.0)), _DECIMALS).alias("daily_flow"),
+        F.round("level", _DECIMALS).alias("daily_flow"),
         F.when(F.col("year") == F.col("survey_year"), "surveyed").otherwise("grown").alias("basis"),
         "survey_year",
     )
 
 
+def _both_ways(directions: DataFrame) -> DataFrame:
+    """Add up a point's single directions, or take its combined count if that was surveyed nearer to the year.
+
+    Rows without a known direction mostly belong to one of the known ones. They are not added to those, and give
+    the figure where a point has no others.
+    """
+    key = ("count_point_id", "region_name", "year", "vehicle_class")
+    age = F.abs(F.col("year") - F.col("survey_year"))
+    accounts = directions.groupBy(*key, (F.col("direction_letter") == "C").alias("is_combined")).agg(
+        F.sum("level").alias("level"), F.min(F.struct(age, "survey_year"))["survey_year"].alias("survey_year")
+    )
+    best = F.max(F.struct(F.col("is_combined").isNotNull(), -age, "level", "survey_year"))
+    return accounts.groupBy(*key).agg(best["level"].alias("level"), best["survey_year"].alias("survey_year"))
+
+
 def _index_at(year: Column) -> Column:
     so_far = F.filter(F.sort_array("ratios"), lambda step: step["year"] <= year)
     return F.aggregate(so_far, F.lit(1.0), lambda index, step: index * step["growth_ratio"])
 
 
-def _surveyed_years(counts: DataFrame, areas: DataFrame) -> DataFrame:
-    """The average daily flow, as ``level``, of each point, class and year in which it was counted.
+def _surveyed_years(counts: DataFrame, areas: DataFrame, night_factor: float) -> DataFrame:
+    """The average daily flow, as ``level``, of each point, direction, class and year in which it was counted.
 
     It is the vehicles counted over the share of an average day that was counted. A repeated row adds to
     both, and so adds no traffic.
     """
     classes = list(VEHICLE_CLASSES)
-    reading = ("count_point_id", "direction_letter", "survey_date", "hour")
-    readings = with_calendar(usable_counts(counts, *reading, optional=classes))
+    reading = ("count_point_id", "survey_date", "hour")
+    readings = with_calendar(usable_counts(counts, *reading, optional=["direction_letter", *classes]))
     factors = fit_factors(point_cells(readings.dropna(subset=classes), classes), classes, _SWEEPS)
 
     def expanded(name: str) -> Column:
-        counted_share = F.sum(F.when(F.col(name).isNotNull(), factors[name].product())) / _average_day(factors[name])
-        return F.try_divide(F.sum(name), counted_share).alias(name)
-
-    def both_ways(name: str) -> Column:
-        is_combined = F.col("direction_letter") == "C"
-        return F.greatest(F.sum(F.when(is_combined, F.col(name))), F.sum(F.when(~is_combined, F.col(name)))).alias(name)
+        counted = F.sum(F.when(F.col(name).isNotNull(), factors[name].product()))
+        return F.try_divide(F.sum(name), counted / _average_day(factors[name], night_factor)).alias(name)
 
     located = with_region(usable_counts(counts, "count_point_id", "authority_code"), areas)
     return (
         readings.groupBy("count_point_id", "year", "direction_letter")
         .agg(*map(expanded, classes))
-        .groupBy("count_point_id", "year")
-        .agg(*map(both_ways, classes))
         .join(most_frequent(located, ["count_point_id"], ["region_name"]), "count_point_id", "left")
-        .unpivot(["count_point_id", "region_name", "year"], classes, "vehicle_class", "level")
+        .unpivot(["count_point_id", "direction_letter", "region_name", "year"], classes, "vehicle_class", "level")
         .dropna(subset="level")
     )
 
 
-def _average_day(factors: Factors) -> float:
+def _average_day(factors: Factors, night_factor: float) -> float:
     """The sum of the calendar factors over the 24 hours of a day, averaged over the days of a year."""
     months, weekdays, hours = (factors.levels[kind] for kind in ("month", "weekday", "hour"))
     return (
         fmean([months.get(month, 1.0) for month in range(1, 13)], weights=calendar.mdays[1:])
         * fmean(weekdays.get(weekday, 1.0) for weekday in range(1, 8))
-        * sum(hours.get(hour, 1.0 if hour in SURVEY_HOURS else _UNSEEN_NIGHT_FACTOR) for hour in range(24))
+        * sum(hours.get(hour, 1.0 if hour in SURVEY_HOURS else night_factor) for hour in range(24))
     )

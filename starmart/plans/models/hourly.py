@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.times import at_hour
@@ -32,8 +32,8 @@ _PLACE = ("road_category", "authority_code")
 _PLACE_LINKS = ((_PLACE[:1], 1.0), (_PLACE, 4.0))
 _POINT_HALF_SAY, _SITE_HALF_SAY, _HOUR_HALF_SAY = 0.5, 6.0, 2.0
 
-# No carriageway carries this many vehicles in an hour, so larger values are learnt as this one.
-_PLAUSIBLE_MAXIMUM = 20_000
+# In the calendar fit, a day whose peak is over this many times its site's usual one weighs that much less.
+_UNUSUAL_PEAK = 3
 
 _DAY_KINDS = ("year", "month", "weekday")
 _SWEEPS = 2
@@ -97,7 +97,7 @@ def _site_hours(days: DataFrame, season: Column) -> DataFrame:
     """Per place, site and hour, the ``sum`` of its readings' log levels and their number as ``evidence``."""
     # A site has one row per date at most, so its days can share a task; its hours then need no shuffle.
     lessons = _readings(days.repartition(*_SITE)).dropna(subset="actual")
-    log_level = F.log1p(F.least("actual", F.lit(_PLAUSIBLE_MAXIMUM)) / season)
+    log_level = F.log1p(F.col("actual") / season)
     sums = lessons.groupBy(*_PLACE, *_SITE, "hour").agg(F.sum(log_level).alias("sum"), F.count("*").alias("evidence"))
     return materialize(sums, "site-levels")
 
@@ -132,20 +132,25 @@ def _moved_toward(record: Column, half_say: float) -> Column:
 def _seasonal_factor(days: DataFrame) -> Column:
     """A reading's calendar factor, always above 0. A year not learnt from is taken to be like the last one.
 
-    Hours are compared with the daytime mean of their own day, and days with those of their own point.
+    Hours are compared with the daytime mean of their own day, and days with those of their own point. All days
+    take part, relative to the level of their site, so that neither a busy road nor a keying slip decides the fit.
     """
     daytime = F.array_compact(F.slice("means", SURVEY_HOURS[0] + 1, len(SURVEY_HOURS)))
     day_mean = F.try_divide(F.aggregate(daytime, F.lit(0.0), lambda so_far, mean: so_far + mean), F.size(daytime))
-    plausible = days.where(F.array_max("means") <= _PLAUSIBLE_MAXIMUM)
-    levelled = evaluated_once(plausible.select("count_point_id", *_DAY_KINDS, "means", day_mean.alias("day_mean")))
+    peak = F.array_max("means")
+    usual_peak = F.exp(F.avg(F.log1p(peak)).over(Window.partitionBy(*_SITE)))
+    weighted = days.withColumn("scale", F.greatest(usual_peak, peak / _UNUSUAL_PEAK)).select(
+        "count_point_id", *_DAY_KINDS, "means", "scale", (day_mean / F.col("scale")).alias("day_mean")
+    )
+    levelled = evaluated_once(weighted)
     levelled = levelled.dropna(subset="day_mean")
 
     by_day = fit_factors(point_cells(levelled, ["day_mean"], _DAY_KINDS), ["day_mean"], _SWEEPS)["day_mean"]
     by_hour = (
-        levelled.select("day_mean", F.posexplode("means").alias("hour", "actual"))
+        levelled.select("day_mean", "scale", F.posexplode("means").alias("hour", "actual"))
         .dropna(subset="actual")
         .groupBy("hour")
-        .agg(F.try_divide(F.sum("actual"), F.sum("day_mean")).alias("factor"))
+        .agg(F.try_divide(F.sum(F.col("actual") / F.col("scale")), F.sum("day_mean")).alias("factor"))
         .dropna()
     )
     factors = Factors({**by_day.levels, "hour": dict(by_hour.collect())})

@@ -26,11 +26,6 @@ _SMALL_CLUSTERS_EACH = 6
 _SMALL_CLUSTER_STEPS = 4
 _PROFILES_PER_TASK = 100_000
 
-_MAX_STEPS = 100
-
-# Centres have settled when none moves by more than this share of the gap between the closest two.
-_SETTLED_MOVE = 0.001
-
 # Centres are cut to this many places, so that the order of additions cannot tip an answer.
 _DECIMALS = 12
 
@@ -49,10 +44,16 @@ def daily_profiles(counts: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(counts: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """Each point's ``cluster`` and its ``distance`` to the mean profile of that cluster."""
+def cluster_profiles(
+    counts: DataFrame, clusters: int = 4, seed: int = 0, settled_share: float = 0.98, max_steps: int = 1000
+) -> DataFrame:
+    """Each point's ``cluster`` and its ``distance`` to the mean profile of that cluster.
+
+    At least ``settled_share`` of the points are nearest to their own cluster's mean. If ``max_steps`` do not get
+    there, the job fails.
+    """
     profiles = materialize(daily_profiles(counts), "profiles")
-    borders, means = _refine(profiles, _starting_centres(profiles, clusters, seed))
+    borders, means = _refine(profiles, _starting_centres(profiles, clusters, seed), settled_share, max_steps)
     squares = [(F.col(name) - F.col("centre")[place]) ** 2 for place, name in enumerate(_SHARES)]
     return (
         profiles.withColumn("cluster", _nearest(borders))
@@ -61,28 +62,26 @@ def cluster_profiles(counts: DataFrame, clusters: int = 4, seed: int = 0) -> Dat
     )
 
 
-def _refine(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Move centres to their members' mean until they hardly move any more.
+def _refine(
+    profiles: DataFrame, centres: np.ndarray, settled_share: float, max_steps: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Move centres to their members' mean until few points would change their cluster any more.
 
     Returns the centres that assign the final clusters, and the means of those clusters.
     """
-    for steps_left in range(_MAX_STEPS, 0, -1):
-        members = profiles.withColumn("cluster", _nearest(centres)).groupBy("cluster")
-        found = dict(members.agg(F.array(*map(F.avg, _SHARES))).collect())
+    for _ in range(max_steps):
+        members = profiles.withColumn("cluster", _nearest(centres))
+        found = dict(members.groupBy("cluster").agg(F.array(*map(F.avg, _SHARES))).collect())
         means = np.round([found.get(cluster, centre) for cluster, centre in enumerate(centres)], _DECIMALS)
         empty = [cluster for cluster in range(len(centres)) if cluster not in found]
-        if not found or (not empty and _is_settled(centres, means)) or steps_left == 1:
-            break
+        staying = F.avg((_nearest(means) == F.col("cluster")).cast("int"))
+        if not found or (not empty and members.agg(staying).first()[0] >= settled_share):
+            return centres, means
         if empty:
             worst_served = profiles.orderBy(F.array_min(_distances(means)).desc(), "count_point_id")
             means[empty[0]] = worst_served.select(*_SHARES).first()
         centres = means
-    return centres, means
-
-
-def _is_settled(centres: np.ndarray, means: np.ndarray) -> bool:
-    least_gap = min((math.dist(*pair) for pair in combinations(means, 2)), default=math.inf)
-    return max(map(math.dist, centres, means)) <= _SETTLED_MOVE * least_gap
+    raise RuntimeError(f"the clusters have not settled in {max_steps} steps")
 
 
 def _distances(centres: np.ndarray) -> Column:

@@ -17,10 +17,12 @@ def fit_seasonal_factors(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasonality.flow_factors(Archive(spark, data_dir).counts())
 
 
-def annual_average_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_average_daily_flow(
+    spark: SparkSession, data_dir: str, night_factor: float = annual_flow.NIGHT_FACTOR
+) -> DataFrame:
     """Each count point's average daily flow per vehicle class and year, years without a survey included."""
     archive = Archive(spark, data_dir)
-    return annual_flow.annual_flows(archive.counts(), archive.areas())
+    return annual_flow.annual_flows(archive.counts(), archive.areas(), night_factor)
 
 
 def cluster_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,6 +76,28 @@ def test_annual_flows_expand_surveys_and_follow_the_growth_of_their_region(spark
     ]
 
 
+def test_steady_traffic_stays_steady_when_a_direction_is_missing_or_unknown(spark):
+    years = {2006: "2006-04-10", 2007: "2007-04-09"}
+    surveys = {(1, 2006): "NS", (1, 2007): "N", (2, 2006): "NS?", (3, 2006): "NS", (4, 2007): [None]}
+    rows = [
+        count(point=point, day=years[year], hour=hour, direction=direction, cars_and_taxis=100)
+        for (point, year), directions in surveys.items()
+        for direction in directions
+        for hour in SURVEY_HOURS
+    ]
+    flows = annual_flow.annual_flows(count_frame(spark, rows), areas(spark), night_factor=0.5)
+    cars = flows.where("vehicle_class = 'cars_and_taxis'").select("count_point_id", "year", "daily_flow")
+    assert_same_rows(cars, [(point, year, 3600.0 if point < 4 else 1800.0) for point in (1, 2, 3, 4) for year in years])
+
+
+def test_a_very_busy_point_is_predicted_at_its_own_level(spark):
+    days = [f"{year}-04-{day}" for year in (2012, 2013, 2014) for day in (10, 17)]
+    rows = [count(day=day, hour=hour, flow=50_000) for day in days for hour in SURVEY_HOURS]
+    rows += [count(point=2, day=day, hour=hour, flow=200) for day in days for hour in SURVEY_HOURS]
+    predicted = hourly.predict_flows(count_frame(spark, rows), HELD_OUT_FROM).select("actual_flow", "predicted_flow")
+    assert dict(rows_of(predicted)) == pytest.approx({50_000: 50_000, 200: 200}, rel=0.05)
+
+
 def test_a_repeated_row_only_nudges_the_fitted_factors_and_adds_no_traffic(spark):
     assert annual_cars(spark, count(cars_and_taxis=100))[0][2] == pytest.approx(3000, abs=1)
 
