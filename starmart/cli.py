@@ -27,7 +27,7 @@ from starmart.sources.areas import area_hierarchy
 from starmart.sources.folder import SourceFolder
 from starmart.sources.landing import read_landing_folder
 from starmart.storage.scratch import materialize
-from starmart.storage.table import BY_MONTH, BY_YEAR, MissingTable, Table
+from starmart.storage.table import BY_MONTH, MissingTable, Table, folders_by
 from starmart.streaming import feeds, jobs
 from starmart.streaming.sinks import catch_up
 
@@ -50,7 +50,7 @@ def _star(spark: SparkSession, args: argparse.Namespace) -> Star:
 
 def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Rebuild the warehouse from source files, or finish a build that stopped."""
-    warehouse = Warehouse(spark, args.warehouse, fact_layout=args.calendar)
+    warehouse = Warehouse(spark, args.warehouse, args.format, args.calendar)
     if args.resume:
         return build.resume_summary(warehouse, build.resume(_source(spark, args), warehouse))
     build.build(_source(spark, args), warehouse)
@@ -59,7 +59,7 @@ def _build(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load one table of the warehouse from source files."""
-    return build.load(_source(spark, args), Warehouse(spark, args.warehouse, fact_layout=args.calendar), args.table)
+    return build.load(_source(spark, args), Warehouse(spark, args.warehouse, args.format, args.calendar), args.table)
 
 
 def _check_files(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -97,15 +97,9 @@ def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return spark.sql(args.statement)
 
 
-def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Copy the warehouse to plain table folders in any format that the session can write."""
-    Warehouse(spark, args.warehouse).copy_to(args.target, args.format)
-
-
 def _unused(spark: SparkSession, args: argparse.Namespace) -> None:
-    """List the folders of a warehouse or of a single table that nothing refers to any more."""
-    table = Table(spark, args.location)
-    for folder in (table if table.exists() else Warehouse(spark, args.location)).unused_folders():
+    """List the folders of a merged or streamed table that nothing refers to any more."""
+    for folder in Table(spark, args.location).unused_folders():
         print(folder)
 
 
@@ -162,7 +156,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     defaults = catalog.parameters_of(query)
     if unknown := [name for name, _ in args.set if name not in defaults]:
         raise ValueError(f"{args.name} has no parameter {unknown[0]!r}; it has: {', '.join(defaults) or 'none'}")
-    readers = {int: int, date: date.fromisoformat}
+    readers = {int: int, float: float, date: date.fromisoformat}
     values = {name: readers.get(type(defaults[name]), str)(text) for name, text in args.set}
     return query(spark, args.archive, **values)
 
@@ -191,10 +185,11 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--show", type=int, default=100, metavar="ROWS", help="how many rows to print")
     result.add_argument("--output", metavar="FOLDER", help="write all rows to this new Parquet folder instead")
     layout = argparse.ArgumentParser(add_help=False)
-    monthly = {"dest": "calendar", "action": "store_const", "const": BY_MONTH, "default": BY_YEAR}
-    layout.add_argument("--monthly", help="give a new table a folder per month instead of per year", **monthly)
+    calendar = {"type": folders_by, "default": "month", "metavar": "month|year"}
+    layout.add_argument("--calendar", help="what a new table gets a folder for; by default each month", **calendar)
     source = argparse.ArgumentParser(add_help=False, parents=[result, layout])
     source.add_argument("source", help="the folder with the CSV files and weather.txt")
+    source.add_argument("--format", default="parquet", help="of the tables, such as parquet, orc or delta")
     reading = source.add_mutually_exclusive_group()
     reading.add_argument("--multiline", action="store_true", help="allow line breaks in quoted values")
     reading.add_argument("--checked", metavar="FOLDER", help="check count files first, and keep the quarantine here")
@@ -207,9 +202,9 @@ def _parser() -> argparse.ArgumentParser:
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("warehouse", help="where the warehouse is kept")
     tables = argparse.ArgumentParser(add_help=False, parents=[result, warehouse])
-    tables.add_argument("--plain", metavar="FORMAT", help="read plain table folders, such as parquet or delta ones")
+    tables.add_argument("--plain", metavar="FORMAT", help="read tables that another loader wrote in this format")
     archive = argparse.ArgumentParser(add_help=False, parents=[result])
-    archive.add_argument("archive", help="the folder with the five Parquet tables")
+    archive.add_argument("archive", help="the folder with the Parquet tables")
     location = argparse.ArgumentParser(add_help=False)
     location.add_argument("location", help="where the table is kept")
     assignments = {"type": _assignment, "action": "append", "default": [], "metavar": "NAME=VALUE"}
@@ -235,10 +230,6 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--columns", choices=star.ATTRIBUTES, required=True)
     command.add_argument("--where", help="keep only this value of an attribute", **assignments)
 
-    command = add("copy", _copy, warehouse)
-    command.add_argument("target", help="a folder that holds none of the tables yet")
-    command.add_argument("--format", default="parquet", help="such as parquet, orc or delta")
-
     command = add("apply", _apply, archive, location, layout)
     command.add_argument("job", choices=incremental.JOBS)
     command.add_argument("day", type=date.fromisoformat, help="the day of the delivery, such as 2014-01-10")
@@ -258,7 +249,7 @@ def _parser() -> argparse.ArgumentParser:
 
     command = add("query", _query, result)
     command.add_argument("name")
-    command.add_argument("archive", help="the folder with the five Parquet tables")
+    command.add_argument("archive", help="the folder with the Parquet tables")
     command.add_argument("--set", help="give a parameter of the query a value", **assignments)
     return parser
 
@@ -268,6 +259,9 @@ def _deliver(rows: DataFrame, args: argparse.Namespace) -> None:
         rows.write.parquet(args.output)
     else:
         rows.show(args.show, truncate=False)
+        for column in rows.schema:
+            if "label" in column.metadata:
+                print(f"{column.name}: {column.metadata['label']!r}")
 
 
 def main(argv: Sequence[str] | None = None) -> int:

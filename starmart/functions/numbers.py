@@ -44,19 +44,42 @@ def whole_part(text: Column) -> Column:
     return F.when(_is_plain(text) | text.rlike(_SIGNED_DECIMAL), F.substring_index(text, ".", 1).try_cast("bigint"))
 
 
-def billionths(text: Column) -> Column:
-    """The signed fraction of a decimal, to nine places; null if it has none."""
-    digits = F.rpad(F.rtrim(F.substring_index(text, ".", -1)), 9, "0").try_cast("bigint")
+def billionths(text: Column, limb: Column | int = 0) -> Column:
+    """Nine digits of a decimal's fraction, signed; null if it has none. Limb 0 is the first nine, 1 the next."""
+    fraction = F.rtrim(F.substring_index(text, ".", -1))
+    digits = F.rpad(F.substr(fraction, F.lit(limb) * 9 + 1, F.lit(9)), 9, "0").try_cast("bigint")
     sign = F.when(text.contains("-"), -1).otherwise(1)
     return F.when(text.contains(".") & text.rlike(_SIGNED_DECIMAL), sign * digits)
 
 
-def truncated(whole: Column, fraction: Column, times: Column | int = 1) -> Column:
-    """``(whole + fraction / 1e9) * times`` cut toward zero, from sums of the two parts above."""
+def limbs(*texts: Column) -> Column:
+    """The limbs that decimals as long as these can have: only 0, unless one has over eleven characters."""
+    longest = F.greatest(F.lit(len("0.0")), *map(F.octet_length, texts))
+    return F.sequence(F.lit(0), quotient(longest - len("0.0"), 9).cast("int"))
+
+
+def truncated(whole: Column, fraction: Column, times: Column | int = 1, finer: Column | None = None) -> Column:
+    """``(whole + fraction / 1e9) * times`` cut toward zero, from sums of the parts above.
+
+    ``finer`` holds the sums of any further limbs, the last one first. Their carry is exact too.
+    """
     exact = (whole.cast("decimal(20,0)") * _BILLION + fraction) * times
+    if finer is not None:
+        below, above = (exact + F.zeroifnull(_carry(finer, times, rounding)) for rounding in (1, -1))
+        exact = F.when(finer.isNull(), exact).when(below >= 0, below).otherwise(above)
     return F.when(fraction.isNull(), whole * times).otherwise(quotient(exact, _BILLION))
 
 
+def _carry(finer: Column, times: Column | int, rounding: int) -> Column:
+    """The whole billionths in the further limbs, rounded down if ``rounding`` is 1 and up if it is -1."""
+
+    def carried(carry: Column, limb: Column) -> Column:
+        value = F.zeroifnull(limb).cast("decimal(20,0)") * times * rounding + carry
+        return quotient(value - F.pmod(value, F.lit(_BILLION)), _BILLION)
+
+    return F.aggregate(finer, F.lit(0).cast("bigint"), carried) * rounding
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division toward zero, without a detour through doubles."""
     return F.call_function("div", dividend, F.lit(divisor))

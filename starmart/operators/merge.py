@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,32 +14,42 @@ from starmart.operators.joins import broadcast_if_fits
 from starmart.storage.scratch import cached
 from starmart.storage.table import Receipt, Table
 
-Fold = Callable[[DataFrame], DataFrame]
-"""Reduces rows to fewer rows with the same columns, such that folding in parts changes nothing."""
+
+@dataclass(frozen=True)
+class Fold:
+    """Reduces rows that share their ``keys`` to fewer rows, such that folding in parts changes nothing."""
+
+    keys: Sequence[str]
+    reduce: Callable[[DataFrame], DataFrame]
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return self.reduce(rows)
 
 
 def fold_by(keys: Sequence[str], rules: Mapping[str, Callable[[str], Column]]) -> Fold:
     """The fold that leaves one row per key, combining each other column by its rule, such as ``F.sum``."""
-    return lambda rows: rows.groupBy(*keys).agg(*[rule(name).alias(name) for name, rule in rules.items()])
+    return Fold(keys, lambda rows: rows.groupBy(*keys).agg(*[rule(name).alias(name) for name, rule in rules.items()]))
 
 
-def merge(table: Table, rows: DataFrame, fold: Fold, receipt: Receipt | None = None) -> None:
+def merge(table: Table, rows: DataFrame, fold: Fold, *receipts: Receipt) -> None:
     """Fold ``rows`` into the table, creating it if need be.
 
-    The receipt is published together with the data, so a repeated or retried merge adds nothing
+    Only stored rows under a changed key are folded; the rest of their partitions goes from file to file.
+    Receipts are published together with the data, so a repeated or retried merge adds nothing
     twice. Folds that only pick minima and maxima are safe to repeat without one.
     """
-    if table.has_applied(receipt):
+    if table.has_applied(*receipts):
         return
     if not table.exists():
-        table.overwrite(fold(rows), receipt)
-        return
-    if not table.partition_by:
-        table.replace([()], fold(table.read().unionByName(fold(rows))), receipt)
+        table.overwrite(fold(rows), *receipts)
         return
     with cached(fold(rows)) as changes:
         touched = table.partitions_of(changes)
-        table.replace(touched, fold(table.read(touched).unionByName(changes)), receipt)
+        stored = table.read(touched)
+        changed_keys = broadcast_if_fits(changes.select(F.xxhash64(*fold.keys).alias("_key")))
+        is_changed = F.xxhash64(*fold.keys) == F.col("_key")
+        folded = fold(stored.join(changed_keys, is_changed, "left_semi").unionByName(changes))
+        table.replace(touched, folded, *receipts, carried_over=stored.join(changed_keys, is_changed, "left_anti"))
 
 
 def not_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,15 +61,20 @@ def not_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
 def append_unseen(table: Table, rows: DataFrame, look_under: Sequence[str]) -> None:
     """Append each distinct row that the table does not hold yet. Safe to repeat; ``rows`` is read twice.
 
-    Only stored rows that agree with a new one in the columns ``look_under`` are shuffled. One aggregation
-    then finds both the copies among the new rows and those of stored ones.
+    Only stored rows that agree with a new one in the columns ``look_under`` are shuffled. The range that the last
+    of those has in each partition is pushed into the scan, so a table that is sorted by it is read only in part.
+    One aggregation then finds both the copies among the new rows and those of stored ones.
     """
     if not table.exists():
         table.overwrite(rows.distinct())
         return
     heading = F.xxhash64(*look_under)
-    with cached(rows.select(*table.partition_by, heading.alias("_heading")).distinct()) as headings:
-        stored = table.read(table.partitions_of(headings)).withColumn("_heading", heading)
+    sorted_by = F.col(look_under[-1])
+    placed = rows.select(*table.partition_by, sorted_by.alias("_at"), heading.alias("_heading"))
+    with cached(placed.distinct()) as headings:
+        ranges = headings.groupBy(*table.partition_by).agg(F.min("_at"), F.max("_at")).collect()
+        in_range = reduce(operator.or_, [sorted_by.between(*found[-2:]) for found in ranges], sorted_by.isNull())
+        stored = table.read([found[:-2] for found in ranges]).where(in_range).withColumn("_heading", heading)
         rivals = stored.join(broadcast_if_fits(headings.select("_heading")), "_heading", "left_semi")
         both = rows.withColumn("_is_stored", F.lit(False)).unionByName(
             rivals.select(*rows.columns, F.lit(True).alias("_is_stored"))

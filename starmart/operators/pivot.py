@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,10 +14,8 @@ from pyspark.sql import functions as F
 from starmart.functions.numbers import total
 from starmart.functions.text import null_if_empty
 from starmart.operators.ordering import number_rows
+from starmart.storage.plain import refresh
 from starmart.storage.scratch import materialize
-from starmart.storage.table import Table
-
-_NAME_LENGTH = 48
 
 
 def sum_into_columns(
@@ -35,8 +35,9 @@ def sum_into_columns(
 class CrossTab:
     """A wide table with one column per label found in the data.
 
-    ``legend`` tells which ``column_name`` holds which label. A table with very many columns continues
-    on further ``sheets``, each with all rows.
+    ``legend`` tells which ``column_name`` holds which label, and each column also carries its exact ``label``
+    as metadata, which Parquet files keep. A table with very many columns continues on further ``sheets``,
+    each with all rows.
     """
 
     keys: Sequence[str]
@@ -64,9 +65,7 @@ class CrossTab:
         """Write the tables ``legend`` and ``sheet_1``, ``sheet_2``, … and return them as read back."""
 
         def stored(name: str, rows: DataFrame) -> DataFrame:
-            table = Table(rows.sparkSession, f"{location}/{name}")
-            table.overwrite(rows)
-            return table.read()
+            return rows.sparkSession.read.schema(rows.schema).parquet(refresh(rows, location, name))
 
         sheets = [stored(f"sheet_{number}", sheet) for number, sheet in enumerate(self.sheets, 1)]
         return CrossTab(self.keys, self.label, stored("legend", self.legend), sheets)
@@ -82,11 +81,13 @@ def cross_tab(
     totals = materialize(totals, "totals")
     legend = materialize(_legend(totals.select(label).distinct(), keys, label, sheet_width), "legend")
     placed = totals.join(legend, totals[label].eqNullSafe(legend[label]))
+    # A wide table needs its names in its plan, so the legend is as large as the result's schema.
+    columns = sorted(legend.select("sheet", "column_no", "column_name", F.col(label).cast("string")).collect())
     sheets = []
-    for sheet in range(1, (legend.agg(F.max("sheet")).first()[0] or 1) + 1):
-        on_sheet = legend.where(F.col("sheet") == sheet).select("column_no", "column_name").collect()
-        names = [name for _, name in sorted(on_sheet)]
-        sheets.append(placed.groupBy(*keys).pivot("column_name", names).sum(value).fillna(0, names))
+    for on_sheet in [list(group) for _, group in groupby(columns, itemgetter(0))] or [[]]:
+        labels = {name: text for _, _, name, text in on_sheet}
+        cells = [F.zeroifnull(name).alias(name, metadata={"label": text}) for name, text in labels.items()]
+        sheets.append(placed.groupBy(*keys).pivot("column_name", list(labels)).sum(value).select(*keys, *cells))
     return CrossTab(keys, label, legend, sheets)
 
 
@@ -97,8 +98,8 @@ def _legend(labels: DataFrame, keys: Sequence[str], label: str, sheet_width: int
     not enough, they end with the number of their column.
     """
     text = F.col(label).cast("string")
-    words = F.regexp_replace(F.lower(text), "[^a-z0-9]+", "_")
-    slug = F.coalesce(null_if_empty(F.btrim(F.left(words, F.lit(_NAME_LENGTH)), F.lit("_"))), F.lit("none"))
+    words = F.regexp_replace(F.lower(F.upper(text)), r"[^\p{L}\p{M}\p{N}]+", "_")
+    slug = F.coalesce(null_if_empty(F.btrim(words, F.lit("_"))), F.lit("none"))
     named = number_rows(labels, [label], "column_no").withColumns({"slug": slug, "style": _style(text)})
     uses = (
         named.groupBy("slug", "style")

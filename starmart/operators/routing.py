@@ -16,6 +16,8 @@ from starmart.storage.table import Table
 OUTCOME = "outcome"
 _ACCEPTED = "accepted"
 _QUARANTINED = "quarantined"
+QUARANTINE = (_QUARANTINED,)
+"""The partition that holds the rows which failed."""
 
 
 def routed_table(spark: SparkSession, location: str) -> Table:

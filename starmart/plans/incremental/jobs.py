@@ -23,7 +23,7 @@ def _delivered(rows: DataFrame, day: date) -> DataFrame:
 
 def _hourly_totals(archive: Archive, day: date, location: str, calendar: Sequence[str]) -> DataFrame:
     table = Table(archive.spark, location, calendar)
-    totals.add_to_hourly_totals(table, _delivered(archive.counts(), day), archive.areas(), str(day))
+    totals.add_to_hourly_totals(table, _delivered(archive.counts(), day), archive.areas())
     return totals.hourly_totals(table)
 
 

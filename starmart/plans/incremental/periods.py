@@ -17,12 +17,12 @@ from starmart.operators.joins import broadcast_if_fits
 from starmart.operators.periods import with_periods_and_edges
 from starmart.plans.weather.periods import report_day
 from starmart.storage.scratch import materialize
-from starmart.storage.table import BY_YEAR, Table
+from starmart.storage.table import BY_MONTH, Table
 
 _OLD_NAMES = {"from_date": "old_from_date", "to_date": "old_to_date"}
 
 
-def period_table(spark: SparkSession, location: str, calendar: Sequence[str] = BY_YEAR) -> Table:
+def period_table(spark: SparkSession, location: str, calendar: Sequence[str] = BY_MONTH) -> Table:
     """The table that :func:`restate_periods` keeps."""
     return Table(spark, location, ("is_edge", *calendar))
 
@@ -39,8 +39,10 @@ def restate_periods(table: Table, reports: DataFrame) -> DataFrame:
         return _change_report(table.read().withColumns(no_period))
 
     stored = table.read()
+    # A report that comes again has the same moment, so only the arriving reports' partitions can hold it.
+    nearby = table.read(table.partitions_of(arrived.withColumn("is_edge", F.explode(F.lit([0, 1])))))
     # An anti join cannot broadcast its left side, so on its own it would shuffle every stored id.
-    repeated = stored.join(broadcast_if_fits(arrived.select("line_id")), "line_id", "left_semi")
+    repeated = nearby.join(broadcast_if_fits(arrived.select("line_id")), "line_id", "left_semi")
     new = arrived.join(repeated, "line_id", "left_anti")
     movable = (
         stored.where(F.col("is_edge") == 1)

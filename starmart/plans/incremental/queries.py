@@ -2,6 +2,7 @@
 
 Each first stores what was delivered before the day ``cut_over`` and then applies the later deliveries
 as one increment. ``location`` is where the new table goes; without it, a new scratch folder.
+``calendar`` says whether it gets a folder per ``month`` or per ``year``.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from starmart.plans.incremental import periods, readings, roads, totals
 from starmart.sources.archive import Archive
 from starmart.sources.weather import sound_reports
 from starmart.storage.scratch import scratch_folder
-from starmart.storage.table import BY_MONTH, Table, calendar_layout
+from starmart.storage.table import BY_MONTH, Table, folders_by
 
 CUT_OVER = date(2014, 1, 1)
 
@@ -26,25 +27,22 @@ def _deliveries(rows: DataFrame, cut_over: date) -> tuple[DataFrame, DataFrame]:
 
 
 def merge_fact_increment(
-    spark: SparkSession, data_dir: str, location: str | None = None, cut_over: date = CUT_OVER
+    spark: SparkSession, data_dir: str, location: str | None = None, cut_over: date = CUT_OVER, calendar: str = "month"
 ) -> DataFrame:
     """Add the later deliveries, late rows included, to stored hourly totals."""
     archive = Archive(spark, data_dir)
-    layout = calendar_layout(archive.size("traffic_counts"))
-    table = Table(spark, location or scratch_folder(spark, "hourly-totals"), layout)
-    earlier, later = _deliveries(archive.counts(), cut_over)
-    totals.add_to_hourly_totals(table, earlier, archive.areas(), f"before {cut_over}")
-    totals.add_to_hourly_totals(table, later, archive.areas(), f"from {cut_over}")
+    table = Table(spark, location or scratch_folder(spark, "hourly-totals"), folders_by(calendar))
+    for deliveries in _deliveries(archive.counts(), cut_over):
+        totals.add_to_hourly_totals(table, deliveries, archive.areas())
     return totals.hourly_totals(table)
 
 
 def upsert_corrected_counts(
-    spark: SparkSession, data_dir: str, location: str | None = None, cut_over: date = CUT_OVER
+    spark: SparkSession, data_dir: str, location: str | None = None, cut_over: date = CUT_OVER, calendar: str = "month"
 ) -> DataFrame:
     """Keep one current reading per count point, direction and hour while corrections arrive."""
     archive = Archive(spark, data_dir)
-    layout = calendar_layout(archive.size("traffic_counts"))
-    table = Table(spark, location or scratch_folder(spark, "readings"), layout)
+    table = Table(spark, location or scratch_folder(spark, "readings"), folders_by(calendar))
     for delivery in _deliveries(archive.counts(), cut_over):
         readings.upsert_readings(table, delivery)
     return table.read().select(*readings.READING_COLUMNS)
@@ -61,12 +59,11 @@ def extend_dim_road(
 
 
 def restate_weather_periods(
-    spark: SparkSession, data_dir: str, location: str | None = None, cut_over: date = CUT_OVER
+    spark: SparkSession, data_dir: str, location: str | None = None, cut_over: date = CUT_OVER, calendar: str = "month"
 ) -> DataFrame:
     """Merge the later weather lines into stored periods, and report each period that is new or has moved."""
     archive = Archive(spark, data_dir)
-    layout = calendar_layout(archive.size("weather_lines"))
-    table = periods.period_table(spark, location or scratch_folder(spark, "periods"), layout)
+    table = periods.period_table(spark, location or scratch_folder(spark, "periods"), folders_by(calendar))
     earlier, later = map(sound_reports, _deliveries(archive.weather_lines(), cut_over))
     periods.restate_periods(table, earlier)
     return periods.restate_periods(table, later)

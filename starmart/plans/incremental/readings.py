@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.times import year_and_month
-from starmart.operators.merge import merge
+from starmart.operators.merge import Fold, merge
 from starmart.sources.counts import usable_counts
 from starmart.storage.table import BY_MONTH, Table
 
@@ -31,4 +31,4 @@ def upsert_readings(table: Table, counts: DataFrame) -> None:
     """
     rows = usable_counts(counts, *_KEY, optional=[*_MEASURES, "delivered_on"])
     stamps = {"first_delivered_on": F.col("delivered_on"), **year_and_month("counted_at")}
-    merge(table, rows.withColumns(stamps), _keep_winners)
+    merge(table, rows.withColumns(stamps), Fold(_KEY, _keep_winners))

@@ -16,11 +16,22 @@ _ADD_UP = fold_by(
 )
 
 
-def add_to_hourly_totals(table: Table, counts: DataFrame, areas: DataFrame, delivery: str) -> None:
-    """Add count rows to the hourly totals, unless a ``delivery`` of that name is already in."""
+def add_to_hourly_totals(table: Table, counts: DataFrame, areas: DataFrame) -> None:
+    """Add whole deliveries of count rows to the hourly totals, except those that are already in.
+
+    The table records each ``delivered_on`` day with its number of rows, and refuses a day that has changed since.
+    """
+    applied = table.receipts()
+    sizes = dict(counts.groupBy(F.col("delivered_on").cast("string")).count().collect())
+    if changed := [day for day, size in sizes.items() if applied.get(day, size) != size]:
+        raise ValueError(f"the delivery of {min(changed)} has changed since it was added to {table.location}")
+    due = [Receipt(day, size) for day, size in sizes.items() if day not in applied]
+    if sizes and not due:
+        return
+    new = counts.where(F.col("delivered_on").cast("string").isin([day for day, _ in due]))
     load_no = F.lit(table.version() + 1)
     stamps = {"first_load": load_no, "last_load": load_no, **year_and_month("counted_at")}
-    merge(table, hourly_terms(counts, areas).withColumns(stamps), _ADD_UP, Receipt(delivery))
+    merge(table, hourly_terms(new, areas).withColumns(stamps), _ADD_UP, *due)
 
 
 def hourly_totals(table: Table) -> DataFrame:

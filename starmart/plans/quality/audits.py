@@ -8,13 +8,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import total, truncated
+from starmart.functions.numbers import total
 from starmart.operators.frequencies import histogram
 from starmart.plans.warehouse import keys
 from starmart.plans.warehouse.dimensions import with_authority_id
-from starmart.plans.warehouse.fact import keyed_counts, summed, weather_by_closing_hour
+from starmart.plans.warehouse.fact import gathered, keyed_counts, summed, weather_by_closing_hour, whole_total
 from starmart.plans.warehouse.store import DIMENSION_IDS, Star, Warehouse
 from starmart.sources.areas import with_region
+from starmart.storage.scratch import materialize
 
 
 def dropped_counts(counts: DataFrame, areas: DataFrame) -> DataFrame:
@@ -69,14 +70,14 @@ def _expected_pairings(counts: DataFrame, warehouse: Warehouse) -> DataFrame:
         .fillna(0, ["any_weather", "own_weather"])
     )
     with_roads = F.col("count_rows") * F.col("road_types")
-    motor = truncated(F.sum("all_motor_vehicles"), F.sum("all_motor_vehicles_billionths"))
-    return kept.groupBy("region_name", "year").agg(
-        F.sum("count_rows").alias("kept_rows"),
-        F.sum(with_roads).alias("road_pairings"),
-        F.sum(with_roads * F.greatest("any_weather", F.lit(1))).alias("all_pairings"),
-        F.sum(with_roads * (F.col("any_weather") - F.col("own_weather"))).alias("foreign_pairings"),
-        motor.alias("source_motor"),
-    )
+    terms = {
+        "kept_rows": F.col("count_rows"),
+        "road_pairings": with_roads,
+        "all_pairings": with_roads * F.greatest("any_weather", F.lit(1)),
+        "foreign_pairings": with_roads * (F.col("any_weather") - F.col("own_weather")),
+    }
+    totals = gathered(materialize(kept.withColumns(terms), "kept-sums"), ["region_name", "year"], list(terms))
+    return totals.select("region_name", "year", *terms, whole_total("all_motor_vehicles").alias("source_motor"))
 
 
 def key_checks(warehouse: Star) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
-from functools import reduce
-from itertools import takewhile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache, reduce
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,12 +15,10 @@ from starmart.functions.numbers import total
 from starmart.plans.warehouse import dimensions
 from starmart.plans.warehouse.fact import count_sums, fact_rows, keyed_counts
 from starmart.plans.warehouse.store import TABLES, Warehouse
-from starmart.session import side_by_side
 from starmart.sources.archive import Archive
 from starmart.sources.areas import area_hierarchy
 from starmart.sources.folder import SourceFolder
-from starmart.storage.scratch import exclusive
-from starmart.storage.table import Draft
+from starmart.storage.scratch import interim_tables, materialize
 
 log = logging.getLogger(__name__)
 
@@ -27,92 +26,77 @@ Source = SourceFolder | Archive
 """Both offer the same raw rows: one from CSV and text files, the other from Parquet tables."""
 
 StopSignal = Callable[[str], bool]
-"""Asked with a table's name when its files are written but not yet published; true abandons the build."""
+"""Asked with a table's name when its files are written but not yet recorded; true abandons the build."""
 
-# The tables of a step need only those of earlier steps.
-_STEPS = (("dim_regions",), ("dim_weather", "dim_road", "dim_directions", "dim_time"), ("fact",))
+# The dimensions whose ids are given out by their load, and which the fact table would misread if those changed.
+_NUMBERED = ("dim_road", "dim_directions")
+_FROM_COUNTS = {
+    "dim_road": dimensions.road_dimension,
+    "dim_directions": dimensions.direction_dimension,
+    "dim_time": dimensions.time_dimension,
+}
 
 
 class BuildStopped(RuntimeError):
     """The build was told to stop; :func:`resume` finishes it."""
 
 
-class _SingleLoad:
-    """Works out one table's rows from the source and the stored dimensions."""
+def _rows(source: Source, warehouse: Warehouse, name: str, sums: Callable[[], DataFrame]) -> DataFrame:
+    if name == "dim_regions":
+        areas = area_hierarchy(source.authorities(), source.regions())
+        return dimensions.region_dimension(areas).orderBy("region_auth_id")
+    if name == "dim_weather":
+        return dimensions.weather_dimension(source.weather_lines(), warehouse.read("dim_regions"))
+    return fact_rows(sums(), warehouse) if name == "fact" else _FROM_COUNTS[name](sums())
 
-    def __init__(self, source: Source, warehouse: Warehouse):
-        self._source = source
-        self._warehouse = warehouse
 
-    def draft(self, name: str) -> Draft:
-        log.info("loading %s into %s", name, self._warehouse.location)
-        return self._warehouse.table(name).draft(self._rows(name))
-
-    def _rows(self, name: str) -> DataFrame:
-        match name:
-            case "dim_regions":
-                areas = area_hierarchy(self._source.authorities(), self._source.regions())
-                return dimensions.region_dimension(areas).orderBy("region_auth_id")
-            case "dim_weather":
-                regions = self._warehouse.read("dim_regions")
-                return dimensions.weather_dimension(self._source.weather_lines(), regions)
-            case "dim_road":
-                return dimensions.road_dimension(self._keys(hourly=False))
-            case "dim_directions":
-                return dimensions.direction_dimension(self._keys(hourly=False))
-            case "dim_time":
-                return dimensions.time_dimension(self._keys(hourly=True))
-            case _:
-                return fact_rows(self._sums(), self._warehouse)
-
-    def _keys(self, hourly: bool) -> DataFrame:
-        return keyed_counts(self._source.counts())
-
-    def _sums(self) -> DataFrame:
-        return count_sums(self._source.counts(), self._warehouse.read("dim_regions"))
-
-
-class _BuildLoad(_SingleLoad):
-    """Four tables come from the count files. A build parses them once, and a restart not at all."""
-
-    def _keys(self, hourly: bool) -> DataFrame:
-        return self._sums().where(F.col("is_hourly") == hourly)
-
-    def _sums(self) -> DataFrame:
-        staged = self._warehouse.staging_table()
-        with exclusive(staged.location):
-            if not staged.exists():
-                staged.overwrite(super()._sums())
-        return staged.read()
+@contextmanager
+def _summed_counts(source: Source, warehouse: Warehouse) -> Iterator[Callable[[], DataFrame]]:
+    """Four tables come from the count files, which are parsed once, when the first of them asks."""
+    with interim_tables(warehouse.spark) as keep:
+        yield cache(lambda: keep(count_sums(source.counts(), warehouse.read("dim_regions")), "count-sums"))
 
 
 def load(source: Source, warehouse: Warehouse, name: str) -> DataFrame:
-    """Overwrite one table and return it as stored. The dimensions that it needs are read from the warehouse."""
-    _SingleLoad(source, warehouse).draft(name).publish()
+    """Overwrite one table and return it as stored. The dimensions that it needs are read from the warehouse.
+
+    Stored roads and directions keep their ids. If one has gone from the source, the others are numbered afresh,
+    and the fact table is withdrawn until it is loaded again.
+    """
+    if name not in TABLES:
+        raise ValueError(f"unknown table {name!r}; choose from {', '.join(TABLES)}")
+    with _summed_counts(source, warehouse) as sums:
+        rows = _rows(source, warehouse, name, sums if name == "fact" else lambda: keyed_counts(source.counts()))
+        if name in _NUMBERED and warehouse.has("fact"):
+            extended = dimensions.extended(warehouse.read(name), rows) if warehouse.has(name) else None
+            if extended is None:
+                warehouse.withdraw("fact")
+            else:
+                rows = materialize(extended, name)
+        with warehouse.loading(name, rows):
+            log.info("loaded %s into %s", name, warehouse.location)
     return warehouse.read(name)
 
 
 def resume(source: Source, warehouse: Warehouse, should_stop: StopSignal | None = None) -> list[str]:
     """Load the first unfinished table and all after it, and name them. The source must not have changed.
 
-    Independent tables are computed side by side but published in load order. The first load that fails
-    ends the run, and no table after it appears.
+    The first load that fails ends the run, before any work for the next has begun.
     """
-    finished = list(takewhile(lambda name: warehouse.table(name).exists(), TABLES))
-    loader = _BuildLoad(source, warehouse)
-    for step in _STEPS:
-        due = [name for name in step if name not in finished]
-        for name, outcome in zip(due, side_by_side(warehouse.spark, loader.draft, due)):
-            draft = outcome.result()
-            if should_stop and should_stop(name):
-                raise BuildStopped(f"stopped while loading {name}")
-            draft.publish()
-    return list(TABLES[len(finished) :])
+    due = list(dropwhile(warehouse.has, TABLES))
+    warehouse.clear(due)
+    with _summed_counts(source, warehouse) as sums:
+        for name in due:
+            with warehouse.loading(name, _rows(source, warehouse, name, sums)):
+                if should_stop and should_stop(name):
+                    raise BuildStopped(f"stopped while loading {name}")
+                log.info("loaded %s into %s", name, warehouse.location)
+    return due
 
 
 def build(source: Source, warehouse: Warehouse, should_stop: StopSignal | None = None) -> None:
     """Clear the warehouse and load all its tables in order."""
-    warehouse.clear()
+    warehouse.withdraw(*TABLES)
     resume(source, warehouse, should_stop)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import int32
 from starmart.operators.joins import broadcast_if_small
+from starmart.operators.merge import not_in
 from starmart.operators.ordering import number_rows
 from starmart.operators.periods import with_periods
 from starmart.operators.projection import evaluated_once
@@ -39,6 +40,15 @@ def _numbered(rows: DataFrame, columns: list[str], id_column: str) -> DataFrame:
     return numbered.withColumn(id_column, F.col(id_column).cast("int"))
 
 
+def extended(stored: DataFrame, fresh: DataFrame) -> DataFrame | None:
+    """A numbered dimension with the fresh one's new values numbered on; nothing if that lacks a stored value."""
+    *columns, id_column = stored.columns
+    if not not_in(stored, fresh, columns).isEmpty():
+        return None
+    added = _numbered(not_in(fresh, stored, columns), columns, id_column)
+    return stored.unionByName(added.withColumn(id_column, F.col(id_column) + stored.count()))
+
+
 def road_dimension(keyed_counts: DataFrame) -> DataFrame:
     """Every combination of road category and road type, nulls included."""
     return _numbered(keyed_counts, ["road_category", "road_type"], "road_id")

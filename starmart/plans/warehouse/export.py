@@ -7,31 +7,26 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.sources.areas import with_region
-from starmart.sources.folder import MULTILINE_CSV_DIALECT
-from starmart.storage.table import Table
+from starmart.sources.folder import WRITTEN_CSV_DIALECT
+from starmart.storage.plain import refresh
 
 
-def export_table(spark: SparkSession, location: str) -> Table:
-    """CSV files with headers, in a folder per year and region.
+def export_fact(fact: DataFrame, areas: DataFrame, location: str) -> DataFrame:
+    """Replace ``<location>/flat_fact`` by these ``local_fact`` rows with their names, and read it back.
 
-    Folders carry the region's code, as names may hold characters that a file system would alter.
+    It is CSV files with headers, in a folder per year and region. Folders carry the region's code, as names may
+    hold characters that a file system would alter.
     """
-    return Table(spark, location, ("year", "region_ons_code"), "csv", MULTILINE_CSV_DIALECT)
+    named = with_region(fact, areas, "local_authority_name", "region_ons_code").withColumn("year", F.year("counted_at"))
+    folder = refresh(named, location, "flat_fact", "csv", ("year", "region_ons_code"), **WRITTEN_CSV_DIALECT)
+    return fact.sparkSession.read.options(**WRITTEN_CSV_DIALECT).csv(folder, named.schema)
 
 
-def export_fact(fact: DataFrame, areas: DataFrame, export: Table) -> None:
-    """Replace the export with these ``local_fact`` rows and the names of their region and authority."""
-    named = with_region(fact, areas, "local_authority_name", "region_ons_code")
-    export.overwrite(named.withColumn("year", F.year("counted_at")))
-
-
-def manifest(export: Table) -> DataFrame:
+def manifest(exported: DataFrame) -> DataFrame:
     """Control totals per year and region, taken from the exported files."""
     # One pass reduces the rows to a few per folder; two distinct counts would otherwise triple them.
-    parts = (
-        export.read()
-        .groupBy("year", "region_name", "authority_code", "condition")
-        .agg(F.count("*").alias("fact_rows"), F.sum("sum_all_vehicles").alias("vehicles"))
+    parts = exported.groupBy("year", "region_name", "authority_code", "condition").agg(
+        F.count("*").alias("fact_rows"), F.sum("sum_all_vehicles").alias("vehicles")
     )
     return parts.groupBy("year", "region_name").agg(
         F.sum("fact_rows").alias("fact_rows"),

@@ -10,59 +10,74 @@ hour and id, and a sum is then multiplied by that number.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.numbers import billionths, truncated, whole_part
+from starmart.functions.numbers import billionths, limbs, truncated, whole_part
 from starmart.operators.joins import as_lookup
+from starmart.operators.merge import fold_by
 from starmart.plans.warehouse import keys
 from starmart.plans.warehouse.dimensions import with_authority_id
-from starmart.plans.warehouse.store import Warehouse
+from starmart.plans.warehouse.store import Star, Warehouse
 from starmart.schemas import MEASURES, SUM_COLUMNS
 from starmart.sources.counts import field, respelt
 
 _TEXT_KEYS = ("authority_code", "road_category", "road_type", "direction_of_travel")
 FACT_MEASURES = (*SUM_COLUMNS.values(), "sum_all_vehicles")
 
-_ADDITIVE = (*MEASURES, *(f"{measure}_billionths" for measure in MEASURES))
+_GRAIN = ("region_auth_id", "road_category", "direction_of_travel", "timestamp_id")
 
 
 def keyed_counts(counts: DataFrame) -> DataFrame:
-    """Every count row as the natural keys of its dimensions, and additive columns.
+    """Every count row as the natural keys of its dimensions, and its measures as text."""
+    time_id = keys.timestamp_id(F.col("count_date"), F.col("hour"))
+    return respelt(counts).select(*map(field, _TEXT_KEYS), time_id.alias("timestamp_id"), *MEASURES)
+
+
+def summed(keyed: DataFrame, *by: str) -> DataFrame:
+    """Keyed counts added up per group and ``limb``, with the ``count_rows`` behind each.
 
-    Measures are read loosely here: they may be negative and have a fraction.
+    Measures are read loosely here: they may be negative and have a fraction of any length. Limb 0 holds the whole
+    parts and nine decimal places, and the rare group with longer fractions has a further row for each nine more.
     """
-    return respelt(counts).select(
-        *map(field, _TEXT_KEYS),
-        keys.timestamp_id(F.col("count_date"), F.col("hour")).alias("timestamp_id"),
-        *[whole_part(F.col(measure)).alias(measure) for measure in MEASURES],
-        *[billionths(F.col(measure)).alias(f"{measure}_billionths") for measure in MEASURES],
+    limb = F.col("limb")
+    return (
+        keyed.withColumn("limb", F.explode(limbs(*map(F.col, MEASURES))))
+        .groupBy(*by, "limb")
+        .agg(
+            F.count_if(limb == 0).alias("count_rows"),
+            *[F.sum(F.when(limb == 0, whole_part(F.col(measure)))).alias(measure) for measure in MEASURES],
+            *[F.sum(billionths(F.col(measure), limb)).alias(f"{measure}_billionths") for measure in MEASURES],
+        )
     )
 
 
-def summed(keyed: DataFrame, *by: str) -> DataFrame:
-    """Keyed counts added up per group, with the ``count_rows`` behind each."""
-    return keyed.groupBy(*by).agg(F.count("*").alias("count_rows"), *_sums())
+def gathered(sums: DataFrame, by: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    """Rows of :func:`summed` added up to one per group, which :func:`whole_total` can read."""
+    fractions = [f"{measure}_billionths" for measure in MEASURES]
+    leading = fold_by(by, dict.fromkeys([*MEASURES, *fractions, *also], F.sum))(sums.where("limb = 0"))
+    further = fold_by([*by, "limb"], dict.fromkeys(fractions, F.sum))(sums.where("limb > 0"))
+    last_first = F.sort_array(F.collect_list(F.struct("limb", *fractions)), asc=False)
+    finer = further.groupBy(F.struct(*by).alias("_group")).agg(last_first.alias("finer"))
+    return leading.join(finer, F.struct(*by) == F.col("_group"), "left").drop("_group")
 
 
-def _sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _ADDITIVE]
+def whole_total(measure: str, times: Column | int = 1) -> Column:
+    """A measure's exact sum in a row of :func:`gathered`, taken so many times, without its fraction."""
+    fraction = f"{measure}_billionths"
+    return truncated(F.col(measure), F.col(fraction), times, F.col("finer")[fraction])
 
 
 def count_sums(counts: DataFrame, regions: DataFrame) -> DataFrame:
     """All that the star needs of the count rows, from one scan and one shuffle.
 
-    Rows with ``is_hourly`` hold the sums per authority, road category, direction and hour; those of unknown
-    authorities lack ``has_region``. The other rows list the combinations of category, type and direction.
+    These are the sums per authority, road, direction and hour; those of unknown authorities lack ``has_region``.
     """
     known = regions.withColumn("has_region", F.lit(True))
-    road = ["road_category", "direction_of_travel"]
-    hour = [*road, "has_region", "region_auth_id", "timestamp_id"]
-    return (
-        with_authority_id(keyed_counts(counts), known, "has_region", how="left")
-        .groupingSets([hour, [*road, "road_type"]], *hour, "road_type")
-        .agg((F.grouping("road_type") == 1).alias("is_hourly"), *_sums())
-    )
+    located = with_authority_id(keyed_counts(counts), known, "has_region", how="left")
+    return summed(located, *_GRAIN, "road_type", "has_region")
 
 
 def with_all_vehicles(sums: DataFrame) -> DataFrame:
@@ -83,22 +98,19 @@ def fact_rows(sums: DataFrame, warehouse: Warehouse) -> DataFrame:
     # Most periods end at a midnight, when hardly anyone counts.
     weather = weather_by_closing_hour(warehouse.read("dim_weather")).join(hours, "clock_hour", "left_semi")
     matched = (
-        sums.where("is_hourly AND has_region")
+        gathered(sums.where("has_region"), _GRAIN)
         .join(hours, "timestamp_id")
         .join(warehouse.lookup("dim_directions"), "direction_of_travel")
         .join(warehouse.lookup("dim_road"), "road_category")
         .join(as_lookup(weather, "closing-hours"), "clock_hour", "left")
     )
     pairings = F.coalesce("weather_rows", F.lit(1))
-    measures = [
-        truncated(F.col(measure), F.col(f"{measure}_billionths"), pairings).alias(name)
-        for measure, name in SUM_COLUMNS.items()
-    ]
+    measures = [whole_total(measure, pairings).alias(name) for measure, name in SUM_COLUMNS.items()]
     ids = ("region_auth_id", "road_id", "weather_id", "direction_id", "timestamp_id")
     return with_all_vehicles(matched.select(*ids, "year", "month", *measures))
 
 
-def resolved_fact(warehouse: Warehouse) -> DataFrame:
+def resolved_fact(warehouse: Star) -> DataFrame:
     """The stored fact rows, with the road and direction in the place of their ids."""
     names = ("region_auth_id", "road_category", "road_type", "weather_id", "direction_of_travel", "timestamp_id")
     return (

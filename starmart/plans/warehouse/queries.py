@@ -1,65 +1,73 @@
-"""The warehouse loads, run on an archive folder.
+"""The warehouse loads.
 
-The loads read the archive's rows as CSV and text source files. Each takes the ``location`` to write
-to; without one it writes to a scratch folder.
+Those of the six tables read CSV and text files. ``data_dir`` is either the folder with these, or an archive,
+whose rows are then restored to such files first. Each load writes ``<location>/<table>``; without a location,
+in a scratch folder.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager, suppress
+from contextlib import suppress
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.times import year_and_month
-from starmart.plans.warehouse import build, count_points, export
+from starmart.plans.warehouse import build, count_points, export, replacement
 from starmart.plans.warehouse.fact import resolved_fact
 from starmart.plans.warehouse.local_fact import local_fact
-from starmart.plans.warehouse.store import Warehouse
+from starmart.plans.warehouse.store import PlainTables, Warehouse
 from starmart.sources.archive import WAREHOUSE_INPUTS, Archive
+from starmart.sources.folder import SourceFolder
+from starmart.storage.plain import refresh
 from starmart.storage.scratch import exclusive, scratch_folder
-from starmart.storage.table import Table, calendar_layout
+from starmart.storage.table import folders_by
 
 _CODE_LISTS = ("local_authorities", "traffic_regions")
 
+# Where this application has built each archive's warehouse. Analyses read it, so it is never loaded again.
+_finished: dict[str, str] = {}
 
-def _warehouse(archive: Archive, location: str | None) -> Warehouse:
-    layout = calendar_layout(archive.size("traffic_counts"))
-    return Warehouse(archive.spark, location or scratch_folder(archive.spark, "warehouse"), fact_layout=layout)
 
+def _source(spark: SparkSession, data_dir: str, *tables: str) -> SourceFolder:
+    archive = Archive(spark, data_dir)
+    return archive.source_folder(*tables) if archive.exists() else SourceFolder(spark, data_dir)
 
-@contextmanager
-def _shared_warehouse(archive: Archive, location: str | None = None) -> Iterator[Warehouse]:
-    """Sole use of the warehouse at ``location``, or else of the one that this application's analyses read."""
-    location = location or f"{archive.workspace(*WAREHOUSE_INPUTS)}/warehouse"
-    with exclusive(location):
-        yield _warehouse(archive, location)
 
+def _warehouse(spark: SparkSession, location: str | None, table_format: str, calendar: str = "month") -> Warehouse:
+    return Warehouse(spark, location or scratch_folder(spark, "warehouse"), table_format, folders_by(calendar))
 
-def finished_warehouse(archive: Archive) -> Warehouse:
-    """The archive's stored warehouse; if this application has not built it yet, it is built now."""
-    with _shared_warehouse(archive) as warehouse:
-        if not warehouse.table("fact").exists():
-            build.resume(archive, warehouse)
-    return warehouse
 
-
-def _count_dimension(spark: SparkSession, data_dir: str, location: str | None, name: str) -> DataFrame:
-    archive = Archive(spark, data_dir)
-    return build.load(archive.source_folder("traffic_counts"), _warehouse(archive, location), name)
+def _stored(rows: DataFrame, location: str | None, name: str, layout: tuple[str, ...] = ()) -> DataFrame:
+    spark = rows.sparkSession
+    folder = refresh(rows, location or scratch_folder(spark, "tables"), name, by=layout)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
-def _stored(rows: DataFrame, location: str | None, layout: tuple[str, ...] = ()) -> DataFrame:
-    table = Table(rows.sparkSession, location or scratch_folder(rows.sparkSession, "table"), layout)
-    table.overwrite(rows)
-    return table.read()
+def finished_warehouse(archive: Archive) -> Warehouse:
+    """The archive's stored warehouse; if this application has not built it yet, it is built now."""
+    state = archive.workspace(*WAREHOUSE_INPUTS)
+    with exclusive(state):
+        warehouse = _warehouse(archive.spark, _finished.get(state), "parquet")
+        if state not in _finished:
+            build.build(archive, warehouse)
+            _finished[state] = warehouse.location
+    return warehouse
 
 
-def build_warehouse(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def build_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    table_format: str = "parquet",
+    calendar: str = "month",
+) -> DataFrame:
     """Rebuild the five dimensions and the fact table, and report the size of each as stored."""
-    archive = Archive(spark, data_dir)
-    with _shared_warehouse(archive, location) as warehouse:
-        build.build(archive.source_folder(), warehouse)
+    archive, warehouse = Archive(spark, data_dir), _warehouse(spark, location, table_format, calendar)
+    build.build(_source(spark, data_dir), warehouse)
+    if location is None and archive.exists():
+        with exclusive(state := archive.workspace(*WAREHOUSE_INPUTS)):
+            _finished.setdefault(state, warehouse.location)
     return build.table_summary(warehouse)
 
 
@@ -67,75 +75,98 @@ def resume_warehouse_build(
     spark: SparkSession, data_dir: str, location: str | None = None, stop_during: str = "dim_directions"
 ) -> DataFrame:
     """Rehearse a recovery: stop a build during one load, restart it, and report what was kept."""
-    archive = Archive(spark, data_dir)
-    source, warehouse = archive.source_folder(), _warehouse(archive, location)
+    source, warehouse = _source(spark, data_dir), _warehouse(spark, location, "parquet")
     with suppress(build.BuildStopped):
         build.build(source, warehouse, should_stop=lambda name: name == stop_during)
     return build.resume_summary(warehouse, build.resume(source, warehouse))
 
 
-def load_dim_regions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def replace_warehouse(
+    spark: SparkSession,
+    data_dir: str,
+    location: str | None = None,
+    cut_over: date = date(2014, 1, 1),
+    first_format: str = "parquet",
+    table_format: str = "orc",
+) -> DataFrame:
+    """Build from an archive's earlier deliveries, replace that by a build from all, and report what changed."""
+    archive, first = Archive(spark, data_dir), _warehouse(spark, location, first_format)
+    build.build(archive.source_folder(delivered_before=cut_over), first)
+    return replacement.replace(archive.source_folder(), PlainTables(spark, first.location, first_format), table_format)
+
+
+def load_dim_regions(
+    spark: SparkSession, data_dir: str, location: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Load the region dimension: each local authority with its region."""
-    archive = Archive(spark, data_dir)
-    return build.load(archive.source_folder(*_CODE_LISTS), _warehouse(archive, location), "dim_regions")
+    return build.load(_source(spark, data_dir, *_CODE_LISTS), _warehouse(spark, location, table_format), "dim_regions")
 
 
-def load_dim_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def load_dim_weather(
+    spark: SparkSession, data_dir: str, location: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Load the weather dimension: each line of a known authority, with an id and a validity period."""
-    archive = Archive(spark, data_dir)
-    warehouse = _warehouse(archive, location)
-    if not warehouse.table("dim_regions").exists():
-        build.load(archive.source_folder(*_CODE_LISTS), warehouse, "dim_regions")
-    return build.load(archive.source_folder("weather_lines"), warehouse, "dim_weather")
+    warehouse = _warehouse(spark, location, table_format)
+    if not warehouse.has("dim_regions"):
+        build.load(_source(spark, data_dir, *_CODE_LISTS), warehouse, "dim_regions")
+    return build.load(_source(spark, data_dir, "weather_lines"), warehouse, "dim_weather")
 
 
-def load_dim_road(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def load_dim_road(
+    spark: SparkSession, data_dir: str, location: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Load the road dimension: each combination of category and type, with an id."""
-    return _count_dimension(spark, data_dir, location, "dim_road")
+    return build.load(_source(spark, data_dir, "traffic_counts"), _warehouse(spark, location, table_format), "dim_road")
 
 
-def load_dim_directions(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def load_dim_directions(
+    spark: SparkSession, data_dir: str, location: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Load the direction dimension: each direction as spelt, numbered without gaps."""
-    return _count_dimension(spark, data_dir, location, "dim_directions")
+    source = _source(spark, data_dir, "traffic_counts")
+    return build.load(source, _warehouse(spark, location, table_format), "dim_directions")
 
 
-def load_dim_time(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def load_dim_time(
+    spark: SparkSession, data_dir: str, location: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Load the time dimension: each counted date and hour, with its id and calendar fields."""
-    return _count_dimension(spark, data_dir, location, "dim_time")
+    return build.load(_source(spark, data_dir, "traffic_counts"), _warehouse(spark, location, table_format), "dim_time")
 
 
-def load_fact(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def load_fact(
+    spark: SparkSession, data_dir: str, location: str | None = None, table_format: str = "parquet"
+) -> DataFrame:
     """Load the fact table, after any missing dimension, and return it with roads and directions spelt out."""
-    archive = Archive(spark, data_dir)
-    source = archive.source_folder()
-    with _shared_warehouse(archive, location) as warehouse:
-        if "fact" not in build.resume(source, warehouse):
-            build.load(source, warehouse, "fact")
+    source, warehouse = _source(spark, data_dir), _warehouse(spark, location, table_format)
+    if "fact" not in build.resume(source, warehouse):
+        build.load(source, warehouse, "fact")
     return resolved_fact(warehouse)
 
 
-def load_fact_local_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def load_fact_local_weather(
+    spark: SparkSession, data_dir: str, location: str | None = None, calendar: str = "month"
+) -> DataFrame:
     """Load the fact table in which each row counts once, under its own authority's weather."""
     archive = Archive(spark, data_dir)
     fact = local_fact(archive.counts(), archive.reports(), archive.areas())
-    layout = calendar_layout(archive.size("traffic_counts"))
-    return _stored(fact.withColumns(year_and_month("counted_at")), location, layout).select(*fact.columns)
+    dated = fact.withColumns(year_and_month("counted_at"))
+    return _stored(dated, location, "fact_local_weather", folders_by(calendar)).select(*fact.columns)
 
 
 def export_flat_fact(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Export the local-weather fact rows as CSV folders per year and region, and return the manifest."""
     archive = Archive(spark, data_dir)
     areas = archive.areas()
-    table = export.export_table(spark, location or scratch_folder(spark, "export"))
-    export.export_fact(local_fact(archive.counts(), archive.reports(), areas), areas, table)
-    return export.manifest(table)
+    fact = local_fact(archive.counts(), archive.reports(), areas)
+    return export.manifest(export.export_fact(fact, areas, location or scratch_folder(spark, "export")))
 
 
 def load_dim_count_point(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the count point dimension, whose gap-free keys are the same on every run."""
-    return _stored(count_points.count_point_dimension(Archive(spark, data_dir).counts()), location)
+    return _stored(count_points.count_point_dimension(Archive(spark, data_dir).counts()), location, "dim_count_point")
 
 
 def count_point_history(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Load the history of each count point's road name, category and type."""
-    return _stored(count_points.road_history(Archive(spark, data_dir).counts()), location)
+    return _stored(count_points.road_history(Archive(spark, data_dir).counts()), location, "count_point_history")

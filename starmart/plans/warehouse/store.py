@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmart.operators.joins import broadcast_if_small
 from starmart.storage.files import Files
-from starmart.storage.journal import Journal
-from starmart.storage.table import BY_YEAR, Table
+from starmart.storage.plain import refresh
+from starmart.storage.table import BY_MONTH, MissingTable
 
 # In load order: weather needs the regions, and the fact table needs every dimension.
 TABLES = ("dim_regions", "dim_weather", "dim_road", "dim_directions", "dim_time", "fact")
@@ -23,7 +26,8 @@ DIMENSION_IDS = {
     "dim_time": "timestamp_id",
 }
 
-_GENERATION = "generation-"
+# Spark would run a job to find the columns of these, so they are recorded with the load.
+_FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
 
 class Star(ABC):
@@ -48,7 +52,7 @@ class Star(ABC):
 
 
 class PlainTables(Star):
-    """Tables at ``<location>/<table>``, written by :meth:`Warehouse.copy_to` or by another loader."""
+    """Tables at ``<location>/<table>``, whoever wrote them, known only by their format."""
 
     def __init__(self, spark: SparkSession, location: str, table_format: str = "parquet"):
         super().__init__(spark, location)
@@ -59,62 +63,61 @@ class PlainTables(Star):
 
 
 class Warehouse(Star):
-    """The tables that this library loads, at ``<location>/generation-<n>/<table>``.
+    """The tables that this library loads, as plain folders ``<location>/<table>`` that any Spark job can open.
 
-    Clearing starts the next generation in one atomic step, so a build that stops at any point never
-    leaves old and new tables side by side, and a reader that was opened before keeps the old ones.
+    A small file beside them lists the finished loads, so that a stopped build can be resumed and no half-loaded
+    table is read. ``table_format`` goes to Spark's writer: ``parquet``, ``orc``, or ``delta`` with its connector.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         location: str,
-        file_format: str = "parquet",
-        fact_layout: Sequence[str] = BY_YEAR,
+        table_format: str = "parquet",
+        fact_layout: Sequence[str] = BY_MONTH,
     ):
         super().__init__(spark, location)
-        self._format = file_format
+        self._format = table_format
         self._fact_layout = fact_layout
-        self._generations = Journal(spark, f"{self.location}/_generations")
-        self._generation_no = self._generations.latest()[0]
-
-    def table(self, name: str) -> Table:
-        """One of :data:`TABLES` in the current generation, whether it has been loaded or not."""
-        if name not in TABLES:
-            raise ValueError(f"unknown table {name!r}; choose from {', '.join(TABLES)}")
-        layout = self._fact_layout if name == "fact" else ()
-        return Table(self.spark, f"{self.location}/{self._generation()}/{name}", layout, self._format)
+        self._files = Files(spark, location)
+        self._marker = f"{self.location}/_loads.json"
 
-    def staging_table(self) -> Table:
-        """Where a build keeps its summed counts until the fact table is loaded."""
-        return Table(self.spark, f"{self.location}/{self._generation()}/staging")
+    def has(self, name: str) -> bool:
+        """Whether the table's load has finished."""
+        return name in self._loads()
 
     def read(self, name: str) -> DataFrame:
-        return self.table(name).read()
-
-    def clear(self) -> None:
-        """Empty the warehouse: none of its tables exists until it is loaded again."""
-        next_no = self._generations.latest()[0] + 1
-        self._generations.record(next_no, {})
-        self._generation_no = next_no
-
-    def unused_folders(self) -> list[str]:
-        """Folders that no table refers to any more, for a retention job. Ask while no load is running."""
-        earlier = {f"{_GENERATION}{number}" for number in range(self._generation_no)}
-        cleared = [name for name in Files(self.spark, self.location).names(self.location) if name in earlier]
-        replaced = [folder for name in TABLES for folder in self.table(name).unused_folders()]
-        staging = self.staging_table()
-        spent = [staging.location] if staging.exists() and self.table("fact").exists() else []
-        return [f"{self.location}/{name}" for name in cleared] + replaced + spent
-
-    def copy_to(self, location: str, table_format: str = "parquet") -> None:
-        """Write each table to the new folder ``<location>/<table>``, for other tools.
-
-        Any format that the session can write will do, such as ``orc``, or ``delta`` with its connector.
-        """
-        for name in TABLES:
-            table = self.table(name)
-            table.read().write.format(table_format).partitionBy(*table.partition_by).save(f"{location}/{name}")
-
-    def _generation(self) -> str:
-        return f"{_GENERATION}{self._generation_no}"
+        load = self._loads().get(name)
+        if load is None:
+            raise MissingTable(f"no table {name} is loaded at {self.location}")
+        reader = self.spark.read.format(load["format"])
+        if load["format"] in _FILE_FORMATS:
+            reader = reader.schema(StructType.fromJson(load["schema"]))
+        return reader.load(f"{self.location}/{name}")
+
+    @contextmanager
+    def loading(self, name: str, rows: DataFrame) -> Iterator[None]:
+        """Overwrite a table. It counts as loaded once the block ends without an error."""
+        self.withdraw(name)
+        refresh(rows, self.location, name, self._format, self._fact_layout if name == "fact" else ())
+        yield
+        self._record(self._loads() | {name: {"format": self._format, "schema": rows.schema.jsonValue()}})
+
+    def withdraw(self, *names: str) -> None:
+        """Refuse to read these tables until they are loaded again."""
+        self._record({name: load for name, load in self._loads().items() if name not in names})
+
+    def clear(self, names: Sequence[str] = TABLES) -> None:
+        """Withdraw these tables and overwrite them with no rows, so that old and new ones never stand side by side."""
+        self.withdraw(*names)
+        for name in names:
+            if self._files.names(f"{self.location}/{name}"):
+                refresh(self.spark.range(0), self.location, name, self._format)
+
+    def _loads(self) -> dict[str, dict]:
+        """A marker that a crash left empty lists nothing."""
+        return json.loads(self._files.exists(self._marker) and self._files.read_text(self._marker) or "{}")
+
+    def _record(self, loads: dict[str, dict]) -> None:
+        if loads != self._loads():
+            self._files.write_text(self._marker, json.dumps(loads), replace=True)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
 MOTOR_CLASSES = ("two_wheeled_motor_vehicles", "cars_and_taxis", "buses_and_coaches", "lgvs", "all_hgvs")
 VEHICLE_CLASSES = ("pedal_cycles", *MOTOR_CLASSES)
@@ -52,3 +52,10 @@ LOCAL_AUTHORITIES = StructType(
     _texts("local_authority_id", "local_authority_name", CODE_COLUMN, "region_ons_code")
 )
 TRAFFIC_REGIONS = StructType(_texts("region_id", "region_name", "region_ons_code"))
+COUNTER_HOURS = StructType(
+    [
+        StructField("count_point_id", LongType()),
+        StructField("count_date", DateType()),
+        *(StructField(name, IntegerType()) for name in ("hour", *MEASURES)),
+    ]
+)

@@ -1,9 +1,10 @@
-"""The archive: all raw inputs, kept unchanged as five Parquet tables in one folder."""
+"""The archive: all raw inputs, kept unchanged as Parquet tables in one folder."""
 
 from __future__ import annotations
 
 import hashlib
 from dataclasses import dataclass
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,7 @@ SCHEMAS = {
     "landing_lines": schemas.LANDING_LINES,
     "local_authorities": schemas.LOCAL_AUTHORITIES,
     "traffic_regions": schemas.TRAFFIC_REGIONS,
+    "counter_hours": schemas.COUNTER_HOURS,
 }
 
 # The tables that a warehouse is built from: the files that their rows came in, and the columns of those.
@@ -49,6 +51,10 @@ class Archive:
     spark: SparkSession
     location: str
 
+    def exists(self) -> bool:
+        """Whether the folder holds any of the tables."""
+        return any(map(Files(self.spark, self.location).exists, map(self._path, SCHEMAS)))
+
     def counts(self) -> DataFrame:
         """Raw count rows, with the day each was delivered."""
         return self._read("traffic_counts")
@@ -61,6 +67,10 @@ class Archive:
         """The lines of count files that have not been parsed yet."""
         return self._spread("landing_lines")
 
+    def counter_hours(self) -> DataFrame:
+        """What the automatic counters record around the clock."""
+        return self._read("counter_hours")
+
     def authorities(self) -> DataFrame:
         """The list of local authorities."""
         return self._read("local_authorities")
@@ -87,15 +97,16 @@ class Archive:
         state = [(path, files.size(path), files.modified_at(path)) for path in map(self._path, names)]
         return f"{scratch_root(self.spark)}/archive-{hashlib.sha256(repr(state).encode()).hexdigest()[:16]}"
 
-    def source_folder(self, *names: str) -> folder.SourceFolder:
+    def source_folder(self, *names: str, delivered_before: date | None = None) -> folder.SourceFolder:
         """These tables, or else all that a warehouse needs, as the CSV and text files that their rows came in.
 
         Each is restored, unchanged, the first time that this application asks for it.
         """
-        location = f"{self.workspace(*WAREHOUSE_INPUTS)}/source"
-        for outcome in side_by_side(self.spark, partial(self._restore, location), names or WAREHOUSE_INPUTS):
+        location = f"{self.workspace(*WAREHOUSE_INPUTS)}/source-{delivered_before or 'all'}"
+        restore = partial(self._restore, location, delivered_before)
+        for outcome in side_by_side(self.spark, restore, names or WAREHOUSE_INPUTS):
             outcome.result()
-        return folder.SourceFolder(self.spark, location, multiline=True)
+        return folder.RestoredFolder(self.spark, location)
 
     def part_files(self, name: str, at_least: int) -> str:
         """A folder with the table's rows in so many Parquet files; a table with fewer is split, once."""
@@ -110,17 +121,20 @@ class Archive:
                 self._spread(name).write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(location)
         return location
 
-    def _restore(self, location: str, name: str) -> None:
+    def _restore(self, location: str, delivered_before: date | None, name: str) -> None:
         pattern, columns = _SOURCE_FILES[name]
         path = f"{location}/{pattern.replace('*', '')}"
         with exclusive(path):
             if self._is_complete(path):
                 return
-            writer = self._spread(name).select(*columns).write.mode("overwrite")
+            rows = self._spread(name)
+            if delivered_before and "delivered_on" in rows.columns:
+                rows = rows.where(F.col("delivered_on") < delivered_before)
+            writer = rows.select(*columns).write.mode("overwrite")
             if pattern == folder.WEATHER_FILE:
                 writer.text(path)
             else:
-                writer.options(**folder.MULTILINE_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
+                writer.options(**folder.WRITTEN_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
 
     def _is_complete(self, output: str) -> bool:
         return Files(self.spark, output).exists(f"{output}/_SUCCESS")

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import operator
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.schemas import CODE_COLUMN, MISSPELT_CODE_COLUMN
+
 # The names of the source files.
 COUNT_FILES = "mainData*.csv"
 AUTHORITY_FILES = "authorities*.csv"
@@ -21,8 +25,26 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
-# For files whose quoted values may hold line breaks. Spark cannot split such a file between tasks.
-MULTILINE_CSV_DIALECT = CSV_DIALECT | {"multiLine": "true", "lineSep": "\n"}
+# For files that this library writes, whose quoted values may hold any line break. Spark cannot split them.
+WRITTEN_CSV_DIALECT = CSV_DIALECT | {"multiLine": "true", "lineSep": "\n"}
+
+
+def without_headers(lines: DataFrame) -> DataFrame:
+    """Drop the header rows of CSV files that were read as data, and fail on one that orders its columns otherwise.
+
+    Spark itself would take every file's columns by position, or else refuse the code column's other spelling.
+    """
+    texts = [name for name, kind in lines.dtypes if kind == "string"]
+    codes = [CODE_COLUMN, MISSPELT_CODE_COLUMN]
+    values = {name: F.col(f"`{name.replace('`', '``')}`") for name in texts}
+    is_header = sum(F.when(value.isin(*texts, *codes), 1).otherwise(0) for value in values.values()) >= 2
+    is_misplaced = [
+        ~F.btrim(value, F.lit("\ufeff")).isin(codes if name in codes else [name.strip("\ufeff")])
+        for name, value in values.items()
+    ]
+    complaint = F.concat(F.lit("the columns are in another order in "), F.col("_metadata.file_path"))
+    is_data = F.when(~is_header, True).when(reduce(operator.or_, is_misplaced), F.raise_error(complaint))
+    return lines.where(is_data)
 
 
 @dataclass(frozen=True)
@@ -30,7 +52,8 @@ class SourceFolder:
     """Source files at any location that Spark can read. Each name may also be a folder of part files.
 
     CSV columns are found by the names in the header and read as text, so further columns do no harm.
-    The files of one kind must share their column order.
+    The files of one kind must share their column order; a job that meets another order fails.
+    With ``multiline``, quoted values may hold line breaks, and Spark cannot split a file between tasks.
     """
 
     spark: SparkSession
@@ -54,5 +77,12 @@ class SourceFolder:
         return self.spark.read.text(f"{self.location}/{WEATHER_FILE}").select(F.col("value").alias("line_text"))
 
     def _csv(self, pattern: str) -> DataFrame:
-        dialect = MULTILINE_CSV_DIALECT if self.multiline else CSV_DIALECT
-        return self.spark.read.options(**dialect).csv(f"{self.location}/{pattern}")
+        reader, path = self.spark.read.options(**CSV_DIALECT, multiLine=self.multiline), f"{self.location}/{pattern}"
+        return without_headers(reader.csv(path, schema=reader.csv(path).schema, header=False))
+
+
+class RestoredFolder(SourceFolder):
+    """Source files that this library has written itself."""
+
+    def _csv(self, pattern: str) -> DataFrame:
+        return self.spark.read.options(**WRITTEN_CSV_DIALECT).csv(f"{self.location}/{pattern}")

@@ -64,13 +64,13 @@ class Files:
         finally:
             stream.close()
 
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small text file; fails if the path is taken."""
-        self.write_bytes(path, text.encode())
+    def write_text(self, path: str, text: str, replace: bool = False) -> None:
+        """Write a small text file."""
+        self.write_bytes(path, text.encode(), replace)
 
-    def write_bytes(self, path: str, content: bytes) -> None:
-        """Create a small file; fails if the path is taken."""
-        stream = self._system.create(self._path(path), False)
+    def write_bytes(self, path: str, content: bytes, replace: bool = False) -> None:
+        """Write a small file; without ``replace`` this fails if the path is taken."""
+        stream = self._system.create(self._path(path), replace)
         try:
             stream.write(content)
         finally:

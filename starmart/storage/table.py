@@ -1,4 +1,4 @@
-"""Tables of plain files whose changes are all-or-nothing.
+"""Parquet tables whose changes are all-or-nothing, for merges, streams and quarantines.
 
 Spark's own overwrite deletes the old files before the new ones are complete. Here each write goes to
 a new folder, and a journal entry then names the folders that make up the table::
@@ -13,7 +13,7 @@ An interrupted write is never seen and a running query keeps its files. Nothing
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,22 +22,20 @@ from pyspark.sql.types import StructType
 
 from starmart.storage.files import Files
 from starmart.storage.journal import Journal
+from starmart.storage.plain import in_partitions
 
-Partition = tuple[int, ...]
+Partition = tuple[int | str, ...]
 
 BY_YEAR = ("year",)
 BY_MONTH = ("year", "month")
+CALENDARS = {"month": BY_MONTH, "year": BY_YEAR}
 
-# From these sizes on, each folder of a table that spans ten years holds at least one well-sized file.
-_LEAST_BYTES = {BY_MONTH: 16 * 2**30, BY_YEAR: 2**30}
 
-# Enough that two partitions seldom share one. Adaptive execution then merges small buckets and splits large ones.
-_WRITE_BUCKETS = 997
-
-
-def calendar_layout(expected_bytes: int) -> tuple[str, ...]:
-    """The finest calendar folders that a table of this size fills: queries skip them and merges leave them be."""
-    return next((layout for layout, least in _LEAST_BYTES.items() if expected_bytes >= least), ())
+def folders_by(calendar: str) -> tuple[str, ...]:
+    """The partition columns of a table with a folder per ``month`` or per ``year``."""
+    if calendar not in CALENDARS:
+        raise ValueError(f"unknown calendar {calendar!r}; choose from {', '.join(CALENDARS)}")
+    return CALENDARS[calendar]
 
 
 class Receipt(NamedTuple):
@@ -68,22 +66,17 @@ class Table:
 
     One partition column is taken to have few values, and each task writes to all of their folders. With
     more columns, rows are shuffled first, which gathers a small partition into one file and spreads a
-    large one over many tasks. A change whose receipt the table already holds is skipped.
+    large one over many tasks. Files are sorted by ``sort_by``, so that a scan can skip parts of them.
+    A change whose receipts the table already holds is skipped.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        partition_by: Sequence[str] = (),
-        file_format: str = "parquet",
-        options: Mapping[str, str] | None = None,
+        self, spark: SparkSession, location: str, partition_by: Sequence[str] = (), sort_by: Sequence[str] = ()
     ):
         self.spark = spark
         self.location = location.rstrip("/")
         self._data = f"{self.location}/data"
-        self._format = file_format
-        self._options = dict(options or {})
+        self._sort_by = sort_by
         self._files = Files(spark, location)
         self._journal = Journal(spark, f"{self.location}/_journal")
         self.partition_by = tuple(self._journal.latest()[1].get("partition_by", partition_by))
@@ -97,10 +90,14 @@ class Table:
         """The number of changes made so far."""
         return self._journal.latest()[0]
 
-    def has_applied(self, receipt: Receipt | None) -> bool:
-        """Whether the change with this receipt is part of the table."""
-        receipts = self._journal.latest()[1].get("receipts", {})
-        return receipt is not None and receipts.get(receipt.sender, -1) >= receipt.number
+    def receipts(self) -> dict[str, int]:
+        """The latest number of each sender."""
+        return self._journal.latest()[1].get("receipts", {})
+
+    def has_applied(self, *receipts: Receipt) -> bool:
+        """Whether the change with these receipts is part of the table; one without any never is."""
+        held = self.receipts()
+        return bool(receipts) and all(held.get(sender, -1) >= number for sender, number in receipts)
 
     def folders(self) -> list[str]:
         """The folders that hold the current rows, for readers other than Spark."""
@@ -118,7 +115,7 @@ class Table:
         if not state:
             raise MissingTable(f"no table has been written at {self.location}")
         schema = StructType.fromJson(state["schema"])
-        reader = self.spark.read.format(self._format).options(basePath=self._data, **self._options)
+        reader = self.spark.read.format("parquet").options(basePath=self._data)
         rows = reader.schema(schema).load([f"{self._data}/{folder}" for folder in state["folders"]])
         if partitions is not None:
             wanted = ["/".join(map(str, values)) for values in partitions]
@@ -132,32 +129,45 @@ class Table:
             return [()]
         return [tuple(row) for row in rows.select(*self.partition_by).distinct().collect()]
 
-    def overwrite(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+    def overwrite(self, rows: DataFrame, *receipts: Receipt) -> None:
         """Make ``rows`` the whole table."""
-        self._change(rows, None, receipt)
+        self._change(self._dealt(rows), None, receipts)
 
     def draft(self, rows: DataFrame) -> Draft:
         """Write the files of an :meth:`overwrite`, and leave it to the caller whether and when to publish them."""
-        return self._draft(rows, None, None)
+        return self._draft(self._dealt(rows), None, ())
 
-    def append(self, rows: DataFrame, receipt: Receipt | None = None) -> None:
+    def append(self, rows: DataFrame, *receipts: Receipt) -> None:
         """Add ``rows`` without touching stored files."""
-        self._change(rows, (), receipt)
+        self._change(self._dealt(rows), (), receipts)
 
-    def replace(self, partitions: Collection[Partition], rows: DataFrame, receipt: Receipt | None = None) -> None:
-        """Empty these partitions and add ``rows``, which may also belong in others, in one step."""
-        self._change(rows, partitions, receipt)
+    def replace(
+        self,
+        partitions: Collection[Partition],
+        rows: DataFrame,
+        *receipts: Receipt,
+        carried_over: DataFrame | None = None,
+    ) -> None:
+        """Empty these partitions and add ``rows``, which may also belong in others, in one step.
+
+        Stored rows that are ``carried_over`` already lie by partition, and are written without a shuffle.
+        """
+        dealt = self._dealt(rows)
+        self._change(dealt if carried_over is None else dealt.unionByName(carried_over), partitions, receipts)
 
     def compact(self) -> None:
         """Rewrite the many small files that appends leave as few large ones. Receipts stay valid."""
         rows = self.read()
         self.overwrite(rows if self._rebalance else rows.hint("rebalance", *self.partition_by))
 
-    def _change(self, rows: DataFrame, replaced: Collection[Partition] | None, receipt: Receipt | None) -> None:
-        if not self.has_applied(receipt):
-            self._draft(rows, replaced, receipt).publish()
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        return in_partitions(rows, self.partition_by) if self._rebalance else rows
+
+    def _change(self, rows: DataFrame, replaced: Collection[Partition] | None, receipts: Sequence[Receipt]) -> None:
+        if not self.has_applied(*receipts):
+            self._draft(rows, replaced, receipts).publish()
 
-    def _draft(self, rows: DataFrame, replaced: Collection[Partition] | None, receipt: Receipt | None) -> Draft:
+    def _draft(self, rows: DataFrame, replaced: Collection[Partition] | None, receipts: Sequence[Receipt]) -> Draft:
         version, state = self._journal.latest()
         kept = []
         if state and replaced is not None:
@@ -167,7 +177,7 @@ class Table:
             "schema": rows.schema.jsonValue(),
             "partition_by": self.partition_by,
             "folders": [*kept, self._write(rows)],
-            "receipts": state.get("receipts", {}) | ({receipt.sender: receipt.number} if receipt else {}),
+            "receipts": state.get("receipts", {}) | dict(receipts),
         }
         return Draft(self._journal, version + 1, new_state)
 
@@ -177,10 +187,8 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = f"write=w{uuid.uuid4().hex}"
-        if self._rebalance:
-            rows = rows.hint("rebalance", _WRITE_BUCKETS, *self.partition_by)
-        writer = rows.write.format(self._format).options(**self._options).partitionBy(*self.partition_by)
-        writer.save(f"{self._data}/{folder}")
+        rows = rows.sortWithinPartitions(*self.partition_by, *self._sort_by) if self._sort_by else rows
+        rows.write.partitionBy(*self.partition_by).parquet(f"{self._data}/{folder}")
         return folder
 
     def _leaves(self, folders: Sequence[str]) -> list[str]:

@@ -33,7 +33,7 @@ def load_counts(counts: DataFrame, areas: DataFrame, table: Table) -> DataStream
     routed = route(typed_beside_raw(counts, areas), is_sound, accept=TYPED_COLUMNS, quarantine=["raw.*"])
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_receipt(batch_id))
+        table.append(batch, batch_receipt(table, batch_id))
 
     return checkpointed(routed.writeStream.foreachBatch(append_batch), table.location)
 
@@ -107,7 +107,7 @@ def keep_daily_totals(counts: DataFrame, totals: Table, open_days: int = OPEN_DA
     add_up = fold_by([*_DAY, *BY_MONTH], dict.fromkeys(_DAILY_SUMS, F.sum))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        receipt = batch_receipt(batch_id)
+        receipt = batch_receipt(totals, batch_id)
         with cached(batch):
             late.append(batch.where(F.col("late_row").isNotNull()).select("late_row.*"), receipt)
             merge(totals, batch.withColumns(columns), add_up, receipt)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from starmart.functions.times import utc_date
 from starmart.schemas import TRAFFIC_COUNTS, WEATHER_LINES
-from starmart.sources.folder import CSV_DIALECT
+from starmart.sources.folder import CSV_DIALECT, without_headers
 
 # Spark would otherwise skip a file that is a week older than the newest, as a late delivery may be.
 _ANY_AGE = "36500d"
@@ -23,13 +23,12 @@ def read_inbox(
     files_per_batch: int = 1000,
 ) -> DataFrame:
     """The rows of the files that appear in ``inbox``, by default of those with the format's extension."""
-    return (
-        spark.readStream.format(file_format)
-        .schema(schema)
-        .options(**(CSV_DIALECT if file_format == "csv" else {}))
-        .options(pathGlobFilter=pattern or f"*.{file_format}", maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
-        .load(inbox)
+    reader = spark.readStream.format(file_format).schema(schema).options(
+        pathGlobFilter=pattern or f"*.{file_format}", maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE
     )
+    if file_format == "csv":
+        return without_headers(reader.options(**CSV_DIALECT).load(inbox, header=False))
+    return reader.load(inbox)
 
 
 def count_files(spark: SparkSession, inbox: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.operators.routing import OUTCOME
-from starmart.storage.table import BY_MONTH, BY_YEAR, Table
+from starmart.storage.table import BY_MONTH, Table
 from starmart.streaming import counts, weather
 
 COUNTS, LINES = "traffic_counts", "weather_lines"
@@ -28,10 +28,11 @@ class Job:
     result: Callable[[Table], DataFrame] = _stored_rows
     layout: Sequence[str] = ()
     needs_areas: bool = False
+    sort_by: Sequence[str] = ()
 
-    def table(self, spark: SparkSession, location: str, calendar: Sequence[str] = BY_YEAR) -> Table:
+    def table(self, spark: SparkSession, location: str, calendar: Sequence[str] = BY_MONTH) -> Table:
         """The job's table; ``calendar`` is how finely one that is laid out by time is cut."""
-        return Table(spark, location, calendar if self.layout == BY_YEAR else self.layout)
+        return Table(spark, location, calendar if self.layout == BY_MONTH else self.layout, self.sort_by)
 
     def writer(self, table: Table, areas: DataFrame | None, *streams: DataFrame) -> DataStreamWriter:
         """The job over these streams, to be started with any trigger."""
@@ -40,10 +41,10 @@ class Job:
 
 LOAD_COUNTS = Job([COUNTS], counts.load_counts, counts.delivery_summary, [OUTCOME], needs_areas=True)
 TRUCK_TOTALS = Job([COUNTS], counts.keep_truck_totals, needs_areas=True)
-DISTINCT_COUNTS = Job([COUNTS], counts.keep_distinct_records, layout=BY_YEAR)
-DAILY_TOTALS = Job([COUNTS], counts.keep_daily_totals, layout=BY_YEAR)
+DISTINCT_COUNTS = Job([COUNTS], counts.keep_distinct_records, layout=BY_MONTH, sort_by=["count_date"])
+DAILY_TOTALS = Job([COUNTS], counts.keep_daily_totals, layout=BY_MONTH)
 CURRENT_WEATHER = Job([LINES], weather.keep_current_weather, weather.current_weather)
-COUNTS_WITH_WEATHER = Job([COUNTS, LINES], weather.keep_hours_with_weather, weather.hours_with_weather, BY_YEAR)
+COUNTS_WITH_WEATHER = Job([COUNTS, LINES], weather.keep_hours_with_weather, weather.hours_with_weather, BY_MONTH)
 BAD_WEATHER_EPISODES = Job([LINES], weather.keep_bad_weather_episodes, layout=weather.EPISODE_LAYOUT)
 
 JOBS = {

@@ -12,14 +12,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.archive import Archive
 from starmart.storage.scratch import scratch_folder
-from starmart.storage.table import calendar_layout
+from starmart.storage.table import folders_by
 from starmart.streaming import jobs
 from starmart.streaming.replay import replay
 
 
-def _replayed(job: jobs.Job, archive: Archive, location: str | None, batches: int = 2) -> DataFrame:
-    calendar = calendar_layout(sum(map(archive.size, job.feeds)))
-    table = job.table(archive.spark, location or scratch_folder(archive.spark, "streamed"), calendar)
+def _replayed(
+    job: jobs.Job, archive: Archive, location: str | None, calendar: str = "month", batches: int = 2
+) -> DataFrame:
+    table = job.table(archive.spark, location or scratch_folder(archive.spark, "streamed"), folders_by(calendar))
     if table.exists():
         raise FileExistsError(f"a replay would add the archive to {table.location} a second time")
     areas = archive.areas() if job.needs_areas else None
@@ -37,14 +38,18 @@ def stream_truck_totals(spark: SparkSession, data_dir: str, location: str | None
     return _replayed(jobs.TRUCK_TOTALS, Archive(spark, data_dir), location)
 
 
-def stream_distinct_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_distinct_counts(
+    spark: SparkSession, data_dir: str, location: str | None = None, calendar: str = "month"
+) -> DataFrame:
     """Drop count records that are sent more than once."""
-    return _replayed(jobs.DISTINCT_COUNTS, Archive(spark, data_dir), location)
+    return _replayed(jobs.DISTINCT_COUNTS, Archive(spark, data_dir), location, calendar)
 
 
-def stream_daily_totals_with_late(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_daily_totals_with_late(
+    spark: SparkSession, data_dir: str, location: str | None = None, calendar: str = "month"
+) -> DataFrame:
     """Keep daily totals that close after sixty days; later rows go to the table ``<location>/late``."""
-    return _replayed(jobs.DAILY_TOTALS, Archive(spark, data_dir), location)
+    return _replayed(jobs.DAILY_TOTALS, Archive(spark, data_dir), location, calendar)
 
 
 def stream_current_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
@@ -52,9 +57,11 @@ def stream_current_weather(spark: SparkSession, data_dir: str, location: str | N
     return _replayed(jobs.CURRENT_WEATHER, Archive(spark, data_dir), location)
 
 
-def stream_counts_with_weather(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_counts_with_weather(
+    spark: SparkSession, data_dir: str, location: str | None = None, calendar: str = "month"
+) -> DataFrame:
     """Combine the streams of counts and of weather lines by authority and hour."""
-    return _replayed(jobs.COUNTS_WITH_WEATHER, Archive(spark, data_dir), location)
+    return _replayed(jobs.COUNTS_WITH_WEATHER, Archive(spark, data_dir), location, calendar)
 
 
 def stream_bad_weather_episodes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:

@@ -2,28 +2,40 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.operators.merge import Fold, merge
+from starmart.storage.files import Files
 from starmart.storage.table import Receipt, Table
 
+_CHECKPOINT = "_checkpoint"
+
 
 def checkpointed(writer: DataStreamWriter, location: str) -> DataStreamWriter:
     """Keep a job's progress inside its output, so that the two are only ever moved or dropped together."""
-    return writer.option("checkpointLocation", f"{location}/_checkpoint")
+    return writer.option("checkpointLocation", f"{location}/{_CHECKPOINT}")
+
 
+def batch_receipt(table: Table, batch_id: int) -> Receipt:
+    """What a table remembers of a micro-batch; after a restart Spark repeats the last under the same id.
 
-def batch_receipt(batch_id: int) -> Receipt:
-    """What a table remembers of a micro-batch; after a restart Spark repeats the last under the same id."""
-    return Receipt("stream", batch_id)
+    A query with a fresh checkpoint numbers other batches from 0 again, so it is refused.
+    """
+    metadata = Files(table.spark, table.location).read_text(f"{table.location}/{_CHECKPOINT}/metadata")
+    sender = f"stream {json.loads(metadata)['id']}"
+    if table.receipts().keys() - {sender}:
+        raise ValueError(f"{table.location} was filled under another checkpoint; restore that, or start a new table")
+    return Receipt(sender, batch_id)
 
 
 def merging_into(table: Table, rows: DataFrame, fold: Fold) -> DataStreamWriter:
     """A writer that folds every micro-batch of ``rows`` into the table."""
 
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        merge(table, batch, fold, batch_receipt(batch_id))
+        merge(table, batch, fold, batch_receipt(table, batch_id))
 
     return checkpointed(rows.writeStream.foreachBatch(merge_batch), table.location)
 

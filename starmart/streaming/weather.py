@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.functions.numbers import quotient, total
 from starmart.functions.times import hour_start, midnight, minutes_between, year_and_month
-from starmart.operators.merge import fold_by
+from starmart.operators.merge import Fold, fold_by
 from starmart.sources.counts import usable_counts
 from starmart.sources.weather import sound_reports
 from starmart.storage.table import BY_MONTH, Table
@@ -72,7 +72,8 @@ def keep_bad_weather_episodes(lines: DataFrame, table: Table, max_pause_hours: i
         moment.alias("last_at"),
         F.lit(1).alias("reports"),
     )
-    return merging_into(table, shortest_episodes, partial(_unite, max_pause_minutes=max_pause_hours * 60))
+    unite = Fold(["authority_code"], partial(_unite, max_pause_minutes=max_pause_hours * 60))
+    return merging_into(table, shortest_episodes, unite)
 
 
 def _unite(episodes: DataFrame, max_pause_minutes: int) -> DataFrame:

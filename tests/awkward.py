@@ -114,3 +114,15 @@ def landing_files() -> dict[str, list[str]]:
         "mainData_1.csv.tmp": [header, *body],
         "maindata_2.csv": [header, body[0]],
     }
+
+
+def counter_hours() -> list[tuple]:
+    """A few days around the ends of a leap year, with ties, second rows, failed sensors and a closed road."""
+    chance = Random(4)
+    days = [date(2011, 12, 31), date(2012, 1, 1), date(2012, 2, 29), date(2012, 12, 31), date(2013, 6, 1), None]
+    rows = []
+    for _ in range(2000):
+        point = chance.choice([1, 2, 3, None])
+        flow = 0 if point == 3 else chance.choice([None, -1, 0, 5, 5, 7, 2**31 - 1])
+        rows.append((point, chance.choice(days), chance.choice([None, -1, *range(25)]), *[1] * 6, flow))
+    return rows

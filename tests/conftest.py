@@ -72,7 +72,8 @@ def supplied_dir():
 def awkward_dir(tmp_path_factory):
     """A small archive that is dense with ties, copies, nulls and unreadable values."""
     folder = tmp_path_factory.mktemp("awkward")
-    return samples.write_archive(folder, awkward.counts(), awkward.weather_lines(), awkward.landing_files())
+    rows = awkward.counts(), awkward.weather_lines(), awkward.landing_files(), awkward.counter_hours()
+    return samples.write_archive(folder, *rows)
 
 
 @pytest.fixture(scope="session")

@@ -115,6 +115,7 @@ def write_archive(
     counts: Iterable[tuple] = (),
     weather: Iterable[tuple] = (),
     landing: Mapping[str, Sequence[str]] | None = None,
+    counter_hours: Iterable[tuple] = (),
 ) -> str:
     """An archive of these rows and the code lists. Landed lines are numbered with gaps, and not from 1."""
     landed = [(name, 3 * at + 5, text) for name, texts in (landing or {}).items() for at, text in enumerate(texts)]
@@ -124,6 +125,7 @@ def write_archive(
         "landing_lines": reversed(landed),
         "local_authorities": AUTHORITIES,
         "traffic_regions": REGIONS,
+        "counter_hours": counter_hours,
     }
     folder.mkdir(parents=True, exist_ok=True)
     for name, rows in tables.items():

@@ -34,6 +34,11 @@ def test_publishing_again_replaces_the_view_and_a_padded_hour_is_the_same_hour(s
     assert_same_rows(spark.sql(f"SELECT * FROM {analysis.view_name}"), expected)
 
 
+def test_a_named_month_view_reads_only_its_own_folder(spark, awkward_dir, plan_of):
+    plan = plan_of(queries.trucks_by_road_month_view(spark, awkward_dir))
+    assert any("PartitionFilters" in line and "= 2011)" in line and "= 10)" in line for line in plan.splitlines())
+
+
 def test_threads_that_publish_at_once_each_get_their_own_period(spark, warehouse):
     hours = range(7, 15)
     views = side_by_side(spark, lambda hour: standard.VEHICLES_BY_DIRECTION.publish(warehouse, str(hour)), hours)
@@ -55,7 +60,8 @@ def test_every_direction_found_gets_a_column_of_its_own(spark, awkward_dir):
 
 def test_the_default_free_analysis_totals_buses_on_major_roads(spark, awkward_dir):
     result = queries.adhoc_star_analysis(spark, awkward_dir)
-    assert result.columns == ["year", "l_yn_upper", "brenmarch"]
+    assert result.columns == ["year", "lŵyn_upper", "brenmarch"]
+    assert [column.metadata["label"] for column in result.schema[1:]] == [' Lŵyn, "Upper" ', "Brenmarch"]
     statement = """
         SELECT year, sum(sum_buses_and_coaches) FILTER (region_id = 2),
                sum(sum_buses_and_coaches) FILTER (region_id = 1)

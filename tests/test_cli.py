@@ -52,9 +52,10 @@ def test_analyses_pivots_and_sql_read_the_warehouse(run, warehouse):
     assert run("sql", warehouse, "SELECT sum(sum_hgvs) AS trucks FROM fact") == [{"trucks": 11}]
 
 
-def test_a_plain_copy_passes_the_key_checks(run, warehouse, tmp_path):
-    assert main(["copy", str(warehouse), str(tmp_path)]) == 0
-    assert [row["orphan_facts"] for row in run("check-keys", tmp_path, "--plain", "parquet")] == [0] * 5
+def test_a_build_in_another_format_passes_the_key_checks_as_plain_tables(run, source, tmp_path):
+    run("build", source, tmp_path, "--format", "orc", "--calendar", "year")
+    assert list(tmp_path.glob("fact/year=2006/*.orc"))
+    assert [row["orphan_facts"] for row in run("check-keys", tmp_path, "--plain", "orc")] == [0] * 5
 
 
 def test_the_key_checks_fail_when_a_dimension_has_lost_its_rows(spark, warehouse, tmp_path):
@@ -65,18 +66,16 @@ def test_the_key_checks_fail_when_a_dimension_has_lost_its_rows(spark, warehouse
     assert ending.value.code == 1
 
 
-def test_a_reloaded_table_leaves_its_old_folder_to_a_retention_job(run, source, warehouse, capsys):
-    assert len(run("load", source, warehouse, "dim_road")) == 1
-    assert main(["unused", str(warehouse)]) == 0
-    replaced, staged = capsys.readouterr().out.split()
-    assert "/dim_road/" in replaced and staged.endswith("/staging")
+def test_a_reloaded_table_leaves_no_old_rows(run, source, warehouse):
+    assert len(run("load", source, warehouse, "dim_road")) == pq.read_table(warehouse / "dim_road").num_rows == 1
 
 
-def test_deliveries_are_applied_one_day_at_a_time(run, tmp_path):
+def test_deliveries_are_applied_one_day_at_a_time(run, tmp_path, capsys):
     archive = write_archive(tmp_path / "archive", [count(), count(flow=7, delivered_on=date(2007, 1, 10))])
     for day in ("2006-05-10", "2007-01-10", "2007-01-10"):
         (hour,) = run("apply", archive, tmp_path / "totals", "hourly_totals", day)
     assert (hour["sum_all_motor_vehicles"], hour["change"]) == (107, "updated")
+    assert main(["unused", str(tmp_path / "totals")]) == 0 and capsys.readouterr().out.endswith("year=2006/month=4\n")
     assert [day["motor_vehicles"] for day in run("reload-month", archive, tmp_path / "daily", 2006, 4)] == [107]
 
 

@@ -108,3 +108,12 @@ def test_the_sample_depends_on_the_seed_and_not_on_how_rows_are_split(spark, sup
     sample = rows_of(sampling.sample_days(counts))
     assert_same_rows(sampling.sample_days(counts.repartition(5)), sample)
     assert set(rows_of(sampling.sample_days(counts, seed=1))) != set(sample)
+
+
+def test_the_weighted_sample_comes_within_a_tenth_of_all_vehicles(spark, supplied_dir):
+    larger_dir = supplied_dir.replace("sf0.01", "sf0.1")
+    sample = sampling.sample_days(Archive(spark, larger_dir).counts())
+    units, estimate = sample.selectExpr("count(*)", "sum(weight * motor_vehicles)").first()
+    usable = "COLUMNS(['count_point_id', 'road_category', 'survey_date']) IS NOT NULL"
+    ((exact,),) = sql_rows(larger_dir, f"SELECT sum(flow) FROM count_rows WHERE {usable}", "count_rows")
+    assert units >= 1000 and estimate == pytest.approx(exact, rel=0.1)

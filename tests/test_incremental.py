@@ -7,13 +7,14 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans.incremental import periods, readings, roads, totals
-from starmart.plans.incremental.queries import CUT_OVER
+from starmart.operators.merge import Fold, fold_by, merge
+from starmart.plans.incremental import jobs, periods, readings, roads, totals
+from starmart.plans.incremental.queries import CUT_OVER, merge_fact_increment
 from starmart.plans.weather.periods import PERIOD_COLUMNS
 from starmart.sources.archive import Archive
 from starmart.storage.table import BY_MONTH, BY_YEAR, Table
 from tests.comparison import assert_matches_sql, assert_same_rows, files_of
-from tests.samples import count, count_frame, failing, report_frame
+from tests.samples import count, count_frame, failing, report_frame, write_archive
 
 
 @pytest.fixture
@@ -29,21 +30,44 @@ def deliveries(archive):
 
 def test_an_interrupted_or_repeated_merge_adds_nothing_twice(spark, archive, deliveries, tmp_path):
     table, (earlier, later) = Table(spark, str(tmp_path), BY_MONTH), deliveries
-    totals.add_to_hourly_totals(table, earlier, archive.areas(), "earlier")
+    totals.add_to_hourly_totals(table, earlier, archive.areas())
     with pytest.raises(Exception, match="executor lost"):
-        totals.add_to_hourly_totals(table, failing(later), archive.areas(), "later")
+        totals.add_to_hourly_totals(table, failing(later), archive.areas())
     for _ in range(2):
-        totals.add_to_hourly_totals(table, later, archive.areas(), "later")
+        totals.add_to_hourly_totals(table, later, archive.areas())
     assert_matches_sql(totals.hourly_totals(table), "merge_fact_increment", archive.location)
 
 
 def test_a_delivery_without_usable_rows_leaves_all_totals_unchanged(spark, archive, tmp_path):
     table = Table(spark, str(tmp_path), BY_YEAR)
-    for name, row in {"sound": count(), "unusable": count(hour="8h")}.items():
-        totals.add_to_hourly_totals(table, count_frame(spark, [row]), archive.areas(), name)
+    for row in (count(), count(hour="8h", delivered_on=date(2007, 1, 10))):
+        totals.add_to_hourly_totals(table, count_frame(spark, [row]), archive.areas())
     assert_same_rows(totals.hourly_totals(table).select("count_rows", "change"), [(1, "unchanged")])
 
 
+def test_a_grown_archive_and_the_daily_job_add_each_delivery_once(spark, tmp_path):
+    location, day = str(tmp_path / "totals"), date(2014, 1, 10)
+    rows = [count(), count(flow=7, delivered_on=day), count(flow=1000, delivered_on=date(2014, 2, 10))]
+    merge_fact_increment(spark, write_archive(tmp_path / "first", rows[:2]), location)
+    grown = write_archive(tmp_path / "grown", rows)
+    merge_fact_increment(spark, grown, location)
+    stored = jobs.JOBS["hourly_totals"](Archive(spark, grown), day, location, BY_MONTH)
+    assert_same_rows(stored.select("sum_all_motor_vehicles"), [(1107,)])
+    with pytest.raises(ValueError, match="2014-01-10 has changed"):
+        merge_fact_increment(spark, write_archive(tmp_path / "changed", [*rows, rows[1]]), location)
+
+
+def test_a_small_delivery_folds_only_its_own_keys_of_a_large_table(spark, tmp_path):
+    table, add_up, folded = Table(spark, str(tmp_path), BY_MONTH), fold_by(["id", *BY_MONTH], {"value": F.sum}), []
+    stored = spark.range(60_000).selectExpr("id", "2010 AS year", "int(id % 12 + 1) AS month", "1L AS value")
+    merge(table, stored, add_up)
+    before = files_of(table.read())
+    counting = Fold(add_up.keys, lambda rows: folded.append(rows.count()) or add_up(rows))
+    merge(table, stored.where("id IN (0, 1, 12)"), counting)
+    assert folded == [3, 6] and len(before - files_of(table.read())) == 2
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (60_000, 60_003)
+
+
 def test_readings_do_not_depend_on_the_order_of_deliveries(spark, archive, deliveries, tmp_path):
     table, (earlier, later) = Table(spark, str(tmp_path), BY_YEAR), deliveries
     for delivery in (later, earlier, later):

@@ -157,6 +157,8 @@ def test_a_cross_tab_keeps_labels_apart_that_make_the_same_name(spark, tmp_path)
     table = cross_tab(rows, ["key"], "label", "value", sheet_width=5).store(str(tmp_path))
     wide = table.whole()
     assert wide.columns == ["key", *names.values()]
+    wide.write.parquet(f"{tmp_path}/wide")
+    assert [column.metadata["label"] for column in spark.read.parquet(f"{tmp_path}/wide").schema[1:]] == list(names)
     assert_same_rows(wide, [("x", *range(1, 10)), (None, 0, 0, 0, 0, 0, 0, 0, 10, 0)])
     assert_same_rows(table.cells("value").where("value > 0"), totals)
 

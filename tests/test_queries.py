@@ -41,6 +41,20 @@ def answer(spark, request, outcomes):
     return on
 
 
+@pytest.fixture
+def scalable_writes(spark, monkeypatch):
+    """Fails a query as soon as it writes out a plan with an unscalable step, be it to a table or to scratch space."""
+    frames = type(spark.range(0))
+    writer_of = frames.write.fget
+
+    def checked(rows):
+        assert not UNSCALABLE_STEPS.search(rows._jdf.queryExecution().sparkPlan().toString())
+        return writer_of(rows)
+
+    monkeypatch.setattr(frames, "write", property(checked))
+
+
+@pytest.mark.usefixtures("scalable_writes")
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_its_sql_on_awkward_rows(answer, awkward_dir, plan_of, name):
     result, rows = answer(awkward_dir)
@@ -61,6 +75,8 @@ def test_copes_with_no_rows_at_all(answer, empty_dir, name):
     result, rows = answer(empty_dir)
     if name in WITH_SQL:
         assert_matches_sql(result, name, empty_dir, rows)
+    elif name == "replace_warehouse":
+        assert [row[1:] for row in rows if row[0] != "dim_regions"] == [(0, 0, 0, 0)] * 5
     else:
         assert rows == []
 

@@ -6,8 +6,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from starmart.storage.scratch import materialize, scratch_root
-from starmart.storage.table import BY_MONTH, BY_YEAR, MissingTable, Receipt, Table, calendar_layout
+from starmart.storage.files import Files
+from starmart.storage.plain import refresh
+from starmart.storage.scratch import interim_tables, materialize, scratch_root
+from starmart.storage.table import BY_MONTH, MissingTable, Receipt, Table
 from tests.comparison import assert_same_rows
 from tests.samples import failing, frame
 
@@ -80,8 +82,19 @@ def test_rows_with_other_columns_are_refused(table, rows):
         table.append(rows(*STORED).withColumnRenamed("name", "label"))
 
 
-def test_larger_tables_get_finer_folders():
-    assert [calendar_layout(size) for size in (2**20, 2**32, 2**46)] == [(), BY_YEAR, BY_MONTH]
+def test_a_refresh_never_overwrites_a_folder_that_holds_other_files(rows, tmp_path):
+    (tmp_path / "fact").mkdir()
+    (tmp_path / "fact" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        refresh(rows(*STORED), str(tmp_path), "fact")
+    assert (tmp_path / "fact" / "notes.txt").exists()
+
+
+def test_interim_tables_are_freed_at_the_end_of_their_block(spark, rows):
+    with interim_tables(spark) as keep:
+        (file,) = keep(rows(*STORED), "test").inputFiles()
+        assert Files(spark, file).exists(file)
+    assert not Files(spark, file).exists(file)
 
 
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, rows):

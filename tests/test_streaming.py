@@ -79,6 +79,24 @@ def test_trucks_that_arrive_years_late_update_their_own_month_once(spark, tmp_pa
     assert_same_rows(site.run(), [(*month, "PA", 2, 12, date(2012, 1, 1)), (*month, "TM", 1, 5, date(2006, 5, 10))])
 
 
+def test_a_fresh_checkpoint_is_refused_instead_of_skipping_new_files(spark, tmp_path):
+    site = Site(spark, tmp_path, jobs.TRUCK_TOTALS)
+    site.deliver_counts(count())
+    site.run()
+    (tmp_path / "table" / "_checkpoint").rename(tmp_path / "mislaid")
+    site.deliver_counts(count(all_hgvs=1000))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        site.run()
+
+
+def test_a_file_whose_columns_are_in_another_order_stops_the_stream(spark, tmp_path):
+    site, names = Site(spark, tmp_path, jobs.TRUCK_TOTALS), SCHEMAS[jobs.COUNTS].names
+    swapped = {"lgvs": "all_hgvs", "all_hgvs": "lgvs"}
+    write_csv(tmp_path / jobs.COUNTS / "swapped.csv", [swapped.get(name, name) for name in names], [count()])
+    with pytest.raises(StreamingQueryException, match="another order in .*swapped.csv"):
+        site.run()
+
+
 def test_copies_are_recognised_after_a_crash(spark, tmp_path):
     site = Site(spark, tmp_path, jobs.DISTINCT_COUNTS)
     records = [count(), count(point=None, day="never"), count(hour="07"), count(flow=101)]

@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from pathlib import Path
+from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from starmart.plans.analyses.standard import TRUCKS_BY_ROAD, VEHICLES_BY_WEATHER
-from starmart.plans.quality.audits import key_checks
-from starmart.plans.warehouse import build, export
+from starmart.plans.quality.audits import key_checks, reconciliation
+from starmart.plans.warehouse import build, export, queries
 from starmart.plans.warehouse.fact import resolved_fact
 from starmart.plans.warehouse.local_fact import local_fact
 from starmart.plans.warehouse.store import TABLES, PlainTables, Warehouse
+from starmart.schemas import CODE_COLUMN, COUNT_FILE_COLUMNS, MISSPELT_CODE_COLUMN
 from starmart.session import side_by_side
 from starmart.sources.archive import Archive
 from starmart.sources.areas import with_region
 from starmart.sources.folder import SourceFolder
 from starmart.storage.table import BY_MONTH, MissingTable
-from tests.comparison import assert_same_rows, rows_of
-from tests.samples import count, sentence, write_source_folder
+from tests.comparison import assert_same_rows, files_of, rows_of
+from tests.samples import count, sentence, write_archive, write_csv, write_source_folder
 
 COUNT_FILES = [
     [count(), count(flow="12.5"), count(code="Z9"), count(direction=None), count(day="2006-02-30")],
@@ -52,7 +52,7 @@ def warehouse(spark, source, tmp_path_factory):
 
 
 def loaded_tables(warehouse):
-    return [name for name in TABLES if warehouse.table(name).exists()]
+    return [name for name in TABLES if warehouse.has(name)]
 
 
 def test_small_dimensions_hold_every_value_under_a_stable_id(warehouse):
@@ -101,13 +101,12 @@ def test_a_build_that_stops_anywhere_resumes_to_the_same_warehouse(spark, source
         stopped = Warehouse(spark, str(tmp_path / stop))
         with pytest.raises(build.BuildStopped):
             build.build(source, stopped, should_stop=lambda name: name == stop)
-        kept = {name: stopped.table(name).folders() for name in loaded_tables(stopped)}
+        kept = {name: files_of(stopped.read(name)) for name in loaded_tables(stopped)}
         assert tuple(kept) == TABLES[: TABLES.index(stop)]
 
         reopened = Warehouse(spark, stopped.location)
         assert (*kept, *build.resume(source, reopened)) == TABLES
-        assert {name: reopened.table(name).folders() for name in kept} == kept
-        assert any(f"/generation-1/{stop}/" in folder for folder in reopened.unused_folders())
+        assert {name: files_of(reopened.read(name)) for name in kept} == kept
         for name in TABLES:
             assert_same_rows(reopened.read(name), expected[name])
 
@@ -115,31 +114,82 @@ def test_a_build_that_stops_anywhere_resumes_to_the_same_warehouse(spark, source
         outcome.result()
 
 
-def test_no_table_appears_after_a_failed_load_and_the_restart_needs_no_count_files(spark, warehouse, tmp_path):
-    folder = write_source_folder(tmp_path / "source", COUNT_FILES, weather=None)
+def test_a_failed_load_ends_the_build_before_the_counts_are_read(spark, source, warehouse, tmp_path):
+    class WithoutWeather(SourceFolder):
+        def counts(self):
+            raise AssertionError("the counts were read")
+
     broken = Warehouse(spark, str(tmp_path / "warehouse"))
     with pytest.raises(AnalysisException, match="weather.txt"):
-        build.build(SourceFolder(spark, folder), broken)
+        build.build(WithoutWeather(spark, write_source_folder(tmp_path / "source", COUNT_FILES, None)), broken)
     assert loaded_tables(broken) == ["dim_regions"]
-    build.resume(SourceFolder(spark, write_source_folder(tmp_path / "mended", [], WEATHER)), broken)
+    build.resume(source, broken)
     assert_same_rows(broken.read("fact"), warehouse.read("fact"))
 
 
-def test_clearing_hides_the_old_tables_from_all_but_open_readers(spark, source, tmp_path):
-    reader = Warehouse(spark, str(tmp_path))
-    build.load(source, reader, "dim_regions")
-    Warehouse(spark, reader.location).clear()
-    cleared = Warehouse(spark, reader.location)
+def test_clearing_leaves_no_old_row_for_any_reader(spark, source, tmp_path):
+    cleared = Warehouse(spark, str(tmp_path))
+    for _ in range(2):
+        queries.load_dim_regions(spark, source.location, cleared.location)
+    assert spark.read.parquet(f"{tmp_path}/dim_regions").count() == 5
+    cleared.clear()
+    assert spark.read.parquet(f"{tmp_path}/dim_regions").count() == 0
     with pytest.raises(MissingTable):
         build.load(source, cleared, "dim_weather")
-    assert reader.read("dim_regions").count() == 5
-    assert cleared.unused_folders() == [f"{tmp_path}/generation-0"]
 
 
-def test_a_plain_copy_in_another_format_gives_the_same_analysis(spark, warehouse, tmp_path):
-    warehouse.copy_to(str(tmp_path), "orc")
-    copy = PlainTables(spark, str(tmp_path), "orc")
-    assert_same_rows(VEHICLES_BY_WEATHER.table(copy), VEHICLES_BY_WEATHER.table(warehouse))
+def test_a_replacement_in_another_format_frees_the_old_files_and_counts_the_changes(spark, tmp_path):
+    late = date(2014, 3, 1)
+    counts = [count(), count(hour=8), count(hour=8, delivered_on=late), count(road_category="MB", delivered_on=late)]
+    text = sentence("A1", "2006-04-12 07:00", "Fog")
+    archive = write_archive(tmp_path / "archive", counts, [(1, text, date(2006, 5, 1)), (2, text, late)])
+    expected = [("dim_regions", 5, 5, 0, 0), ("dim_weather", 1, 2, 1, 2), ("dim_road", 1, 2, 0, 1)]
+    expected += [("dim_directions", 1, 1, 0, 0), ("dim_time", 2, 2, 0, 0), ("fact", 2, 3, 1, 2)]
+    assert_same_rows(queries.replace_warehouse(spark, archive, f"{tmp_path}/warehouse"), expected)
+    assert {file.suffix for file in tmp_path.glob("warehouse/**/part-*")} == {".orc"}
+
+
+def test_reloading_roads_cannot_relabel_stored_trucks(spark, tmp_path):
+    def source_of(*categories):
+        rows = [[count(road_category=category) for category in categories]]
+        return SourceFolder(spark, write_source_folder(tmp_path / "".join(categories), rows, []))
+
+    stored = Warehouse(spark, f"{tmp_path}/warehouse")
+    build.build(source_of("PA"), stored)
+    assert_same_rows(build.load(source_of("MB", "PA"), stored, "dim_road"), [("PA", "Major", 1), ("MB", "Major", 2)])
+    assert_same_rows(TRUCKS_BY_ROAD.table(stored).select("pa", "mb"), [(5, 0)])
+    build.load(source_of("MB"), stored, "dim_road")
+    with pytest.raises(MissingTable, match="fact"):
+        TRUCKS_BY_ROAD.table(stored)
+
+
+def test_fractions_of_any_length_are_added_exactly_from_files_with_windows_line_ends(spark, tmp_path):
+    third = "0." + "3" * 50
+    flows = {
+        7: (["0.3333333333", "0.6666666667"], 1),
+        8: ([third, third, third], 0),
+        9: ([third, third, third, "0." + "0" * 49 + "1"], 1),
+        10: (["2", "-0." + "0" * 30 + "1"], 1),
+        11: (["-2", "0." + "0" * 30 + "1"], -1),
+        12: (["-0.3333333333", "-0.6666666667"], -1),
+    }
+    rows = [count(hour=hour, flow=flow, road_name="two\nlines") for hour, (terms, _) in flows.items() for flow in terms]
+    source = SourceFolder(spark, write_source_folder(tmp_path / "source", [rows], []), multiline=True)
+    stored = Warehouse(spark, f"{tmp_path}/warehouse")
+    build.build(source, stored)
+    expected = [(int(f"20060410{hour}"), total) for hour, (_, total) in flows.items()]
+    assert_same_rows(stored.read("fact").select("timestamp_id", "sum_all_motor_vehicles"), expected)
+    assert_same_rows(reconciliation(source.counts(), stored).select("kept_rows", "source_motor"), [(15, 1)])
+
+
+def test_a_header_may_respell_the_code_but_not_reorder_the_columns(spark, tmp_path):
+    source = SourceFolder(spark, write_source_folder(tmp_path, [[count()]], None))
+    respelt = [CODE_COLUMN if name == MISSPELT_CODE_COLUMN else name for name in COUNT_FILE_COLUMNS]
+    write_csv(tmp_path / "mainData1.csv", ["\ufeff" + respelt[0], *respelt[1:]], [count()])
+    assert_same_rows(source.counts().select("lgvs"), [("10",), ("10",)])
+    write_csv(tmp_path / "mainData2.csv", [*respelt[:-3], "all_hgvs", "lgvs", respelt[-1]], [count()])
+    with pytest.raises(Exception, match="another order"):
+        source.counts().select("lgvs").collect()
 
 
 def test_key_checks_find_fact_rows_whose_dimension_row_is_gone(spark, warehouse):
@@ -153,12 +203,12 @@ def test_key_checks_find_fact_rows_whose_dimension_row_is_gone(spark, warehouse)
 
 
 def test_a_second_export_replaces_the_first_and_keeps_all_text(spark, awkward_dir, tmp_path):
-    archive, table = Archive(spark, awkward_dir), export.export_table(spark, str(tmp_path))
+    archive = Archive(spark, awkward_dir)
     areas = archive.areas()
     fact = local_fact(archive.counts(), archive.reports(), areas)
     for _ in range(2):
-        export.export_fact(fact, areas, table)
+        exported = export.export_fact(fact, areas, str(tmp_path))
     named = with_region(fact, areas, "local_authority_name")
-    assert_same_rows(table.read().select(*named.columns), named)
-    (folder,) = table.folders()
-    assert next(Path(folder).glob("year=2006/region_ons_code=R1/*.csv")).read_text().startswith("authority_code,")
+    assert_same_rows(exported.select(*named.columns), named)
+    assert spark.read.csv(f"{tmp_path}/flat_fact", header=True, multiLine=True, escape='"').count() == named.count()
+    assert next(tmp_path.glob("flat_fact/year=2006/region_ons_code=R1/*.csv")).read_text().startswith("authority_code,")
