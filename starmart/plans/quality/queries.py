@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.routing import accepted, quarantined, routed_table
-from starmart.plans.quality import audits, deliveries, landing, profiling, validation
+from starmart.plans.quality import audits, deliveries, landing, profiling, repair, validation
 from starmart.plans.warehouse.queries import finished_warehouse
 from starmart.sources.archive import Archive
 from starmart.storage.scratch import scratch_folder
@@ -38,6 +38,14 @@ def validate_counts(spark: SparkSession, data_dir: str, location: str | None = N
     return validation.verdict_summary(_stored(validation.route_counts(archive.counts(), archive.areas()), location))
 
 
+def repair_quarantined_counts(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+    """Repair the quarantine that ``validate_counts`` stored, or stores now, and release the rows that then pass."""
+    table = routed_table(spark, location or scratch_folder(spark, "validated"))
+    if not table.exists():
+        validate_counts(spark, data_dir, table.location)
+    return repair.release_repaired(table, Archive(spark, data_dir).areas())
+
+
 def validate_weather_lines(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
     """Store the usable weather reports typed, and return the quarantined lines with their reasons."""
     archive = Archive(spark, data_dir)

@@ -35,8 +35,8 @@ def typed_beside_raw(counts: DataFrame, areas: DataFrame) -> DataFrame:
     return with_region(typed, areas, "region_ons_code", how="left")
 
 
-def route_counts(counts: DataFrame, areas: DataFrame) -> DataFrame:
-    """Accept the rows that pass every check; the others get a ``verdict`` naming all checks that failed."""
+def judged_counts(counts: DataFrame, areas: DataFrame) -> DataFrame:
+    """The rows of :func:`typed_beside_raw` with a ``verdict`` that names all checks which they fail."""
     needs = {
         "date": ["survey_date"],
         "hour": ["hour"],
@@ -48,7 +48,12 @@ def route_counts(counts: DataFrame, areas: DataFrame) -> DataFrame:
     failures = [
         F.when(F.expr(" OR ".join(f"{name} IS NULL" for name in fields)), check) for check, fields in needs.items()
     ]
-    judged = typed_beside_raw(counts, areas).withColumn("verdict", F.concat_ws(",", *failures))
+    return typed_beside_raw(counts, areas).withColumn("verdict", F.concat_ws(",", *failures))
+
+
+def route_counts(counts: DataFrame, areas: DataFrame) -> DataFrame:
+    """Accept the rows that pass every check, and quarantine the others with their verdict."""
+    judged = judged_counts(counts, areas)
     return route(judged, F.col("verdict") == "", accept=TYPED_COLUMNS, quarantine=["raw.*", "verdict"])
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.plans.traffic import distributions, rankings, rhythms, series, totals
+from starmart.plans.traffic import counters, distributions, rankings, rhythms, series, totals
 from starmart.sources.archive import Archive
 
 
@@ -87,3 +87,8 @@ def flow_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def clipped_baseline_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each count point's baseline flow, found by repeatedly discarding extreme counts."""
     return distributions.clipped_baselines(Archive(spark, data_dir).counts())
+
+
+def counter_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each automatic counter's year: availability, longest outage, daily flow, night share and design hour."""
+    return counters.year_report(Archive(spark, data_dir).counter_hours())
