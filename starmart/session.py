@@ -21,6 +21,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A task can then write accepted and quarantined rows side by side, without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # Ten years of monthly folders are listed sooner than a job with a task for each can be started.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     # Recording the Python call site of every column expression makes wide plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A build generates more classes than the default cache holds, and streams reuse theirs in every batch.
