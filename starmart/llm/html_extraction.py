@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.llm.batches import SLICE_ROWS, column_function, map_batches, map_slices, rows_in
-from starmart.llm.outlines import Outline, Page, read_page, slots, text_hash
+from starmart.llm.outlines import Outline, read_page, slots, text_hash
 from starmart.llm.spans import strings_of
 from starmart.llm.urls import host_of
 from starmart.llm.wrappers import Wrapper, element_count
