@@ -47,17 +47,20 @@ def column_function(
     return F.arrow_udf(in_slices, returns)
 
 
+def sliced(batches: Iterator[pa.RecordBatch], slice_bytes: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches with a ``text`` column into :func:`slices`."""
+    for batch in batches:
+        for part in slices(batch["text"], slice_bytes):
+            yield batch[part]
+        # A worker outlives its task, and Arrow would keep the memory of its busiest moment for good.
+        pa.default_memory_pool().release_unused()
+
+
 def map_slices(
     rows: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, slice_bytes: int = _SLICE_BYTES
 ) -> DataFrame:
     """Turn each slice of rows with a ``text`` column into any number of rows."""
-
-    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch["text"], slice_bytes):
-                yield work(batch[part])
-
-    return map_batches(rows, in_slices, schema)
+    return map_batches(rows, lambda batches: map(work, sliced(batches, slice_bytes)), schema)
 
 
 def map_batches(

@@ -19,13 +19,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import column_function, map_batches, map_slices, rows_in
+from starmart.llm.batches import column_function, map_batches, map_slices, rows_in, sliced
 from starmart.llm.bpe_codec import ID_TYPE, Codec, Part, concatenate, halves, shared_codec
 from starmart.llm.spans import strings_of
 
-# The larger a slice, the more often a word recurs in it.
-_SLICE_BYTES = 2**22
-
 
 @dataclass(frozen=True)
 class BpeTokenizer:
@@ -66,14 +63,14 @@ class BpeTokenizer:
 
         def join_leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for first in batches:
-                for own_id, packed in self._joined(rows_in(itertools.chain([first], batches))):
+                for own_id, packed in self._joined(rows_in(sliced(itertools.chain([first], batches)))):
                     yield result(pa.array([own_id], first["id"].type), pa.array([packed], pa.binary()))
 
         long_texts = texts.where(is_long).withColumn("content", F.sha2("text", 256))
         leaves = map_slices(long_texts, self._leaves, leaf_schema).repartition("id", "content", "leaf")
-        encoded = map_slices(leaves, encode_leaves, f"{leaf_schema}, token_ids binary", _SLICE_BYTES)
+        encoded = map_slices(leaves, encode_leaves, f"{leaf_schema}, token_ids binary")
         ordered = encoded.repartition("id", "content").sortWithinPartitions("id", "content", "leaf")
-        short = map_slices(texts.where(~is_long), encode_whole, schema, _SLICE_BYTES)
+        short = map_slices(texts.where(~is_long), encode_whole, schema)
         whole = short.union(map_batches(ordered, join_leaves, schema)).withColumnRenamed("id", id_column)
         return whole.withColumn("n_tokens", (F.octet_length("token_ids") / ID_TYPE.itemsize).cast("long"))
 

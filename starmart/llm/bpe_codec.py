@@ -12,12 +12,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer, models
 
 from starmart.llm import spans
+from starmart.llm.word_memory import ID_TYPE, WordMemory, pack
 
-ID_TYPE = np.dtype("<u4")
-"""How token ids are packed."""
-
-_REMEMBERED_WORDS = 500_000
-_LONGEST_REMEMBERED_WORD = 48
 _WORDS_PER_CALL = 4096
 
 _FIRST_REACH = 64
@@ -39,7 +35,7 @@ class Codec:
         splitter = tokenizer.pre_tokenizer
         drops_spaces = splitter is not None and [len(p) for p, _ in splitter.pre_tokenize_str(" a b\n")] == [1, 1]
         self._words_stand_alone = drops_spaces and all(content.split() == [content] for content in added)
-        self._remembered: dict[str, bytes] = {}
+        self._memory = WordMemory(max(tokenizer.get_vocab().values()))
 
     def encode(self, texts: list[str]) -> pa.BinaryArray:
         """The packed ids of each text. Where white space only parts words, each distinct word is encoded once."""
@@ -48,27 +44,24 @@ class Codec:
             return pa.array([np.array(encoding.ids, ID_TYPE).tobytes() for encoding in encodings], pa.binary())
         words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
         coded = words.values.dictionary_encode()
-        packed = pa.array(self._encode_words(coded.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        packed = self._encode_words(coded.dictionary)
         return pc.binary_join(pa.ListArray.from_arrays(words.offsets, packed.take(coded.indices)), b"")
 
-    def _encode_words(self, words: np.ndarray) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            # Common words come early, so the later half is the one to forget.
-            for _ in range(len(self._remembered) - _REMEMBERED_WORDS // 2):
-                self._remembered.popitem()
-        packed = list(map(self._remembered.get, words))
-        unknown = [at for at, ids in enumerate(packed) if ids is None]
-        for start in range(0, len(unknown), _WORDS_PER_CALL):
-            places = unknown[start : start + _WORDS_PER_CALL]
-            new_words = words[places].tolist()
-            encoding = self._tokenizer.encode(new_words, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            bounds = (np.searchsorted(encoding.word_ids, np.arange(len(places) + 1)) * ID_TYPE.itemsize).tolist()
-            for at, word, first, stop in zip(places, new_words, bounds, bounds[1:]):
-                packed[at] = ids[first:stop]
-                if len(word) <= _LONGEST_REMEMBERED_WORD:
-                    self._remembered[word] = packed[at]
-        return packed
+    def _encode_words(self, words: pa.StringArray) -> pa.BinaryArray:
+        packed = self._memory.recall(words)
+        if not packed.null_count:
+            return packed
+        new = words.filter(packed.is_null())
+        encoded = [self._learn(new.slice(start, _WORDS_PER_CALL)) for start in range(0, len(new), _WORDS_PER_CALL)]
+        return pc.replace_with_mask(packed, packed.is_null(), pa.concat_arrays(encoded))
+
+    def _learn(self, words: pa.StringArray) -> pa.BinaryArray:
+        listed = words.to_numpy(zero_copy_only=False).tolist()
+        encoding = self._tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        ids = np.array(encoding.ids, ID_TYPE)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        self._memory.remember(words, ids, counts)
+        return pack(ids, counts)
 
     def decode(self, packed: pa.Array) -> pa.StringArray:
         """The text of each row of packed ids, special tokens included. Null is empty; unknown ids are skipped."""

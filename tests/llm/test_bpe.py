@@ -9,6 +9,7 @@ import random
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 
 from starmart.llm.bpe import BpeTokenizer
 from starmart.llm.bpe_codec import ID_TYPE, Codec, Part, concatenate, halves
+from starmart.llm.word_memory import WordMemory
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, prose, with_clashes
 
@@ -46,6 +48,19 @@ def test_joins_anywhere_give_the_whole_encoding(name, runs, leaf_chars):
     assert _in_parts(codec, halves(text, leaf_chars)) == library.encode(text, add_special_tokens=False).ids
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.text("ab\x00é", min_size=1, max_size=30), unique=True), max_size=4))
+def test_words_that_share_a_place_in_the_memory_are_never_confused(calls):
+    memory, seen = WordMemory(greatest_id=255, place_bits=2), []
+    for words in calls:
+        ids = np.array([ord(letter) for word in words for letter in word], ID_TYPE)
+        memory.remember(pa.array(words, pa.string()), ids, np.array(list(map(len, words)), np.int64))
+        seen += words
+        recalled = dict(zip(seen, memory.recall(pa.array(seen, pa.string())).to_pylist()))
+        assert all(packed in (None, word.encode("utf-32-le")) for word, packed in recalled.items())
+        assert any(recalled.values()) == any(len(word.encode()) <= 24 for word in seen)
+
+
 def test_text_without_any_space_needs_only_short_windows(monkeypatch):
     codec, library = _both(FILES[0])
     text = "".join(random.Random(0).choices("etaoinshr", k=20_000))
