@@ -16,6 +16,7 @@ from starmart.plans.analyses import star
 from starmart.plans.analyses.standard import ANALYSES
 from starmart.plans.incremental import jobs as incremental
 from starmart.plans.incremental.totals import reload_month
+from starmart.plans.incremental.warehouse import WarehouseUpdates
 from starmart.plans.quality.audits import key_checks
 from starmart.plans.quality.landing import GatedFolder, check_files
 from starmart.plans.warehouse import build
@@ -113,6 +114,14 @@ def _apply(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return incremental.JOBS[args.job](Archive(spark, args.archive), args.day, args.location, args.calendar)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Bring the warehouse up to date with the archive's new deliveries, and list the fact rows that changed."""
+    archive, updates = Archive(spark, args.archive), WarehouseUpdates(Warehouse(spark, args.warehouse), args.state)
+    if args.built_before:
+        updates.adopt(*archive.deliveries(F.col("delivered_on") < args.built_before))
+    return updates.apply(*archive.deliveries(F.col("delivered_on") <= args.through))
+
+
 def _reload_month(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load one month of daily totals again from all deliveries in the archive."""
     table = Table(spark, args.location, BY_MONTH)
@@ -234,6 +243,12 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=incremental.JOBS)
     command.add_argument("day", type=date.fromisoformat, help="the day of the delivery, such as 2014-01-10")
 
+    command = add("update", _update, archive, warehouse)
+    command.add_argument("state", help="where the updates keep their exact sums and their list of changes")
+    day = {"type": date.fromisoformat, "metavar": "DAY"}
+    command.add_argument("--built-before", help="for the first update: the build had the deliveries before this", **day)
+    command.add_argument("--through", default=date.max, help="leave out deliveries after this day", **day)
+
     command = add("reload-month", _reload_month, archive, location)
     command.add_argument("year", type=int)
     command.add_argument("month", type=int, choices=range(1, 13))

@@ -13,6 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.plans.incremental import periods, readings, roads, totals
+from starmart.plans.incremental.warehouse import WarehouseUpdates
+from starmart.plans.warehouse.build import build
+from starmart.plans.warehouse.store import Warehouse
 from starmart.sources.archive import Archive
 from starmart.sources.weather import sound_reports
 from starmart.storage.scratch import scratch_folder
@@ -83,3 +86,19 @@ def reload_fact_month(
     table.overwrite(totals.daily_totals(_deliveries(counts, cut_over)[0]))
     totals.reload_month(table, counts, year, month)
     return table.read().withColumn("reloaded", (F.col("year") == year) & (F.col("month") == month)).drop(*BY_MONTH)
+
+
+def update_warehouse(
+    spark: SparkSession, data_dir: str, location: str | None = None, cut_over: date = CUT_OVER
+) -> DataFrame:
+    """Build the warehouse from the earlier deliveries, update it with all others, and list the changed fact rows.
+
+    The tables are kept at ``<location>/warehouse``. At a location that has been used, only new deliveries are applied.
+    """
+    archive, location = Archive(spark, data_dir), location or scratch_folder(spark, "updated")
+    warehouse, is_earlier = Warehouse(spark, f"{location}/warehouse"), F.col("delivered_on") < cut_over
+    updates = WarehouseUpdates(warehouse, f"{location}/updates")
+    if not updates.changes.exists():
+        build(archive.source_folder(delivered_before=cut_over), warehouse)
+        updates.adopt(*archive.deliveries(is_earlier))
+    return updates.apply(*archive.deliveries(~is_earlier))

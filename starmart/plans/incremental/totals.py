@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import year_and_month
 from starmart.operators.merge import fold_by, merge
+from starmart.plans.incremental.deliveries import unapplied
 from starmart.plans.warehouse.local_fact import HOURLY_KEY, HOURLY_SUMS, hourly_terms
 from starmart.sources.counts import flow_totals, usable_counts
-from starmart.storage.table import BY_MONTH, Receipt, Table
+from starmart.storage.table import BY_MONTH, Table
 
 _ADD_UP = fold_by(
     [*HOURLY_KEY, *BY_MONTH], {**dict.fromkeys(HOURLY_SUMS, F.sum), "first_load": F.min, "last_load": F.max}
@@ -21,14 +22,9 @@ def add_to_hourly_totals(table: Table, counts: DataFrame, areas: DataFrame) -> N
 
     The table records each ``delivered_on`` day with its number of rows, and refuses a day that has changed since.
     """
-    applied = table.receipts()
-    sizes = dict(counts.groupBy(F.col("delivered_on").cast("string")).count().collect())
-    if changed := [day for day, size in sizes.items() if applied.get(day, size) != size]:
-        raise ValueError(f"the delivery of {min(changed)} has changed since it was added to {table.location}")
-    due = [Receipt(day, size) for day, size in sizes.items() if day not in applied]
-    if sizes and not due:
+    new, due = unapplied(table, counts)
+    if not due and not counts.isEmpty():
         return
-    new = counts.where(F.col("delivered_on").cast("string").isin([day for day, _ in due]))
     load_no = F.lit(table.version() + 1)
     stamps = {"first_load": load_no, "last_load": load_no, **year_and_month("counted_at")}
     merge(table, hourly_terms(new, areas).withColumns(stamps), _ADD_UP, *due)

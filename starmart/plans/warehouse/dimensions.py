@@ -40,15 +40,18 @@ def _numbered(rows: DataFrame, columns: list[str], id_column: str) -> DataFrame:
     return numbered.withColumn(id_column, F.col(id_column).cast("int"))
 
 
-def extended(stored: DataFrame, fresh: DataFrame) -> DataFrame | None:
-    """A numbered dimension with the fresh one's new values numbered on; nothing if that lacks a stored value."""
+def numbered_on(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """A numbered dimension with the values that only these rows have, numbered on from its last id."""
     *columns, id_column = stored.columns
-    if not not_in(stored, fresh, columns).isEmpty():
-        return None
-    added = _numbered(not_in(fresh, stored, columns), columns, id_column)
+    added = _numbered(not_in(rows.select(*columns).distinct(), stored, columns), columns, id_column)
     return stored.unionByName(added.withColumn(id_column, F.col(id_column) + stored.count()))
 
 
+def extended(stored: DataFrame, fresh: DataFrame) -> DataFrame | None:
+    """A numbered dimension with the fresh one's new values numbered on; nothing if that lacks a stored value."""
+    return numbered_on(stored, fresh) if not_in(stored, fresh, stored.columns[:-1]).isEmpty() else None
+
+
 def road_dimension(keyed_counts: DataFrame) -> DataFrame:
     """Every combination of road category and road type, nulls included."""
     return _numbered(keyed_counts, ["road_category", "road_type"], "road_id")
@@ -77,6 +80,10 @@ def weather_dimension(lines: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per line of a known authority, valid halfway to that authority's neighbouring lines."""
     # The id only tells identical lines apart; it is stored so that both readers see the same one.
     numbered = identified_lines(lines, regions).withColumn("line_id", F.monotonically_increasing_id())
-    stored = materialize(numbered.drop("authority_code"), "weather-lines")
-    periods = with_periods(stored, "region_auth_id", F.col("slot"))
+    return weather_rows(materialize(numbered.drop("authority_code"), "weather-lines"))
+
+
+def weather_rows(lines: DataFrame) -> DataFrame:
+    """The weather dimension of stored :func:`identified_lines`, each with a ``line_id`` of its own."""
+    periods = with_periods(lines, "region_auth_id", F.col("slot"))
     return periods.select("weather_id", "condition", "from_date", "to_date")

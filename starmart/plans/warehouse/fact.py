@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import billionths, limbs, truncated, whole_part
-from starmart.operators.joins import as_lookup
+from starmart.operators.joins import as_lookup, broadcast_if_small
 from starmart.operators.merge import fold_by
 from starmart.plans.warehouse import keys
 from starmart.plans.warehouse.dimensions import with_authority_id
@@ -92,9 +92,13 @@ def weather_by_closing_hour(weather: DataFrame) -> DataFrame:
     return by_hour.agg(F.count("*").alias("weather_rows"))
 
 
-def fact_rows(sums: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """The fact table, from :func:`count_sums` and the stored dimensions; ``year`` and ``month`` serve its layout."""
-    hours = warehouse.lookup("dim_time").withColumn("clock_hour", keys.clock_hour_of_id(F.col("timestamp_id")))
+def fact_rows(sums: DataFrame, warehouse: Warehouse, times: DataFrame | None = None) -> DataFrame:
+    """The fact table, from :func:`count_sums` and the stored dimensions; ``year`` and ``month`` serve its layout.
+
+    With ``times``, a stored part of the time dimension, only the rows of those hours are made.
+    """
+    times = broadcast_if_small(warehouse.read("dim_time") if times is None else times)
+    hours = times.withColumn("clock_hour", keys.clock_hour_of_id(F.col("timestamp_id")))
     # Most periods end at a midnight, when hardly anyone counts.
     weather = weather_by_closing_hour(warehouse.read("dim_weather")).join(hours, "clock_hour", "left_semi")
     matched = (
@@ -110,12 +114,16 @@ def fact_rows(sums: DataFrame, warehouse: Warehouse) -> DataFrame:
     return with_all_vehicles(matched.select(*ids, "year", "month", *measures))
 
 
-def resolved_fact(warehouse: Star) -> DataFrame:
-    """The stored fact rows, with the road and direction in the place of their ids."""
+def resolved(rows: DataFrame, warehouse: Star, columns: Sequence[str]) -> DataFrame:
+    """The fact key and these columns of the rows, with the road and direction in the place of their ids."""
     names = ("region_auth_id", "road_category", "road_type", "weather_id", "direction_of_travel", "timestamp_id")
     return (
-        warehouse.read("fact")
-        .join(warehouse.lookup("dim_road"), "road_id")
+        rows.join(warehouse.lookup("dim_road"), "road_id")
         .join(warehouse.lookup("dim_directions"), "direction_id")
-        .select(*names, *FACT_MEASURES)
+        .select(*names, *columns)
     )
+
+
+def resolved_fact(warehouse: Star) -> DataFrame:
+    """The stored fact rows, with the road and direction in the place of their ids."""
+    return resolved(warehouse.read("fact"), warehouse, FACT_MEASURES)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import json
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,13 +83,14 @@ class Warehouse(Star):
         self._marker = f"{self.location}/_loads.json"
 
     def has(self, name: str) -> bool:
-        """Whether the table's load has finished."""
-        return name in self._loads()
+        """Whether the table's load, and any revision of it, has finished."""
+        load = self._loads().get(name)
+        return load is not None and not load.get("revising")
 
     def read(self, name: str) -> DataFrame:
-        load = self._loads().get(name)
-        if load is None:
+        if not self.has(name):
             raise MissingTable(f"no table {name} is loaded at {self.location}")
+        load = self._loads()[name]
         reader = self.spark.read.format(load["format"])
         if load["format"] in _FILE_FORMATS:
             reader = reader.schema(StructType.fromJson(load["schema"]))
@@ -99,9 +100,38 @@ class Warehouse(Star):
     def loading(self, name: str, rows: DataFrame) -> Iterator[None]:
         """Overwrite a table. It counts as loaded once the block ends without an error."""
         self.withdraw(name)
-        refresh(rows, self.location, name, self._format, self._fact_layout if name == "fact" else ())
+        layout = self._fact_layout if name == "fact" else ()
+        refresh(rows, self.location, name, self._format, layout)
         yield
-        self._record(self._loads() | {name: {"format": self._format, "schema": rows.schema.jsonValue()}})
+        load = {"format": self._format, "layout": layout, "schema": rows.schema.jsonValue()}
+        self._record(self._loads() | {name: load})
+
+    def write(self, name: str, rows: DataFrame) -> None:
+        """Overwrite a table, which then counts as loaded."""
+        with self.loading(name, rows):
+            pass
+
+    def stored_layout(self) -> Sequence[str]:
+        """The columns by which the fact table was cut into folders when it was loaded."""
+        return self._loads().get("fact", {}).get("layout", self._fact_layout)
+
+    def revision(self) -> int | None:
+        """The number of the last finished :meth:`revise`; nothing if a table has been loaded or withdrawn since."""
+        loads = self._loads()
+        numbers = {loads.get(name, {}).get("revision") for name in TABLES}
+        return numbers.pop() if len(numbers) == 1 else None
+
+    def revise(self, revision: int, tables: Mapping[str, DataFrame]) -> None:
+        """Overwrite these dimensions, and the fact folders that the given rows belong in, in their stored format.
+
+        The tables cannot be read until all are written. A revision that stopped is finished by repeating it.
+        """
+        loads = self._loads()
+        self._record({name: load | {"revising": name in tables} for name, load in loads.items()})
+        for name, rows in tables.items():
+            layout = self.stored_layout() if name == "fact" else ()
+            refresh(rows, self.location, name, loads[name]["format"], layout, keep_other_folders=True)
+        self._record({name: load | {"revising": False, "revision": revision} for name, load in loads.items()})
 
     def withdraw(self, *names: str) -> None:
         """Refuse to read these tables until they are loaded again."""

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import schemas
@@ -63,6 +63,10 @@ class Archive:
         """Raw weather lines, with an id and the day each was delivered."""
         return self._spread("weather_lines")
 
+    def deliveries(self, wanted: Column) -> tuple[DataFrame, DataFrame]:
+        """The count rows and the weather lines that meet a condition on ``delivered_on``."""
+        return self.counts().where(wanted), self.weather_lines().where(wanted)
+
     def landing_lines(self) -> DataFrame:
         """The lines of count files that have not been parsed yet."""
         return self._spread("landing_lines")
