@@ -11,6 +11,8 @@ the window that links them sees one row per block. No task ever holds the report
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -65,6 +67,19 @@ def with_periods_and_edges(reports: DataFrame, series: str, block: Column) -> Da
     return _joined_back(reports, edge_periods(reports, series, block))
 
 
+def days_around(reports: DataFrame, series: str, day: Sequence[str], is_new: Column) -> DataFrame:
+    """The days of each series that it takes to fit the new reports in; the columns ``day`` name and order them.
+
+    A report moves periods only on its own day and on the nearest reported day to either side; these have
+    ``may_move``. They depend on one more reported day, whose own periods the cut may falsify.
+    """
+    days = reports.groupBy(series, *day).agg(F.bool_or(is_new).alias("has_new"))
+    in_order = Window.partitionBy(series).orderBy(*day)
+    may_move, is_needed = (F.bool_or("has_new").over(in_order.rowsBetween(-steps, steps)) for steps in (1, 2))
+    marked = days.select(series, *day, may_move.alias("may_move"), is_needed.alias("is_needed"))
+    return marked.where("is_needed").drop("is_needed")
+
+
 def _own_midnight() -> Column:
     return midnight(F.col("reported_at"))
 

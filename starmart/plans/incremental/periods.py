@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.times import year_and_month
-from starmart.operators.joins import broadcast_if_fits
-from starmart.operators.periods import with_periods_and_edges
+from starmart.operators.joins import as_lookup, broadcast_if_fits
+from starmart.operators.periods import days_around, with_periods_and_edges
 from starmart.plans.weather.periods import report_day
 from starmart.storage.scratch import materialize
 from starmart.storage.table import BY_MONTH, Table
@@ -30,7 +30,7 @@ def period_table(spark: SparkSession, location: str, calendar: Sequence[str] = B
 def restate_periods(table: Table, reports: DataFrame) -> DataFrame:
     """Merge sound reports into a :func:`period_table`, and return each period that is new or has moved.
 
-    Reports that are already stored change nothing.
+    Only the days around the new reports are worked out again. Reports that are already stored change nothing.
     """
     arrived = materialize(reports.withColumns(year_and_month("reported_at")), "reports")
     if not table.exists():
@@ -44,15 +44,13 @@ def restate_periods(table: Table, reports: DataFrame) -> DataFrame:
     # An anti join cannot broadcast its left side, so on its own it would shuffle every stored id.
     repeated = nearby.join(broadcast_if_fits(arrived.select("line_id")), "line_id", "left_semi")
     new = arrived.join(repeated, "line_id", "left_anti")
-    movable = (
-        stored.where(F.col("is_edge") == 1)
-        .join(arrived.select("authority_code").distinct(), "authority_code", "left_semi")
-        .drop("is_edge")
-        .withColumnsRenamed(_OLD_NAMES)
-    )
-    contenders = materialize(movable.unionByName(new, allowMissingColumns=True), "contenders")
+    edges = stored.where(F.col("is_edge") == 1).drop("is_edge").withColumnsRenamed(_OLD_NAMES)
+    both = edges.unionByName(new, allowMissingColumns=True).withColumn("day", report_day())
+    days = as_lookup(days_around(both, "authority_code", ["day"], F.col("old_from_date").isNull()), "near-days")
+    contenders = materialize(both.join(days, ["authority_code", "day"]).drop("day"), "contenders")
     is_as_before = F.array(*_OLD_NAMES.keys()) == F.array(*_OLD_NAMES.values())
-    changed = materialize(_with_periods(contenders).where(~is_as_before), "changes")
+    restated = _with_periods(contenders).where(F.col("may_move") & ~is_as_before)
+    changed = materialize(restated.drop("may_move"), "changes")
     if not changed.isEmpty():
         moved = changed.where(F.col("old_from_date").isNotNull())
         vacated = table.partitions_of(moved.withColumn("is_edge", F.lit(1)))

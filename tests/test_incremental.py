@@ -115,3 +115,18 @@ def test_reloading_a_month_leaves_the_files_of_other_months(spark, tmp_path):
         totals.reload_month(table, count_frame(spark, [april, may] * 3), 2006, 4)
     assert_same_rows(table.read().select("month", "motor_vehicles"), [(4, 300), (5, 100)])
     assert files_of(table.read([(2006, 5)])) == files_of_may
+
+
+def test_a_late_report_restates_only_the_days_around_it(spark, tmp_path, monkeypatch):
+    table, with_periods, restated = periods.period_table(spark, str(tmp_path)), periods.with_periods_and_edges, []
+    days = [f"2006-{month:02}-{day}" for month in range(1, 13) for day in (10, 20)]
+    periods.restate_periods(table, report_frame(spark, [("A1", f"{day} 12:00", "Fog") for day in days]))
+
+    def counting(reports, *arguments):
+        restated.append(reports.count())
+        return with_periods(reports, *arguments)
+
+    monkeypatch.setattr(periods, "with_periods_and_edges", counting)
+    changes = periods.restate_periods(table, report_frame(spark, [("A1", "2006-04-14 12:00", "Rain")], first_id=99))
+    assert_same_rows(changes.select("line_id", "change"), [(7, "updated"), (8, "updated"), (99, "inserted")])
+    assert restated == [5]
