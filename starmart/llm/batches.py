@@ -19,11 +19,18 @@ from starmart.storage.scratch import exclusive, scratch_folder
 
 SLICE_ROWS = 1024
 _SLICE_BYTES = 2**20
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _LIBRARY = "starmart"
 _applications_with_library: set[str] = set()
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session names a size, have it send a few slices at a time; each batch lies off the heap in copies."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, str(4 * _SLICE_BYTES))
+
+
 def slices(texts: pa.Array, slice_bytes: int = _SLICE_BYTES) -> Iterator[slice]:
     """Consecutive ranges of rows with at most ``slice_bytes`` of text; a longer text has a range to itself."""
     ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)

@@ -19,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import column_function, map_batches, map_slices, rows_in, sliced
+from starmart.llm.batches import column_function, map_batches, map_slices, prefer_small_batches, rows_in, sliced
 from starmart.llm.bpe_codec import ID_TYPE, Codec, Part, concatenate, halves, shared_codec
 from starmart.llm.spans import strings_of
 
@@ -33,7 +33,11 @@ class BpeTokenizer:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, leaf_size: int = 2**14) -> BpeTokenizer:
-        """Read a local JSON file of the ``tokenizers`` library; its size depends on the vocabulary alone."""
+        """Read a local JSON file of the ``tokenizers`` library; its size depends on the vocabulary alone.
+
+        A session that has not chosen the size of its Arrow batches gets small ones from here on.
+        """
+        prefer_small_batches(spark)
         return cls(spark.sparkContext.broadcast(Path(path).read_text(encoding="utf-8")), leaf_size)
 
     def encode(
