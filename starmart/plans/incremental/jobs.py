@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmart.plans.incremental import periods, readings, roads, totals
 from starmart.sources.archive import Archive
 from starmart.sources.weather import sound_reports
+from starmart.storage.scratch import scratch_scope
 from starmart.storage.table import Table
 
 Job = Callable[[Archive, date, str, Sequence[str]], DataFrame]
@@ -41,7 +42,8 @@ def _roads(archive: Archive, day: date, location: str, _calendar: Sequence[str])
 
 def _weather_periods(archive: Archive, day: date, location: str, calendar: Sequence[str]) -> DataFrame:
     table = periods.period_table(archive.spark, location, calendar)
-    periods.restate_periods(table, sound_reports(_delivered(archive.weather_lines(), day)))
+    with scratch_scope(archive.spark):
+        periods.restate_periods(table, sound_reports(_delivered(archive.weather_lines(), day)))
     return table.read()
 
 

@@ -18,7 +18,7 @@ from starmart.plans.warehouse.build import build
 from starmart.plans.warehouse.store import Warehouse
 from starmart.sources.archive import Archive
 from starmart.sources.weather import sound_reports
-from starmart.storage.scratch import scratch_folder
+from starmart.storage.scratch import scratch_folder, scratch_scope
 from starmart.storage.table import BY_MONTH, Table, folders_by
 
 CUT_OVER = date(2014, 1, 1)
@@ -68,7 +68,8 @@ def restate_weather_periods(
     archive = Archive(spark, data_dir)
     table = periods.period_table(spark, location or scratch_folder(spark, "periods"), folders_by(calendar))
     earlier, later = map(sound_reports, _deliveries(archive.weather_lines(), cut_over))
-    periods.restate_periods(table, earlier)
+    with scratch_scope(spark):
+        periods.restate_periods(table, earlier)
     return periods.restate_periods(table, later)
 
 

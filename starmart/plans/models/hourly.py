@@ -21,7 +21,7 @@ from starmart.operators.projection import evaluated_once
 from starmart.plans.models.seasonality import Factors, fit_factors, point_cells, with_calendar
 from starmart.schemas import SURVEY_HOURS
 from starmart.sources.counts import usable_counts
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import materialize, scratch_scope
 
 _SITE = ("count_point_id", "direction_of_travel")
 _READING = (*_SITE, "survey_date", "hour")
@@ -145,7 +145,8 @@ def _seasonal_factor(days: DataFrame) -> Column:
     levelled = evaluated_once(weighted)
     levelled = levelled.dropna(subset="day_mean")
 
-    by_day = fit_factors(point_cells(levelled, ["day_mean"], _DAY_KINDS), ["day_mean"], _SWEEPS)["day_mean"]
+    with scratch_scope(days.sparkSession):
+        by_day = fit_factors(point_cells(levelled, ["day_mean"], _DAY_KINDS), ["day_mean"], _SWEEPS)["day_mean"]
     by_hour = (
         levelled.select("day_mean", "scale", F.posexplode("means").alias("hour", "actual"))
         .dropna(subset="actual")

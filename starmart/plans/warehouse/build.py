@@ -18,7 +18,7 @@ from starmart.plans.warehouse.store import TABLES, Warehouse
 from starmart.sources.archive import Archive
 from starmart.sources.areas import area_hierarchy
 from starmart.sources.folder import SourceFolder
-from starmart.storage.scratch import interim_tables, materialize
+from starmart.storage.scratch import interim_tables, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -65,7 +65,7 @@ def load(source: Source, warehouse: Warehouse, name: str) -> DataFrame:
     """
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}; choose from {', '.join(TABLES)}")
-    with _summed_counts(source, warehouse) as sums:
+    with _summed_counts(source, warehouse) as sums, scratch_scope(warehouse.spark):
         rows = _rows(source, warehouse, name, sums if name == "fact" else lambda: keyed_counts(source.counts()))
         if name in _NUMBERED and warehouse.has("fact"):
             extended = dimensions.extended(warehouse.read(name), rows) if warehouse.has(name) else None
@@ -87,7 +87,7 @@ def resume(source: Source, warehouse: Warehouse, should_stop: StopSignal | None
     warehouse.clear(due)
     with _summed_counts(source, warehouse) as sums:
         for name in due:
-            with warehouse.loading(name, _rows(source, warehouse, name, sums)):
+            with scratch_scope(warehouse.spark), warehouse.loading(name, _rows(source, warehouse, name, sums)):
                 if should_stop and should_stop(name):
                     raise BuildStopped(f"stopped while loading {name}")
                 log.info("loaded %s into %s", name, warehouse.location)

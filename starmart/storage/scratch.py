@@ -7,7 +7,9 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
+from contextvars import ContextVar
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,6 +18,7 @@ from starmart.storage.files import Files
 # The scratch folder of each application and shared folder.
 _roots: dict[tuple[str, str], str] = {}
 _locks: dict[str, threading.Lock] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scope folder", default=None)
 
 
 def exclusive(name: str) -> threading.Lock:
@@ -51,22 +54,39 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute the rows once, into Parquet files, for a plan that reads them more than once.
 
-    Later scans still prune columns, and the optimizer sees the true size instead of an estimate.
+    Later scans still prune columns, and the optimizer sees the true size instead of an estimate. The files last
+    until the end of the enclosing :func:`scratch_scope`, or else of the application.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, purpose))
+    return _written(_scope_folder.get() or scratch_root(rows.sparkSession), rows, purpose)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
+def _written(parent: str, rows: DataFrame, purpose: str) -> DataFrame:
+    folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def _block_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    root = scratch_root(spark)
+    return Files(spark, root).temporary_folder(root, "interim-")
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free all that this thread materializes within the block at its end. Results must be written out by then."""
+    with _block_folder(spark) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 @contextmanager
 def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
     """Gives a function like :func:`materialize` whose files last only until the end of the block."""
-    root = scratch_root(spark)
-    with Files(spark, root).temporary_folder(root, "interim-") as folder:
-        yield lambda rows, purpose: _written(rows, f"{folder}/{purpose}-{uuid.uuid4().hex}")
+    with _block_folder(spark) as folder:
+        yield partial(_written, folder)
 
 
 @contextmanager

@@ -8,7 +8,7 @@ import pytest
 
 from starmart.storage.files import Files
 from starmart.storage.plain import refresh
-from starmart.storage.scratch import interim_tables, materialize, scratch_root
+from starmart.storage.scratch import interim_tables, materialize, scratch_root, scratch_scope
 from starmart.storage.table import BY_MONTH, MissingTable, Receipt, Table
 from tests.comparison import assert_same_rows
 from tests.samples import failing, frame
@@ -97,6 +97,21 @@ def test_interim_tables_are_freed_at_the_end_of_their_block(spark, rows):
     assert not Files(spark, file).exists(file)
 
 
+def test_a_scope_frees_only_what_was_materialized_within_it(spark, rows):
+    def stored():
+        return materialize(rows(*STORED), "test").inputFiles()[0]
+
+    before = stored()
+    exists = Files(spark, before).exists
+    with scratch_scope(spark):
+        with pytest.raises(OSError, match="power cut"), scratch_scope(spark):
+            inner = stored()
+            raise OSError("power cut")
+        outer = stored()
+        assert exists(outer) and not exists(inner)
+    assert exists(before) and exists(stored()) and not exists(outer)
+
+
 def test_intermediate_results_go_to_the_folder_that_the_session_names(spark, rows):
     files = materialize(rows(*STORED), "test").inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
