@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starmart.operators.routing import OUTCOME
 from starmart.storage.table import BY_MONTH, Table
-from starmart.streaming import counts, weather
+from starmart.streaming import counts, episodes, weather
 
 COUNTS, LINES = "traffic_counts", "weather_lines"
 
@@ -45,7 +45,7 @@ DISTINCT_COUNTS = Job([COUNTS], counts.keep_distinct_records, layout=BY_MONTH, s
 DAILY_TOTALS = Job([COUNTS], counts.keep_daily_totals, layout=BY_MONTH)
 CURRENT_WEATHER = Job([LINES], weather.keep_current_weather, weather.current_weather)
 COUNTS_WITH_WEATHER = Job([COUNTS, LINES], weather.keep_hours_with_weather, weather.hours_with_weather, BY_MONTH)
-BAD_WEATHER_EPISODES = Job([LINES], weather.keep_bad_weather_episodes, layout=weather.EPISODE_LAYOUT)
+BAD_WEATHER_EPISODES = Job([LINES], episodes.keep_bad_weather_episodes, layout=BY_MONTH)
 
 JOBS = {
     "load_counts": LOAD_COUNTS,

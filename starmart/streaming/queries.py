@@ -64,6 +64,8 @@ def stream_counts_with_weather(
     return _replayed(jobs.COUNTS_WITH_WEATHER, Archive(spark, data_dir), location, calendar)
 
 
-def stream_bad_weather_episodes(spark: SparkSession, data_dir: str, location: str | None = None) -> DataFrame:
+def stream_bad_weather_episodes(
+    spark: SparkSession, data_dir: str, location: str | None = None, calendar: str = "month"
+) -> DataFrame:
     """Group reports of rain, snow and fog into episodes of bad weather per authority."""
-    return _replayed(jobs.BAD_WEATHER_EPISODES, Archive(spark, data_dir), location)
+    return _replayed(jobs.BAD_WEATHER_EPISODES, Archive(spark, data_dir), location, calendar)

@@ -2,26 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starmart.functions.numbers import quotient, total
-from starmart.functions.times import hour_start, midnight, minutes_between, year_and_month
-from starmart.operators.merge import Fold, fold_by
+from starmart.functions.numbers import total
+from starmart.functions.times import hour_start, year_and_month
+from starmart.operators.merge import fold_by
 from starmart.sources.counts import usable_counts
 from starmart.sources.weather import sound_reports
 from starmart.storage.table import BY_MONTH, Table
 from starmart.streaming.sinks import merging_into
 
-# An episode can span any border of the calendar, so episodes are laid out by a hash of their authority.
-EPISODE_LAYOUT = ("authority_group",)
-_AUTHORITY_GROUPS = 8
-
-_BAD_WEATHER = r"(?i)\A(?:rain|snow|fog)"
-
 
 def _report_terms(lines: DataFrame) -> DataFrame:
     """Each report as one of so many ``reports``, and as a ``latest`` whose maximum is the newest."""
@@ -59,38 +51,3 @@ def hours_with_weather(table: Table) -> DataFrame:
     """The counted hours that :func:`keep_hours_with_weather` has stored."""
     counted = table.read().where(F.col("count_rows") > 0)
     return counted.select("authority_code", "counted_at", "count_rows", "motor_vehicles", "reports", "latest.condition")
-
-
-def keep_bad_weather_episodes(lines: DataFrame, table: Table, max_pause_hours: int = 6) -> DataStreamWriter:
-    """Keep each code's episodes of rain, snow and fog; a late report may extend one or unite two."""
-    moment = F.col("reported_at")
-    bad = sound_reports(lines).where(F.col("condition").rlike(_BAD_WEATHER))
-    shortest_episodes = bad.select(
-        F.pmod(F.hash("authority_code"), F.lit(_AUTHORITY_GROUPS)).alias("authority_group"),
-        "authority_code",
-        moment.alias("first_at"),
-        moment.alias("last_at"),
-        F.lit(1).alias("reports"),
-    )
-    unite = Fold(["authority_code"], partial(_unite, max_pause_minutes=max_pause_hours * 60))
-    return merging_into(table, shortest_episodes, unite)
-
-
-def _unite(episodes: DataFrame, max_pause_minutes: int) -> DataFrame:
-    """Join the episodes of a code that overlap or lie at most the pause apart.
-
-    Episodes that start within the same pause-long part of a day always belong together. They are
-    joined by an aggregation first, which leaves the window a few rows per code and day.
-    """
-    code = (*EPISODE_LAYOUT, "authority_code")
-    span = {"first_at": F.min, "last_at": F.max, "reports": F.sum}
-    start = F.col("first_at")
-    day_part = F.struct(start.cast("date"), quotient(minutes_between(midnight(start), start), max_pause_minutes + 1))
-    parts = fold_by([*code, "day_part"], span)(episodes.withColumn("day_part", day_part))
-
-    in_time = Window.partitionBy(*code).orderBy("first_at")
-    reached = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = parts.withColumn("follows_pause", minutes_between(reached, start) > max_pause_minutes).withColumn(
-        "episode", F.count_if("follows_pause").over(in_time)
-    )
-    return fold_by([*code, "episode"], span)(numbered).drop("episode")
