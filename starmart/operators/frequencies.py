@@ -25,8 +25,13 @@ def histogram(rows: DataFrame, *columns: str) -> DataFrame:
 
 def most_frequent(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Each group's commonest combination of ``values``; ties go to the first in their order."""
+    return heaviest(histogram(rows, *keys, *values), keys, values)
+
+
+def heaviest(weighted: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """:func:`most_frequent` for the rows of a histogram."""
     winner = F.min(F.struct((-F.col("weight")).alias("rarity"), *values))
-    chosen = histogram(rows, *keys, *values).groupBy(*keys).agg(winner.alias("winner"))
+    chosen = weighted.groupBy(*keys).agg(winner.alias("winner"))
     return chosen.select(*keys, *[f"winner.{name}" for name in values])
 
 

@@ -8,13 +8,13 @@ from statistics import fmean
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.frequencies import most_frequent
-from starmart.plans.models.seasonality import Factors, fit_factors, point_cells, with_calendar
+from starmart.operators.frequencies import heaviest
+from starmart.plans.models.seasonality import KINDS, Factors, fit_factors, point_cells, with_calendar
 from starmart.plans.traffic.series import chained_growth
 from starmart.schemas import SURVEY_HOURS, VEHICLE_CLASSES
 from starmart.sources.areas import with_region
 from starmart.sources.counts import usable_counts
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import interim_tables, materialize, scratch_scope
 
 NIGHT_FACTOR = 0.25
 """The assumed traffic of a night hour that was counted nowhere, as a share of a mean daytime hour's."""
@@ -34,7 +34,9 @@ def annual_flows(counts: DataFrame, areas: DataFrame, night_factor: float = NIGH
     nearest survey behind a figure, and ``basis`` is ``surveyed`` if that is the year itself and else ``grown``.
     Points without a region are treated as one region.
     """
-    surveyed = materialize(_surveyed_years(counts, areas, night_factor), "surveyed-years")
+    with interim_tables(counts.sparkSession) as keep:
+        cells = keep(_calendar_cells(counts), "calendar-cells")
+        surveyed = materialize(_surveyed_years(cells, areas, night_factor), "surveyed-years")
     first, last = (F.lit(year).cast("int") for year in surveyed.agg(F.min("year"), F.max("year")).first())
     ratios = F.collect_list(F.when(F.col("growth_ratio") > 0, F.struct("year", "growth_ratio")))
     sites = surveyed.withColumn("count_point_id", F.struct("count_point_id", "direction_letter"))
@@ -83,26 +85,38 @@ def _index_at(year: Column) -> Column:
     return F.aggregate(so_far, F.lit(1.0), lambda index, step: index * step["growth_ratio"])
 
 
-def _surveyed_years(counts: DataFrame, areas: DataFrame, night_factor: float) -> DataFrame:
+def _calendar_cells(counts: DataFrame) -> DataFrame:
+    """The one pass over the counts: each class's sum, and the rows as ``weight``, per place and calendar cell.
+
+    Rows that lack different classes are summed apart, so that one weight holds for all sums that are not null.
+    """
+    place = ("authority_code", "direction_letter")
+    rows = usable_counts(counts, "count_point_id", optional=[*place, "survey_date", "hour", *VEHICLE_CLASSES])
+    lacking = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(VEHICLE_CLASSES))
+    cells = with_calendar(rows).groupBy("count_point_id", *place, "year", *KINDS, lacking.alias("lacking"))
+    return cells.agg(F.count("*").alias("weight"), *[F.sum(name).alias(name) for name in VEHICLE_CLASSES])
+
+
+def _surveyed_years(cells: DataFrame, areas: DataFrame, night_factor: float) -> DataFrame:
     """The average daily flow, as ``level``, of each point, direction, class and year in which it was counted.
 
     It is the vehicles counted over the share of an average day that was counted. A repeated row adds to
     both, and so adds no traffic.
     """
     classes = list(VEHICLE_CLASSES)
-    reading = ("count_point_id", "survey_date", "hour")
-    readings = with_calendar(usable_counts(counts, *reading, optional=["direction_letter", *classes]))
-    factors = fit_factors(point_cells(readings.dropna(subset=classes), classes), classes, _SWEEPS)
+    readings = cells.dropna(subset=list(KINDS))
+    with scratch_scope(cells.sparkSession):
+        factors = fit_factors(point_cells(readings.dropna(subset=classes), classes, weight="weight"), classes, _SWEEPS)
 
     def expanded(name: str) -> Column:
-        counted = F.sum(F.when(F.col(name).isNotNull(), factors[name].product()))
+        counted = F.sum(F.when(F.col(name).isNotNull(), F.col("weight") * factors[name].product()))
         return F.try_divide(F.sum(name), counted / _average_day(factors[name], night_factor)).alias(name)
 
-    located = with_region(usable_counts(counts, "count_point_id", "authority_code"), areas)
+    located = with_region(cells, areas).groupBy("count_point_id", "region_name").agg(F.sum("weight").alias("weight"))
     return (
         readings.groupBy("count_point_id", "year", "direction_letter")
         .agg(*map(expanded, classes))
-        .join(most_frequent(located, ["count_point_id"], ["region_name"]), "count_point_id", "left")
+        .join(heaviest(located, ["count_point_id"], ["region_name"]), "count_point_id", "left")
         .unpivot(["count_point_id", "direction_letter", "region_name", "year"], classes, "vehicle_class", "level")
         .dropna(subset="level")
     )

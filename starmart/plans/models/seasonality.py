@@ -48,12 +48,17 @@ def with_calendar(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"year": F.year(day), "month": F.month(day), "weekday": iso_weekday(day)})
 
 
-def point_cells(rows: DataFrame, measures: Sequence[str], kinds: Sequence[str] = KINDS) -> DataFrame:
-    """One stored row per count point, holding all that :func:`fit_factors` needs of its rows."""
+def point_cells(
+    rows: DataFrame, measures: Sequence[str], kinds: Sequence[str] = KINDS, weight: str | None = None
+) -> DataFrame:
+    """One stored row per count point, holding all that :func:`fit_factors` needs of its rows.
+
+    If rows are sums of several, ``weight`` names the column with their number.
+    """
     sums = [F.sum(name).alias(name) for name in measures]
     points = (
         rows.groupBy("count_point_id", *kinds)
-        .agg(F.count("*").alias("rows"), *sums)
+        .agg(F.sum(weight or F.lit(1)).alias("rows"), *sums)
         .groupBy("count_point_id")
         .agg(
             *sums,
