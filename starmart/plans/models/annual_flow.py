@@ -18,6 +18,8 @@ from starmart.storage.scratch import interim_tables, materialize, scratch_scope
 
 NIGHT_FACTOR = 0.25
 """The assumed traffic of a night hour that was counted nowhere, as a share of a mean daytime hour's."""
+TOLERANCE = 0.2
+"""An estimate counts as close if it is off by at most this share of the measured flow."""
 
 _SWEEPS = 2
 _DECIMALS = 2
@@ -65,6 +67,24 @@ def annual_flows(counts: DataFrame, areas: DataFrame, night_factor: float = NIGH
     )
 
 
+def accuracy(estimated: DataFrame, measured: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """Per vehicle class and ``basis``, how :func:`annual_flows` compare with the counters' ``measured_flow``.
+
+    ``bias`` and ``error`` are the summed signed and absolute differences as shares of the measured traffic, so
+    a lane with three cycles a day cannot dominate them. ``share_close`` of the ``counter_years`` are off by at most
+    ``tolerance`` of their own flow. Years without an estimate are counted under a null basis.
+    """
+    actual = F.col("measured_flow")
+    difference = F.col("daily_flow") - actual
+    compared = measured.join(estimated, ["count_point_id", "year", "vehicle_class"], "left")
+    return compared.groupBy("vehicle_class", "basis").agg(
+        F.count("*").alias("counter_years"),
+        F.try_divide(F.sum(difference), F.sum(actual)).alias("bias"),
+        F.try_divide(F.sum(F.abs(difference)), F.sum(actual)).alias("error"),
+        F.avg((F.abs(difference) <= tolerance * actual).cast("int")).alias("share_close"),
+    )
+
+
 def _both_ways(directions: DataFrame) -> DataFrame:
     """Add up a point's single directions, or take its combined count if that was surveyed nearer to the year.
 

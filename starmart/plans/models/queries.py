@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.plans.models import annual_flow, forecast, hourly, profiles, road_type, seasonality
+from starmart.plans.traffic import counters
 from starmart.sources.archive import Archive
 
 HELD_OUT_FROM = date(2014, 1, 1)
@@ -25,6 +26,17 @@ def annual_average_daily_flow(
     return annual_flow.annual_flows(archive.counts(), archive.areas(), night_factor)
 
 
+def annual_flow_accuracy(
+    spark: SparkSession,
+    data_dir: str,
+    night_factor: float = annual_flow.NIGHT_FACTOR,
+    tolerance: float = annual_flow.TOLERANCE,
+) -> DataFrame:
+    """How far the annual flows that are expanded from surveys lie from those that automatic counters measured."""
+    measured = counters.measured_flows(Archive(spark, data_dir).counter_hours())
+    return annual_flow.accuracy(annual_average_daily_flow(spark, data_dir, night_factor), measured, tolerance)
+
+
 def cluster_daily_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group count points into four types by the shape of their daytime traffic."""
     return profiles.cluster_profiles(Archive(spark, data_dir).counts())

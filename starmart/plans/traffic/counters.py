@@ -1,4 +1,4 @@
-"""The yearly report of the automatic counters, which record a road around the clock."""
+"""Yearly figures of the automatic counters, which record a road around the clock."""
 
 from __future__ import annotations
 
@@ -7,10 +7,31 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.functions.times import at_hour
-from starmart.schemas import SURVEY_HOURS
+from starmart.schemas import SURVEY_HOURS, VEHICLE_CLASSES
 
+MIN_HOURS = 7000
+"""A year's mean is trusted from this many counted hours on."""
 
-def year_report(counter_hours: DataFrame, design_rank: int = 30, min_hours: int = 7000) -> DataFrame:
+
+def measured_flows(counter_hours: DataFrame, min_hours: int = MIN_HOURS) -> DataFrame:
+    """The average daily ``measured_flow`` of each counter, year and vehicle class with ``min_hours`` of values.
+
+    An hour's value is the greatest that its rows hold, a failed sensor's negative ones aside.
+    """
+    hour = ["count_point_id", "count_date", "hour"]
+    return (
+        counter_hours.dropna(subset=hour)
+        .where(F.col("hour").between(0, 23))
+        .groupBy(*hour)
+        .agg(*[F.max(F.when(F.col(name) >= 0, F.col(name))).alias(name) for name in VEHICLE_CLASSES])
+        .groupBy("count_point_id", F.year("count_date").alias("year"))
+        .agg(*[F.when(F.count(name) >= min_hours, 24 * F.avg(name)).alias(name) for name in VEHICLE_CLASSES])
+        .unpivot(["count_point_id", "year"], list(VEHICLE_CLASSES), "vehicle_class", "measured_flow")
+        .dropna(subset="measured_flow")
+    )
+
+
+def year_report(counter_hours: DataFrame, design_rank: int = 30, min_hours: int = MIN_HOURS) -> DataFrame:
     """Per counter and year: hours counted, longest outage, daily flow, night share and the design hour.
 
     An hour's value is the greatest that its rows hold, a failed sensor's negative ones aside. The daily flow needs

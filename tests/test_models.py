@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from starmart.plans.models import annual_flow, forecast, hourly, profiles, queries, road_type
 from starmart.plans.models.queries import HELD_OUT_FROM
-from starmart.schemas import SURVEY_HOURS
+from starmart.plans.traffic.counters import measured_flows
+from starmart.schemas import COUNTER_HOURS, SURVEY_HOURS
 from starmart.session import side_by_side
 from starmart.sources.archive import Archive
 from tests.comparison import assert_same_rows, rows_of, sql_rows
-from tests.samples import areas, count, count_frame
+from tests.samples import areas, count, count_frame, frame
 
 
 @pytest.fixture(params=["supplied_dir", "awkward_dir"])
@@ -117,6 +118,33 @@ def test_grown_flows_come_close_to_surveys_that_were_held_out(spark, supplied_di
     assert len(errors) >= 30 and np.median(errors) <= 0.15
 
 
+def test_a_measured_flow_takes_each_hours_greatest_sound_value(spark):
+    day = date(2012, 5, 1)
+    cars_by_hour = [(7, 10), (7, 10), (7, 4), (8, 20), (9, -1), (10, None), (24, 999), (None, 999)]
+    rows = [(1, day, hour, None, -1, cars, None, None, None, cars) for hour, cars in cars_by_hour]
+    rows += [(point, day, hour, *[5] * 7) for point, hour in [(2, 7), (2, 7), (None, 7), (None, 8)]]
+    assert_same_rows(measured_flows(frame(spark, rows, COUNTER_HOURS), 2), [(1, 2012, "cars_and_taxis", 360.0)])
+
+
+def test_accuracy_weighs_by_traffic_and_counts_the_years_without_an_estimate(spark):
+    key = "count_point_id long, year int, vehicle_class string"
+    measured = [(point, 2012, "lgvs", flow) for point, flow in enumerate([100.0, 300.0, 0.0, 50.0])]
+    estimates = {0: (150.0, "surveyed"), 1: (275.0, "surveyed"), 2: (0.0, "grown"), 9: (70.0, "grown")}
+    estimated = [(point, 2012, "lgvs", *estimate) for point, estimate in estimates.items()]
+    report = annual_flow.accuracy(
+        frame(spark, estimated, f"{key}, daily_flow double, basis string"),
+        frame(spark, measured, f"{key}, measured_flow double"),
+    )
+    expected = [("surveyed", 2, 25 / 400, 75 / 400, 0.5), ("grown", 1, None, None, 1.0), (None, 1, None, None, None)]
+    assert_same_rows(report.drop("vehicle_class"), expected)
+
+
+def test_annual_flows_of_cars_come_close_to_the_counters_that_they_never_saw(spark, supplied_dir):
+    report = queries.annual_flow_accuracy(spark, supplied_dir).where("vehicle_class = 'cars_and_taxis'")
+    years, errors = zip(*rows_of(report.dropna(subset="basis").select("counter_years", "error")))
+    assert sum(years) >= 15 and fmean(errors, weights=years) <= 0.15
+
+
 def test_annual_flows_cover_every_year_once_on_awkward_rows(spark, awkward_dir):
     flows = queries.annual_average_daily_flow(spark, awkward_dir)
     rows = rows_of(flows.select("count_point_id", "vehicle_class", "year", "daily_flow"))
