@@ -1,16 +1,17 @@
-"""Extracting the main text of web pages by inducing a wrapper for each host from all of its pages.
+"""Extracting the main text of web pages by inducing a wrapper for each layout of a host from all of its pages.
 
-Every page is aligned with its host's commonest outline by simple tree matching. Texts that stay the same at an
+Every page is aligned with its layout's commonest outline by simple tree matching. Texts that stay the same at an
 aligned node are the template; nodes whose text varies are slots, and the slot with the most varying prose holds
 the article. Menus, adverts and comments vary too, so they are told by their links, their place and their markup.
 
-Pages are aligned one by one and only counts are shuffled, so a host may have any number of pages.
+Pages are aligned one by one, only counts are shuffled, and a page is handed only the slots of its own outline,
+so a host may have any number of pages and slots.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -18,85 +19,116 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from starmart.llm.batches import SLICE_ROWS, column_function, map_batches, map_slices, rows_in
+from starmart.llm.layouts import cluster, frame_of, likeness
 from starmart.llm.outlines import Outline, read_page, slots, text_hash
 from starmart.llm.spans import strings_of
 from starmart.llm.urls import host_of
-from starmart.llm.wrappers import Wrapper, element_count
-from starmart.operators.joins import broadcast_if_fits
+from starmart.llm.wrappers import Slot, Wrapper, element_count
+from starmart.operators.joins import as_lookup, broadcast_if_fits
 from starmart.storage.scratch import interim_tables, materialize
 
-_SUMMARY = pa.schema(
-    {
-        "host": pa.string(),
-        "outline": pa.string(),
-        "containers": pa.list_(pa.int32()),
-        "hashes": pa.list_(pa.int64()),
-        "weights": pa.list_(pa.int32()),
-    }
-)
+_BLOCKS = {"containers": pa.list_(pa.int32()), "hashes": pa.list_(pa.int64()), "weights": pa.list_(pa.int32())}
+_SUMMARY = pa.schema({"host": pa.string(), "frame": pa.string(), "outline": pa.string(), **_BLOCKS})
+_MEMBERS = pa.schema({"host": pa.string(), "frame": pa.string(), "leader": pa.string()})
 _FILLING = pa.struct({"slot": pa.int64(), "hash": pa.int64(), "weight": pa.int32()})
-_FILLINGS = pa.schema({"host": pa.string(), "pages": pa.int64(), "fillings": pa.list_(_FILLING)})
+_FILLINGS = pa.schema({"layout": pa.int64(), "pages": pa.int64(), "fillings": pa.list_(_FILLING)})
+
+_CONSTANT_SHARE = 0.8
+
+_Keep = Callable[[DataFrame, str], DataFrame]
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
     """Add or replace ``text``: the article in each row's ``html``, one block to a line, or empty if it has none.
 
-    ``wrappers`` are those of :func:`induce_wrappers`, by default for these very pages. A page whose ``url`` is
-    null, or whose host has no wrapper, is judged by itself. Null ``html`` is empty. Of equally heavy regions the
-    first wins. Repeated rows stay, and no rows give no rows.
+    ``wrappers`` are those of :func:`induce_wrappers`, by default for these very pages. A page takes that of its
+    host's nearest layout. One whose ``url`` is null, or whose host has no wrapper, is judged by itself. Null
+    ``html`` is empty. Of equally heavy regions the first wins. Repeated rows stay, and no rows give no rows.
     """
-    stored = broadcast_if_fits(induce_wrappers(pages) if wrappers is None else wrappers)
-    joined = pages.join(stored, host_of(pages["url"]) == stored["host"], "left")
-    text = column_function(pages.sparkSession, _main_texts, "string")(pages["html"], stored["wrapper"])
+    spark = pages.sparkSession
+    with interim_tables(spark) as keep:
+        summaries = keep(_summarised(pages), "summaries")
+        if wrappers is None:
+            wrappers = keep(_induced(summaries, _CONSTANT_SHARE, keep), "wrappers")
+        stored = as_lookup(_fitted(summaries, wrappers), "fitted-wrappers")
+    outline_hash = column_function(spark, _outline_hashes, "long")(pages["html"])
+    is_own = (host_of(pages["url"]) == stored["host"]) & (outline_hash == stored["outline_hash"])
+    text = column_function(spark, _main_texts, "string")(pages["html"], stored["wrapper"])
     kept = [pages[f"`{name.replace('`', '``')}`"] for name in pages.columns if name.lower() != "text"]
-    return joined.select(*kept, text.alias("text"))
+    return pages.join(stored, is_own, "left").select(*kept, text.alias("text"))
 
 
-def induce_wrappers(pages: DataFrame, constant_share: float = 0.8, slot_share: float = 0.05) -> DataFrame:
-    """Rows of ``host`` and ``wrapper``, in JSON, for each host with two or more pages whose texts differ.
+def induce_wrappers(pages: DataFrame, constant_share: float = _CONSTANT_SHARE) -> DataFrame:
+    """A row per ``host``, ``layout`` and ``slot``, for every slot that two or more pages of a layout fill.
 
-    Copies of a page count once. A text is constant if ``constant_share`` of the pages have it in the same slot.
-    A wrapper lists the slots that ``slot_share`` of the pages fill, which bounds its size by that of the mean
-    page; a rarer slot is judged on the page that has it.
+    Copies of a page count once. A text is constant if ``constant_share`` of the pages that fill its slot have it
+    there. A slot that a single page fills has nothing to be compared with, and is judged on that page.
     """
-    hosted = pages.select(host_of(F.col("url")).alias("host"), F.col("html").alias("text")).where("host != ''")
     with interim_tables(pages.sparkSession) as keep:
-        summaries = map_slices(hosted, _summaries, from_arrow_schema(_SUMMARY).toDDL())
-        first_copy = F.min(F.struct("outline", "containers", "hashes", "weights")).alias("page")
-        distinct = summaries.where(F.size("hashes") > 0).groupBy("host", F.xxhash64("hashes")).agg(first_copy)
-        distinct = keep(distinct.select("host", "page.*"), "outlines")
-        commonest = F.max(F.struct("count", F.length("outline"), "outline"))["outline"].alias("pivot")
-        layouts = distinct.groupBy("host", "outline").count()
-        hosts = layouts.groupBy("host").agg(commonest, F.sum("count").alias("pages"))
-        hosts = broadcast_if_fits(keep(hosts.where(F.col("pages") > 1), "pivots"))
-        aligned = distinct.join(hosts, "host").select("host", "pages", "pivot", *_SUMMARY.names[1:])
-        fillings = map_batches(aligned, _fillings, from_arrow_schema(_FILLINGS).toDDL())
-        found = _slots(fillings, constant_share, slot_share)
-        wrapper = F.to_json(F.struct("pivot", "pages", "slots")).alias("wrapper")
-        return materialize(found.join(hosts, "host").select("host", wrapper), "wrappers")
-
-
-def _slots(fillings: DataFrame, constant_share: float, slot_share: float) -> DataFrame:
+        return materialize(_induced(_summarised(pages), constant_share, keep), "wrappers")
+
+
+def _summarised(pages: DataFrame) -> DataFrame:
+    hosted = pages.select(host_of(F.col("url")).alias("host"), F.col("html").alias("text")).where("host != ''")
+    return map_slices(hosted, _summaries, from_arrow_schema(_SUMMARY).toDDL()).where(F.size("hashes") > 0)
+
+
+def _induced(summaries: DataFrame, constant_share: float, keep: _Keep) -> DataFrame:
+    first_copy = F.min(F.struct("outline", "frame", *_BLOCKS)).alias("page")
+    distinct = summaries.groupBy("host", F.xxhash64("hashes")).agg(first_copy)
+    distinct = keep(distinct.select("host", "page.*"), "outlines")
+    outlines = distinct.groupBy("host", "frame", "outline").count()
+    commonest = F.max(F.struct("count", F.length("outline"), "outline")).alias("commonest")
+    frames = keep(outlines.groupBy("host", "frame").agg(F.sum("count").alias("pages"), commonest), "frames")
+    by_host = frames.select("host", "frame", "pages").repartition("host").sortWithinPartitions("host")
+    members = keep(map_batches(by_host, _members, from_arrow_schema(_MEMBERS).toDDL()), "members")
+    by_layout = frames.join(members, ["host", "frame"]).groupBy("host", "leader")
+    layouts = by_layout.agg(F.max("commonest")["outline"].alias("pivot"), F.sum("pages").alias("pages"))
+    layouts = layouts.where(F.col("pages") > 1).withColumn("layout", F.xxhash64("host", "leader"))
+    layouts = broadcast_if_fits(keep(layouts, "pivots"))
+    aligned = distinct.join(broadcast_if_fits(members), ["host", "frame"]).join(layouts, ["host", "leader"])
+    aligned = aligned.select("layout", "pages", "pivot", "outline", *_BLOCKS)
+    fillings = map_batches(aligned, _fillings, from_arrow_schema(_FILLINGS).toDDL())
+    return _slots(fillings, constant_share, keep).join(layouts, "layout")
+
+
+def _slots(fillings: DataFrame, constant_share: float, keep: _Keep) -> DataFrame:
     """Count each text in each slot, and then sum the slots. The null hash counts the pages that fill a slot."""
-    filled = fillings.select("host", "pages", F.inline("fillings"))
-    by_text = filled.groupBy("host", "pages", "slot", "hash")
-    texts = by_text.agg(F.count("*").alias("seen"), F.max("weight").alias("weight"))
-    is_constant = F.col("seen") >= F.greatest(F.lit(2), constant_share * F.col("pages"))
+    filled = fillings.select("layout", "pages", F.inline("fillings"))
+    by_text = filled.groupBy("layout", "pages", "slot", "hash")
+    texts = keep(by_text.agg(F.count("*").alias("seen"), F.max("weight").alias("weight")), "texts")
+    shared = texts.where(F.col("hash").isNull() & (F.col("seen") > 1))
+    shared = broadcast_if_fits(shared.select("layout", "slot", F.col("seen").alias("filled")))
+    is_constant = F.col("seen") >= F.greatest(F.lit(2), constant_share * F.col("filled"))
     varying = F.sum(F.when(is_constant, 0).otherwise(F.col("weight")))
     constant = F.sum(F.when(is_constant, F.col("weight") * F.col("seen")).otherwise(0))
-    described = F.struct(
-        "slot",
-        (varying / F.col("pages")).alias("weight"),
+    found = texts.join(shared, ["layout", "slot"]).groupBy("layout", "pages", "slot", "filled").agg(
+        (varying / F.col("filled")).alias("weight"),
         F.sort_array(F.collect_list(F.when(is_constant, F.col("hash")))).alias("constants"),
         (constant > varying).alias("is_mostly_constant"),
+        (F.col("filled") >= constant_share * F.col("pages")).alias("is_usual"),
     )
-    found = texts.groupBy("host", "pages", "slot").agg(described.alias("described"), F.max("seen").alias("filled"))
-    common = found.where(F.col("filled") >= slot_share * F.col("pages"))
-    return common.groupBy("host").agg(F.sort_array(F.collect_list("described")).alias("slots"))
+    return found.select("layout", "slot", *Slot._fields)
+
+
+def _fitted(summaries: DataFrame, wrappers: DataFrame) -> DataFrame:
+    """For each outline of a host, the nearest layout's ``wrapper`` in JSON, with the slots that the outline has."""
+    spark = summaries.sparkSession
+    outlines = summaries.select("host", "frame", "outline").distinct()
+    layouts = wrappers.select("host", "leader", "layout", "pivot").distinct()
+    pairs = outlines.select("host", "frame").distinct().join(layouts, "host")
+    pairs = pairs.withColumn("likeness", column_function(spark, _likenesses, "double")("frame", "leader"))
+    nearest = pairs.groupBy("host", "frame").agg(F.max(F.struct("likeness", "leader", "layout", "pivot")).alias("best"))
+    placed = outlines.join(nearest, ["host", "frame"]).selectExpr("best.layout", "best.pivot", "outline AS text")
+    wanted = map_slices(placed, _own_slots, "layout long, outline_hash long, slots array<long>")
+    found = wanted.select("layout", "outline_hash", F.explode("slots").alias("slot")).join(wrappers, ["layout", "slot"])
+    listed = F.sort_array(F.collect_list(F.struct("slot", *Slot._fields))).alias("slots")
+    fitted = found.groupBy("host", "outline_hash", "pivot", "pages").agg(listed)
+    return fitted.select("host", "outline_hash", F.to_json(F.struct("pivot", "pages", "slots")).alias("wrapper"))
 
 
 def _summaries(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each page's outline, with the container, hash and weight of every block that is not furniture."""
+    """Each page's frame and outline, with the container, hash and weight of every block that is not furniture."""
     rows = []
     for host, markup in zip(strings_of(batch["host"]), strings_of(batch["text"])):
         page = read_page(markup)
@@ -107,20 +139,50 @@ def _summaries(batch: pa.RecordBatch) -> pa.RecordBatch:
             [text_hash(text) for _, _, text in blocks],
             [(len(text) - links) // element_count(outline, page.instances, node) for node, links, text in blocks],
         )
-        rows.append(dict(zip(_SUMMARY.names, (host, page.outline, *summary))))
+        rows.append(dict(zip(_SUMMARY.names, (host, frame_of(page.outline), page.outline, *summary))))
     return pa.RecordBatch.from_pylist(rows, _SUMMARY)
 
 
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (
+        {"host": host, "frame": frame, "leader": leader}
+        for host, frames in itertools.groupby(rows_in(batches), key=lambda row: row[0])
+        for frame, leader in cluster({frame: pages for _, frame, pages in frames}).items()
+    )
+    return _in_batches(rows, _MEMBERS)
+
+
 def _fillings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def filled(host: str, pages: int, pivot: str, outline: str, *blocks: list[int]) -> dict:
+    def filled(layout: int, pages: int, pivot: str, outline: str, *blocks: list[int]) -> dict:
         slot_of = slots(outline, pivot)
         weights = {(slot_of[container], digest): weight for container, digest, weight in zip(*blocks)}
         weights |= {(slot, None): 0 for slot, _ in weights}
-        return {"host": host, "pages": pages, "fillings": [(*place, weight) for place, weight in weights.items()]}
+        return {"layout": layout, "pages": pages, "fillings": [(*place, weight) for place, weight in weights.items()]}
+
+    return _in_batches(itertools.starmap(filled, rows_in(batches)), _FILLINGS)
+
 
-    rows = itertools.starmap(filled, rows_in(batches))
+def _in_batches(rows: Iterator[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     while some := list(itertools.islice(rows, SLICE_ROWS)):
-        yield pa.RecordBatch.from_pylist(some, _FILLINGS)
+        yield pa.RecordBatch.from_pylist(some, schema)
+
+
+def _likenesses(frames: pa.Array, leaders: pa.Array) -> pa.Array:
+    return pa.array(map(likeness, strings_of(frames), strings_of(leaders)), pa.float64())
+
+
+def _own_slots(batch: pa.RecordBatch) -> pa.RecordBatch:
+    outlines, pivots = batch["text"].to_pylist(), batch["pivot"].to_pylist()
+    columns = {
+        "layout": batch["layout"],
+        "outline_hash": pa.array(map(text_hash, outlines), pa.int64()),
+        "slots": pa.array(map(slots, outlines, pivots), pa.list_(pa.int64())),
+    }
+    return pa.record_batch(columns)
+
+
+def _outline_hashes(markups: pa.Array) -> pa.Array:
+    return pa.array([text_hash(read_page(markup).outline) for markup in strings_of(markups)], pa.int64())
 
 
 def _main_texts(markups: pa.Array, wrappers: pa.Array) -> pa.Array:

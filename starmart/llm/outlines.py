@@ -114,8 +114,13 @@ def slots(outline: str, pivot: str) -> list[int]:
     own = Outline.of(outline)
     matched = dict(simple_tree_matching(own, Outline.of(pivot)))
     found: list[int] = []
+    unmatched: Counter[tuple[int, str]] = Counter()
     for node, (label, parent) in enumerate(zip(own.labels, own.parents)):
-        found.append(matched[node] if node in matched else text_hash(f"{found[parent]}/{label}"))
+        if node in matched:
+            found.append(matched[node])
+        else:
+            unmatched[parent, label] += 1
+            found.append(text_hash(f"{found[parent]}/{label}/{unmatched[parent, label]}"))
     return found
 
 

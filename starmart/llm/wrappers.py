@@ -1,4 +1,4 @@
-"""Applying a host's wrapper to one of its pages: template texts go, and the main varying region stays."""
+"""Applying a layout's wrapper to one of its pages: template texts go, and the main varying region stays."""
 
 from __future__ import annotations
 
@@ -19,18 +19,20 @@ _PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 
 
 class Slot(NamedTuple):
-    """What a host's pages hold at one aligned node."""
+    """What a layout's pages hold at one aligned node."""
 
     weight: float
-    """The mean number of varying characters outside links, per page and element."""
+    """The mean number of varying characters outside links, per element and page that fills it."""
     constants: frozenset[int]
-    """The hashes of the texts that nearly all pages have there."""
+    """The hashes of the texts that nearly all of those pages have there."""
     is_mostly_constant: bool
+    is_usual: bool
+    """Whether nearly all pages of the layout fill it."""
 
 
 @dataclass(frozen=True)
 class Wrapper:
-    """The outline that a host's pages are aligned with, and the slots that many of its distinct pages fill."""
+    """The outline that a layout's pages are aligned with, and slots that two or more of its distinct pages fill."""
 
     pivot: str | None
     pages: int
@@ -42,7 +44,7 @@ class Wrapper:
         """Read a wrapper's JSON. Without one, all text of a page counts as varying."""
         fields = json.loads(stored or "{}")
         found = {
-            slot["slot"]: Slot(slot["weight"], frozenset(slot["constants"]), slot["is_mostly_constant"])
+            slot["slot"]: Slot(*map(slot.get, Slot._fields))._replace(constants=frozenset(slot["constants"]))
             for slot in fields.get("slots", ())
         }
         return Wrapper(fields.get("pivot"), fields.get("pages", 0), found)
@@ -64,6 +66,9 @@ class Wrapper:
         main = max(sorted(weights), key=lambda node: weights[node] * _emphasis(outline, node), default=None)
         if main is None or not weights[main]:
             return ""
+        top = next((node for node in outline.lineage(main) if outline.tags[node] == "article"), main)
+        # Where most of the main text is constant, the pages are versions of one article.
+        are_versions = bool(known[main] and known[main].is_mostly_constant)
 
         def is_menu(node: int) -> bool:
             is_prose = outline.tags[node] == "h1" or outline.tags[node] in _PROSE_TAGS and outline.parents[node] == main
@@ -74,13 +79,13 @@ class Wrapper:
             if not slot or not slot.constants or text_hash(text) not in slot.constants:
                 return False
             if outline.containers[node] != main and outline.tags[node] != "h1":
-                return True
-            # Where most of the main text is constant, the pages are versions of one article.
-            return self.pages >= _PAGES_FOR_CERTAINTY and not (known[main] and known[main].is_mostly_constant)
+                # An inset that few pages have, such as a table, is the article's own even if its versions repeat it.
+                return top not in outline.lineage(node) or slot.is_usual
+            return self.pages >= _PAGES_FOR_CERTAINTY and slot.is_usual and not are_versions
 
         shown = {node for node in chars if not is_menu(node)}
         blocks = [(n, text) for n, text in zip(page.nodes, page.texts) if n in shown and not is_template(n, text)]
-        region = _region(outline, main, {node for node, _ in blocks})
+        region = _region(outline, main, top, {node for node, _ in blocks})
         return "\n".join(text for node, text in blocks if node in region)
 
 
@@ -95,10 +100,9 @@ def _emphasis(outline: Outline, node: int) -> int:
     return _DECLARED_WEIGHT if is_declared else 1
 
 
-def _region(outline: Outline, main: int, filled: set[int]) -> set[int]:
+def _region(outline: Outline, main: int, top: int, filled: set[int]) -> set[int]:
     """The nodes in the ``article`` around the main one, or else in itself, and a headline and lead before them."""
     lineage = outline.lineage(main)
-    top = next((node for node in lineage if outline.tags[node] == "article"), main)
     inside = {node for node in filled if top in outline.lineage(node)}
     headlines = [node for node in filled if outline.tags[node] == "h1" and node < top]
     if not inside or not headlines or any(outline.tags[node] == "h1" for node in inside):

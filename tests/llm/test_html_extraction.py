@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starmart.llm.html_extraction import extract_main_text
+from starmart.llm.html_extraction import extract_main_text, induce_wrappers
 from starmart.llm.outlines import Outline, read_page, simple_tree_matching
 from starmart.llm.queries import SCHEMAS
 from starmart.llm.wrappers import Wrapper
@@ -47,6 +47,34 @@ def test_the_template_is_learned_from_a_hosts_pages(spark):
     assert_same_rows(extracted.select("url", "text"), [(url, text) for url, _, text in cases])
 
 
+def _pages(spark, cases):
+    return spark.createDataFrame([(None, url, markup) for url, markup, _ in cases], SCHEMAS["pages"])
+
+
+def _section(host: str, numbers) -> list[tuple[str, str, str]]:
+    articles = {n: [f"Title {n}", prose(20, 5000 + n)] for n in numbers}
+    return [(f"http://{host}/section/{n}", _unnamed_page(n, own), "\n".join(own)) for n, own in articles.items()]
+
+
+def test_rare_layouts_and_slots_of_a_large_host_are_learned_from_their_own_pages(spark):
+    def usual(n, inset="", inset_text="", after=""):
+        markup = f"<div>Daily</div><div><h1>Story {n}</h1><p>{prose(30, n)}</p>{inset}</div>{after}"
+        return f"http://large.example/{n}", markup, f"Story {n}\n{prose(30, n)}{inset_text}"
+
+    cases = [usual(n) for n in range(190)]
+    cases += [usual(n, after=f"<div class=legal><p>{prose(300, -2000)}</p></div>") for n in (190, 191)]
+    cases += [usual(n, "<table><tr><td>Same figures</table>", "\nSame figures") for n in (192, 193)]
+    cases += _section("large.example", range(6)) + _section("own.example", range(6))
+    extracted = extract_main_text(with_clashes(_pages(spark, cases), "outline_hash"))
+    assert_same_rows(extracted.select("url", "text"), [(url, text) for url, _, text in cases])
+
+
+def test_stored_wrappers_serve_a_page_with_a_new_outline(spark):
+    wrappers = induce_wrappers(_pages(spark, _section("news.example", (1, 2, 4, 7))))
+    later = _section("news.example", (0, 3))
+    assert_same_rows(extract_main_text(_pages(spark, later), wrappers).select("text"), [(text,) for *_, text in later])
+
+
 @pytest.mark.parametrize(
     ("markup", "text"),
     [
