@@ -2,7 +2,8 @@
 
 Every page is aligned with its layout's commonest outline by simple tree matching. Texts that stay the same at an
 aligned node are the template; nodes whose text varies are slots, and the slot with the most varying prose holds
-the article. Menus, adverts and comments vary too, so they are told by their links, their place and their markup.
+the article, together with the varying prose beside it. Menus, adverts and comments vary too, so they are told by
+their links, their place and their markup.
 
 Pages are aligned one by one, only counts are shuffled, and a page is handed only the slots of its own outline,
 so a host may have any number of pages and slots.
@@ -27,10 +28,15 @@ from starmart.llm.wrappers import Slot, Wrapper, element_count
 from starmart.operators.joins import as_lookup, broadcast_if_fits
 from starmart.storage.scratch import interim_tables, materialize
 
-_BLOCKS = {"containers": pa.list_(pa.int32()), "hashes": pa.list_(pa.int64()), "weights": pa.list_(pa.int32())}
+_BLOCKS = {
+    "containers": pa.list_(pa.int32()),
+    "hashes": pa.list_(pa.int64()),
+    "weights": pa.list_(pa.int32()),
+    "in_records": pa.list_(pa.bool_()),
+}
 _SUMMARY = pa.schema({"host": pa.string(), "frame": pa.string(), "outline": pa.string(), **_BLOCKS})
 _MEMBERS = pa.schema({"host": pa.string(), "frame": pa.string(), "leader": pa.string()})
-_FILLING = pa.struct({"slot": pa.int64(), "hash": pa.int64(), "weight": pa.int32()})
+_FILLING = pa.struct({"slot": pa.int64(), "hash": pa.int64(), "weight": pa.int32(), "in_record": pa.bool_()})
 _FILLINGS = pa.schema({"layout": pa.int64(), "pages": pa.int64(), "fillings": pa.list_(_FILLING)})
 
 _CONSTANT_SHARE = 0.8
@@ -96,7 +102,8 @@ def _slots(fillings: DataFrame, constant_share: float, keep: _Keep) -> DataFrame
     """Count each text in each slot, and then sum the slots. The null hash counts the pages that fill a slot."""
     filled = fillings.select("layout", "pages", F.inline("fillings"))
     by_text = filled.groupBy("layout", "pages", "slot", "hash")
-    texts = keep(by_text.agg(F.count("*").alias("seen"), F.max("weight").alias("weight")), "texts")
+    counts = F.count("*").alias("seen"), F.count_if("in_record").alias("in_records")
+    texts = keep(by_text.agg(*counts, F.max("weight").alias("weight")), "texts")
     shared = texts.where(F.col("hash").isNull() & (F.col("seen") > 1))
     shared = broadcast_if_fits(shared.select("layout", "slot", F.col("seen").alias("filled")))
     is_constant = F.col("seen") >= F.greatest(F.lit(2), constant_share * F.col("filled"))
@@ -107,6 +114,7 @@ def _slots(fillings: DataFrame, constant_share: float, keep: _Keep) -> DataFrame
         F.sort_array(F.collect_list(F.when(is_constant, F.col("hash")))).alias("constants"),
         (constant > varying).alias("is_mostly_constant"),
         (F.col("filled") >= constant_share * F.col("pages")).alias("is_usual"),
+        (2 * F.max("in_records") >= F.col("filled")).alias("is_record"),
     )
     return found.select("layout", "slot", *Slot._fields)
 
@@ -128,7 +136,7 @@ def _fitted(summaries: DataFrame, wrappers: DataFrame) -> DataFrame:
 
 
 def _summaries(batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each page's frame and outline, with the container, hash and weight of every block that is not furniture."""
+    """Each page's frame and outline, with a description of every block that is not furniture."""
     rows = []
     for host, markup in zip(strings_of(batch["host"]), strings_of(batch["text"])):
         page = read_page(markup)
@@ -138,6 +146,7 @@ def _summaries(batch: pa.RecordBatch) -> pa.RecordBatch:
             [outline.containers[node] for node, _, _ in blocks],
             [text_hash(text) for _, _, text in blocks],
             [(len(text) - links) // element_count(outline, page.instances, node) for node, links, text in blocks],
+            [element_count(outline, page.instances, node) > 1 for node, _, _ in blocks],
         )
         rows.append(dict(zip(_SUMMARY.names, (host, frame_of(page.outline), page.outline, *summary))))
     return pa.RecordBatch.from_pylist(rows, _SUMMARY)
@@ -155,9 +164,9 @@ def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _fillings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def filled(layout: int, pages: int, pivot: str, outline: str, *blocks: list[int]) -> dict:
         slot_of = slots(outline, pivot)
-        weights = {(slot_of[container], digest): weight for container, digest, weight in zip(*blocks)}
-        weights |= {(slot, None): 0 for slot, _ in weights}
-        return {"layout": layout, "pages": pages, "fillings": [(*place, weight) for place, weight in weights.items()]}
+        held = {(slot_of[node], digest): (weight, in_record) for node, digest, weight, in_record in zip(*blocks)}
+        held |= {(slot, None): (0, in_record) for (slot, _), (_, in_record) in held.items()}
+        return {"layout": layout, "pages": pages, "fillings": [(*place, *found) for place, found in held.items()]}
 
     return _in_batches(itertools.starmap(filled, rows_in(batches)), _FILLINGS)
 

@@ -1,4 +1,4 @@
-"""Applying a layout's wrapper to one of its pages: template texts go, and the main varying region stays."""
+"""Applying a layout's wrapper to one of its pages: template texts go, and all parts of the article stay."""
 
 from __future__ import annotations
 
@@ -15,7 +15,12 @@ _DECLARED_WEIGHT = 4
 _MENU_LINK_SHARE = 0.8
 # Two or three articles may share a line by chance, so beside the article's own text more pages must have it.
 _PAGES_FOR_CERTAINTY = 4
-_PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6".split())
+_HEADING_TAGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE_TAGS = _HEADING_TAGS | {"p"}
+_TABLE_TAGS = frozenset("caption th td".split())
+# Text outside paragraphs is a label, such as a date or an offer, unless it is this long or ends like a sentence.
+_PROSE_CHARS = 60
+_SENTENCE_ENDS = tuple(".!?…。！？؟।")
 
 
 class Slot(NamedTuple):
@@ -28,6 +33,8 @@ class Slot(NamedTuple):
     is_mostly_constant: bool
     is_usual: bool
     """Whether nearly all pages of the layout fill it."""
+    is_record: bool
+    """Whether it is repeated, like comments or teasers, on at least half of the pages that fill it."""
 
 
 @dataclass(frozen=True)
@@ -70,8 +77,9 @@ class Wrapper:
         # Where most of the main text is constant, the pages are versions of one article.
         are_versions = bool(known[main] and known[main].is_mostly_constant)
 
-        def is_menu(node: int) -> bool:
-            is_prose = outline.tags[node] == "h1" or outline.tags[node] in _PROSE_TAGS and outline.parents[node] == main
+        def is_menu(node: int, bodies: set[int]) -> bool:
+            tag = outline.tags[node]
+            is_prose = tag == "h1" or tag in _PROSE_TAGS and outline.parents[node] in bodies
             return not is_prose and link_chars[node] > _MENU_LINK_SHARE * chars[node]
 
         def is_template(node: int, text: str) -> bool:
@@ -83,10 +91,18 @@ class Wrapper:
                 return top not in outline.lineage(node) or slot.is_usual
             return self.pages >= _PAGES_FOR_CERTAINTY and slot.is_usual and not are_versions
 
-        shown = {node for node in chars if not is_menu(node)}
-        blocks = [(n, text) for n, text in zip(page.nodes, page.texts) if n in shown and not is_template(n, text)]
-        region = _region(outline, main, top, {node for node, _ in blocks})
-        return "\n".join(text for node, text in blocks if node in region)
+        def is_record(node: int) -> bool:
+            slot = known[outline.containers[node]]
+            return element_count(outline, page.instances, node) > 1 or bool(slot and slot.is_record)
+
+        varying = [(n, text) for n, text in zip(page.nodes, page.texts) if n in chars and not is_template(n, text)]
+        unlinked = [(node, text) for node, text in varying if not is_menu(node, {main})]
+        scope = _scope(outline, top, {node for node, _ in unlinked})
+        bodies = _bodies(outline, main, scope, [(node, text) for node, text in unlinked if not is_record(node)])
+        shown = {node for node, _ in varying if not is_menu(node, bodies)}
+        region = _region(outline, main, top, shown)
+        region |= _other_parts(outline, top, scope, bodies, {node for node in shown if not is_record(node)})
+        return "\n".join(text for node, text in varying if node in region)
 
 
 def element_count(outline: Outline, instances: list[int], node: int) -> int:
@@ -100,6 +116,41 @@ def _emphasis(outline: Outline, node: int) -> int:
     return _DECLARED_WEIGHT if is_declared else 1
 
 
+def _scope(outline: Outline, top: int, filled: set[int]) -> int:
+    """Where the article's parts lie: in its ``article`` or ``main``, or else the nearest node with further text."""
+    lineage = outline.lineage(top)
+    declared = [node for node in lineage if outline.tags[node] in ("article", "main")]
+    if declared:
+        return declared[0]
+    others = (outline.lineage(node) for node in filled if outline.tags[node] not in _HEADING_TAGS)
+    holders = {node for other in others if top not in other for node in other}
+    return next((node for node in lineage if node in holders), top)
+
+
+def _bodies(outline: Outline, main: int, scope: int, blocks: list[tuple[int, str]]) -> set[int]:
+    """The main container, and those beside it in the scope that hold prose."""
+    running = {n for n, _ in blocks if outline.containers[n] != n and outline.tags[n] not in _HEADING_TAGS}
+    is_bare = any(n == main for n, _ in blocks) and all(outline.containers[n] != main for n in running)
+
+    def is_prose(node: int, text: str) -> bool:
+        if outline.containers[node] != node:
+            return node in running
+        is_like_main = is_bare and outline.parents[node] == outline.parents[main] and scope > 0
+        return is_like_main or len(text) >= _PROSE_CHARS or text.endswith(_SENTENCE_ENDS)
+
+    lineages = map(outline.lineage, {outline.containers[node] for node, text in blocks if is_prose(node, text)})
+    return {main} | {lineage[0] for lineage in lineages if scope in lineage and main not in lineage}
+
+
+def _other_parts(outline: Outline, top: int, scope: int, bodies: set[int], filled: set[int]) -> set[int]:
+    """The nodes in the bodies, and the subheadings and tables between them."""
+    around = set(outline.lineage(top))
+    scoped = {node for node in filled if scope in outline.lineage(node)}
+    parts = {n for n in scoped if outline.containers[n] in bodies or bodies.intersection(outline.lineage(n)) - around}
+    between = range(min(parts | {top}), max(parts | {top}))
+    return parts | {node for node in scoped if node in between and outline.tags[node] in _HEADING_TAGS | _TABLE_TAGS}
+
+
 def _region(outline: Outline, main: int, top: int, filled: set[int]) -> set[int]:
     """The nodes in the ``article`` around the main one, or else in itself, and a headline and lead before them."""
     lineage = outline.lineage(main)

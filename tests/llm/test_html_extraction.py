@@ -100,6 +100,36 @@ def test_a_page_without_peers(markup, text):
     assert _alone(markup) == text
 
 
+@pytest.mark.parametrize("frame", ["<main>{}</main>", "<div>{}</div>", "{}"])
+@pytest.mark.parametrize(
+    ("body", "text"),
+    [
+        ("<div><p>long part one</div><div class=ad>x</div><div><p>part two</div>", "long part one\npart two"),
+        ("<div><div><p>one</div></div><h2>Sub</h2><div><div><p>long part two</div></div>", "one\nSub\nlong part two"),
+        ("<div><p>long part one</div><div><p>two<table><tr><td>7</table></div>", "long part one\ntwo\n7"),
+        ("<div><p>long part one</div><div>Offer</div><div>Part two.</div>", "long part one\nPart two."),
+        ("<div><p>the body</div><div><p><a href=x>More</a></div>" + "<div class=r><p>Hi</div>" * 2, "the body"),
+    ],
+    ids=["advert", "nested", "table", "bare text", "links and records"],
+)
+def test_a_body_in_several_containers_stays_whole(frame, body, text):
+    assert _alone(frame.format(f"<h1>T</h1>{body}")) == f"T\n{text}"
+
+
+def test_a_split_body_loses_only_its_template_and_remarks(spark):
+    def split(n):
+        one, two = prose(40, n), prose(10, 100 + n)
+        remarks = "".join(f"<div class=r><p>{prose(9, 1000 + 10 * n + at)}</p></div>" for at in range(1 + n % 3))
+        markup = (
+            f"<main><h1>Title {n}</h1><div><p>{one}</p></div><div class=ad>Buy {n}</div><div><p>{two}</p></div>"
+            f"<div><p>{prose(60, -3000)}</p></div>{remarks}</main><div><p>{prose(9, 200 + n)}</p></div>"
+        )
+        return f"http://split.example/{n}", markup, f"Title {n}\n{one}\n{two}"
+
+    cases = [split(n) for n in range(6)]
+    assert_same_rows(extract_main_text(_pages(spark, cases)).select("text"), [(text,) for *_, text in cases])
+
+
 def test_tree_matching_keeps_order_and_prefers_the_larger_subtree():
     one = Outline.of(read_page("<nav></nav><div><h1></h1><p></p></div><aside></aside>").outline)
     other = Outline.of(read_page("<aside></aside><div><p></p></div><div><h1></h1><p></p></div><nav></nav>").outline)
