@@ -7,6 +7,7 @@ is one value in the item is one value in the document, and different names stay
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,7 +23,7 @@ from starmart.storage.scratch import interim_tables
 
 _ITEM_WINDOWS = (
     "item_id long, template long, item_position int, asked array<long>, kinds array<tinyint>, "
-    "item_tokens int, item_words int"
+    "item_tokens int, item_words int, is_extended boolean"
 )
 _DOCUMENT_WINDOWS = "doc_id long, content long, template long, position int, found array<long>"
 
@@ -39,7 +40,8 @@ class Decontaminator:
     It does if windows of ``window`` tokens quote ``min_quoted`` tokens of the item unchanged, or all of it. It also
     does if consistent stretches cover ``min_coverage`` of the item, and at least ``window`` tokens in them, or as
     many as the item has words, are unchanged. A shorter item is one window. Items of fewer than ``min_tokens``
-    tokens, and templates with fewer words than that, would be found anywhere and are not looked for.
+    tokens would be found anywhere and are not looked for. So would templates with fewer words than that, such as
+    a row of numbers: they count only where they extend a wordier window of the item.
     """
 
     window: int = 8
@@ -82,7 +84,7 @@ class Decontaminator:
             bloom = spark.sparkContext.broadcast(_bloom_filter(wanted, count))
             offered = map_slices(
                 _keyed(documents),
-                lambda batch: _document_windows(batch, widths or [self.window], bloom.value),
+                lambda batch: _document_windows(batch, widths or [self.window], self.min_tokens, bloom.value),
                 _DOCUMENT_WINDOWS,
             )
             leaked = self._leaked_items(_stretches(offered.join(broadcast_if_fits(wanted), "template")))
@@ -95,23 +97,29 @@ class Decontaminator:
         words_before = spans.offsets_of(tokens.kinds == WORD)
         item_words = np.diff(words_before[spans.offsets_of(tokens.counts)])
         own_width = np.repeat(np.minimum(tokens.counts, self.window), tokens.counts)
-        parts = []
+        parts, plain, has_anchored = [], [], np.zeros(len(batch), bool)
         for width in range(min(self.min_tokens, self.window), self.window + 1):
-            for is_template, hashes, usable in tokens.windows(width):
-                starts = np.flatnonzero(usable & (own_width == width))
-                if is_template:
-                    starts = starts[words_before[starts + width] - words_before[starts] >= self.min_tokens]
+            for is_anchored, starts, hashes in _windows(tokens, width, self.min_tokens):
+                is_own = own_width[starts] == width
+                starts, hashes = starts[is_own], hashes[is_own]
                 owners, positions = tokens.place(starts)
                 columns = {
                     "item_id": batch["item_id"].take(owners),
-                    "template": hashes[starts],
+                    "template": hashes,
                     "item_position": positions,
                     "asked": window_lists(tokens.values.view(np.int64), starts, width),
                     "kinds": window_lists(tokens.kinds, starts, width),
                     "item_tokens": tokens.counts[owners].astype(np.int32),
                     "item_words": item_words[owners].astype(np.int32),
                 }
-                parts.append(pa.record_batch(columns))
+                windows = pa.record_batch(columns)
+                parts.append(_marked(windows, is_anchored))
+                if is_anchored:
+                    has_anchored[owners] = True
+                else:
+                    plain.append((windows, owners))
+        # A stretch is judged with and without its extension, so that a clash out there cannot undo a match.
+        parts += [_marked(windows.filter(has_anchored[owners]), True) for windows, owners in plain]
         return pa.concat_batches(parts)
 
     def _leaked_items(self, stretches: DataFrame) -> DataFrame:
@@ -146,20 +154,47 @@ def _bloom_filter(wanted: DataFrame, count: int) -> np.ndarray:
     return words
 
 
-def _document_windows(batch: pa.RecordBatch, widths: list[int], bloom: np.ndarray) -> pa.RecordBatch:
+def _marked(windows: pa.RecordBatch, is_extended: bool) -> pa.RecordBatch:
+    return windows.append_column("is_extended", pa.repeat(is_extended, len(windows)))
+
+
+def _windows(tokens: Tokens, width: int, min_words: int) -> Iterator[tuple[bool, np.ndarray, np.ndarray]]:
+    """Whether the windows are anchored, their starts and their join keys.
+
+    A template with too few words is anchored: keyed together with the nearest wordier one on either side and its
+    distance from it. Rows of numbers therefore join only where the words beside them agree as well.
+    """
+    words_before = spans.offsets_of(tokens.kinds == WORD)
+    for is_template, hashes, usable in tokens.windows(width):
+        starts = np.flatnonzero(usable)
+        if is_template:
+            is_wordy = words_before[starts + width] - words_before[starts] >= min_words
+            starts, poor = starts[is_wordy], starts[~is_wordy]
+            following = np.searchsorted(starts, poor)
+            for nearest in (following - 1, following):
+                exists = (nearest >= 0) & (nearest < len(starts))
+                own, anchors = poor[exists], starts[nearest[exists]]
+                keys = spans.mix((hashes[anchors] + own - anchors).view(np.uint64)).view(np.int64) ^ hashes[own]
+                in_one_text = tokens.place(own)[0] == tokens.place(anchors)[0]
+                yield True, own[in_one_text], keys[in_one_text]
+        yield False, starts, hashes[starts]
+
+
+def _document_windows(batch: pa.RecordBatch, widths: list[int], min_words: int, bloom: np.ndarray) -> pa.RecordBatch:
     tokens = Tokens.of(batch["text"])
     parts = []
     for width in widths:
-        for _, hashes, usable in tokens.windows(width):
+        for _, starts, hashes in _windows(tokens, width, min_words):
             words = bloom.take(hashes & (len(bloom) - 1))
-            starts = np.flatnonzero(usable & (words != 0))
+            passed = np.flatnonzero(words)
             for shift in _FILTER_SHIFTS:
-                starts = starts[(words[starts] >> ((hashes[starts] >> shift) & 63)) & 1 == 1]
+                passed = passed[(words[passed] >> ((hashes[passed] >> shift) & 63)) & 1 == 1]
+            starts = starts[passed]
             owners, positions = tokens.place(starts)
             columns = {
                 "doc_id": batch["doc_id"].take(owners),
                 "content": batch["content"].take(owners),
-                "template": hashes[starts],
+                "template": hashes[passed],
                 "position": positions,
                 "found": window_lists(tokens.values.view(np.int64), starts, width),
             }
@@ -169,7 +204,7 @@ def _document_windows(batch: pa.RecordBatch, widths: list[int], bloom: np.ndarra
 
 def _stretches(matches: DataFrame) -> DataFrame:
     """Per alignment of a document and an item, the item's positions that it covers. No set outgrows the item."""
-    keys = ("doc_id", "content", "item_id", "item_tokens", "item_words")
+    keys = ("doc_id", "content", "item_id", "item_tokens", "item_words", "is_extended")
     tokens = matches.select(
         *keys,
         (F.col("position") - F.col("item_position")).alias("shift"),

@@ -51,6 +51,27 @@ def test_quoted_and_reparameterised_items_are_flagged_and_nothing_else(spark):
     assert_same_rows(flagged.select("doc_id", "contaminated", "item_id", "reparameterised"), expected)
 
 
+def test_rows_of_changed_numbers_count_beside_the_words_of_their_item(spark):
+    def numbers(first, count=14):
+        return " ".join(map(str, range(first, first + count)))
+
+    task, question = "Find the mean and the median of the following numbers:", "which of these is the largest prime?"
+    items = [(1, f"{task} {numbers(1)}"), (2, f"{numbers(1, 30)} {question}")]
+    items += [(3, f"{ORIGINAL} {numbers(20, 8)} 27")]
+    cases = [
+        (f"{prose(9, 1)} {task} {numbers(100)} {prose(9, 2)}", 1, True),
+        (f"{numbers(100, 40)} {question}", 2, True),
+        (f"{CHANGED} {numbers(100, 9)}", 3, False),
+        (f"{task} {numbers(100, 5)} {prose(9, 2)}", None, False),
+        (task, None, False),
+        (numbers(100, 40), None, False),
+    ]
+    given = documents(spark, [text for text, _, _ in cases])
+    flagged = Decontaminator().flag(given, spark.createDataFrame(items, SCHEMAS["benchmark"]))
+    expected = [(number, item, is_whole) for number, (_, item, is_whole) in enumerate(cases)]
+    assert_same_rows(flagged.selectExpr("doc_id", "item_id", "coverage = 1"), expected)
+
+
 def test_rows_with_null_or_repeated_ids_are_dropped_by_their_own_text(spark, settings):
     clean = [(None, "clean"), (1, "clean"), (1, "clean"), (2, None)]
     given = with_clashes(documents(spark, [*clean, (None, CHANGED), (1, CHANGED), (1, CHANGED)]), "content", "n_items")
