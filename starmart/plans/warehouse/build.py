@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.plans.warehouse import dimensions
-from starmart.plans.warehouse.fact import count_sums, fact_rows, keyed_counts
+from starmart.plans.warehouse.fact import count_terms, fact_rows, keyed_counts
 from starmart.plans.warehouse.store import TABLES, Warehouse
 from starmart.sources.archive import Archive
 from starmart.sources.areas import area_hierarchy
@@ -41,20 +41,20 @@ class BuildStopped(RuntimeError):
     """The build was told to stop; :func:`resume` finishes it."""
 
 
-def _rows(source: Source, warehouse: Warehouse, name: str, sums: Callable[[], DataFrame]) -> DataFrame:
+def _rows(source: Source, warehouse: Warehouse, name: str, terms: Callable[[], DataFrame]) -> DataFrame:
     if name == "dim_regions":
         areas = area_hierarchy(source.authorities(), source.regions())
         return dimensions.region_dimension(areas).orderBy("region_auth_id")
     if name == "dim_weather":
         return dimensions.weather_dimension(source.weather_lines(), warehouse.read("dim_regions"))
-    return fact_rows(sums(), warehouse) if name == "fact" else _FROM_COUNTS[name](sums())
+    return fact_rows(terms(), warehouse) if name == "fact" else _FROM_COUNTS[name](terms())
 
 
 @contextmanager
-def _summed_counts(source: Source, warehouse: Warehouse) -> Iterator[Callable[[], DataFrame]]:
+def _parsed_counts(source: Source, warehouse: Warehouse) -> Iterator[Callable[[], DataFrame]]:
     """Four tables come from the count files, which are parsed once, when the first of them asks."""
     with interim_tables(warehouse.spark) as keep:
-        yield cache(lambda: keep(count_sums(source.counts(), warehouse.read("dim_regions")), "count-sums"))
+        yield cache(lambda: keep(count_terms(source.counts(), warehouse.read("dim_regions")), "count-terms"))
 
 
 def load(source: Source, warehouse: Warehouse, name: str) -> DataFrame:
@@ -65,8 +65,8 @@ def load(source: Source, warehouse: Warehouse, name: str) -> DataFrame:
     """
     if name not in TABLES:
         raise ValueError(f"unknown table {name!r}; choose from {', '.join(TABLES)}")
-    with _summed_counts(source, warehouse) as sums, scratch_scope(warehouse.spark):
-        rows = _rows(source, warehouse, name, sums if name == "fact" else lambda: keyed_counts(source.counts()))
+    with _parsed_counts(source, warehouse) as terms, scratch_scope(warehouse.spark):
+        rows = _rows(source, warehouse, name, terms if name == "fact" else lambda: keyed_counts(source.counts()))
         if name in _NUMBERED and warehouse.has("fact"):
             extended = dimensions.extended(warehouse.read(name), rows) if warehouse.has(name) else None
             if extended is None:
@@ -85,9 +85,9 @@ def resume(source: Source, warehouse: Warehouse, should_stop: StopSignal | None
     """
     due = list(dropwhile(warehouse.has, TABLES))
     warehouse.clear(due)
-    with _summed_counts(source, warehouse) as sums:
+    with _parsed_counts(source, warehouse) as terms:
         for name in due:
-            with scratch_scope(warehouse.spark), warehouse.loading(name, _rows(source, warehouse, name, sums)):
+            with scratch_scope(warehouse.spark), warehouse.loading(name, _rows(source, warehouse, name, terms)):
                 if should_stop and should_stop(name):
                     raise BuildStopped(f"stopped while loading {name}")
                 log.info("loaded %s into %s", name, warehouse.location)

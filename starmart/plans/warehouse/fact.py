@@ -16,18 +16,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import billionths, limbs, truncated, whole_part
-from starmart.operators.joins import as_lookup, broadcast_if_small
+from starmart.operators.joins import broadcast_if_small
 from starmart.operators.merge import fold_by
+from starmart.operators.shares import SHARE, FolderShares
 from starmart.plans.warehouse import keys
 from starmart.plans.warehouse.dimensions import with_authority_id
 from starmart.plans.warehouse.store import Star, Warehouse
 from starmart.schemas import MEASURES, SUM_COLUMNS
 from starmart.sources.counts import field, respelt
+from starmart.storage.scratch import materialize
+from starmart.storage.table import BY_MONTH
 
 _TEXT_KEYS = ("authority_code", "road_category", "road_type", "direction_of_travel")
 FACT_MEASURES = (*SUM_COLUMNS.values(), "sum_all_vehicles")
 
 _GRAIN = ("region_auth_id", "road_category", "direction_of_travel", "timestamp_id")
+_FRACTIONS = tuple(f"{measure}_billionths" for measure in MEASURES)
 
 
 def keyed_counts(counts: DataFrame) -> DataFrame:
@@ -42,26 +46,36 @@ def summed(keyed: DataFrame, *by: str) -> DataFrame:
     Measures are read loosely here: they may be negative and have a fraction of any length. Limb 0 holds the whole
     parts and nine decimal places, and the rare group with longer fractions has a further row for each nine more.
     """
+    sums = [F.sum(term).alias(name) for name, term in _terms().items()]
+    return _with_limbs(keyed).groupBy(*by, "limb").agg(*sums)
+
+
+def _with_limbs(keyed: DataFrame) -> DataFrame:
+    return keyed.withColumn("limb", F.explode(limbs(*map(F.col, MEASURES))))
+
+
+def _terms() -> dict[str, Column]:
+    """What one limb of a keyed count adds to each sum."""
     limb = F.col("limb")
-    return (
-        keyed.withColumn("limb", F.explode(limbs(*map(F.col, MEASURES))))
-        .groupBy(*by, "limb")
-        .agg(
-            F.count_if(limb == 0).alias("count_rows"),
-            *[F.sum(F.when(limb == 0, whole_part(F.col(measure)))).alias(measure) for measure in MEASURES],
-            *[F.sum(billionths(F.col(measure), limb)).alias(f"{measure}_billionths") for measure in MEASURES],
-        )
-    )
+    return {
+        "count_rows": (limb == 0).cast("bigint"),
+        **{measure: F.when(limb == 0, whole_part(F.col(measure))) for measure in MEASURES},
+        **{name: billionths(F.col(measure), limb) for measure, name in zip(MEASURES, _FRACTIONS)},
+    }
 
 
 def gathered(sums: DataFrame, by: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
     """Rows of :func:`summed` added up to one per group, which :func:`whole_total` can read."""
-    fractions = [f"{measure}_billionths" for measure in MEASURES]
-    leading = fold_by(by, dict.fromkeys([*MEASURES, *fractions, *also], F.sum))(sums.where("limb = 0"))
-    further = fold_by([*by, "limb"], dict.fromkeys(fractions, F.sum))(sums.where("limb > 0"))
-    last_first = F.sort_array(F.collect_list(F.struct("limb", *fractions)), asc=False)
-    finer = further.groupBy(F.struct(*by).alias("_group")).agg(last_first.alias("finer"))
-    return leading.join(finer, F.struct(*by) == F.col("_group"), "left").drop("_group")
+    leading = fold_by(by, dict.fromkeys([*MEASURES, *_FRACTIONS, *also], F.sum))(sums.where("limb = 0"))
+    return _with_finer_limbs(leading, sums, by)
+
+
+def _with_finer_limbs(leading: DataFrame, sums: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Long fractions are rare. They are stored and measured, so that the other rows are not shuffled to meet them."""
+    further = fold_by([*by, "limb"], dict.fromkeys(_FRACTIONS, F.sum))(sums.where("limb > 0"))
+    last_first = F.sort_array(F.collect_list(F.struct("limb", *_FRACTIONS)), asc=False)
+    finer = materialize(further.groupBy(F.struct(*by).alias("_group")).agg(last_first.alias("finer")), "finer-limbs")
+    return leading.join(broadcast_if_small(finer), F.struct(*by) == F.col("_group"), "left").drop("_group")
 
 
 def whole_total(measure: str, times: Column | int = 1) -> Column:
@@ -70,14 +84,22 @@ def whole_total(measure: str, times: Column | int = 1) -> Column:
     return truncated(F.col(measure), F.col(fraction), times, F.col("finer")[fraction])
 
 
-def count_sums(counts: DataFrame, regions: DataFrame) -> DataFrame:
-    """All that the star needs of the count rows, from one scan and one shuffle.
+def count_terms(counts: DataFrame, regions: DataFrame) -> DataFrame:
+    """All that the star needs of each count row, in the columns of :func:`summed`, from one scan and no shuffle.
 
-    These are the sums per authority, road, direction and hour; those of unknown authorities lack ``has_region``.
+    The keys are authority, road, direction and hour; rows of unknown authorities lack ``has_region``.
     """
     known = regions.withColumn("has_region", F.lit(True))
     located = with_authority_id(keyed_counts(counts), known, "has_region", how="left")
-    return summed(located, *_GRAIN, "road_type", "has_region")
+    terms = [term.alias(name) for name, term in _terms().items()]
+    return _with_limbs(located).select(*_GRAIN, "road_type", "has_region", "limb", *terms)
+
+
+def count_sums(counts: DataFrame, regions: DataFrame) -> DataFrame:
+    """:func:`count_terms` added up per key, and dealt by ``year`` and ``month``, which are 0 without a time."""
+    fields = keys.time_fields(F.col("timestamp_id"))
+    dated = count_terms(counts, regions).withColumns({name: F.zeroifnull(fields[name]) for name in BY_MONTH})
+    return FolderShares(dated, BY_MONTH, ["timestamp_id"]).folded(dict.fromkeys(_terms(), F.sum))
 
 
 def with_all_vehicles(sums: DataFrame) -> DataFrame:
@@ -93,20 +115,26 @@ def weather_by_closing_hour(weather: DataFrame) -> DataFrame:
 
 
 def fact_rows(sums: DataFrame, warehouse: Warehouse, times: DataFrame | None = None) -> DataFrame:
-    """The fact table, from :func:`count_sums` and the stored dimensions; ``year`` and ``month`` serve its layout.
+    """The fact table, from stored :func:`count_terms` or :func:`count_sums` and the stored dimensions.
 
-    With ``times``, a stored part of the time dimension, only the rows of those hours are made.
+    The counts are shuffled once, by the ``year`` and ``month`` that serve the table's layout, and are summed and
+    paired where they land. With ``times``, a stored part of the time dimension, only the rows of those hours are made.
     """
-    times = broadcast_if_small(warehouse.read("dim_time") if times is None else times)
+    hour = (*BY_MONTH, "timestamp_id")
+    times = broadcast_if_small(warehouse.read("dim_time") if times is None else times).select(*hour)
     hours = times.withColumn("clock_hour", keys.clock_hour_of_id(F.col("timestamp_id")))
-    # Most periods end at a midnight, when hardly anyone counts.
-    weather = weather_by_closing_hour(warehouse.read("dim_weather")).join(hours, "clock_hour", "left_semi")
+    # Most periods end at a midnight, when hardly anyone counts. The semi join drops them before they are grouped.
+    closing = weather_by_closing_hour(warehouse.read("dim_weather")).join(hours, "clock_hour", "left_semi")
+    dated = sums.where("has_region").select(*_GRAIN, "limb", *MEASURES, *_FRACTIONS).join(times, "timestamp_id")
+    leading, weather = FolderShares(dated.where("limb = 0").drop("limb"), BY_MONTH, ["timestamp_id"]).folded_beside(
+        dict.fromkeys([*MEASURES, *_FRACTIONS], F.sum), closing.join(hours, "clock_hour").drop("clock_hour")
+    )
+    # A merge join leaves its rows in the order of their folders, so the writer need not sort the multiplied rows.
+    paired = leading.join(weather.hint("merge"), [*hour, SHARE], "left")
     matched = (
-        gathered(sums.where("has_region"), _GRAIN)
-        .join(hours, "timestamp_id")
+        _with_finer_limbs(paired, dated, _GRAIN)
         .join(warehouse.lookup("dim_directions"), "direction_of_travel")
         .join(warehouse.lookup("dim_road"), "road_category")
-        .join(as_lookup(weather, "closing-hours"), "clock_hour", "left")
     )
     pairings = F.coalesce("weather_rows", F.lit(1))
     measures = [whole_total(measure, pairings).alias(name) for measure, name in SUM_COLUMNS.items()]

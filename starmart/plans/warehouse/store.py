@@ -98,10 +98,13 @@ class Warehouse(Star):
 
     @contextmanager
     def loading(self, name: str, rows: DataFrame) -> Iterator[None]:
-        """Overwrite a table. It counts as loaded once the block ends without an error."""
+        """Overwrite a table. It counts as loaded once the block ends without an error.
+
+        Fact rows are written from the tasks that hold them, so they should lie by month, as ``fact_rows`` leaves them.
+        """
         self.withdraw(name)
         layout = self._fact_layout if name == "fact" else ()
-        refresh(rows, self.location, name, self._format, layout)
+        refresh(rows, self.location, name, self._format, layout, dealt=True)
         yield
         load = {"format": self._format, "layout": layout, "schema": rows.schema.jsonValue()}
         self._record(self._loads() | {name: load})

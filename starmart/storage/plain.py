@@ -24,12 +24,14 @@ def refresh(
     table_format: str = "parquet",
     by: Sequence[str] = (),
     keep_other_folders: bool = False,
+    dealt: bool = False,
     **options: str,
 ) -> str:
     """Make ``rows`` the table ``<location>/<name>`` by Spark's overwrite, and return its folder.
 
     Nothing else at the location is touched, and a folder that holds more than a table is refused.
     With ``keep_other_folders``, stored partitions that none of the rows belong in stay as they are.
+    Rows that are ``dealt`` already lie by partition, and are written without a shuffle.
     """
     spark, folder = rows.sparkSession, f"{location}/{name}"
     files = Files(spark, folder)
@@ -38,7 +40,7 @@ def refresh(
     in_part = keep_other_folders and any("=" in entry for entry in files.names(folder))
     extent = {"partitionOverwriteMode": "dynamic" if in_part else "static", "overwriteSchema": not in_part}
     settings = {"format": table_format, "mode": "overwrite", **extent, **options}
-    (in_partitions(rows, by) if by else rows).write.partitionBy(*by).save(folder, **settings)
+    (in_partitions(rows, by) if by and not dealt else rows).write.partitionBy(*by).save(folder, **settings)
     if by and not files.names(folder):
         # Without rows there are no partitions, and so no file that tells readers the columns.
         spark.createDataFrame([], rows.schema).write.save(folder, **settings)

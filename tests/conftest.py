@@ -62,6 +62,20 @@ def plan_of(capsys):
     return explained
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch):
+    """Gives the physical plans, as text, of the rows with these columns that the test has written so far."""
+    frames, written = type(spark.range(0)), []
+    writer_of = frames.write.fget
+
+    def recorded(rows):
+        written.append((set(rows.columns), rows._jdf.queryExecution().executedPlan().toString()))
+        return writer_of(rows)
+
+    monkeypatch.setattr(frames, "write", property(recorded))
+    return lambda *columns: [plan for names, plan in written if names.issuperset(columns)]
+
+
 @pytest.fixture(scope="session")
 def supplied_dir():
     """An archive of about 64,000 count rows over ten years."""
