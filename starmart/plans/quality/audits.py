@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.operators.frequencies import histogram
+from starmart.operators.joins import as_lookup
 from starmart.plans.warehouse import keys
 from starmart.plans.warehouse.dimensions import with_authority_id
 from starmart.plans.warehouse.fact import gathered, keyed_counts, summed, weather_by_closing_hour, whole_total
@@ -54,19 +55,23 @@ def _expected_pairings(counts: DataFrame, warehouse: Warehouse) -> DataFrame:
     directed = keyed_counts(counts).where(F.col("direction_of_travel").isNotNull())
     located = with_authority_id(directed, warehouse.read("dim_regions"), "region_name")
     road_types = histogram(warehouse.read("dim_road"), "road_category").withColumnRenamed("weight", "road_types")
-    by_authority = (
+    clock_hour = keys.clock_hour_of_id(F.col("timestamp_id")).alias("clock_hour")
+    hours = warehouse.lookup("dim_time").select("timestamp_id", "year", clock_hour)
+    by_authority = materialize(
         weather_by_closing_hour(warehouse.read("dim_weather"))
+        .join(hours, "clock_hour", "left_semi")
         .groupBy("clock_hour", keys.reporting_authority(F.col("weather_id")).alias("region_auth_id"))
-        .agg(F.sum("weather_rows").alias("own_weather"))
+        .agg(F.sum("weather_rows").alias("own_weather")),
+        "own-weather",
     )
     by_hour = by_authority.groupBy("clock_hour").agg(F.sum("own_weather").alias("any_weather"))
+    timed = located.join(hours, "timestamp_id").join(as_lookup(by_hour, "any-weather"), "clock_hour", "left")
+    # Hour and authority matter only where a period ends. All other counts fall into a few sums per region and year.
+    place = {name: F.when(F.col("any_weather") > 0, F.col(name)) for name in ("clock_hour", "region_auth_id")}
     kept = (
-        summed(located, "region_name", "region_auth_id", "road_category", "timestamp_id")
-        .join(warehouse.lookup("dim_time"), "timestamp_id")
+        summed(timed.withColumns(place), "region_name", "year", "road_category", "any_weather", *place)
         .join(road_types, "road_category")
-        .withColumn("clock_hour", keys.clock_hour_of_id(F.col("timestamp_id")))
-        .join(by_hour, "clock_hour", "left")
-        .join(by_authority, ["clock_hour", "region_auth_id"], "left")
+        .join(by_authority, list(place), "left")
         .fillna(0, ["any_weather", "own_weather"])
     )
     with_roads = F.col("count_rows") * F.col("road_types")

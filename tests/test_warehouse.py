@@ -212,3 +212,19 @@ def test_a_second_export_replaces_the_first_and_keeps_all_text(spark, awkward_di
     assert_same_rows(exported.select(*named.columns), named)
     assert spark.read.csv(f"{tmp_path}/flat_fact", header=True, multiLine=True, escape='"').count() == named.count()
     assert next(tmp_path.glob("flat_fact/year=2006/region_ons_code=R1/*.csv")).read_text().startswith("authority_code,")
+
+
+def test_reconciliation_keeps_apart_only_the_hours_in_which_a_period_ends(spark, tmp_path, monkeypatch):
+    counts = [count(hour=hour, code=code) for hour in range(7, 19) for code in ("A1", "A2")]
+    weather = [(1, sentence("A1", "2006-04-10 07:15", "Fog"), date(2006, 5, 1))]
+    archive = Archive(spark, write_archive(tmp_path, counts, weather))
+    sizes = {}
+
+    def counted(rows, purpose):
+        sizes[purpose] = rows.count()
+        return rows
+
+    monkeypatch.setattr("starmart.plans.quality.audits.materialize", counted)
+    report = reconciliation(archive.counts(), queries.finished_warehouse(archive))
+    assert_same_rows(report, [("Brenmarch", 2006, 24, 24, 24, 1, 2400, 2400)])
+    assert sizes["kept-sums"] == 3
