@@ -40,8 +40,11 @@ WAREHOUSE_INPUTS = tuple(_SOURCE_FILES)
 _SMALLEST_SPLIT_BYTES = 4 * 2**20
 _SMALLEST_SHARE_BYTES = 2**18
 
-# Values may hold line breaks, so a restored CSV file is read whole. This keeps it to the size of a split.
-_ROWS_PER_CSV_FILE = 1_500_000
+# Plain text would take ten times the room of its table. Spark reads the compressed files as it does plain ones.
+_COMPRESSION = {"compression": "gzip", "zlib.compress.level": "FOUR"}
+
+# A compressed file is read whole, as is one whose values may hold line breaks. This keeps it to the rows of a split.
+_ROWS_PER_SOURCE_FILE = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -135,10 +138,11 @@ class Archive:
             if delivered_before and "delivered_on" in rows.columns:
                 rows = rows.where(F.col("delivered_on") < delivered_before)
             writer = rows.select(*columns).write.mode("overwrite")
+            writer = writer.options(**_COMPRESSION, maxRecordsPerFile=_ROWS_PER_SOURCE_FILE)
             if pattern == folder.WEATHER_FILE:
                 writer.text(path)
             else:
-                writer.options(**folder.WRITTEN_CSV_DIALECT, maxRecordsPerFile=_ROWS_PER_CSV_FILE).csv(path)
+                writer.options(**folder.WRITTEN_CSV_DIALECT).csv(path)
 
     def _is_complete(self, output: str) -> bool:
         return Files(self.spark, output).exists(f"{output}/_SUCCESS")

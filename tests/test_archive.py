@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from starmart.sources.archive import Archive
+from starmart.storage.files import Files
 from tests import awkward
 from tests.comparison import assert_same_rows, rows_of
 from tests.samples import count, lines, sentence, write_archive
@@ -17,6 +18,14 @@ def test_restored_source_files_hold_every_value(spark, awkward_dir):
     assert_same_rows(source.weather_lines(), [(text,) for _, text, _ in awkward.weather_lines()])
 
 
+def test_restored_source_files_take_a_fraction_of_the_room_of_their_text(spark, tmp_path):
+    counts, text = [count(point=point) for point in range(2000)], sentence("A1", "2006-04-10 07:00", "Fog")
+    archive = Archive(spark, write_archive(tmp_path, counts, lines([text] * 2000)))
+    source = archive.source_folder("traffic_counts", "weather_lines")
+    assert source.counts().count() == source.weather_lines().count() == 2000
+    assert Files(spark, source.location).size(source.location) < 2000 * len(text) / 5
+
+
 def test_source_files_are_restored_again_when_a_table_has_changed(spark, tmp_path):
     for size in (1, 2):
         archive = Archive(spark, write_archive(tmp_path, [count(point=point) for point in range(size)]))
