@@ -8,11 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
+from starmart.operators.shares import folded_in_shares
 from starmart.plans.warehouse import build
 from starmart.plans.warehouse.fact import resolved_fact
 from starmart.plans.warehouse.store import TABLES, PlainTables, Star, Warehouse
 from starmart.storage.scratch import interim_tables, materialize
 
+# Among a trillion rows, the chance that any two different ones share 128 bits is below 1 in 10**14.
+_DIGEST_BYTES = 16
+
 
 def replace(source: build.Source, stored: PlainTables, table_format: str) -> DataFrame:
     """Rebuild the stored tables in this format, and count each table's rows before, after, removed and added.
@@ -27,7 +31,7 @@ def replace(source: build.Source, stored: PlainTables, table_format: str) -> Dat
         after = _digests(PlainTables(spark, location, table_format), "after")
         every_table = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(TABLES))).alias("table_name"))
         both = before.unionByName(after, allowMissingColumns=True).unionByName(every_table, allowMissingColumns=True)
-        copies = both.groupBy("table_name", "digest").agg(*[F.count(side).alias(side) for side in ("before", "after")])
+        copies = folded_in_shares(both, ["place"], {"before": total, "after": total})
         gained = F.col("after") - F.col("before")
         report = copies.groupBy("table_name").agg(
             total("before").alias("rows_before"),
@@ -41,7 +45,10 @@ def replace(source: build.Source, stored: PlainTables, table_format: str) -> Dat
 def _digests(tables: Star, side: str) -> DataFrame:
     def of(name: str) -> DataFrame:
         rows = resolved_fact(tables) if name == "fact" else tables.read(name).drop("road_id", "direction_id")
-        digest = F.unhex(F.sha2(F.to_json(F.struct(*sorted(rows.columns))), 256))
-        return rows.select(F.lit(name).alias("table_name"), digest.alias("digest"), F.lit(True).alias(side))
+        digest = F.substring(F.unhex(F.sha2(F.to_json(F.struct(*sorted(rows.columns))), 256)), 1, _DIGEST_BYTES)
+        # Equal rows share their place, which can be counted without working out any digest.
+        ids = [F.col(key).cast("string") for key in ("timestamp_id", "weather_id") if key in rows.columns]
+        columns = {"table_name": F.lit(name), "place": F.hash(F.lit(name), *ids), "digest": digest, side: F.lit(1)}
+        return rows.select(*[value.alias(column) for column, value in columns.items()])
 
     return reduce(DataFrame.union, map(of, TABLES))
