@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.operators.frequencies import heaviest
+from starmart.operators.joins import as_lookup
+from starmart.operators.shares import folded_in_shares, tasks_for
 from starmart.plans.models.seasonality import KINDS, Factors, fit_factors, point_cells, with_calendar
 from starmart.plans.traffic.series import chained_growth
 from starmart.schemas import SURVEY_HOURS, VEHICLE_CLASSES
@@ -39,7 +41,8 @@ def annual_flows(counts: DataFrame, areas: DataFrame, night_factor: float = NIGH
     with interim_tables(counts.sparkSession) as keep:
         cells = keep(_calendar_cells(counts), "calendar-cells")
         surveyed = materialize(_surveyed_years(cells, areas, night_factor), "surveyed-years")
-    first, last = (F.lit(year).cast("int") for year in surveyed.agg(F.min("year"), F.max("year")).first())
+    surveys, first_year, last_year = surveyed.agg(F.count("*"), F.min("year"), F.max("year")).first()
+    first, last = (F.lit(year).cast("int") for year in (first_year, last_year))
     ratios = F.collect_list(F.when(F.col("growth_ratio") > 0, F.struct("year", "growth_ratio")))
     sites = surveyed.withColumn("count_point_id", F.struct("count_point_id", "direction_letter"))
     growth = chained_growth(sites, *_SERIES).groupBy(F.struct(*_SERIES).alias("series")).agg(ratios.alias("ratios"))
@@ -48,10 +51,13 @@ def annual_flows(counts: DataFrame, areas: DataFrame, night_factor: float = NIGH
     by_year = Window.partitionBy("count_point_id", "direction_letter", "vehicle_class").orderBy("year")
     serves_from = F.when(F.row_number().over(by_year) == 1, first).otherwise(F.col("year"))
     serves_to = F.coalesce(F.lead("year").over(by_year) - 1, last)
+    # The surveys are dealt by point before each is repeated for the years it serves; no later step shuffles.
+    tasks = tasks_for(counts.sparkSession, surveys * (last_year - first_year + 1) if surveys else 0)
     spread_out = (
-        surveyed.withColumn("served_years", F.sequence(serves_from, serves_to))
+        surveyed.repartition(tasks, "count_point_id")
+        .withColumn("served_years", F.sequence(serves_from, serves_to))
         .withColumnRenamed("year", "survey_year")
-        .join(indexes, F.struct(*_SERIES) == F.col("series"), "left")
+        .join(as_lookup(indexes, "growth-indexes"), F.struct(*_SERIES) == F.col("series"), "left")
         .withColumn("year", F.explode("served_years"))
     )
     then, now = (F.get("index", F.col(name) - first) for name in ("survey_year", "year"))
@@ -113,8 +119,11 @@ def _calendar_cells(counts: DataFrame) -> DataFrame:
     place = ("authority_code", "direction_letter")
     rows = usable_counts(counts, "count_point_id", optional=[*place, "survey_date", "hour", *VEHICLE_CLASSES])
     lacking = sum(F.col(name).isNull().cast("int") * 2**bit for bit, name in enumerate(VEHICLE_CLASSES))
-    cells = with_calendar(rows).groupBy("count_point_id", *place, "year", *KINDS, lacking.alias("lacking"))
-    return cells.agg(F.count("*").alias("weight"), *[F.sum(name).alias(name) for name in VEHICLE_CLASSES])
+    terms = with_calendar(rows).select(
+        "count_point_id", *place, "year", *KINDS, lacking.alias("lacking"), F.lit(1).alias("weight"), *VEHICLE_CLASSES
+    )
+    rules = dict.fromkeys(["weight", *VEHICLE_CLASSES], F.sum)
+    return folded_in_shares(terms, ["count_point_id"], rules, sized_by=usable_counts(counts, "count_point_id"))
 
 
 def _surveyed_years(cells: DataFrame, areas: DataFrame, night_factor: float) -> DataFrame:

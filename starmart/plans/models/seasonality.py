@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import doubles
 from starmart.functions.times import iso_weekday
+from starmart.operators.shares import folded_in_shares
 from starmart.sources.counts import usable_counts
 from starmart.storage.scratch import materialize
 
@@ -56,9 +57,9 @@ def point_cells(
     If rows are sums of several, ``weight`` names the column with their number.
     """
     sums = [F.sum(name).alias(name) for name in measures]
+    terms = rows.select("count_point_id", *kinds, (F.col(weight) if weight else F.lit(1)).alias("rows"), *measures)
     points = (
-        rows.groupBy("count_point_id", *kinds)
-        .agg(F.sum(weight or F.lit(1)).alias("rows"), *sums)
+        folded_in_shares(terms, ["count_point_id"], dict.fromkeys(["rows", *measures], F.sum))
         .groupBy("count_point_id")
         .agg(
             *sums,
