@@ -11,9 +11,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import broadcast_if_fits
+from starmart.operators.shares import FolderShares
 from starmart.storage.scratch import cached
 from starmart.storage.table import Receipt, Table
 
+# A bitmap of so many 64-bit words fits the default broadcast limit, however many rows a batch has.
+_BITMAP_WORDS = 2**21
+
 
 @dataclass(frozen=True)
 class Fold:
@@ -59,14 +63,20 @@ def not_in(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def append_unseen(table: Table, rows: DataFrame, look_under: Sequence[str]) -> None:
-    """Append each distinct row that the table does not hold yet. Safe to repeat; ``rows`` is read twice.
+    """Append each distinct row that the table does not hold yet. Safe to repeat; ``rows`` is read several times.
 
-    Only stored rows that agree with a new one in the columns ``look_under`` are shuffled. The range that the last
+    Only stored rows that may agree with a new one in the columns ``look_under`` are shuffled. The range that the last
     of those has in each partition is pushed into the scan, so a table that is sorted by it is read only in part.
-    One aggregation then finds both the copies among the new rows and those of stored ones.
+    One shuffle then finds the copies among the new rows and those of stored ones, and lays out the rest for writing.
     """
+
+    def append_new(marked: DataFrame) -> None:
+        records = FolderShares(marked, table.partition_by, look_under).folded({"_is_stored": F.bool_or})
+        table.append(records.where(~F.col("_is_stored")).drop("_is_stored"), dealt=True)
+
+    arrived = rows.withColumn("_is_stored", F.lit(False))
     if not table.exists():
-        table.overwrite(rows.distinct())
+        append_new(arrived)
         return
     heading = F.xxhash64(*look_under)
     sorted_by = F.col(look_under[-1])
@@ -75,9 +85,13 @@ def append_unseen(table: Table, rows: DataFrame, look_under: Sequence[str]) -> N
         ranges = headings.groupBy(*table.partition_by).agg(F.min("_at"), F.max("_at")).collect()
         in_range = reduce(operator.or_, [sorted_by.between(*found[-2:]) for found in ranges], sorted_by.isNull())
         stored = table.read([found[:-2] for found in ranges]).where(in_range).withColumn("_heading", heading)
-        rivals = stored.join(broadcast_if_fits(headings.select("_heading")), "_heading", "left_semi")
-        both = rows.withColumn("_is_stored", F.lit(False)).unionByName(
-            rivals.select(*rows.columns, F.lit(True).alias("_is_stored"))
-        )
-        records = both.groupBy(*rows.columns).agg(F.bool_or("_is_stored").alias("_is_stored"))
-        table.append(records.where(~F.col("_is_stored")).drop("_is_stored"))
+        rivals = _possibly_under(stored, headings).select(*rows.columns, F.lit(True).alias("_is_stored"))
+        append_new(arrived.unionByName(rivals))
+
+
+def _possibly_under(rows: DataFrame, headings: DataFrame) -> DataFrame:
+    """All rows whose hash ``_heading`` is among the headings, and the few others that share a bit with one."""
+    word, bit = F.pmod(F.shiftright("_heading", 6), F.lit(_BITMAP_WORDS)), F.pmod("_heading", F.lit(64)).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = headings.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    return rows.join(broadcast_if_fits(bitmap), [word == F.col("_word"), F.bit_get("_bits", bit) == 1], "left_semi")

@@ -137,9 +137,9 @@ class Table:
         """Write the files of an :meth:`overwrite`, and leave it to the caller whether and when to publish them."""
         return self._draft(self._dealt(rows), None, ())
 
-    def append(self, rows: DataFrame, *receipts: Receipt) -> None:
-        """Add ``rows`` without touching stored files."""
-        self._change(self._dealt(rows), (), receipts)
+    def append(self, rows: DataFrame, *receipts: Receipt, dealt: bool = False) -> None:
+        """Add ``rows`` without touching stored files. If they are ``dealt`` by partition, they are not shuffled."""
+        self._change(rows if dealt else self._dealt(rows), (), receipts)
 
     def replace(
         self,

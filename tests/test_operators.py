@@ -180,3 +180,13 @@ def test_only_unseen_rows_are_appended(spark, tmp_path):
     for batch in (first * 2, second * 2):
         append_unseen(table, frame(spark, batch, "key string, value string, year int"), look_under=["key"])
     assert_same_rows(table.read(), second)
+
+
+def test_unseen_rows_are_written_from_the_tasks_that_found_them(spark, tmp_path, written_plans):
+    table = Table(spark, str(tmp_path), ("year", "month"))
+    records = [(f"key {serial % 200}", serial, 2010, serial % 3) for serial in range(600)]
+    for batch in (records[:400], records[200:]):
+        append_unseen(table, frame(spark, batch * 2, "key string, value int, year int, month int"), look_under=["key"])
+    assert_same_rows(table.read(), records)
+    assert [plan.partition("Union")[0].count(" Exchange ") for plan in written_plans("value")] == [1, 1]
+    assert len(table.read().inputFiles()) == 6
