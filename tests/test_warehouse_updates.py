@@ -122,3 +122,10 @@ def test_the_command_fills_an_empty_warehouse_in_its_own_format_and_layout(spark
     assert main([*command, "--built-before", str(EARLY), "--through", str(EARLY)]) == 0
     assert main(command) == 0
     assert_equals_a_rebuild(PlainTables(spark, folder, "orc"), archive.location)
+
+
+def test_an_update_shuffles_neither_sums_nor_facts_again_to_write_them(spark, archive, tmp_path, written_plans):
+    changes = update_warehouse(spark, archive.location, str(tmp_path))
+    assert_same_rows(changes, differences_of_two_builds(archive.location))
+    assert [plan.count(" Exchange ") for plan in written_plans("has_region", "load_no")] == [1, 1]
+    assert " Exchange " not in written_plans("sum_all_vehicles")[-1]
