@@ -82,7 +82,10 @@ def accuracy(estimated: DataFrame, measured: DataFrame, tolerance: float = TOLER
     """
     actual = F.col("measured_flow")
     difference = F.col("daily_flow") - actual
-    compared = measured.join(estimated, ["count_point_id", "year", "vehicle_class"], "left")
+    measured = materialize(measured, "measured-flows")
+    counters = as_lookup(measured.select("count_point_id").distinct(), "counters")
+    at_counters = estimated.join(counters, "count_point_id", "left_semi")
+    compared = measured.join(at_counters, ["count_point_id", "year", "vehicle_class"], "left")
     return compared.groupBy("vehicle_class", "basis").agg(
         F.count("*").alias("counter_years"),
         F.try_divide(F.sum(difference), F.sum(actual)).alias("bias"),

@@ -256,3 +256,14 @@ def test_the_forecast_fills_all_months_from_earlier_years_only(spark):
         forecast.forecast_year(counts, areas(spark), 2014),
         [("Brenmarch", date(2014, month, 1), *known.get(month, (None, None)), 100.0) for month in range(1, 13)],
     )
+
+
+def test_only_the_estimates_at_counters_are_shuffled_to_meet_them(spark, settings, plan_of):
+    key = "count_point_id bigint, year int, vehicle_class string"
+    estimates = [(point, 2010, "lgvs", 110.0, "grown") for point in range(50)]
+    estimated = frame(spark, estimates, f"{key}, daily_flow double, basis string")
+    measured = frame(spark, [(1, 2010, "lgvs", 100.0), (99, 2010, "lgvs", 5.0)], f"{key}, measured_flow double")
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        report = annual_flow.accuracy(estimated, measured)
+        assert "BroadcastHashJoin LeftSemi" in plan_of(report)
+    assert_same_rows(report, [("lgvs", "grown", 1, 0.1, 0.1, 1.0), ("lgvs", None, 1, None, None, None)])
