@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
 from starmart.functions.times import month_start
+from starmart.operators.shares import folded_in_shares
 from starmart.schemas import OPEN_DAYS
 from starmart.sources.counts import usable_counts
 
@@ -47,11 +48,9 @@ def corrections(counts: DataFrame) -> DataFrame:
     stands. ``motor_change`` is what the corrections add to the total, or take from it.
     """
     reading = ("count_point_id", "direction_of_travel", "survey_date", "hour")
-    stated = (
-        usable_counts(counts, *reading, "flow", "delivered_on")
-        .groupBy(*reading, "delivered_on")
-        .agg(F.max("flow").alias("flow"))
-    )
+    readings = usable_counts(counts, *reading, "flow", "delivered_on")
+    survey_day = ("count_point_id", "survey_date")
+    stated = folded_in_shares(readings, survey_day, {"flow": F.max}, sized_by=usable_counts(counts, *survey_day))
     stated_before = F.lag("flow").over(Window.partitionBy(*reading).orderBy("delivered_on"))
     change = F.col("change")
     return (
