@@ -53,13 +53,15 @@ def edge_periods(reports: DataFrame, series: str, block: Column) -> DataFrame:
     )
 
 
-def with_periods(reports: DataFrame, series: str, block: Column) -> DataFrame:
+def with_periods(reports: DataFrame, series: str, block: Column, blocked: DataFrame | None = None) -> DataFrame:
     """All reports with ``from_date`` and ``to_date``; ``reports`` is read twice.
 
     Only edges that reach beyond their own midnight are looked up, so that they mostly fit a broadcast.
+    If ``block`` takes a join to find, pass the same reports with its columns as ``blocked``, which is read once.
     """
     reaches_out = (F.col("from_date") != _own_midnight()) | (F.col("to_date") != _own_midnight())
-    return _joined_back(reports, edge_periods(reports, series, block).where(reaches_out)).drop("is_edge")
+    edges = edge_periods(reports if blocked is None else blocked, series, block)
+    return _joined_back(reports, edges.where(reaches_out)).drop("is_edge")
 
 
 def with_periods_and_edges(reports: DataFrame, series: str, block: Column) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import int32
-from starmart.operators.joins import broadcast_if_small
+from starmart.operators.joins import as_lookup, broadcast_if_small
 from starmart.operators.merge import not_in
 from starmart.operators.ordering import number_rows
 from starmart.operators.periods import with_periods
@@ -85,5 +85,18 @@ def weather_dimension(lines: DataFrame, regions: DataFrame) -> DataFrame:
 
 def weather_rows(lines: DataFrame) -> DataFrame:
     """The weather dimension of stored :func:`identified_lines`, each with a ``line_id`` of its own."""
-    periods = with_periods(lines, "region_auth_id", F.col("slot"))
+    periods = with_periods(lines, "region_auth_id", F.col("block"), blocked=_in_blocks(lines))
     return periods.select("weather_id", "condition", "from_date", "to_date")
+
+
+def _in_blocks(lines: DataFrame) -> DataFrame:
+    """Add the ``block`` whose edges are linked: the whole day, so that denser reports make no more blocks.
+
+    A line without a readable time parts its neighbours in the middle of a day. Only such days go slot by slot.
+    """
+    day = keys.slot_day(F.col("slot"))
+    own_day = F.concat_ws("/", day, F.col("region_auth_id").cast("string"))
+    untimed = lines.where(F.col("reported_at").isNull() & F.col("slot").isNotNull())
+    parted = as_lookup(untimed.select(own_day.alias("parted_day")).distinct(), "parted-days")
+    block = F.when(F.col("parted_day").isNull(), day).otherwise(F.col("slot"))
+    return lines.join(parted, own_day == F.col("parted_day"), "left").select(*lines.columns, block.alias("block"))

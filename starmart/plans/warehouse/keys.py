@@ -15,6 +15,7 @@ from starmart.functions.times import day_number, leading_iso_date
 
 _HOUR_DIGITS = r"\A[0-9]{1,2}\z"
 _LEAST_TEN_DIGIT_ID = 10**9
+_DAY_LENGTH = len("yyyyMMdd")
 _SLOT_LENGTH = len("yyyyMMddHH")
 
 
@@ -52,6 +53,11 @@ def weather_slot(report_date: Column, time_text: Column) -> Column:
     return F.concat(day_number(report_date).cast("string"), F.substring(time_text, 1, 2))
 
 
+def slot_day(slot: Column) -> Column:
+    """The day that a :func:`weather_slot` starts with. It sorts after all slots of earlier days."""
+    return F.substring(slot, 1, _DAY_LENGTH)
+
+
 def weather_id(slot: Column, region_auth_id: Column) -> Column:
     """Null if either part is. Several reports in one hour share their id."""
     return F.concat(slot, region_auth_id.cast("string"))

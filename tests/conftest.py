@@ -76,6 +76,20 @@ def written_plans(spark, monkeypatch):
     return lambda *columns: [plan for names, plan in written if names.issuperset(columns)]
 
 
+@pytest.fixture
+def shuffled_bytes(spark):
+    """Gives the bytes that the session's tasks write to shuffles while a function runs."""
+    executor = spark.sparkContext._jsc.sc().env().metricsSystem().getSourcesByName("executor").head()
+    counter = executor.metricRegistry().counter("shuffleBytesWritten")
+
+    def measured(work):
+        before = counter.getCount()
+        work()
+        return counter.getCount() - before
+
+    return measured
+
+
 @pytest.fixture(scope="session")
 def supplied_dir():
     """An archive of about 64,000 count rows over ten years."""
