@@ -23,6 +23,8 @@ _LEAST_ROWS_PER_TASK = 20_000
 _BUCKETS = 2**14
 _BUCKETS_PER_FOLDER = 2**8
 
+_LARGEST_SMALLINT = 2**15 - 1
+
 SHARE = "_share"
 
 Rules = Mapping[str, Callable[[str], Column]]
@@ -75,7 +77,9 @@ class FolderShares:
 
     def folded_beside(self, rules: Rules, other: DataFrame) -> tuple[DataFrame, DataFrame]:
         """One row per key, and ``other``, dealt alike: joining on the folders, ``SHARE`` and ``by`` moves no row."""
-        dealt = self._dealt(_thinned(self._rows, self._is_crowded, rules), self._key)
+        rows = _thinned(self._rows, self._is_crowded, rules)
+        numbers = [name for name, kind in rows.dtypes if name in rules and kind == "bigint"]
+        dealt = _unpacked(self._dealt(_packed(rows, numbers), self._key), numbers)
         return _folded(dealt, rules), self._dealt(other, self._key)
 
     def _dealt(self, rows: DataFrame, key: Column) -> DataFrame:
@@ -113,6 +117,23 @@ def _thinned(rows: DataFrame, is_crowded: Column | None, rules: Rules) -> DataFr
     return rows.where(~is_crowded).unionByName(_folded(rows.where(is_crowded), rules))
 
 
+def _packed(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    """The bigint columns ``numbers`` as one array: of smallints in the rows where all of them fit, else of bigints.
+
+    A shuffle gives every column eight bytes, whatever its type, but an array's elements only their own width.
+    """
+    listed = rows.withColumn("_wide", F.array(*numbers).cast("array<bigint>")).drop(*numbers)
+    wide = F.col("_wide")
+    least, greatest = F.zeroifnull(F.array_min(wide)), F.zeroifnull(F.array_max(wide))
+    fits = (least >= -_LARGEST_SMALLINT) & (greatest <= _LARGEST_SMALLINT)
+    return listed.withColumns({"_narrow": F.when(fits, wide.cast("array<smallint>")), "_wide": F.when(~fits, wide)})
+
+
+def _unpacked(rows: DataFrame, numbers: Sequence[str]) -> DataFrame:
+    values = {name: F.coalesce(F.get("_narrow", at), F.get("_wide", at)) for at, name in enumerate(numbers)}
+    return rows.withColumns(values).drop("_narrow", "_wide")
+
+
 def _key_columns(rows: DataFrame, rules: Rules) -> list[str]:
     return [name for name in rows.columns if name not in rules]
 

@@ -35,3 +35,27 @@ def test_a_small_folder_gets_one_task_and_a_large_one_several(spark, settings):
     assert_same_rows(folded, [(*record, 2) for record in records])
     placed = folded.withColumn("task", F.spark_partition_id())
     assert_same_rows(placed.groupBy("month").agg(F.count_distinct("task")), [(1, 4), (2, 1), (None, 1)])
+
+
+def summed_beside_nothing(rows, values):
+    shares = FolderShares(rows, ["month"], ["key"])
+    sums, _ = shares.folded_beside(dict.fromkeys(values, F.sum), rows.limit(0))
+    return sums.select("key", *values)
+
+
+def test_small_numbers_are_dealt_in_less_room_than_their_columns_take(spark, shuffled_bytes):
+    values = {f"value_{at}": F.pmod(F.xxhash64("id", F.lit(at)), F.lit(3000)) for at in range(7)}
+    rows = spark.range(20_000).withColumns({"month": F.lit(1), **values}).withColumnRenamed("id", "key")
+    as_columns = shuffled_bytes(lambda: rows_of(rows.repartition(2, "month")))
+    assert 0 < shuffled_bytes(lambda: rows_of(summed_beside_nothing(rows, values))) < 0.75 * as_columns
+
+
+@pytest.mark.parametrize("rows_per_task", ["1", "100"])
+def test_numbers_of_any_size_and_nulls_are_dealt_unchanged(spark, settings, rows_per_task):
+    numbers = [None, 0, 2**15 - 1, 2**15, 1 - 2**15, -(2**15), -(2**15) - 1, 2**61, -(2**61)]
+    pairs = list(enumerate((left, right) for left in numbers for right in numbers))
+    records = [(1, key, *pair) for key, pair in pairs]
+    rows = frame(spark, records * 2, "month int, key int, one bigint, other bigint")
+    with settings({ROWS_PER_TASK_SETTING: rows_per_task}):
+        sums = summed_beside_nothing(rows, ["one", "other"])
+    assert_same_rows(sums, [(key, *(number and 2 * number for number in pair)) for key, pair in pairs])
