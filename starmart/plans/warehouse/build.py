@@ -18,7 +18,7 @@ from starmart.plans.warehouse.store import TABLES, Warehouse
 from starmart.sources.archive import Archive
 from starmart.sources.areas import area_hierarchy
 from starmart.sources.folder import SourceFolder
-from starmart.storage.scratch import interim_tables, materialize, scratch_scope
+from starmart.storage.scratch import dense_parquet, interim_tables, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -54,7 +54,12 @@ def _rows(source: Source, warehouse: Warehouse, name: str, terms: Callable[[], D
 def _parsed_counts(source: Source, warehouse: Warehouse) -> Iterator[Callable[[], DataFrame]]:
     """Four tables come from the count files, which are parsed once, when the first of them asks."""
     with interim_tables(warehouse.spark) as keep:
-        yield cache(lambda: keep(count_terms(source.counts(), warehouse.read("dim_regions")), "count-terms"))
+
+        def terms() -> DataFrame:
+            parsed = count_terms(source.counts(), warehouse.read("dim_regions"))
+            return keep(parsed, "count-terms", **dense_parquet(warehouse.spark))
+
+        yield cache(terms)
 
 
 def load(source: Source, warehouse: Warehouse, name: str) -> DataFrame:

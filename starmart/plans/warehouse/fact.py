@@ -31,6 +31,7 @@ _TEXT_KEYS = ("authority_code", "road_category", "road_type", "direction_of_trav
 FACT_MEASURES = (*SUM_COLUMNS.values(), "sum_all_vehicles")
 
 _GRAIN = ("region_auth_id", "road_category", "direction_of_travel", "timestamp_id")
+_WHOLES = tuple(f"{measure}_whole" for measure in MEASURES)
 _FRACTIONS = tuple(f"{measure}_billionths" for measure in MEASURES)
 
 
@@ -51,7 +52,9 @@ def summed(keyed: DataFrame, *by: str) -> DataFrame:
 
 
 def _with_limbs(keyed: DataFrame) -> DataFrame:
-    return keyed.withColumn("limb", F.explode(limbs(*map(F.col, MEASURES))))
+    """Whole parts are read apart from the fractions: together they make a method too long for the JVM to compile."""
+    wholes = {name: whole_part(F.col(measure)) for measure, name in zip(MEASURES, _WHOLES)}
+    return keyed.withColumns(wholes).withColumn("limb", F.explode(limbs(*map(F.col, MEASURES))))
 
 
 def _terms() -> dict[str, Column]:
@@ -59,7 +62,7 @@ def _terms() -> dict[str, Column]:
     limb = F.col("limb")
     return {
         "count_rows": (limb == 0).cast("bigint"),
-        **{measure: F.when(limb == 0, whole_part(F.col(measure))) for measure in MEASURES},
+        **{measure: F.when(limb == 0, F.col(name)) for measure, name in zip(MEASURES, _WHOLES)},
         **{name: billionths(F.col(measure), limb) for measure, name in zip(MEASURES, _FRACTIONS)},
     }
 

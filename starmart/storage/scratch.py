@@ -51,18 +51,23 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{scratch_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def dense_parquet(spark: SparkSession) -> dict[str, str]:
+    """Writer options for tables as long as the input: Zstandard, unless the session names a codec of its own."""
+    return {"compression": spark.conf.get("spark.sql.parquet.compression.codec", "zstd")}
+
+
+def materialize(rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     """Compute the rows once, into Parquet files, for a plan that reads them more than once.
 
     Later scans still prune columns, and the optimizer sees the true size instead of an estimate. The files last
-    until the end of the enclosing :func:`scratch_scope`, or else of the application.
+    until the end of the enclosing :func:`scratch_scope`, or else of the application. ``options`` go to the writer.
     """
-    return _written(_scope_folder.get() or scratch_root(rows.sparkSession), rows, purpose)
+    return _written(_scope_folder.get() or scratch_root(rows.sparkSession), rows, purpose, **options)
 
 
-def _written(parent: str, rows: DataFrame, purpose: str) -> DataFrame:
+def _written(parent: str, rows: DataFrame, purpose: str, **options: str) -> DataFrame:
     folder = f"{parent}/{purpose}-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    rows.write.options(**options).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
@@ -83,7 +88,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def interim_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+def interim_tables(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Gives a function like :func:`materialize` whose files last only until the end of the block."""
     with _block_folder(spark) as folder:
         yield partial(_written, folder)
