@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from starmart.operators.joins import broadcast_if_small
 from starmart.storage.files import Files
 from starmart.storage.plain import refresh
+from starmart.storage.scratch import dense_parquet
 from starmart.storage.table import BY_MONTH, MissingTable
 
 # In load order: weather needs the regions, and the fact table needs every dimension.
@@ -104,7 +105,7 @@ class Warehouse(Star):
         """
         self.withdraw(name)
         layout = self._fact_layout if name == "fact" else ()
-        refresh(rows, self.location, name, self._format, layout, dealt=True)
+        self._refresh(name, rows, self._format, layout)
         yield
         load = {"format": self._format, "layout": layout, "schema": rows.schema.jsonValue()}
         self._record(self._loads() | {name: load})
@@ -133,7 +134,7 @@ class Warehouse(Star):
         self._record({name: load | {"revising": name in tables} for name, load in loads.items()})
         for name, rows in tables.items():
             layout = self.stored_layout() if name == "fact" else ()
-            refresh(rows, self.location, name, loads[name]["format"], layout, keep_other_folders=True, dealt=True)
+            self._refresh(name, rows, loads[name]["format"], layout, keep_other_folders=True)
         self._record({name: load | {"revising": False, "revision": revision} for name, load in loads.items()})
 
     def withdraw(self, *names: str) -> None:
@@ -147,6 +148,12 @@ class Warehouse(Star):
             if self._files.names(f"{self.location}/{name}"):
                 refresh(self.spark.range(0), self.location, name, self._format)
 
+    def _refresh(
+        self, name: str, rows: DataFrame, table_format: str, layout: Sequence[str], keep_other_folders: bool = False
+    ) -> None:
+        options = dense_parquet(self.spark) if table_format == "parquet" else {}
+        refresh(rows, self.location, name, table_format, layout, keep_other_folders, dealt=True, **options)
+
     def _loads(self) -> dict[str, dict]:
         """A marker that a crash left empty lists nothing."""
         return json.loads(self._files.exists(self._marker) and self._files.read_text(self._marker) or "{}")
