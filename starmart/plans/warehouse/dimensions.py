@@ -14,7 +14,7 @@ from starmart.operators.projection import evaluated_once
 from starmart.plans.warehouse import keys
 from starmart.schemas import CODE_COLUMN
 from starmart.sources.weather import with_pieces
-from starmart.storage.scratch import materialize
+from starmart.storage.scratch import dense_parquet, materialize
 
 
 def region_dimension(areas: DataFrame) -> DataFrame:
@@ -71,16 +71,19 @@ def identified_lines(lines: DataFrame, regions: DataFrame) -> DataFrame:
     """The weather lines of known authorities, however malformed, each with its ``weather_id``."""
     slot = keys.weather_slot(F.col("report_date"), F.col("time_text"))
     parsed = with_pieces(lines).select("authority_code", slot.alias("slot"), "reported_at", "condition")
-    return with_authority_id(evaluated_once(parsed), regions).withColumn(
-        "weather_id", keys.weather_id(F.col("slot"), F.col("region_auth_id"))
-    )
+    return _with_weather_id(with_authority_id(evaluated_once(parsed), regions))
+
+
+def _with_weather_id(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("weather_id", keys.weather_id(F.col("slot"), F.col("region_auth_id")))
 
 
 def weather_dimension(lines: DataFrame, regions: DataFrame) -> DataFrame:
     """One row per line of a known authority, valid halfway to that authority's neighbouring lines."""
     # The id only tells identical lines apart; it is stored so that both readers see the same one.
     numbered = identified_lines(lines, regions).withColumn("line_id", F.monotonically_increasing_id())
-    return weather_rows(materialize(numbered.drop("authority_code"), "weather-lines"))
+    lean = numbered.drop("authority_code", "weather_id")
+    return weather_rows(_with_weather_id(materialize(lean, "weather-lines", **dense_parquet(lines.sparkSession))))
 
 
 def weather_rows(lines: DataFrame) -> DataFrame:

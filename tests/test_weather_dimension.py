@@ -5,6 +5,8 @@ from __future__ import annotations
 from starmart import schemas
 from starmart.plans.warehouse.dimensions import region_dimension, weather_dimension
 from starmart.sources.archive import Archive
+from starmart.storage.files import Files
+from starmart.storage.scratch import scratch_root
 from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import areas, frame, lines, sentence, write_archive
 
@@ -35,3 +37,10 @@ def test_a_line_without_a_readable_time_parts_only_its_own_neighbours(spark, tmp
     archive = Archive(spark, data_dir)
     rows = weather_dimension(archive.weather_lines(), region_dimension(archive.areas()))
     assert_matches_sql(rows, "load_dim_weather", data_dir)
+
+
+def test_parsed_lines_are_kept_in_a_few_bytes_each(spark):
+    texts, root = reports(range(24)), scratch_root(spark)
+    before = Files(spark, root).size(root)
+    assert dimension(spark, texts).count() == len(texts)
+    assert 0 < Files(spark, root).size(root) - before < 12 * len(texts)
