@@ -23,6 +23,7 @@ _LEAST_ROWS_PER_TASK = 20_000
 _BUCKETS = 2**14
 _BUCKETS_PER_FOLDER = 2**8
 
+_FILES_PER_SHARE = 4
 _LARGEST_SMALLINT = 2**15 - 1
 
 SHARE = "_share"
@@ -36,6 +37,15 @@ def tasks_for(spark: SparkSession, row_count: int) -> int:
     return max(1, math.ceil(row_count / _task_size(spark, row_count)))
 
 
+def short_files(spark: SparkSession) -> dict[str, str]:
+    """Writer options for rows that are stored before they are dealt, so that the tasks which deal them do not spill.
+
+    Dealing to many tasks holds a whole split in memory, and a split of well compressed numbers has over ten million
+    rows. Spark charges each file an opening cost, by default a 32nd of a split, so short files bound a split's rows.
+    """
+    return {"maxRecordsPerFile": str(math.ceil(_rows_per_task(spark) / _FILES_PER_SHARE))}
+
+
 def folded_in_shares(rows: DataFrame, by: Sequence[str], rules: Rules, sized_by: DataFrame | None = None) -> DataFrame:
     """One row per key, partitioned by the key columns ``by``: later groups and windows within those need no shuffle.
 

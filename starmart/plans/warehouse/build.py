@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.numbers import total
+from starmart.operators.shares import short_files
 from starmart.plans.warehouse import dimensions
 from starmart.plans.warehouse.fact import count_terms, fact_rows, keyed_counts
 from starmart.plans.warehouse.store import TABLES, Warehouse
@@ -57,7 +58,7 @@ def _parsed_counts(source: Source, warehouse: Warehouse) -> Iterator[Callable[[]
 
         def terms() -> DataFrame:
             parsed = count_terms(source.counts(), warehouse.read("dim_regions"))
-            return keep(parsed, "count-terms", **dense_parquet(warehouse.spark))
+            return keep(parsed, "count-terms", **dense_parquet(warehouse.spark), **short_files(warehouse.spark))
 
         yield cache(terms)
 

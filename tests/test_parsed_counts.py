@@ -7,13 +7,16 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
+from starmart.operators.shares import ROWS_PER_TASK_SETTING
 from starmart.plans.warehouse import build
 from starmart.plans.warehouse.dimensions import region_dimension
-from starmart.plans.warehouse.fact import count_terms
+from starmart.plans.warehouse.fact import count_terms, fact_rows, resolved_fact
 from starmart.plans.warehouse.store import Warehouse
 from starmart.sources.archive import Archive
 from starmart.storage.scratch import scratch_root
+from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import count, write_archive
 
 LONGEST_COMPILED_METHOD = 8000
@@ -42,3 +45,18 @@ def test_counts_are_parsed_by_methods_short_enough_to_be_compiled(spark, tmp_pat
         count_terms(counts, region_dimension(archive.areas())).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) <= LONGEST_COMPILED_METHOD
+
+
+def test_a_task_deals_a_bounded_number_of_counts_however_well_they_compress(spark, tmp_path, settings, monkeypatch):
+    data_dir = write_archive(tmp_path / "archive", [count(hour=serial % 24) for serial in range(2000)])
+    warehouse, splits = Warehouse(spark, f"{tmp_path}/warehouse"), []
+
+    def measured(terms, stored):
+        splits.extend(size for _, size in rows_of(terms.groupBy(F.spark_partition_id()).count()))
+        return fact_rows(terms, stored)
+
+    monkeypatch.setattr(build, "fact_rows", measured)
+    with settings({ROWS_PER_TASK_SETTING: "100", "spark.sql.files.minPartitionNum": "1"}):
+        build.build(Archive(spark, data_dir), warehouse)
+    assert sum(splits) == 2000 and max(splits) <= 800
+    assert_matches_sql(resolved_fact(warehouse), "load_fact", data_dir)
